@@ -123,9 +123,9 @@ def assert_same_rows(actual, expected) -> None:
         raise AssertionError(f"{len(extra)} extra: {extra[:3]}; {len(lacking)} lacking: {lacking[:3]}")
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    expected = run_sql(data_dir, statement)
     assert list(zip(actual.schema.names, actual.schema.types)) == list(
         zip(expected.schema.names, expected.schema.types)
     )

@@ -61,9 +61,12 @@ def buyer_profiles(ledger: DataFrame) -> DataFrame:
 
 
 def fit_segments(profiles: DataFrame) -> PipelineModel | None:
-    """The scaling and the k-means centres for `buyer_profiles`; None without buyers."""
-    buyer_count = profiles.count()
-    if not buyer_count:
+    """The scaling and the k-means centres for `buyer_profiles`; None unless any differ."""
+    point = F.array(*(f"log_{name}" for name in _PROFILE))
+    buyer_count, differ = (
+        _with_logs(profiles, _PROFILE).agg(F.count("*"), F.min(point) != F.max(point)).first()
+    )
+    if not differ:
         return None
     # Seeding draws per partition, so the layout has to follow from the data alone.
     tasks = 1 + buyer_count // _BUYERS_PER_TASK
@@ -78,9 +81,9 @@ def fit_segments(profiles: DataFrame) -> PipelineModel | None:
 
 
 def with_segment(profiles: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the `segment` whose centre is nearest; null without a model."""
+    """Add the `segment` whose centre is nearest; without a model all share segment 0."""
     if model is None:
-        return profiles.withColumn("segment", F.lit(None).cast("int"))
+        return profiles.withColumn("segment", F.lit(0))
     return model.transform(_with_logs(profiles, _PROFILE)).select(*profiles.columns, "segment")
 
 

@@ -110,6 +110,15 @@ def _differences(replacements: DataFrame) -> DataFrame:
     return replacements.select(F.inline(F.array_compact(F.array(entry("old", -1), entry("new", 1)))))
 
 
+def _add_up(parts: DataFrame) -> DataFrame:
+    """The totals per category; one that has no products left is `removed`."""
+    return parts.groupBy("category").agg(
+        F.sum("total_products").alias("total_products"),
+        money_sum("total_price").alias("total_price"),
+        (F.sum("total_products") == 0).alias("removed"),
+    )
+
+
 def stream_category_totals(
     spark: SparkSession,
     products: str,
@@ -128,28 +137,22 @@ def stream_category_totals(
     winners = KeyedTable(f"{checkpoint}/winning-updates", _WINNERS, ("id",))
     starting_catalog = current_folder(spark, products)
 
+    def initial(session: SparkSession) -> DataFrame:
+        rows = session.read.schema(PRODUCTS).parquet(starting_catalog)
+        return rows.select("id", F.lit(False).alias("is_delete"), "category", "price")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        initial = session.read.schema(PRODUCTS).parquet(starting_catalog)
         known = winners.read(session, before=batch_id).unionByName(
-            initial.select("id", F.lit(False).alias("is_delete"), "category", "price"),
-            allowMissingColumns=True,
+            initial(session), allowMissingColumns=True
         )
-        if batch_id == 0:
-            earlier = initial.selectExpr("category", "1 AS total_products", "price AS total_price")
-        else:
-            earlier = table.read(session, before=batch_id)
         with cached(_replacements(known, batch)) as replacements:
             winners.upsert(replacements.select("id", "new.*"), batch_id)
-            current = (
-                earlier.unionByName(_differences(replacements))
-                .groupBy("category")
-                .agg(
-                    F.sum("total_products").alias("total_products"),
-                    money_sum("total_price").alias("total_price"),
-                )
-            )
-            table.upsert(current.withColumn("removed", F.col("total_products") == 0), batch_id)
+            earlier = table.read(session, before=batch_id)
+            table.upsert(_add_up(earlier.unionByName(_differences(replacements))), batch_id)
 
+    table.seed(
+        _add_up(initial(spark).selectExpr("category", "1 total_products", "price total_price"))
+    )
     arriving = stream_table(spark, updates, PRODUCT_UPDATES).select("id", *_VERSION_FIELDS)
     return start_batches(arriving, apply, checkpoint, every)

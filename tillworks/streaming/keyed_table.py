@@ -11,6 +11,8 @@ from tillworks.sources.folders import matching_names, staged_folder
 from tillworks.sources.tables import empty_table
 from tillworks.streaming.common import stream_id
 
+_SEED = "seed"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -27,35 +29,49 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The present rows, or those before batch `before`, which is what its replay must see."""
-        return self._history(spark, self._live_folders(spark, before)).drop("batch_id", "removed")
+        folders = self._live_folders(spark, before)
+        rows = self._scan(spark, folders)
+        present = self._newest(rows) if len(folders) > 1 else rows.where("NOT removed")
+        return present.drop("batch_id", "removed")
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a table that does not exist yet the content that it has before the first batch."""
+        if not self._live_folders(rows.sparkSession):
+            self._write(self._stamped(rows, -1), -1, _SEED, "full")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one row per changed key; rows whose optional column `removed` is true delete it."""
+        """Store one row per changed key; a row whose optional `removed` is true deletes its key."""
         spark = changes.sparkSession
         stream = stream_id(spark)
         folders = self._live_folders(spark)
         if folders:
             last_batch, writer, _ = folders[-1].split("_")
-            if writer != stream:
+            if writer not in (stream, _SEED):
                 raise ValueError(f"{self.path} belongs to a stream with another checkpoint")
             if int(last_batch) >= batch_id:
                 # The replay of a stored batch must still run, or its state is not committed.
                 changes.write.format("noop").mode("append").save()
                 return
 
-        rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if "removed" not in rows.columns:
-            rows = rows.withColumn("removed", F.lit(False))
+        rows = self._stamped(changes, batch_id)
         compact = len(folders) >= self.compact_after
         if compact:
             rows = self._newest(self._scan(spark, folders).unionByName(rows))
-        kind = "full" if compact or not folders else "changes"
-        with staged_folder(spark, self.path, f"{batch_id:012d}_{stream}_{kind}") as folder:
+        self._write(rows, batch_id, stream, "full" if compact or not folders else "changes")
+
+    @staticmethod
+    def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
+        return rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "removed": removed})
+
+    def _write(self, rows: DataFrame, batch_id: int, stream: str, kind: str) -> None:
+        name = f"{batch_id:012d}_{stream}_{kind}"
+        with staged_folder(rows.sparkSession, self.path, name) as folder:
             rows.write.parquet(folder)
 
     def _live_folders(self, spark: SparkSession, before: int | None = None) -> list[str]:
         live: list[str] = []
-        for name in matching_names(spark, f"{self.path}/[0-9]*_*_*"):
+        for name in matching_names(spark, f"{self.path}/*_*_{{full,changes}}"):
             if before is None or int(name.split("_")[0]) < before:
                 live = [name] if name.endswith("_full") else [*live, name]
         return live
@@ -66,10 +82,6 @@ class KeyedTable:
             return empty_table(spark, schema)
         return spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _history(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        rows = self._scan(spark, folders)
-        return self._newest(rows) if len(folders) > 1 else rows.where("NOT removed")
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
         return rows.withColumn("_age", age).where("_age = 1 AND NOT removed").drop("_age")
