@@ -6,10 +6,10 @@ ignores whatever follows the first value. The shop's services accept none of tha
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import as_column, once
+from tillworks.functions.columns import as_column, let
 
 WHITE_SPACE = r"[ \t\r\n]*+"
 
@@ -40,18 +40,17 @@ def is_strict_json(text: Column) -> Column:
     return _parse_as_member(text, "damage string")["damage"].isNull() & _has_no_leftovers(text)
 
 
-def with_strict_json(rows: DataFrame, name: str, text: Column | str, value_type: str) -> DataFrame:
-    """Add column `name`: `text` read as `value_type`, or null unless all of it is such a value.
+def strict_json(text: Column | str, value_type: str) -> Column:
+    """`text` read as `value_type`, or null unless all of it is such a value.
 
     Of a repeated key the last counts. A field declared as a string takes any value, and holds the
     compact JSON text of those that are not strings.
     """
     text = as_column(text)
-    parsed = F.col(name)
-    sound = parsed["damage"].isNull() & _has_no_leftovers(text)
-    return rows.withColumn(
-        name, _parse_as_member(text, f"value {value_type}, damage string")
-    ).withColumn(name, once(F.when(sound, parsed["value"])))
+    return let(
+        _parse_as_member(text, f"value {value_type}, damage string"),
+        lambda parsed: F.when(parsed["damage"].isNull() & _has_no_leftovers(text), parsed["value"]),
+    )
 
 
 def opens_with(text: Column, bracket: str) -> Column:

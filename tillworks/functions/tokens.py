@@ -8,7 +8,8 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import as_column
+from tillworks.functions.columns import as_column, let
+from tillworks.functions.json_text import strict_json
 
 # The header prefix, algorithm and token header that the gateway and the login service agree on.
 BEARER_PREFIX = "Bearer "
@@ -16,8 +17,10 @@ ALGORITHM = "HS256"
 ISSUED_HEADER = '{"alg":"HS256","typ":"JWT"}'
 
 ISSUED_HEADER_SEGMENT = base64.urlsafe_b64encode(ISSUED_HEADER.encode()).decode().rstrip("=")
-THREE_SEGMENTS = r"^[\w-]*+\.[\w-]*+\.[\w-]*+\z"
 
+_THREE_SEGMENTS = r"^[\w-]*+\.[\w-]*+\.[\w-]*+\z"
+_ISSUED_CLAIMS = r'^\{"user":"[^"\\\x00-\x1f]*+","exp":[1-9][0-9]{0,14}\}\z'
+_ANY_CLAIMS = "struct<user string, exp variant, nbf variant, iat variant>"
 _SHA256_BLOCK_BYTES = 64
 
 
@@ -77,3 +80,70 @@ def sign(header_and_claims: Column, key: str) -> Column:
     """The whole token for its first two segments."""
     signature = encode_segment(hmac_sha256(header_and_claims, key))
     return F.concat(header_and_claims, F.lit("."), signature)
+
+
+def is_authentic(token: Column | str, key: str) -> Column:
+    """Whether a token ends in the signature of its first two segments."""
+    return as_column(token) == sign(F.substring_index(token, ".", 2), key)
+
+
+def issued_claims(token: Column | str) -> Column:
+    """The claims text of a token with the login service's own header; empty for other tokens."""
+    return decode_segment(F.regexp_extract(token, rf"^{ISSUED_HEADER_SEGMENT}\.([\w-]*+)\.", 1))
+
+
+def segment_text(token: Column | str, index: int) -> Column:
+    """The decoded header (0) or claims (1) of any text in the form of a token; else null."""
+    segment = F.get(F.split(token, r"\."), index)
+    return F.when(as_column(token).rlike(_THREE_SEGMENTS), decode_segment(segment))
+
+
+def header_fault(token: Column | str) -> Column:
+    """'malformed' if the token has no readable header, 'algorithm' if it names another one."""
+
+    def judge(header: Column) -> Column:
+        is_foreign = ~header["alg"].eqNullSafe(ALGORITHM)
+        return F.when(header.isNull(), "malformed").when(is_foreign, "algorithm")
+
+    header = let(segment_text(token, 0), lambda text: strict_json(text, "struct<alg string>"))
+    return let(header, judge)
+
+
+def _claims(user: Column, exp: Column, starts: Column) -> Column:
+    return F.struct(
+        user.alias("user"),
+        exp.try_cast("bigint").alias("exp"),
+        exp.try_cast("double").alias("expires"),
+        starts.alias("starts"),
+    )
+
+
+def _is_absent_or_integer(claim: Column) -> Column:
+    """Integers beyond 64 bits are decimals to Spark, but so is 1.0, which does not count."""
+    return (
+        claim.isNull()
+        | (F.schema_of_variant(claim) == "BIGINT")
+        | F.to_json(claim).rlike(r"^-?\d{19,}\z")
+    )
+
+
+def read_claims(text: Column) -> Column:
+    """The claims `user` and `exp`, and the epoch seconds when the token `starts` and `expires`.
+
+    Null unless the text is a JSON object whose exp, nbf and iat are integers where present.
+    """
+
+    def read(claims: Column) -> Column:
+        exp, nbf, iat = claims["exp"], claims["nbf"], claims["iat"]
+        well_typed = claims.isNotNull() & F.forall(F.array(exp, nbf, iat), _is_absent_or_integer)
+        starts = F.greatest(nbf.try_cast("double"), iat.try_cast("double"))
+        return F.when(well_typed, _claims(claims["user"], exp, starts))
+
+    return let(strict_json(text, _ANY_CLAIMS), read)
+
+
+def read_issued_claims(text: Column) -> Column:
+    """`read_claims` without a JSON parser, for the very form the login service writes; else null."""
+    user = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
+    exp = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
+    return F.when(text.rlike(_ISSUED_CLAIMS), _claims(user, exp, F.lit(None).cast("double")))

@@ -6,15 +6,12 @@ Every decision is made per row, without a shuffle, and works on streams as on ta
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import tokens
-from tillworks.functions.columns import once
-from tillworks.functions.json_text import with_strict_json
+from tillworks.functions.columns import let, once
 from tillworks.functions.times import day_of, epoch_seconds
 from tillworks.functions.urls import BULK_ORDER_PATH, PUBLIC_PATHS, url_path
 from tillworks.operators import orders
@@ -28,9 +25,6 @@ UNROUTED_STATUSES = {"not_found": 404, "method_not_allowed": 405}
 
 NOT_RECEIVED = "Not received"
 
-_TIME_CLAIMS = ("exp", "nbf", "iat")
-_CLAIMS = "struct<user string, exp variant, nbf variant, iat variant>"
-
 
 def _translate(column: str, meanings: dict[str, str] | dict[str, int]) -> Column:
     return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in meanings.items()))
@@ -52,15 +46,6 @@ def describe_tokens(requests: DataFrame) -> DataFrame:
     )
 
 
-def _is_absent_or_integer(claim: Column) -> Column:
-    """Integers beyond 64 bits are decimals to Spark, but so is 1.0, which does not count."""
-    return (
-        claim.isNull()
-        | (F.schema_of_variant(claim) == "BIGINT")
-        | F.to_json(claim).rlike(r"^-?\d{19,}\z")
-    )
-
-
 def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
     """Judge each request's token as of its `ts`. No header, however malformed, fails the job.
 
@@ -68,45 +53,39 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
     malformed, algorithm, signature, claims, expired and not_yet_valid. Also adds `token_valid`,
     and for valid tokens the claims `user_name` and `exp`.
     """
-    token, segments = F.col("_token"), F.col("_segments")
-    usual_header = F.get(segments, 0) == tokens.ISSUED_HEADER_SEGMENT
-    authentic = token == tokens.sign(F.substring_index(token, ".", 2), signing_key)
-    decoded = (
+    authentic, issued, now = F.col("_authentic"), F.col("_issued"), epoch_seconds("ts")
+    # Nearly all tokens are just as the login service issued them, and are read in generated code.
+    # Only the others reach the JSON parser.
+    has_issued_header = (issued != "").eqNullSafe(True)
+    claims_text = F.when(has_issued_header, issued).when(authentic, tokens.segment_text("_token", 1))
+    reading = F.struct(
+        F.when(~has_issued_header, tokens.header_fault("_token")).alias("_header_fault"),
+        F.coalesce("_issued_claims", let(claims_text, tokens.read_claims)).alias("_claims"),
+    )
+    fault = (
+        F.when(F.col("_header_fault").isNotNull(), F.col("_header_fault"))
+        .when(~authentic, "signature")
+        .when(F.col("_claims").isNull(), "claims")
+        .when(F.col("_claims.expires") <= now, "expired")
+        .when(F.col("_claims.starts") > now, "not_yet_valid")
+    )
+    valid = F.col("token_fault").isNull()
+    return (
         fill_cores(requests)
         .withColumn("_token", tokens.bearer_token("auth_header"))
-        .withColumn("_segments", F.when(token.rlike(tokens.THREE_SEGMENTS), F.split(token, r"\.")))
+        .withColumn("_authentic", tokens.is_authentic("_token", signing_key))
+        .withColumn("_issued", F.when(authentic, tokens.issued_claims("_token")))
+        .withColumn("_issued_claims", tokens.read_issued_claims(issued))
+        .select("*", F.inline(F.array(reading)))
+        .withColumn("token_fault", fault)
         .select(
             *requests.columns,
-            epoch_seconds("ts").alias("_now"),
-            authentic.alias("_authentic"),
-            usual_header.alias("_usual_header"),
-            F.when(~usual_header, tokens.decode_segment(F.get(segments, 0))).alias("_header_text"),
-            tokens.decode_segment(F.get(segments, 1)).alias("_claims_text"),
+            "token_fault",
+            valid.alias("token_valid"),
+            F.when(valid, F.col("_claims.user")).alias("user_name"),
+            F.when(valid, F.col("_claims.exp")).alias("exp"),
         )
     )
-    parsed = with_strict_json(decoded, "_header", "_header_text", "struct<alg string>")
-    parsed = with_strict_json(parsed, "_claims", "_claims_text", _CLAIMS)
-
-    usual, now = F.col("_usual_header").eqNullSafe(True), F.col("_now")
-    claims = [F.col(f"_claims.{name}") for name in _TIME_CLAIMS]
-    well_typed = reduce(and_, map(_is_absent_or_integer, claims), F.col("_claims").isNotNull())
-    expires, not_before, issued = (claim.try_cast("double") for claim in claims)
-    fault = (
-        F.when(~usual & F.col("_header").isNull(), "malformed")
-        .when(~usual & ~F.col("_header.alg").eqNullSafe(tokens.ALGORITHM), "algorithm")
-        .when(~F.col("_authentic"), "signature")
-        .when(~well_typed, "claims")
-        .when(expires <= now, "expired")
-        .when((not_before > now) | (issued > now), "not_yet_valid")
-    )
-    valid = F.col("token_fault").isNull()
-    return parsed.withColumn("token_fault", once(fault)).select(
-        *requests.columns,
-        "token_fault",
-        valid.alias("token_valid"),
-        F.when(valid, F.col("_claims.user")).alias("user_name"),
-        F.when(valid, F.col("_claims.exp").try_cast("bigint")).alias("exp"),
-    )
 
 
 def is_refused() -> Column:

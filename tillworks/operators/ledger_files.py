@@ -13,15 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import once
+from tillworks.functions.columns import let, once
 from tillworks.functions.json_text import (
     WHITE_SPACE,
     is_number_or_null,
     is_strict_json,
     json_number,
     opens_with,
+    strict_json,
     typed_member,
-    with_strict_json,
 )
 from tillworks.functions.money import item_count, items_total
 from tillworks.functions.times import parse_time
@@ -55,13 +55,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """Add `file_state` (missing, empty, sound or rejected) and a sound file's `orders`.
 
     A file is sound if all of it is strict JSON, an array of orders or one bare order, and every
-    value fits the ledger's types.
+    value fits the ledger's types. Only rejected files keep their text.
     """
     text = F.col("file_text")
-    parsed = with_strict_json(
-        fill_cores(files), "_array", F.when(opens_with(text, "["), text), f"array<{_ORDER}>"
-    )
-    parsed = with_strict_json(parsed, "_bare", F.when(opens_with(text, "{"), text), _ORDER)
 
     def priced(item: Column) -> Column:
         return item.withField("price", json_number(item["price"], PRICE))
@@ -76,17 +72,20 @@ def inspect_files(files: DataFrame) -> DataFrame:
             parse_time(order["timestamp"]).alias("ordered_at"),
         )
 
-    raw_orders = F.coalesce("_array", F.array("_bare"))
-    orders = F.when(F.forall(raw_orders, _fits_ledger), F.transform(raw_orders, typed))
+    entries = F.when(opens_with(text, "{"), F.array(strict_json(text, _ORDER))).otherwise(
+        strict_json(text, f"array<{_ORDER}>")
+    )
+    orders = let(entries, lambda raw: F.when(F.forall(raw, _fits_ledger), F.transform(raw, typed)))
     state = (
         F.when(F.col("orders").isNotNull(), "sound")
         .when(text.isNull(), "missing")
         .when(text.rlike(rf"^{WHITE_SPACE}\z"), "empty")
         .otherwise("rejected")
     )
-    return parsed.select(*files.columns, once(orders).alias("orders")).withColumns(
-        # Only a rejected file's text is of further use, and the texts are large.
-        {"file_state": state, "file_text": F.when(state == "rejected", text)}
+    return (
+        fill_cores(files)
+        .withColumn("orders", once(orders))
+        .withColumns({"file_state": state, "file_text": F.when(state == "rejected", text)})
     )
 
 
@@ -175,9 +174,8 @@ def salvage_orders(files: DataFrame) -> DataFrame:
     any_item = ", ".join(
         f"{name} {'variant' if name in _ITEM_NUMBERS else 'string'}" for name in PRODUCT_COLUMNS
     )
-    parsed = with_strict_json(
-        entries, "listed", "entry", f"struct<products array<struct<{any_item}>>>"
-    ).withColumn("texts", F.from_json("entry", "user string, product string, timestamp string"))
+    items = strict_json("entry", f"struct<products array<struct<{any_item}>>>")["products"]
+    texts = F.from_json("entry", "user string, product string, timestamp string")
 
     def typed(item: Column) -> Column:
         result = item
@@ -185,12 +183,12 @@ def salvage_orders(files: DataFrame) -> DataFrame:
             result = result.withField(name, json_number(item[name], number_type))
         return result
 
-    return parsed.select(
+    return entries.withColumn("texts", texts).select(
         F.lit(None).cast("bigint").alias("request_id"),
         F.col("texts.user").alias("user_name"),
         "texts.product",
         json_number(typed_member("entry", "price"), PRICE).alias("price"),
-        F.transform("listed.products", typed).alias("products"),
+        F.transform(items, typed).alias("products"),
         json_number(typed_member("entry", "total_price"), TOTAL).alias("total_price"),
         parse_time(F.col("texts.timestamp")).alias("ordered_at"),
         "file_name",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.json_text import ascii_json, has_key, typed_member, with_strict_json
+from tillworks.functions.columns import once
+from tillworks.functions.json_text import ascii_json, has_key, strict_json, typed_member
 from tillworks.functions.times import HOUR, epoch_seconds, from_epoch_seconds
 from tillworks.functions.tokens import ISSUED_HEADER_SEGMENT, encode_segment, fingerprint, sign
 from tillworks.operators.orders import ACCEPTED, INVALID_BODY
@@ -20,7 +21,7 @@ def with_claims(logins: DataFrame, lifetime: int = TOKEN_LIFETIME) -> DataFrame:
 
     The user is the guest only if the key `username` is absent: an explicit null stays null.
     """
-    parsed = with_strict_json(logins, "_body", "body", "struct<username string>")
+    parsed = logins.withColumn("_body", once(strict_json("body", "struct<username string>")))
     is_object = F.col("_body").isNotNull()
     name = F.col("_body.username")
     user = F.when(has_key("body", "username", name), name).otherwise(GUEST)

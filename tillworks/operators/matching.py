@@ -11,56 +11,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_bulk
-from tillworks.operators.skew import fill_cores, join_lookup, measured
+from tillworks.operators.skew import fill_cores, join_lookup
 from tillworks.sources.tables import materialize
 
-# Longer variants travel as digests, so that a long text does not shuffle the square of its length.
-_LONGEST_PLAIN_VARIANT = 63
+_TEXT = ["text_high", "text_low"]
+_VARIANT = ["variant_high", "variant_low"]
 
 
 def _normalise(text: str) -> Column:
     return F.regexp_replace(F.lower(F.trim(text)), " {2,}", " ").alias("text")
 
 
-def _variants(texts: DataFrame, others: DataFrame) -> DataFrame:
-    """Each text whole (`cut` 0) and less each character, if its length is near one of `others`."""
-    length = F.length("text")
-    nearby = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
-    candidates = join_lookup(
-        texts.withColumn("length", length), measured(nearby, "text-lengths"), ["length"], "semi"
-    )
+def _digest(text: str, names: list[str]) -> list[Column]:
+    """128 bits that stand for a text, so that a long one does not shuffle its length squared."""
+    return [F.xxhash64(F.lit(seed), text).alias(name) for seed, name in enumerate(names)]
+
+
+def _lowest() -> list[Column]:
+    return [F.min("id").alias("id"), F.min_by("catalog_price", "id").alias("catalog_price")]
+
+
+def _variants(texts: DataFrame, others: DataFrame, *keep: str) -> DataFrame:
+    """Digests of each text whole (`cut` 0) and less each character, with the `keep` columns.
+
+    A text that is too long to be one edit from any of `others` needs none.
+    """
+    longest = others.agg(F.max(F.length("text"))).scalar()
     shortened = F.overlay("text", F.lit(""), F.col("cut"), 1)
-    is_long = F.octet_length("variant") > _LONGEST_PLAIN_VARIANT
     return (
-        fill_cores(candidates)
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), "length")))
+        texts.where(F.length("text") <= longest + 1)
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("variant", F.when(F.col("cut") == 0, F.col("text")).otherwise(shortened))
-        .withColumn("variant", F.when(is_long, F.sha2("variant", 256)).otherwise(F.col("variant")))
+        .select(*_digest("variant", _VARIANT), "cut", *keep)
     )
 
 
-def closest_products(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """For each distinct `text` with a name at most one edit away: id, catalog_price and edits.
+def _closest_products(ordered: DataFrame, names: DataFrame) -> DataFrame:
+    """For each ordered text with a name at most one edit away: id, catalog_price and edits.
 
-    `names` has one row of id and catalog_price per text. Fewest edits win, then the lowest id.
+    `names` has one row per text. Fewest edits win, then the lowest id.
     """
-    exact = texts.join(names, "text").withColumn("edits", F.lit(0))
-    inexact = texts.join(names, "text", "anti")
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    exact = names.select(*_digest("text", _TEXT), "id", "catalog_price")
+    inexact = ordered.select(*_TEXT, "text").distinct().join(exact, _TEXT, "anti")
 
-    lowest = (F.min("id").alias("id"), F.min_by("catalog_price", "id").alias("catalog_price"))
+    # Spark's size estimates miss the growth from texts to variants; the hint rules out a broadcast.
+    probes = _variants(inexact.repartition(tasks), names, *_TEXT).hint("merge")
     # Only the lowest id can win a variant, so a probe meets one row per position, however many
     # names are alike.
-    index = _variants(names, texts).groupBy("variant", F.col("cut").alias("name_cut")).agg(*lowest)
-    one_edit = (F.col("cut") == F.col("name_cut")) | (F.least("cut", "name_cut") == 0)
-    near = (
-        _variants(inexact, names)
-        .select("text", "variant", "cut")
-        .join(index, "variant")
-        .where(one_edit)
-        .groupBy("text")
-        .agg(*lowest)
+    index = (
+        _variants(fill_cores(names), ordered, "id", "catalog_price")
+        .join(probes, _VARIANT, "semi")
+        .groupBy(*_VARIANT, F.col("cut").alias("name_cut"))
+        .agg(*_lowest())
     )
-    return exact.unionByName(near.withColumn("edits", F.lit(1)))
+    one_edit = (F.col("cut") == F.col("name_cut")) | (F.least("cut", "name_cut") == 0)
+    near = probes.join(index, _VARIANT).where(one_edit).groupBy(*_TEXT).agg(*_lowest())
+    return exact.withColumn("edits", F.lit(0)).union(near.withColumn("edits", F.lit(1)))
 
 
 def match_single_orders(ledger: DataFrame, products: DataFrame) -> DataFrame:
@@ -71,17 +78,18 @@ def match_single_orders(ledger: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("orders"))
         .select("*", _normalise("product")),
         "ordered-texts",
-    )
+    ).select("*", *_digest("text", _TEXT))
     names = materialize(
-        products.groupBy(_normalise("name"))
-        .agg(F.min("id").alias("id"), F.min_by("price", "id").alias("catalog_price"))
-        .where(F.col("text") != ""),
+        products.withColumnRenamed("price", "catalog_price")
+        .groupBy(_normalise("name"))
+        .agg(*_lowest()),
         "catalog-names",
     )
-    texts = by_price.select("text").where(F.col("text") != "").distinct()
+    has_text = F.col("text") != ""
+    matches = _closest_products(by_price.where(has_text), names.where(has_text))
     underpaid = F.when(F.col("price") < F.col("catalog_price"), F.col("orders")).otherwise(0)
     return (
-        join_lookup(by_price, closest_products(texts, names), ["text"])
+        join_lookup(by_price.drop("text"), matches, _TEXT)
         .groupBy("product")
         .agg(
             F.sum("orders").alias("order_count"),

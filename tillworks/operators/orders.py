@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.functions.json_text import has_key, json_number, typed_member, with_strict_json
+from tillworks.functions.columns import once
+from tillworks.functions.json_text import has_key, json_number, strict_json, typed_member
 from tillworks.functions.times import MINUTE, time_slot
 from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.operators.catalog import fits_snapshot, snapshot, unroll, with_catalog_totals
@@ -29,11 +30,11 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     All but `is_object` are null unless the whole body is one strict JSON object. Keys and price
     take a parse of their own, which Spark drops for callers that do not use them.
     """
-    parsed = with_strict_json(requests, "_body", "body", "struct<user string, product string>")
+    fields = strict_json("body", "struct<user string, product string>")
     is_object = F.col("_body").isNotNull()
     body = F.when(is_object, F.col("body"))
     keys = F.sort_array(F.array_distinct(F.json_object_keys(body)))
-    return parsed.select(
+    return requests.withColumn("_body", once(fields)).select(
         *requests.columns,
         is_object.alias("is_object"),
         F.array_join(keys, ",").alias("body_keys"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.json_text import mark_strings, with_strict_json
+from tillworks.functions.json_text import mark_strings, strict_json
 
 
 def key_profile(requests: DataFrame) -> DataFrame:
@@ -15,8 +15,9 @@ def key_profile(requests: DataFrame) -> DataFrame:
     """
     request = ["endpoint", "request_id", "ts"]
     marked = requests.select(*request, mark_strings("body").alias("body"))
-    members = with_strict_json(marked, "members", "body", "map<string,string>").select(
-        *request, F.posexplode("members").alias("index", "key", "value")
+    members = marked.select(
+        *request,
+        F.posexplode(strict_json("body", "map<string,string>")).alias("index", "key", "value"),
     )
     # With strings marked, the first character of a value's text tells its type.
     last_values = members.groupBy(*request, F.substr("key", F.lit(2)).alias("body_key")).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import tokens
-from tillworks.functions.times import day_of, hour_start, time_slot
+from tillworks.functions.times import MINUTE, day_of, hour_start, time_slot
 from tillworks.operators import orders
 from tillworks.operators.gateway import authorize, verify_tokens
 from tillworks.operators.graphs import connected_components, nearest_sources
@@ -16,9 +16,6 @@ from tillworks.operators.sessions import with_address
 from tillworks.operators.skew import join_lookup
 from tillworks.sources.tables import materialize
 
-# A token lives for an hour, so the pieces of a busy one have to be short.
-_TOKEN_PIECE_SECONDS = 5
-
 
 def client_addresses(requests: DataFrame) -> DataFrame:
     """One row of request_id and client_addr per gateway request whose client is known."""
@@ -115,7 +112,7 @@ def shared_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
         .select(fingerprint.alias("token_sha256"), "user_name", "ts", "request_id", "client_addr")
         .distinct()
     )
-    piece = time_slot("ts", _TOKEN_PIECE_SECONDS)
+    piece = time_slot("ts", MINUTE)
     return (
         with_lags(uses, ["token_sha256"], piece, ["ts", "request_id"], "client_addr", previous=1)
         .groupBy("token_sha256", "user_name")

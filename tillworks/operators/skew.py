@@ -15,7 +15,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Only the busiest keys are salted. Each of the others has under a thousandth of the rows and is
 # joined the ordinary way.
 _MOST_HOT_KEYS = 1_000
-_BYTES_TO_OCCUPY_A_CORE = 32 * 2**20
+# Spark cuts files into a split per core, but by default into none smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -40,7 +41,7 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     A large input already has enough splits, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _BYTES_TO_OCCUPY_A_CORE:
+    if rows.isStreaming or estimated_bytes(rows) > cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores)
 
