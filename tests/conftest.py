@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 
 from tillworks.operators.skew import HOT_KEY_ROWS_SETTING
-from tillworks.session import build_session
+from tillworks.session import build_session, session_settings
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.support")
 
@@ -29,19 +31,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture

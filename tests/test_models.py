@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_same_rows, at, frame, product, rows_of, sample_dir, token
 from tillworks import schemas
+from tillworks.jobs import models as jobs
 from tillworks.models import buyers, products, recommendations, traffic
 from tillworks.models.store import load_model
 from tillworks.plans import SAMPLE_SIGNING_KEY
-from tillworks.sources.tables import load
+from tillworks.sources.tables import load, table_path
 
 VIEWS = "request_id bigint, ts timestamp_ntz, client_addr string, product_id bigint"
 
@@ -77,7 +76,7 @@ def test_buyer_models_cope_with_a_single_buyer(spark, tmp_path, days):
 
 def test_the_last_four_weeks_do_not_influence_repeat_chances(spark, tmp_path):
     ledger = load(spark, sample_dir("sf0.01"), "order_ledger")
-    last_day: date = ledger.agg(F.max("ordered_at").cast("date")).first()[0]
+    last_day = ledger.agg(F.max("ordered_at").cast("date")).first()[0]
     age = F.datediff(F.lit(last_day), "ordered_at")
 
     def chances(orders):
@@ -85,9 +84,6 @@ def test_the_last_four_weeks_do_not_influence_repeat_chances(spark, tmp_path):
         return dict(rows_of(predicted.select("user_name", "probability")))
 
     assert chances(ledger.where(~age.between(1, 27))) == pytest.approx(chances(ledger), abs=1e-6)
-    current = buyers.buyer_histories(buyers.buyer_days(ledger), last_day + timedelta(days=1))
-    scored = buyers.with_repeat_chance(current, load_model(spark, str(tmp_path)))
-    assert scored.where("probability BETWEEN 0 AND 1").count() == current.count()
 
 
 def test_recommendations_complete_a_group_before_the_bestsellers(spark):
@@ -137,3 +133,22 @@ def test_each_kind_of_abuse_scores_highest_for_its_own_reason(spark):
         scores.orderBy(F.desc("anomaly_score")).limit(3).select("client_addr", "main_signal"),
         [("flooder", "pace"), ("scanner", "path"), ("guesser", "token")],
     )
+
+
+def test_jobs_score_other_data_with_the_models_they_stored(spark, tmp_path):
+    def tables(name):
+        return [table_path(sample_dir(size), name) for size in ("sf0.01", "sf0.001")]
+
+    models = f"{tmp_path}/models"
+    known, new = tables("products")
+    errors = [row[2] for row in rows_of(jobs.train_product_models(spark, known, models))]
+    assert len(errors) == 2 and max(errors) < 0.4
+    scored = jobs.score_products(spark, new, models, f"{tmp_path}/products")
+    assert scored.dropna(subset=scored.columns[-2:]).count() == spark.read.parquet(new).count()
+
+    known, new = tables("order_ledger")
+    jobs.train_buyer_models(spark, known, models)
+    assert_same_rows(
+        jobs.score_buyers(spark, new, models, f"{tmp_path}/buyers").dropna().select("user_name"),
+        spark.read.parquet(new).select("user_name").dropna().distinct(),
+    )

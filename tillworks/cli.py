@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.jobs import catalog, gateway, ledger, orders
+from tillworks.jobs import catalog, gateway, ledger, models, orders
 from tillworks.plans.index import QUERIES
 from tillworks.session import build_session
 from tillworks.sources.tables import publish
@@ -35,6 +35,11 @@ JOBS = (
     gateway.check_out,
     gateway.register_tokens,
     gateway.count_active_clients,
+    models.train_product_models,
+    models.score_products,
+    models.train_buyer_models,
+    models.score_buyers,
+    models.recommend_products,
     order_streams.stream_bulk_orders,
     order_streams.stream_buyer_spend,
     order_streams.stream_ledger_import,

@@ -92,10 +92,13 @@ def mark_strings(text: Column | str) -> Column:
 def ascii_json(text: Column) -> Column:
     r"""Rewrite compact JSON so that all but printable ASCII is a lower-case \uxxxx escape."""
 
+    def lower_hex(digits: Column) -> Column:
+        return F.translate(digits, "ABCDEF", "abcdef")
+
     def escape(part: Column) -> Column:
-        units = F.lower(F.hex(F.encode(part, "UTF-16BE")))
+        units = lower_hex(F.hex(F.encode(part, "UTF-16BE")))
         return (
-            F.when(part.startswith("\\u"), F.lower(part))
+            F.when(part.startswith("\\u"), lower_hex(part))
             .when(part.rlike("^[ -~]"), part)
             .otherwise(F.regexp_replace(units, "(.{4})", r"\\u$1"))
         )

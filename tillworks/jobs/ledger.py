@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators import ledger_files
 from tillworks.operators.ledger import catalog_snapshots, with_snapshot_keys
 from tillworks.schemas import LEDGER, TRACED_LEDGER
+from tillworks.sources.folders import exists
 from tillworks.sources.ledger_json import read_json_records, read_ledger_files, write_json_records
-from tillworks.sources.tables import append, cached, publish, read_or_empty, read_table
+from tillworks.sources.tables import append, cached, materialize, publish, read_table
 
 
 def import_files(files: DataFrame, ledger: str, quarantine: str) -> DataFrame:
@@ -18,11 +19,11 @@ def import_files(files: DataFrame, ledger: str, quarantine: str) -> DataFrame:
     file, so even after a stop midway a rerun imports none twice and none in part.
     """
     spark = files.sparkSession
-    imported, set_aside = (
-        read_or_empty(spark, table, "file_name string") for table in (ledger, quarantine)
-    )
-    known = imported.select("file_name").union(set_aside.select("file_name")).distinct()
-    with cached(ledger_files.inspect_files(files.join(known, "file_name", "anti"))) as inspected:
+    for table in (ledger, quarantine):
+        if exists(spark, table):
+            names = read_table(spark, table, "file_name string").select("file_name").distinct()
+            files = files.join(materialize(names, "known-files"), "file_name", "anti")
+    with cached(ledger_files.inspect_files(files)) as inspected:
         append(ledger_files.rejected_files(inspected), quarantine)
         append(ledger_files.sound_orders(inspected), ledger)
     return read_table(spark, ledger, TRACED_LEDGER)

@@ -22,6 +22,7 @@ SEGMENTS = 5
 HORIZON_DAYS = 28
 
 _SEED = 7
+_FEWEST_TASKS = 8
 _BUYERS_PER_TASK = 500_000
 _PROFILE = ("recency_days", "order_count", "spend")
 _HISTORY = ("prior_orders", "active_days", "recent_days", "earlier_days", "recency", "tenure")
@@ -31,8 +32,9 @@ def _buyer_orders(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("user_name").isNotNull())
 
 
-def _latest_date(ledger: DataFrame) -> date | None:
-    return ledger.agg(day_of(F.max("ordered_at"))).first()[0]
+def _day_after(ledger: DataFrame) -> date:
+    """The day after the last order; for an empty ledger any day will do."""
+    return ledger.agg(F.date_add(day_of(F.max("ordered_at")), 1)).first()[0] or date(2000, 1, 1)
 
 
 def _with_logs(buyers: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -69,7 +71,7 @@ def fit_segments(profiles: DataFrame) -> PipelineModel | None:
     if not differ:
         return None
     # Seeding draws per partition, so the layout has to follow from the data alone.
-    tasks = 1 + buyer_count // _BUYERS_PER_TASK
+    tasks = max(_FEWEST_TASKS, buyer_count // _BUYERS_PER_TASK)
     arranged = profiles.repartition(tasks, "user_name").sortWithinPartitions("user_name")
     stages = [
         _assembler(_PROFILE, "point"),
@@ -147,7 +149,7 @@ def predict_repeat_purchases(ledger: DataFrame, model_path: str) -> DataFrame:
     last four weeks reaches it.
     """
     horizon = timedelta(days=HORIZON_DAYS)
-    test_start = (_latest_date(ledger) or date.max) - horizon + timedelta(days=1)
+    test_start = _day_after(ledger) - horizon
     days = materialize(buyer_days(ledger), "buyer-days")
     model = fit_repeat_model(buyer_histories(days, test_start - horizon))
     if model is not None:
@@ -155,3 +157,12 @@ def predict_repeat_purchases(ledger: DataFrame, model_path: str) -> DataFrame:
     return with_repeat_chance(buyer_histories(days, test_start), model).select(
         "user_name", "prior_orders", "ordered_again", "probability"
     )
+
+
+def score_current_buyers(
+    ledger: DataFrame, segments: PipelineModel, repeat_model: PipelineModel
+) -> DataFrame:
+    """Each buyer's profile and segment, and their chance of ordering soon after the ledger ends."""
+    histories = buyer_histories(buyer_days(ledger), _day_after(ledger))
+    chances = with_repeat_chance(histories, repeat_model).select("user_name", "probability")
+    return with_segment(buyer_profiles(ledger), segments).join(chances, "user_name")

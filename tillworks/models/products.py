@@ -116,3 +116,20 @@ def learn_prices(products: DataFrame, model_path: str) -> DataFrame:
     if model is not None:
         save_model(products.sparkSession, model, model_path)
     return with_predicted_price(split, model).select("id", "price", "split", "predicted_price")
+
+
+def held_out_accuracy(categories: DataFrame, prices: DataFrame) -> DataFrame:
+    """The mean error on the test products of `learn_categories` and of `learn_prices`."""
+
+    def errors(scored: DataFrame, measure: str, error: Column) -> DataFrame:
+        return scored.where(F.col("split") == "test").agg(
+            F.lit(measure).alias("measure"),
+            F.count("*").alias("test_products"),
+            F.avg(error).alias("mean_error"),
+        )
+
+    is_wrong = (F.col("predicted_category") != F.col("category")).cast("int")
+    log_error = F.abs(F.log(F.col("predicted_price") / F.col("price")))
+    return errors(categories, "wrong category", is_wrong).union(
+        errors(prices, "absolute log price ratio", log_error)
+    )

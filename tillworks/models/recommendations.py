@@ -11,13 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import MINUTE, day_of, time_slot
-from tillworks.operators.browsing import client_views
 from tillworks.operators.ordered import with_lags, with_position
 from tillworks.operators.skew import join_lookup
 from tillworks.sources.tables import materialize
 
-HELD_OUT_DAYS = 7
-
 # Views up to this many places apart in one client's sequence count as close.
 _REACH = 3
 # A product pulls towards another that has at least this share of its close views, and so towards
@@ -29,9 +26,8 @@ _POPULARITY_WEIGHT = 0.75
 def affinities(views: DataFrame) -> DataFrame:
     """For a `product_id`, the `related` products and each one's share of its close views."""
     lags = {f"back_{places}": places for places in range(1, _REACH + 1)}
-    sequences = with_lags(
-        views, ["client_addr"], time_slot("ts", MINUTE), ["ts", "request_id"], "product_id", **lags
-    )
+    piece = time_slot("ts", 5 * MINUTE)
+    sequences = with_lags(views, ["client_addr"], piece, ["ts", "request_id"], "product_id", **lags)
     pair = ("product_id", "related")
     links = (
         sequences.select("client_addr", "product_id", F.explode(F.array(*lags)).alias("related"))
@@ -119,8 +115,9 @@ def recommend(views: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def training_views(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """The views before the last `HELD_OUT_DAYS` calendar days, which are kept for testing."""
+def without_last_days(requests: DataFrame, days: int) -> DataFrame:
+    """The calls before the last `days` calendar days."""
+    if not days:
+        return requests
     last_day = requests.agg(day_of(F.max("ts"))).first()[0]
-    age = F.datediff(F.lit(last_day).cast("date"), day_of("ts"))
-    return client_views(requests.where(age >= HELD_OUT_DAYS), products)
+    return requests.where(F.datediff(F.lit(last_day).cast("date"), day_of("ts")) >= days)

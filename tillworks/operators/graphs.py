@@ -6,17 +6,25 @@ the shared checkpoint folder, so a lost executor costs one step at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement, count, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import fits_broadcast, hot_keys, join_lookup, measured, salted_join
+from tillworks.session import session_settings
 from tillworks.sources.tables import materialize
 
-_STEPS_PER_EXTRAPOLATION = 12
+# With Spark's default of 10,000 rows per Arrow batch, a task holds half a million edges at a time.
+_BATCHES_PER_RUN = 50
+_TRANSITIONS_PER_TASK = (20_000, 2_000_000)
+_STEPS_PER_EXTRAPOLATION = 14
+_FLOWS_MIXED = 6
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -26,20 +34,42 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node` in a bounded run of edges, the `label` that hashes lowest of those it reaches."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while run := list(islice(batches, _BATCHES_PER_RUN)):
+            ends, hashes = (pa.concat_arrays([batch[n].flatten() for batch in run]) for n in (0, 1))
+            # Numbering the nodes in order of their hashes makes the lowest number the leader.
+            nodes = pc.unique(ends.take(pc.sort_indices(hashes)))
+            pairs = pc.index_in(ends, nodes).to_numpy().reshape(-1, 2)
+            leader = np.arange(len(nodes))
+            while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+                np.minimum.at(leader, pairs.max(axis=1), pairs.min(axis=1))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                pairs = leader[pairs]
+            yield pa.record_batch({"node": nodes, "label": nodes.take(leader)})
+
+    node_type = edges.schema["src"].dataType.simpleString()
+    hashes = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
+    return edges.select(F.array("src", "dst"), F.array(*hashes)).mapInArrow(
+        combine, f"node {node_type}, label {node_type}"
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `label` for all nodes of the edges `src`-`dst`; a label is a node of its component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour,
-    or itself, that hashes lowest. Each pass removes a constant share of the nodes, so even a long
-    chain takes a logarithmic number of passes, on ever less data.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node near
+    it that hashes lowest. Each pass removes a constant share of the nodes, so even a long chain
+    takes a logarithmic number of passes, on ever less data. Tasks follow the paths among their own
+    edges before the shuffle, which saves most of those passes.
     """
     merges = []
     for seed in count():
-        ends = F.array("src", "dst")
-        first_is_lower = F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst")
-        lower_end = F.when(first_is_lower, F.col("src")).otherwise(F.col("dst"))
         labels = materialize(
-            edges.select(F.explode(ends).alias("node"), lower_end.alias("label"))
+            _local_leaders(edges, seed)
             .groupBy("node")
             .agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")),
             "merges",
@@ -48,7 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(
             _relabel(_relabel(edges, "src", labels), "dst", labels)
             .where(F.col("src") != F.col("dst"))
-            .select(F.array_min(ends).alias("src"), F.array_max(ends).alias("dst"))
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             .distinct(),
             "contracted-edges",
         )
@@ -56,7 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = _relabel(earlier, "label", labels)
+        labels = materialize(_relabel(earlier, "label", labels), "components")
     return labels
 
 
@@ -89,7 +119,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:
-    """The damped `share` of each node's score that goes to `dst`, and a row to `keep` per node."""
+    """The damped `share` of each node's flow that goes to `dst`, and a row to `keep` per node."""
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     moves = join_lookup(edges, totals, ["src"], "inner").select(
         F.col("src").alias("id"),
@@ -101,24 +131,40 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     return moves.union(nodes.select("id", F.col("id").alias("dst"), F.lit(0.0), F.lit(True)))
 
 
-def _best_mix(flows: DataFrame, names: list[str]) -> np.ndarray:
-    """Weights with sum 1 that make the mix of the columns `names` smallest in the squared sense."""
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    products = flows.selectExpr(*(f"sum({names[i]} * {names[j]})" for i, j in pairs)).first()
-    gram = np.zeros((len(names), len(names)))
-    for (i, j), product in zip(pairs, products):
-        gram[i, j] = gram[j, i] = product or 0.0
-    # Start from the last column alone, and shift weight between neighbouring columns.
-    identity = np.eye(len(names))
+def _step(joined: DataFrame, recent: int) -> DataFrame:
+    """Settle `flow_0` as score and pass it on, remembering the `recent` flows before the new one."""
+    earlier = (f"sum(if(keep, flow_{age}, 0)) AS flow_{age + 1}" for age in range(recent))
+    sums = ("sum(if(keep, score + flow_0, 0)) AS score", "sum(share * flow_0) AS flow_0", *earlier)
+    return joined.groupBy(F.col("dst").alias("id")).agg(*map(F.expr, sums))
+
+
+def _least_squares_mix(state: DataFrame) -> np.ndarray:
+    """Weights with sum 1 that make the mix of the recent flows smallest."""
+    size = _FLOWS_MIXED
+    products = (f"sum(flow_{row} * flow_{column})" for row, column in np.ndindex(size, size))
+    gram = np.array(state.selectExpr(*products).first()).reshape(size, size)
+    # Start from the newest flow alone, and shift weight between neighbouring flows.
+    identity = np.eye(size)
     shifts = np.diff(identity, axis=0)
-    lengths = np.sqrt(np.abs(np.diag(shifts @ gram @ shifts.T)))
-    shifts /= np.where(lengths > 0, lengths, 1.0)[:, None]
-    amounts = np.linalg.lstsq(shifts @ gram @ shifts.T, shifts @ gram[-1], rcond=1e-13)[0]
-    return identity[-1] - amounts @ shifts
+    amounts = np.linalg.lstsq(shifts @ gram @ shifts.T, shifts @ gram[0], rcond=1e-12)[0]
+    return identity[0] - amounts @ shifts
 
 
-def _weighted_sum(weights: np.ndarray, names: list[str]) -> Column:
-    return F.expr(" + ".join(f"{weight:.17e} * {name}" for weight, name in zip(weights, names)))
+def _mixed_flows(weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{weight:.17e} * flow_{age}" for age, weight in enumerate(weights)))
+
+
+def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
+    """The mix of the recent states with the least unsettled flow, and the most that a node has."""
+    # Plain steps are sure to shrink the total flow, so the newest state is always an option.
+    mixes = [np.eye(_FLOWS_MIXED)[0], _least_squares_mix(state)]
+    unsettled = [F.abs(_mixed_flows(mix)) for mix in mixes]
+    outcomes = state.agg(*(F.array(F.sum(flow), F.max(flow)) for flow in unsettled)).first()
+    (_, largest), mix = min(zip(outcomes, mixes), key=lambda option: option[0])
+    # An older state's score lacks the flows that were settled since.
+    lacking = np.append(0, 1 - np.cumsum(mix)[:-1])
+    score = F.col("score") - _mixed_flows(lacking)
+    return state.select("id", score.alias("score"), _mixed_flows(mix).alias("flow_0")), largest
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
@@ -130,34 +176,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
     `tolerance` of its limit, relative to its size.
 
     Every few steps the recent states are mixed so as to leave the least flow unsettled (reduced
-    rank extrapolation; Sidi, 2008), which about halves the number of steps.
+    rank extrapolation; Sidi, 2008), which saves nearly half of the steps.
     """
     transitions = materialize(_transitions(edges, damping), "transitions")
-    hubs = [] if fits_broadcast(transitions) else hot_keys(transitions, ["id"])
-    names = [f"flow_{step}" for step in range(_STEPS_PER_EXTRAPOLATION + 1)]
-    state = transitions.where("keep").select(
-        "id", F.lit(0.0).alias("score"), F.lit(1.0).alias(names[0])
-    )
-    while True:
-        for step, name in enumerate(names[1:], start=1):
-            kept = (F.expr(f"max(if(keep, {old}, null)) AS {old}") for old in ["score", *names[:step]])
-            state = (
-                salted_join(transitions, state, ["id"], "inner", hubs)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(*kept, F.sum(F.col("share") * F.col(names[step - 1])).alias(name))
-            )
-        flows = materialize(state, "flows")
-
-        # Plain steps are sure to shrink the total flow, so a mix is taken only if it does better.
-        mixes = [np.eye(len(names))[-1], _best_mix(flows, names)]
-        unsettled = [F.abs(_weighted_sum(mix, names)) for mix in mixes]
-        outcomes = flows.agg(*(F.array(F.sum(flow), F.max(flow)) for flow in unsettled)).first()
-        (_, largest), mix = min(zip(outcomes, mixes), key=lambda option: option[0][0] or 0.0)
-        state = flows.select(
-            "id",
-            (F.col("score") + _weighted_sum(1 - np.cumsum(mix), names[:-1])).alias("score"),
-            _weighted_sum(mix, names).alias(names[0]),
-        )
-        if (largest or 0.0) <= tolerance / 2:
-            total = state.agg(F.sum("score")).scalar()
-            return state.select("id", (F.col("score") / total).alias("score"))
+    state = transitions.where("keep").selectExpr("id", "0D AS score", "1D AS flow_0")
+    is_small = fits_broadcast(transitions)
+    hubs = [] if is_small else hot_keys(transitions, ["id"])
+    size = transitions.count()
+    fewest, most = (1 + size // limit for limit in reversed(_TRANSITIONS_PER_TASK))
+    tasks = max(fewest, min(most, edges.sparkSession.sparkContext.defaultParallelism))
+    # All steps move the same amount of data, so planning each anew would only cost time.
+    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
+    unsettled = 1.0 if size else 0.0
+    with session_settings(edges.sparkSession, fixed_plan):
+        while unsettled > tolerance / 2:
+            for remaining in reversed(range(_STEPS_PER_EXTRAPOLATION)):
+                table = state if is_small else state.hint("shuffle_hash")
+                joined = salted_join(transitions, table, ["id"], "inner", hubs)
+                state = _step(joined, recent=_FLOWS_MIXED - 1 - remaining)
+            state, unsettled = _extrapolate(materialize(state, "flows"))
+    total = state.agg(F.sum("score")).scalar()
+    return state.select("id", (F.col("score") / total).alias("score"))

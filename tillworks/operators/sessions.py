@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import MINUTE, day_of, time_slot
 from tillworks.functions.urls import LOGIN_PATH, ORDER_PATHS, PRODUCTS_PATH, url_path
 from tillworks.operators.ordered import chain_spans
+from tillworks.operators.skew import join_lookup, measured
 
 SESSION_GAP = 30 * MINUTE
 
@@ -79,30 +80,40 @@ def purchase_funnel(requests: DataFrame) -> DataFrame:
         )
     )
     spans = slot_spans(
-        steps, F.min("login").alias("first_login"), F.max("order").alias("last_order")
+        steps,
+        F.min("login").alias("first_login"),
+        F.max("listing").alias("last_listing"),
+        F.max("order").alias("last_order"),
     )
     visit = Window.partitionBy("client_addr", "chain_start")
-    slots = chain_spans(spans, ["client_addr"], SESSION_GAP).select(
-        "client_addr",
-        "slot",
-        "chain_start",
-        F.min("first_login").over(visit).alias("first_login"),
-        F.max("last_order").over(visit).alias("last_order"),
+    slots = measured(
+        chain_spans(spans, ["client_addr"], SESSION_GAP).withColumns(
+            {
+                "first_login": F.min("first_login").over(visit),
+                "last_listing": F.max("last_listing").over(visit),
+                "last_order": F.max("last_order").over(visit),
+            }
+        ),
+        "visit-slots",
     )
-    listings = steps.where(F.col("listing").isNotNull()).select(
+    login, listing, order = F.col("first_login"), F.col("listing"), F.col("last_order")
+    visits = slots.where(F.col("started_at") == F.col("chain_start"))
+    listings = steps.where(listing.isNotNull()).select(
         "client_addr", time_slot("ts", SESSION_GAP).alias("slot"), "listing"
     )
-    browsed = F.col("listing") > F.col("first_login")
-    visits = (
-        slots.join(listings, ["client_addr", "slot"], "left")
-        .groupBy("client_addr", "chain_start")
+    completed = (
+        join_lookup(listings, slots.where(login < order), ["client_addr", "slot"], "inner")
+        .where((login < listing) & (listing < order))
+        .select("client_addr", "chain_start", F.lit(True).alias("completed"))
+        .distinct()
+    )
+    return (
+        visits.unionByName(completed, allowMissingColumns=True)
+        .groupBy(day_of("chain_start").alias("visit_date"))
         .agg(
-            F.bool_or(F.col("first_login").isNotNull()).alias("logged_in"),
-            F.bool_or(browsed).alias("browsed"),
-            F.bool_or(browsed & (F.col("listing") < F.col("last_order"))).alias("ordered"),
+            F.count("started_at").alias("session_count"),
+            F.count(login).alias("logged_in"),
+            F.count_if(login < F.col("last_listing")).alias("browsed"),
+            F.count("completed").alias("ordered"),
         )
     )
-    return visits.groupBy(day_of("chain_start").alias("visit_date")).agg(
-        F.count("*").alias("session_count"),
-        *(F.count_if(name).alias(name) for name in ("logged_in", "browsed", "ordered")),
-    )

@@ -9,8 +9,9 @@ from tillworks.functions.money import item_count, items_total
 from tillworks.jobs import ledger as jobs
 from tillworks.jobs.orders import replay_orders
 from tillworks.operators import ledger, ledger_files
+from tillworks.schemas import LEDGER_FILES
 from tillworks.sources.folders import scratch_folder
-from tillworks.sources.tables import append, load, publish, table_path
+from tillworks.sources.tables import append, load, publish, read_or_empty, table_path
 
 
 def _flat_order() -> list[Column | str]:
@@ -19,16 +20,21 @@ def _flat_order() -> list[Column | str]:
     return ["user_name", "product", "price", length, "total_price", "ordered_at"]
 
 
+def _inspected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder without ledger files simply has no archived orders."""
+    files = read_or_empty(spark, table_path(data_dir, "ledger_files"), LEDGER_FILES)
+    return ledger_files.inspect_files(files)
+
+
 def orders_read_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order in the sound JSON files, single and bulk, without storing anything."""
-    inspected = ledger_files.inspect_files(load(spark, data_dir, "ledger_files"))
+    inspected = _inspected_files(spark, data_dir)
     return ledger_files.summarise_orders(ledger_files.sound_orders(inspected))
 
 
 def orders_read_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ledger file is missing, empty, sound or rejected, and what it contributes."""
-    inspected = ledger_files.inspect_files(load(spark, data_dir, "ledger_files"))
-    return ledger_files.file_report(inspected)
+    return ledger_files.file_report(_inspected_files(spark, data_dir))
 
 
 def ledger_salvage(spark: SparkSession, data_dir: str) -> DataFrame:

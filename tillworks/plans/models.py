@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.models import buyers, products, recommendations, traffic
+from tillworks.jobs.models import recommend_products
+from tillworks.models import buyers, products, traffic
 from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.sources.folders import scratch_folder
-from tillworks.sources.tables import load, publish
+from tillworks.sources.tables import load, table_path
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +37,13 @@ def product_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen products for each client, learned from all lookups before the last week."""
-    views = recommendations.training_views(
-        load(spark, data_dir, "product_requests"), load(spark, data_dir, "products")
+    return recommend_products(
+        spark,
+        table_path(data_dir, "product_requests"),
+        table_path(data_dir, "products"),
+        scratch_folder(spark, "recommendations"),
+        held_out_days=7,
     )
-    return publish(recommendations.recommend(views), scratch_folder(spark, "recommendations"))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

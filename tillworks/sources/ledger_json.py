@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillworks import schemas
 from tillworks.functions.times import parse_time, time_text
 from tillworks.sources.folders import exists
-from tillworks.sources.tables import MICRO_BATCH_BYTES, current_folder, empty_table, next_version
+from tillworks.sources.tables import FILE_STREAM_OPTIONS, current_folder, empty_table, next_version
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD = (
     f"request_id bigint, user string, product string, price {schemas.PRICE}, "
     f"products {schemas.PRODUCT_LIST}, total_price {schemas.TOTAL}, timestamp string"
@@ -19,7 +20,7 @@ _RECORD = (
 def _name_and_text() -> list[Column]:
     # Spark reports names as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("value").alias("file_text")]
+    return [name.alias("file_name"), F.col("content").cast("string").alias("file_text")]
 
 
 def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,19 +30,14 @@ def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not exists(spark, folder):
         return empty_table(spark, schemas.LEDGER_FILES)
-    files = spark.read.option("ignoreMissingFiles", True).text(folder, wholetext=True)
+    files = spark.read.load(folder, "binaryFile", ignoreMissingFiles=True)
     return files.select(*_name_and_text())
 
 
 def stream_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     """`read_ledger_files` for files as they land. Each must be complete when it appears."""
-    reader = spark.readStream.options(
-        ignoreMissingFiles=True,
-        maxBytesPerTrigger=MICRO_BATCH_BYTES,
-        # Archived files keep their old modification times, for which Spark would skip them.
-        maxFileAge="36500d",
-    )
-    return reader.text(folder, wholetext=True).select(*_name_and_text())
+    reader = spark.readStream.options(ignoreMissingFiles=True, **FILE_STREAM_OPTIONS)
+    return reader.load(folder, "binaryFile", _WHOLE_FILE).select(*_name_and_text())
 
 
 def write_json_records(ledger: DataFrame, path: str, replace: bool) -> None:

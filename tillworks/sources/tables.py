@@ -16,9 +16,12 @@ from pyspark.sql.types import StructType
 from tillworks import schemas
 from tillworks.sources.folders import exists, matching_names, scratch_folder, staged_folder
 
-# Streams cut a backlog into micro-batches of about this much input, so that a failure repeats
-# little work.
-MICRO_BATCH_BYTES = 64 * 2**30
+FILE_STREAM_OPTIONS = {
+    # A backlog is cut into micro-batches, so that a failure repeats little work.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # Copied files may keep an old modification time, for which Spark would skip them.
+    "maxFileAge": "36500d",
+}
 
 _VERSION_DIGITS = 8
 
@@ -70,8 +73,7 @@ def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that arrive in a folder, or one Parquet file, as a stream."""
     # The file source takes a folder or a pattern, but not the plain name of a file.
     pattern = f"{path[:-1]}[t]" if path.endswith(".parquet") else path
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-    return reader.parquet(pattern)
+    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -11,7 +11,7 @@ from tillworks.operators.ordered import chain_spans
 from tillworks.operators.sessions import SESSION_GAP, slot_spans, with_address
 from tillworks.schemas import PRICE, PRODUCT_REQUESTS, PRODUCT_UPDATES, PRODUCTS, TOTAL
 from tillworks.sources.tables import cached, current_folder, stream_table
-from tillworks.streaming.common import start_batches, without_copies
+from tillworks.streaming.common import first_copies, start_batches, with_event_time
 from tillworks.streaming.keyed_table import KeyedTable
 
 
@@ -63,16 +63,17 @@ def stream_browse_sessions(
     """
     table = session_table(sessions)
 
-    def repair(calls: DataFrame, batch_id: int) -> None:
+    def repair(batch: DataFrame, batch_id: int) -> None:
         spans = slot_spans(
-            calls, F.count("*").alias("request_count"), F.count("product_id").alias("lookup_count")
+            batch, F.count("*").alias("request_count"), F.count("product_id").alias("lookup_count")
         )
         with cached(spans.drop("slot")) as new_spans:
-            stored = table.read(calls.sparkSession, before=batch_id)
+            stored = table.read(batch.sparkSession, before=batch_id)
             table.upsert(_session_changes(stored, new_spans), batch_id)
 
     arriving = with_address(stream_table(spark, requests, PRODUCT_REQUESTS)).drop("category")
-    return start_batches(without_copies(arriving, max_lateness), repair, checkpoint, every)
+    calls = first_copies(with_event_time(arriving, max_lateness))
+    return start_batches(calls, repair, checkpoint, every)
 
 
 def totals_table(path: str) -> KeyedTable:

@@ -42,14 +42,14 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     append_once(rows, path, f"{stream_id(rows.sparkSession)}-{batch_id}")
 
 
-def without_copies(requests: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Let each request_id through once, and add `event_time`, which is `ts` as an instant.
+def with_event_time(requests: DataFrame, max_lateness: str | None) -> DataFrame:
+    """Ready a stream for stateful steps: add `event_time`, which is `ts` as an instant.
 
-    By default every id is remembered, so rows count however late they come. With `max_lateness`,
+    By default state is kept for good, so rows count however late they come. With `max_lateness`,
     such as "4 days", older state is freed and rows later than that may be ignored.
     """
 
-    # Spark's stateful step sends all copies to one task, so each task thins its own first.
+    # Stateful steps send all copies of a request to one task, so each task thins its own first.
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -59,6 +59,9 @@ def without_copies(requests: DataFrame, max_lateness: str | None) -> DataFrame:
     timed = requests.mapInArrow(thin, requests.schema).withColumn(
         "event_time", F.timestamp_seconds(epoch_seconds("ts"))
     )
-    if max_lateness:
-        timed = timed.withWatermark("event_time", max_lateness)
+    return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
+
+
+def first_copies(timed: DataFrame) -> DataFrame:
+    """Let each request_id of a stream `with_event_time` through once."""
     return timed.dropDuplicates(["request_id", "event_time"])

@@ -11,7 +11,7 @@ from tillworks.operators import gateway, orders
 from tillworks.operators.sessions import with_address
 from tillworks.schemas import GATEWAY_REQUESTS, ORDER_REQUESTS
 from tillworks.sources.tables import stream_table
-from tillworks.streaming.common import start_appending, start_batches, without_copies
+from tillworks.streaming.common import first_copies, start_appending, start_batches, with_event_time
 from tillworks.streaming.keyed_table import KeyedTable
 
 AUDIT = (
@@ -58,28 +58,23 @@ def stream_authorized_orders(
     Either side may arrive first.
     """
     allowed = _authorized(spark, requests, signing_key).where(F.col("outcome") == "allowed")
-    admitted = without_copies(allowed.select("request_id", "ts"), max_lateness).alias("admitted")
-    accepted = orders.accepted(stream_table(spark, order_requests, ORDER_REQUESTS))
-    placed = without_copies(
-        accepted.select("request_id", "ts", "endpoint", "user_name"), max_lateness
-    ).alias("placed")
+    admitted = with_event_time(allowed.select("request_id", "ts"), max_lateness).alias("admitted")
+    accepted = orders.accepted(stream_table(spark, order_requests, ORDER_REQUESTS)).select(
+        "request_id", "ts", "endpoint", "user_name"
+    )
+    placed = first_copies(with_event_time(accepted, max_lateness)).alias("placed")
 
-    margin = seconds(max_seconds_apart)
     # The range on whole seconds of event time tells Spark which state a watermark may free.
-    admitted_at = F.col("admitted.event_time")
+    admitted_at, margin = F.col("admitted.event_time"), seconds(max_seconds_apart)
     pairs = placed.join(
         admitted,
         (F.col("placed.request_id") == F.col("admitted.request_id"))
         & F.col("placed.event_time").between(admitted_at - margin, admitted_at + margin),
-    ).select(
-        "placed.request_id",
-        "endpoint",
-        "user_name",
-        F.col("placed.ts").alias("ordered_at"),
-        micros_between("admitted.ts", "placed.ts").alias("delay_micros"),
-    )
-    timely = pairs.where(F.abs("delay_micros") <= max_seconds_apart * 1_000_000)
-    return start_appending(timely, output, checkpoint, every)
+    ).select("placed.*", micros_between("admitted.ts", "placed.ts").alias("delay_micros"))
+    # Few gateway requests are orders, so their copies are cheaper to drop after the join.
+    released = first_copies(pairs.where(F.abs("delay_micros") <= max_seconds_apart * 1_000_000))
+    rows = released.selectExpr("request_id", "endpoint", "user_name", "ts ordered_at", "delay_micros")
+    return start_appending(rows, output, checkpoint, every)
 
 
 def alert_table(path: str) -> KeyedTable:
@@ -107,7 +102,7 @@ def stream_auth_alerts(
     refused = with_address(_authorized(spark, requests, signing_key)).where(gateway.is_refused())
     failures = refused.select("request_id", "ts", "client_addr", "outcome")
     windows = (
-        without_copies(failures, max_lateness)
+        first_copies(with_event_time(failures, max_lateness))
         .groupBy("client_addr", F.window("event_time", "10 minutes", "5 minutes"))
         .agg(
             F.count("*").alias("failure_count"),

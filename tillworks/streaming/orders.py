@@ -19,7 +19,7 @@ from tillworks.sources.tables import (
     stream_table,
     version_folder,
 )
-from tillworks.streaming.common import append_batch, start_batches, without_copies
+from tillworks.streaming.common import append_batch, first_copies, start_batches, with_event_time
 from tillworks.streaming.keyed_table import KeyedTable
 
 
@@ -81,7 +81,7 @@ def stream_buyer_spend(
         .select("request_id", "ts", "user_name", amount.cast(TOTAL).alias("amount"))
     )
     totals = (
-        without_copies(placed, max_lateness)
+        first_copies(with_event_time(placed, max_lateness))
         .groupBy("user_name")
         .agg(
             F.count("*").alias("order_count"),
