@@ -14,7 +14,8 @@ from tests.support import epoch, money, product, segment, token
 
 NIGHT = datetime(2025, 3, 8, 23, 58)
 GAPS = [0, 0, 0, 0.000001, 0.12, 1, 1, 2, 5, 59.999999, 60, 60.000001, 300, 1800, 1800.000001, 3600]
-USERS = ["hot"] * 6 + ["ann", "Ann", "ann ", "", "guest", "zoë", "\uffff", "😀", 'q"\\', "a\n\x7f\x1f"]
+ODD_USERS = ["ann", "Ann", "ann ", "", "guest", "zoë", "￿", "😀", 'q"\\', "a\n\x7f\x1f"]
+USERS = ["hot"] * 6 + ODD_USERS
 ADDRESSES = ["10.0.0.9"] * 5 + ["10.0.0.1", "10.0.0.2", "2001:db8::1", "", None]
 CATEGORIES = ["Kitchen"] * 4 + ["kitchen", "Kitchen ", "Café", "CAFÉ", "", "  ", "\t", None]
 PRICES = [None, 0, -1.5, 1, 1, 1, 2.25, 19.99, "9999999999999999.99"]
@@ -281,7 +282,8 @@ def _calls(dice: random.Random) -> dict[str, list[tuple]]:
             gateway.append((request_id, ts, dice.choice(ADDRESSES), method, url, header))
 
         key, rows = ("username", logins) if endpoint == "/login" else ("user", orders)
-        fields = {key: user, "product": dice.choice(["Tea Pot", None]), "price": dice.choice([1, None])}
+        wanted = {"product": dice.choice(["Tea Pot", None]), "price": dice.choice([1, None])}
+        fields = {key: user, **wanted}
         body = json.dumps(fields, ensure_ascii=dice.random() < 0.5)
         if len(rows) % 3 == 0:
             body = ODD_BODIES[len(rows) // 3 % len(ODD_BODIES)]
@@ -313,7 +315,8 @@ def _log(dice: random.Random) -> list[tuple]:
 def _ledger(dice: random.Random, catalog: list[tuple], requests: list[tuple]) -> list[tuple]:
     lists = [[], [None], catalog[:4], catalog[:4], catalog[3::-1], [None, *catalog[:9], catalog[0]]]
     lists.append([(None,) * 8, _product(dice, 999), _product(dice, catalog[0][0])])
-    texts = [*NAMES, "TEA POT ", "Tea Po", "ea Pot", "Tea Ptos", "b", "ab", "😁 mug", "long " * 29 + "lung"]
+    typos = ["TEA POT ", "Tea Po", "ea Pot", "Tea Ptos", "b", "ab", "😁 mug", "long " * 29 + "lung"]
+    texts = NAMES + typos
     rows = []
     for index in range(400):
         request_id, ts, *_ = dice.choice(requests[:300])
@@ -339,7 +342,10 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             (number, ts, dice.random() < 0.25, *_product(dice, dice.choice(ids[:50] + [90, 91])))
             for number, ts in zip(dice.sample(range(999), 300), _times(dice, 1500)[::5])
         ]
-        + [(1000 + n, row[1], False, *_product(dice, 7)) for n, row in enumerate(calls["order_requests"][:60])],
+        + [
+            (1000 + number, order[1], False, *_product(dice, 7))
+            for number, order in enumerate(calls["order_requests"][:60])
+        ],
         "product_requests": [
             (number, ts, dice.choice(ADDRESSES), dice.choice(ids + [None] * 30), category)
             for number, ts in enumerate(

@@ -85,11 +85,12 @@ def _salvaged(order: dict) -> tuple:
             return None
 
     items = order.get("products")
+    is_list = isinstance(items, list) and all(isinstance(item, dict | None) for item in items)
     return (
         text(order.get("user")),
         text(order.get("product")),
         cents(order.get("price"), 16),
-        len(items) if isinstance(items, list) and all(isinstance(item, dict | None) for item in items) else None,
+        len(items) if is_list else None,
         cents(order.get("total_price"), 26),
         moment(order.get("timestamp")),
     )
@@ -168,8 +169,9 @@ def login_token_register(rows, data_dir):
         WITH {LOGINS} SELECT DISTINCT request_id, user_name, exp, body
         FROM accepted_logins JOIN login_requests USING (request_id)"""
     expected = [
-        (id, name, exp, sha256(token({"user": json.loads(body).get("username", "guest"), "exp": exp})))
+        (id, name, exp, sha256(token({"user": user, "exp": exp})))
         for id, name, exp, body in _select(data_dir, logins)
+        for user in [json.loads(body).get("username", "guest")]
     ]
     assert_same_rows(rows, expected)
 
@@ -189,7 +191,8 @@ def active_clients_approx(rows, data_dir):
 def _account_links(data_dir):
     links = f"""
         WITH {LOGINS}, {CALLS} SELECT user_name, client_addr
-        FROM accepted_logins LEFT JOIN calls USING (request_id) WHERE user_name NOT IN ('', 'guest')"""
+        FROM accepted_logins LEFT JOIN calls USING (request_id)
+        WHERE user_name NOT IN ('', 'guest')"""
     addresses, users = defaultdict(set), defaultdict(set)
     for user, address in _select(data_dir, links):
         addresses[user] |= {address} - {None}
@@ -260,7 +263,8 @@ def repeat_purchase_model(rows, data_dir):
         WHERE user_name IS NOT NULL GROUP BY user_name HAVING earlier > 0"""
     assert_same_rows([row[:3] for row in rows], _select(data_dir, outcomes))
     assert all(0 <= row[3] <= 1 for row in rows)
-    stayed, left = (np.array([row[3] for row in rows if row[2] is again]) for again in (True, False))
+    stayed = np.array([chance for *_, again, chance in rows if again])
+    left = np.array([chance for *_, again, chance in rows if not again])
     if min(len(stayed), len(left)) >= 100:
         assert (1 + np.sign(stayed[:, None] - left).mean()) / 2 >= 0.7
         assert abs(mean(row[3] for row in rows) - len(stayed) / len(rows)) <= 0.15
@@ -313,13 +317,14 @@ def product_recommendations(rows, data_dir):
         assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
         wanted = later.get(client, set())
         hits += len(wanted.intersection(ids))
-        popular_hits += len(wanted.intersection(islice((id for id in popular if id not in own), 10)))
+        bestsellers = islice((id for id in popular if id not in own), 10)
+        popular_hits += len(wanted.intersection(bestsellers))
     if len(set(seen) & set(later)) >= 1000:
         assert hits > popular_hits
 
 
 def traffic_forecast(rows, data_dir):
-    hourly = "SELECT date_trunc('hour', ts), count(DISTINCT request_id) FROM gateway_requests GROUP BY 1"
+    hourly = f"WITH {CALLS} SELECT date_trunc('hour', ts), count(*) FROM calls GROUP BY ALL"
     counts = dict(_select(data_dir, hourly))
     if not counts:
         assert not rows
@@ -331,15 +336,19 @@ def traffic_forecast(rows, data_dir):
     assert all(0 <= row[2] <= earlier for row in rows)
     if earlier >= 100_000:
         flat = earlier / (24 * (start.date() - min(counts).date()).days)
-        assert sum(abs(row[1] - row[2]) for row in rows) <= 0.6 * sum(abs(row[1] - flat) for row in rows)
+        error = sum(abs(count - forecast) for _, count, forecast in rows)
+        assert error <= 0.6 * sum(abs(count - flat) for _, count, _ in rows)
 
 
 def client_anomaly_scores(rows, data_dir):
     days = f"""
         WITH {AUDITED}
-        SELECT client_addr, ts::DATE, count(*), max(in_minute), count(*) - count(service), count(status)
-        FROM (SELECT *, count(*) OVER (PARTITION BY client_addr, date_trunc('minute', ts)) AS in_minute
-            FROM (SELECT DISTINCT * FROM audited WHERE client_addr IS NOT NULL)) AS g
+        SELECT client_addr, ts::DATE, count(*), max(in_minute), count(*) - count(service),
+            count(status)
+        FROM (
+            SELECT *, count(*) OVER (PARTITION BY client_addr, date_trunc('minute', ts)) in_minute
+            FROM (SELECT DISTINCT * FROM audited WHERE client_addr IS NOT NULL)
+        ) AS g
         LEFT JOIN gateway_routes AS r ON r.route_path = g.path AND r.http_method = g.http_method
         GROUP BY ALL"""
     assert_same_rows([row[:6] for row in rows], _select(data_dir, days))

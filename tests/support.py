@@ -120,7 +120,9 @@ def assert_same_rows(actual, expected) -> None:
     got, wanted = bag(actual), bag(expected)
     extra, lacking = list((got - wanted).items()), list((wanted - got).items())
     if extra or lacking:
-        raise AssertionError(f"{len(extra)} extra: {extra[:3]}; {len(lacking)} lacking: {lacking[:3]}")
+        raise AssertionError(
+            f"{len(extra)} extra: {extra[:3]}; {len(lacking)} lacking: {lacking[:3]}"
+        )
 
 
 def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str) -> None:

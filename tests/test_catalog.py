@@ -65,7 +65,8 @@ def test_price_history_by_hand(spark):
         (6, at(0), True, *product(3)),
     ]
     history = catalog_changes.price_history(
-        frame(spark, [product(1, 5), product(2, 7)], PRODUCTS), frame(spark, updates, PRODUCT_UPDATES)
+        frame(spark, [product(1, 5), product(2, 7)], PRODUCTS),
+        frame(spark, updates, PRODUCT_UPDATES),
     )
     assert_same_rows(
         history,
@@ -91,7 +92,9 @@ def test_late_and_repeated_updates_change_nothing(spark, tmp_path, stored_catalo
     for run, updates in enumerate([newer, older, older, newer]):
         feed = write_rows(tmp_path / f"feed-{run}.parquet", updates, PRODUCT_UPDATES)
         merged = jobs.update_catalog(spark, feed, stored_catalog)
-        assert_same_rows(merged.select("id", "price", "changed_at"), [(2, 20, at(20)), (3, 1, None)])
+        assert_same_rows(
+            merged.select("id", "price", "changed_at"), [(2, 20, at(20)), (3, 1, None)]
+        )
 
 
 def test_a_failed_update_leaves_the_catalog_readable(spark, tmp_path, stored_catalog):

@@ -11,7 +11,9 @@ from tillworks.schemas import PRODUCTS
 from tillworks.sources.tables import load, read_table, table_path
 
 
-@pytest.mark.parametrize("command", [[], ["query"], ["stream-bulk-orders"], ["query", "token_verify"]])
+@pytest.mark.parametrize(
+    "command", [[], ["query"], ["stream-bulk-orders"], ["query", "token_verify"]]
+)
 def test_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([*command, "--help"])

@@ -127,7 +127,8 @@ def shop(tmp_path):
 def test_the_audit_is_divided_by_day_and_a_rerun_doubles_nothing(spark, tmp_path, shop):
     log, audit = f"{tmp_path}/log", f"{tmp_path}/audit"
     for _ in range(2):
-        stored = jobs.audit_gateway(spark, *shop("gateway_requests", "gateway_routes"), log, audit, KEY)
+        inputs = shop("gateway_requests", "gateway_routes")
+        stored = jobs.audit_gateway(spark, *inputs, log, audit, KEY)
         assert read_log_lines(spark, log).count() == len(REQUESTS)
         assert_same_rows(
             stored.select("request_id", "outcome", "status", "service"),

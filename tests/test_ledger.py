@@ -11,11 +11,16 @@ from tests import awkward
 from tests.support import assert_same_rows, at, frame, money, product, rows_of, write_rows
 from tillworks.jobs import ledger as jobs
 from tillworks.operators.ledger import append_orders, restore_ledger
-from tillworks.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_FILES
+from tillworks.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_FILES, PRODUCT_COLUMNS
 from tillworks.sources.tables import current_folder, read_table
 
-ITEM = dict(id=1, name="é", price=2.5, category="Home", brand="Acme", stock=3, rating=4.5, description="")
-SINGLE = {"user": "ann", "product": "Kettle", "price": 10, "timestamp": "2025-06-02 00:00:00.120000"}
+ITEM = dict(zip(PRODUCT_COLUMNS, (1, "é", 2.5, "Home", "Acme", 3, 4.5, "")))
+SINGLE = {
+    "user": "ann",
+    "product": "Kettle",
+    "price": 10,
+    "timestamp": "2025-06-02 00:00:00.120000",
+}
 BULK = {"user": "bob", "products": [ITEM], "total_price": 2.5, "timestamp": "2025-06-02 00:00:01"}
 SINGLE_ORDER = (None, "ann", "Kettle", money(10), None, None, at(0.12))
 BULK_ORDER = (None, "bob", None, None, [product(**ITEM)], money(2.5), at(1))

@@ -35,7 +35,9 @@ def new_products(spark):
     return frame(spark, rows, schemas.PRODUCTS)
 
 
-def test_the_stored_category_model_scores_new_products(spark, tmp_path, rakes_and_pans, new_products):
+def test_the_stored_category_model_scores_new_products(
+    spark, tmp_path, rakes_and_pans, new_products
+):
     learned = products.learn_categories(rakes_and_pans, str(tmp_path))
     assert {row[3] for row in rows_of(learned)} == {"Garden", "Kitchen"}
     scored = products.with_predicted_category(new_products, load_model(spark, str(tmp_path)))
@@ -51,7 +53,8 @@ def test_the_stored_price_model_scores_new_products(spark, tmp_path, rakes_and_p
 
 def test_one_textless_product_is_enough_to_learn_from(spark, tmp_path):
     rows = frame(spark, [product(1, 7, name=None), product(2, None, None)], schemas.PRODUCTS)
-    assert {row[3] for row in rows_of(products.learn_categories(rows, f"{tmp_path}/a"))} == {"Tools"}
+    categories = [row[3] for row in rows_of(products.learn_categories(rows, f"{tmp_path}/a"))]
+    assert categories == ["Tools", "Tools"]
     prices = [row[3] for row in rows_of(products.learn_prices(rows, f"{tmp_path}/b"))]
     assert prices == pytest.approx([7, 7])
 

@@ -30,7 +30,8 @@ SINGLE_ORDER = (3, None, "Kettle", money(10), None, None, at(3))
 
 
 def requests_with(spark, bodies):
-    return frame(spark, [(n, at(), "/orders", body) for n, body in enumerate(bodies)], ORDER_REQUESTS)
+    rows = [(n, at(), "/orders", body) for n, body in enumerate(bodies)]
+    return frame(spark, rows, ORDER_REQUESTS)
 
 
 def test_validation_by_hand(spark):

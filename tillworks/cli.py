@@ -114,7 +114,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command to its end."""
     arguments = build_parser().parse_args(argv)
-    values = {option.name: getattr(arguments, option.name) for option in _parameters(arguments.function)}
+    options = _parameters(arguments.function)
+    values = {option.name: getattr(arguments, option.name) for option in options}
     result = arguments.function(build_session(), **values)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -143,7 +143,7 @@ def read_claims(text: Column) -> Column:
 
 
 def read_issued_claims(text: Column) -> Column:
-    """`read_claims` without a JSON parser, for the very form the login service writes; else null."""
+    """`read_claims` without a JSON parser; null unless the text is as the login service writes."""
     user = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
     exp = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
     return F.when(text.rlike(_ISSUED_CLAIMS), _claims(user, exp, F.lit(None).cast("double")))

@@ -52,6 +52,7 @@ def recommend_products(
     """Publish ten unseen products per client. The last `held_out_days` are left out for testing."""
     calls = read_table(spark, requests, PRODUCT_REQUESTS)
     views = client_views(
-        recommendations.without_last_days(calls, held_out_days), read_table(spark, catalog, PRODUCTS)
+        recommendations.without_last_days(calls, held_out_days),
+        read_table(spark, catalog, PRODUCTS),
     )
     return publish(recommendations.recommend(views), output)

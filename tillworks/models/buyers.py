@@ -39,7 +39,8 @@ def _day_after(ledger: DataFrame) -> date:
 
 def _with_logs(buyers: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Add ln(1 + x) of each column, negative values taken as 0, so that no giant dominates."""
-    return buyers.withColumns({f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in names})
+    logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in names}
+    return buyers.withColumns(logs)
 
 
 def _assembler(names: tuple[str, ...], output: str) -> VectorAssembler:
@@ -128,7 +129,8 @@ def buyer_histories(days: DataFrame, start: date) -> DataFrame:
 
 def fit_repeat_model(histories: DataFrame) -> PipelineModel | None:
     """Logistic regression of `ordered_again` on `buyer_histories`; None without any."""
-    examples = _with_logs(histories, _HISTORY).withColumn("label", F.col("ordered_again").cast("int"))
+    label = F.col("ordered_again").cast("int")
+    examples = _with_logs(histories, _HISTORY).withColumn("label", label)
     stages = [_assembler(_HISTORY, "features"), LogisticRegression(regParam=0.001, tol=1e-4)]
     with cached(examples):
         return None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)

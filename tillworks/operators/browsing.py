@@ -37,7 +37,9 @@ def top_viewed(requests: DataFrame, products: DataFrame, count: int = 10) -> Dat
         .select("request_id", F.col("product_id").alias("id"), "client_addr")
         .distinct()
         .groupBy("id")
-        .agg(F.count_distinct("client_addr").alias("client_count"), F.count("*").alias("view_count"))
+        .agg(
+            F.count_distinct("client_addr").alias("client_count"), F.count("*").alias("view_count")
+        )
     )
     best_first = Window.partitionBy("category").orderBy(
         F.desc("client_count"), F.desc("view_count"), "id"

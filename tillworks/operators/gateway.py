@@ -57,7 +57,8 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
     # Nearly all tokens are just as the login service issued them, and are read in generated code.
     # Only the others reach the JSON parser.
     has_issued_header = (issued != "").eqNullSafe(True)
-    claims_text = F.when(has_issued_header, issued).when(authentic, tokens.segment_text("_token", 1))
+    any_claims = F.when(authentic, tokens.segment_text("_token", 1))
+    claims_text = F.when(has_issued_header, issued).otherwise(any_claims)
     reading = F.struct(
         F.when(~has_issued_header, tokens.header_fault("_token")).alias("_header_fault"),
         F.coalesce("_issued_claims", let(claims_text, tokens.read_claims)).alias("_claims"),

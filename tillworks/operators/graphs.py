@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations_with_replacement, count, islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node` in a bounded run of edges, the `label` that hashes lowest of those it reaches."""
+    """For each `node` in a bounded run of edges, the lowest-hashing `label` that it reaches."""
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while run := list(islice(batches, _BATCHES_PER_RUN)):
@@ -59,7 +59,7 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `label` for all nodes of the edges `src`-`dst`; a label is a node of its component.
+    """Each `node` of the edges `src`-`dst`, and a `label` that names its component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node near
     it that hashes lowest. Each pass removes a constant share of the nodes, so even a long chain
@@ -91,7 +91,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search over the distinct `links` of `member` and `place`, without a depth limit.
+    """Breadth-first search to any depth over the distinct `links` of `member` and `place`.
 
     `sources` lists places. Returns each reached `member` with its `hops`, 1 if it is linked to a
     source, and the lowest `source` that reaches it in as few.
@@ -132,7 +132,7 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _step(joined: DataFrame, recent: int) -> DataFrame:
-    """Settle `flow_0` as score and pass it on, remembering the `recent` flows before the new one."""
+    """Settle `flow_0` as score and pass it on, remembering as many `recent` flows."""
     earlier = (f"sum(if(keep, flow_{age}, 0)) AS flow_{age + 1}" for age in range(recent))
     sums = ("sum(if(keep, score + flow_0, 0)) AS score", "sum(share * flow_0) AS flow_0", *earlier)
     return joined.groupBy(F.col("dst").alias("id")).agg(*map(F.expr, sums))

@@ -47,12 +47,13 @@ def token_register(logins: DataFrame, signing_key: str) -> DataFrame:
         .otherwise(F.coalesce("user_name", F.lit("null")))
     )
     claims = F.format_string('{"user":%s,"exp":%d}', ascii_json(F.col("user_json")), "exp")
+    unsigned = F.concat(F.lit(f"{ISSUED_HEADER_SEGMENT}."), encode_segment(claims))
     token = sign(F.col("unsigned"), signing_key)
     return (
         accepted_logins(logins)
         .withColumn("as_sent", as_sent)
         .withColumn("user_json", user)
-        .withColumn("unsigned", F.concat(F.lit(f"{ISSUED_HEADER_SEGMENT}."), encode_segment(claims)))
+        .withColumn("unsigned", unsigned)
         .select("request_id", "user_name", "exp", fingerprint(token).alias("token_sha256"))
         .distinct()
     )

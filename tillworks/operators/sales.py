@@ -9,10 +9,17 @@ from tillworks.functions.money import is_bulk, money_sum, order_amount, order_sh
 from tillworks.functions.times import day_of, month_of
 from tillworks.operators.ordered import with_position
 from tillworks.operators.skew import join_lookup, measured
-from tillworks.schemas import REVENUE, TOTAL
+from tillworks.schemas import PRICE, REVENUE, TOTAL
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# All that `bulk_revenue_rollup` needs. Read the ledger with this schema, because Spark does not
+# prune the fields of a list whose entries are tested for null.
+ROLLUP_INPUT = (
+    f"products array<struct<price {PRICE}, category string, brand string>>, "
+    "ordered_at timestamp_ntz"
+)
+
 # Quantiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 10_000
 # Amounts below this have at most 15 digits, and so survive the passage through a double.
@@ -25,7 +32,8 @@ def _named_buyers(ledger: DataFrame) -> DataFrame:
 
 def daily_revenue(ledger: DataFrame) -> DataFrame:
     """Orders, buyers and revenue per day and shape, with the revenue of the trailing week."""
-    days = ledger.groupBy(day_of("ordered_at").alias("order_date"), order_shape().alias("shape")).agg(
+    group = day_of("ordered_at").alias("order_date"), order_shape().alias("shape")
+    days = ledger.groupBy(*group).agg(
         F.count("*").alias("order_count"),
         F.count_distinct("user_name").alias("buyer_count"),
         money_sum(order_amount(), REVENUE).alias("revenue"),
@@ -83,7 +91,8 @@ def cohort_retention(ledger: DataFrame) -> DataFrame:
     cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort_week"))
     return (
         active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_name")))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .withColumn("week_no", (F.datediff("week", "cohort_week") / 7).cast("int"))
+        .groupBy("cohort_week", "week_no")
         .agg(F.count("*").alias("active_buyers"))
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention", F.col("active_buyers") / F.col("cohort_size"))
@@ -92,7 +101,7 @@ def cohort_retention(ledger: DataFrame) -> DataFrame:
 
 def bulk_revenue_rollup(ledger: DataFrame) -> DataFrame:
     """Units and revenue of embedded products by month, category and brand, with subtotals."""
-    units = ledger.select(month_of("ordered_at").alias("order_month"), "products").select(
+    units = ledger.withColumn("order_month", month_of("ordered_at")).select(
         "order_month", F.explode("products").alias("item")
     )
     # Subtotals are formed from the finest groups, not from four copies of every unit.
@@ -116,7 +125,7 @@ def bulk_revenue_rollup(ledger: DataFrame) -> DataFrame:
 
 def price_drift(ledger: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the prices frozen into bulk orders next to its price in the catalog."""
-    entries = ledger.select(F.col("products.id").alias("id"), F.col("products.price").alias("price"))
+    entries = ledger.select("products.id", "products.price")
     by_price = (
         entries.select(F.inline(F.arrays_zip("id", "price")))
         .where(F.col("id").isNotNull())

@@ -113,13 +113,14 @@ def unrouted_product_demand(requests: DataFrame, products: DataFrame) -> DataFra
     """The ids that clients ask the gateway for, and what the product service would answer."""
     prefix = f"{PRODUCTS_PATH}/"
     id_text = F.col("id_text")
+    is_number = id_text.rlike(r"^-?[0-9]++\z")
     demand = (
         requests.where((F.col("http_method") == "GET") & F.col("url").contains(prefix))
         .withColumn("id_text", once(F.regexp_extract(url_path(), rf"^{prefix}([^/]++)\z", 1)))
         .where(id_text != "")
         .groupBy("id_text")
         .agg(F.count_distinct("request_id").alias("request_count"))
-        .withColumn("product_id", F.when(id_text.rlike(r"^-?[0-9]++\z"), id_text.try_cast("bigint")))
+        .withColumn("product_id", F.when(is_number, id_text.try_cast("bigint")))
     )
     answer = F.coalesce(F.when(F.col("product_id").isNull(), "Invalid id"), "error", F.lit("Found"))
     return look_up(measured(demand, "product-demand"), products.select("id", "name")).select(

@@ -40,7 +40,8 @@ def catalog_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core range, stored as the one list that bulk orders embed, and unrolled again."""
     output = scratch_folder(spark, "snapshot")
-    return catalog.unroll(jobs.snapshot_catalog(spark, table_path(data_dir, "bulk_catalog"), output))
+    stored = jobs.snapshot_catalog(spark, table_path(data_dir, "bulk_catalog"), output)
+    return catalog.unroll(stored)
 
 
 def products_by_category(

@@ -80,7 +80,8 @@ def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = replay_orders(
         spark, table_path(data_dir, "order_requests"), table_path(data_dir, "bulk_catalog"), stored
     )
-    return merged.select("request_id", F.col("replayed").isNotNull().alias("is_new"), *_flat_order())
+    is_new = F.col("replayed").isNotNull()
+    return merged.select("request_id", is_new.alias("is_new"), *_flat_order())
 
 
 def ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import matching, sales
-from tillworks.sources.tables import load
+from tillworks.sources.tables import load, read_table, table_path
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,8 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk revenue by month, category and brand of the embedded products, with subtotals."""
-    return sales.bulk_revenue_rollup(load(spark, data_dir, "order_ledger"))
+    ledger = read_table(spark, table_path(data_dir, "order_ledger"), sales.ROLLUP_INPUT)
+    return sales.bulk_revenue_rollup(ledger)
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

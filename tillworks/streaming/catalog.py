@@ -108,7 +108,8 @@ def _differences(replacements: DataFrame) -> DataFrame:
         )
         return F.when(~F.col(f"{version}.is_delete"), fields)
 
-    return replacements.select(F.inline(F.array_compact(F.array(entry("old", -1), entry("new", 1)))))
+    entries = F.array_compact(F.array(entry("old", -1), entry("new", 1)))
+    return replacements.select(F.inline(entries))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

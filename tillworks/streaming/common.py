@@ -33,7 +33,7 @@ def start_batches(
 
 
 def stream_id(spark: SparkSession) -> str:
-    """The id of the stream whose micro-batch is being handled. It lasts as long as its checkpoint."""
+    """The id of the stream whose micro-batch is being handled; it belongs to the checkpoint."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "unnamed"
 
 

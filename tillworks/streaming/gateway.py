@@ -73,7 +73,9 @@ def stream_authorized_orders(
     ).select("placed.*", micros_between("admitted.ts", "placed.ts").alias("delay_micros"))
     # Few gateway requests are orders, so their copies are cheaper to drop after the join.
     released = first_copies(pairs.where(F.abs("delay_micros") <= max_seconds_apart * 1_000_000))
-    rows = released.selectExpr("request_id", "endpoint", "user_name", "ts ordered_at", "delay_micros")
+    rows = released.select(
+        "request_id", "endpoint", "user_name", F.col("ts").alias("ordered_at"), "delay_micros"
+    )
     return start_appending(rows, output, checkpoint, every)
 
 
