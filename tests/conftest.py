@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 import pytest
 
 from tillworks.operators.skew import HOT_KEY_ROWS_SETTING
-from tillworks.session import build_session, session_settings
+from tillworks.session import build_session
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.support")
 
@@ -31,19 +29,33 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    with ExitStack() as changes:
-        yield lambda settings: changes.enter_context(session_settings(spark, settings))
+    earlier = {}
 
+    def change(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
 
-@pytest.fixture
-def as_on_a_cluster(configure):
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def cluster_settings():
     """Make small data take the paths of large data: many splits, no broadcasts, hot keys salted."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.shuffle.partitions": 3,
-            "spark.sql.files.openCostInBytes": 4096,
-            HOT_KEY_ROWS_SETTING: 3,
-        }
-    )
+    return {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.files.openCostInBytes": 4096,
+        HOT_KEY_ROWS_SETTING: 3,
+    }
+
+
+@pytest.fixture
+def as_on_a_cluster(configure, cluster_settings):
+    configure(cluster_settings)

@@ -2,77 +2,104 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import awkward, brute_force
 from tests.support import assert_matches_sql, rows_of, sample_dir, write_shop
 from tillworks.plans.index import QUERIES, SQL
+from tillworks.session import derived_session
+
+CATALOG_READERS = [
+    "bulk_order_job",
+    "bulk_order_receipt",
+    "bulk_order_stream",
+    "bulk_receipts_as_of",
+    "catalog_totals_stream",
+    "catalog_upsert",
+    "gateway_checkout_job",
+    "order_spend_stream",
+    "orders_attach_catalog",
+    "product_request_answers",
+    "route_resolve",
+]
+NEED_MUCH_DATA = ["product_recommendations", "repeat_purchase_model", "traffic_forecast"]
+
+
+class Results:
+    """The results of the queries that the selected tests want from one data folder.
+
+    A query on small data keeps only one core busy, so several run side by side.
+    """
+
+    def __init__(self, request, spark, data_dir: str):
+        tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+        self.data_dir = data_dir
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            self.outcomes = {
+                name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+                for name in (test.callspec.params["name"] for test in tests)
+            }
+
+    def check(self, name: str) -> int:
+        """Check a query's result, and return its number of rows."""
+        result = self.outcomes[name].result()
+        if name in SQL:
+            assert_matches_sql(result, self.data_dir, SQL[name])
+        else:
+            getattr(brute_force, name)(rows_of(result), self.data_dir)
+        return result.num_rows
+
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark):
+    return Results(request, spark, sample_dir("sf0.01"))
 
-def check(spark, name: str, data_dir: str) -> int:
-    """Check a query's result, and return its number of rows."""
-    result = QUERIES[name](spark, data_dir).toArrow()
-    if name in SQL:
-        assert_matches_sql(result, data_dir, SQL[name])
-    else:
-        getattr(brute_force, name)(rows_of(result), data_dir)
-    return result.num_rows
+
+@pytest.fixture(scope="module")
+def on_large_sample(request, spark):
+    return Results(request, spark, sample_dir("sf0.1"))
 
 
 @pytest.fixture(scope="module")
-def awkward_shop(tmp_path_factory):
-    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+def on_awkward_rows(request, spark, tmp_path_factory, cluster_settings):
+    settings = {**cluster_settings, "spark.sql.session.timeZone": "America/New_York"}
+    data_dir = write_shop(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+    return Results(request, derived_session(spark, settings), data_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_shop(tmp_path_factory):
-    return write_shop(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, spark, tmp_path_factory):
+    return Results(request, spark, write_shop(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.fixture(scope="module")
-def shop_without_catalog(tmp_path_factory):
+def on_empty_catalog(request, spark, tmp_path_factory):
     tables = {**awkward.tables(), "products": [], "bulk_catalog": [], "gateway_routes": []}
-    return write_shop(tmp_path_factory.mktemp("bare"), **tables)
+    return Results(request, spark, write_shop(tmp_path_factory.mktemp("bare"), **tables))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_sample_data(spark, name):
-    assert check(spark, name, sample_dir("sf0.01")) > 0
+def test_sample_data(on_sample, name):
+    assert on_sample.check(name) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_awkward_rows_in_another_time_zone(spark, name, awkward_shop, as_on_a_cluster, configure):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert check(spark, name, awkward_shop) > 0
+def test_awkward_rows_as_on_a_cluster_in_another_time_zone(on_awkward_rows, name):
+    assert on_awkward_rows.check(name) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, name, empty_shop):
-    check(spark, name, empty_shop)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "bulk_order_job",
-        "bulk_order_receipt",
-        "bulk_order_stream",
-        "bulk_receipts_as_of",
-        "catalog_totals_stream",
-        "catalog_upsert",
-        "gateway_checkout_job",
-        "order_spend_stream",
-        "orders_attach_catalog",
-        "product_request_answers",
-        "route_resolve",
-    ],
-)
-def test_requests_without_catalog_or_routes(spark, name, shop_without_catalog):
-    check(spark, name, shop_without_catalog)
-
-
-@pytest.mark.parametrize(
-    "name", ["product_recommendations", "repeat_purchase_model", "traffic_forecast"]
-)
-def test_models_beat_their_baselines_given_enough_data(spark, name):
-    check(spark, name, sample_dir("sf0.1"))
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables.check(name)
+
+
+@pytest.mark.parametrize("name", CATALOG_READERS)
+def test_requests_without_catalog_or_routes(on_empty_catalog, name):
+    on_empty_catalog.check(name)
+
+
+@pytest.mark.parametrize("name", NEED_MUCH_DATA)
+def test_models_beat_their_baselines_given_enough_data(on_large_sample, name):
+    on_large_sample.check(name)

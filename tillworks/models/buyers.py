@@ -130,10 +130,9 @@ def buyer_histories(days: DataFrame, start: date) -> DataFrame:
 def fit_repeat_model(histories: DataFrame) -> PipelineModel | None:
     """Logistic regression of `ordered_again` on `buyer_histories`; None without any."""
     label = F.col("ordered_again").cast("int")
-    examples = _with_logs(histories, _HISTORY).withColumn("label", label)
+    examples = materialize(_with_logs(histories, _HISTORY).withColumn("label", label), "examples")
     stages = [_assembler(_HISTORY, "features"), LogisticRegression(regParam=0.001, tol=1e-4)]
-    with cached(examples):
-        return None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
+    return None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
 
 
 def with_repeat_chance(histories: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -45,70 +45,62 @@ def affinities(views: DataFrame) -> DataFrame:
     )
 
 
-def _pulls(seen: DataFrame, related: DataFrame) -> DataFrame:
+def _pulled(seen: DataFrame, related: DataFrame, popular: DataFrame) -> DataFrame:
     """One row per client, seen product and product that it pulls towards."""
-    lists = related.groupBy("product_id").agg(
-        F.collect_list(F.struct("related", "affinity")).alias("pulls")
+    audiences = popular.select(F.col("product_id").alias("related"), "audience")
+    lists = (
+        join_lookup(related, audiences, ["related"], "inner")
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("related", "affinity", "audience")).alias("pulls"))
     )
-    share = F.col("views") / F.col("client_views")
+    pull = F.col("affinity") * F.col("views") / F.col("client_views")
     return (
         join_lookup(seen, materialize(lists, "affinities"), ["product_id"], "inner")
-        .select("client_addr", share.alias("share"), F.inline("pulls"))
-        .select(
-            "client_addr",
-            F.col("related").alias("product_id"),
-            (F.col("share") * F.col("affinity")).alias("pull"),
-        )
+        .select("client_addr", "views", "client_views", F.inline("pulls"))
+        .select("client_addr", F.col("related").alias("product_id"), "audience", pull.alias("pull"))
     )
 
 
-def _popular_candidates(seen: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+def _bestsellers(seen: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """For each client, products among which its `count` most popular unseen ones must be.
 
     Each of those is in the overall top `count`, or at most `count` places behind a seen product.
     """
-    last_needed = F.col("client_products") + count
     behind_seen = (
         join_lookup(seen, popular.select("product_id", "rank"), ["product_id"], "inner")
-        .where(F.col("rank") < last_needed)
+        .where(F.col("rank") < F.col("client_products") + count)
         .select("client_addr", "rank")
     )
     from_top = seen.select("client_addr").distinct().withColumn("rank", F.lit(0))
     following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count))
     ranks = behind_seen.union(from_top).select("client_addr", following.alias("rank"))
-    return join_lookup(ranks, popular.select("rank", "product_id"), ["rank"], "inner").drop("rank")
+    return join_lookup(ranks, popular, ["rank"], "inner").drop("rank")
 
 
 def recommend(views: DataFrame, count: int = 10) -> DataFrame:
     """Each client's `count` best products among those that others have viewed and it has not."""
     views = materialize(views, "views")
-    pairs = materialize(
-        views.groupBy("client_addr", "product_id").agg(F.count("*").alias("views")), "seen"
-    )
+    pairs = views.groupBy("client_addr", "product_id").agg(F.count("*").alias("views"))
     clients = pairs.groupBy("client_addr").agg(
         F.sum("views").alias("client_views"), F.count("*").alias("client_products")
     )
-    seen = join_lookup(pairs, clients, ["client_addr"], "inner")
-    audiences = pairs.groupBy("product_id").agg(F.count("*").alias("audience"))
+    seen = materialize(join_lookup(pairs, clients, ["client_addr"], "inner"), "seen")
+    audiences = seen.groupBy("product_id").agg(F.count("*").alias("audience"))
     popular, _ = with_position(audiences, "rank", F.desc("audience"), "product_id")
 
     # One seen product may point at another by chance; the pull counts as far as several agree.
     agreement = 1 - 1 / F.greatest(F.count("pull"), F.lit(1))
-    candidates = (
-        _pulls(seen, affinities(views))
-        .unionByName(_popular_candidates(seen, popular, count), allowMissingColumns=True)
-        .unionByName(pairs, allowMissingColumns=True)
-        .groupBy("client_addr", "product_id")
-        .agg((F.zeroifnull(F.sum("pull")) * agreement).alias("pull"), F.max("views").alias("views"))
-        .where(F.col("views").isNull())
-    )
-    popularity = F.col("audience") / max(pairs.count(), 1)
-    # Rounding keeps the order in which tasks add their parts from breaking ties.
-    score = F.round(F.col("pull") + _POPULARITY_WEIGHT * popularity, 12)
-    best_first = Window.partitionBy("client_addr").orderBy(F.desc("score"), "rank")
+    popularity = F.max("audience") / max(seen.count(), 1)
+    score = F.zeroifnull(F.sum("pull")) * agreement + _POPULARITY_WEIGHT * popularity
+    best_first = Window.partitionBy("client_addr").orderBy(F.desc("score"), "product_id")
     return (
-        join_lookup(materialize(candidates, "candidates"), popular, ["product_id"], "inner")
-        .withColumn("score", score)
+        _pulled(seen, affinities(views), popular)
+        .unionByName(_bestsellers(seen, popular, count), allowMissingColumns=True)
+        .unionByName(seen.select(*pairs.columns), allowMissingColumns=True)
+        .groupBy("client_addr", "product_id")
+        # Rounding keeps the order in which tasks add their parts from breaking ties.
+        .agg(F.round(score, 12).alias("score"), F.count("views").alias("times_seen"))
+        .where(F.col("times_seen") == 0)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
         .select("client_addr", "place", "product_id", "score")

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import fits_broadcast, hot_keys, join_lookup, measured, salted_join
-from tillworks.session import session_settings
+from tillworks.session import derived_session
 from tillworks.sources.tables import materialize
 
 # With Spark's default of 10,000 rows per Arrow batch, a task holds half a million edges at a time.
 _BATCHES_PER_RUN = 50
-_TRANSITIONS_PER_TASK = (20_000, 2_000_000)
+_FEWEST_EDGES_PER_TASK = 50_000
+_MOST_EDGES_PER_TASK = 2_000_000
 _STEPS_PER_EXTRAPOLATION = 14
 _FLOWS_MIXED = 6
 
@@ -167,6 +168,16 @@ def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
     return state.select("id", score.alias("score"), _mixed_flows(mix).alias("flow_0")), largest
 
 
+def _stepping_session(spark: SparkSession, edge_count: int) -> SparkSession:
+    """All steps move the same amount of data, so they share one fixed plan, sized in advance."""
+    cores = spark.sparkContext.defaultParallelism
+    worth_starting = min(cores, edge_count // _FEWEST_EDGES_PER_TASK)
+    tasks = max(worth_starting, 1 + edge_count // _MOST_EDGES_PER_TASK)
+    return derived_session(
+        spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
+    )
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Weighted PageRank of the distinct edges `src`, `dst`, `weight`, as `id` and `score`.
 
@@ -178,22 +189,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
     Every few steps the recent states are mixed so as to leave the least flow unsettled (reduced
     rank extrapolation; Sidi, 2008), which saves nearly half of the steps.
     """
-    transitions = materialize(_transitions(edges, damping), "transitions")
-    state = transitions.where("keep").selectExpr("id", "0D AS score", "1D AS flow_0")
+    edge_count = edges.count()
+    session = _stepping_session(edges.sparkSession, edge_count)
+    transitions = materialize(_transitions(edges, damping), "transitions", session)
     is_small = fits_broadcast(transitions)
     hubs = [] if is_small else hot_keys(transitions, ["id"])
-    size = transitions.count()
-    fewest, most = (1 + size // limit for limit in reversed(_TRANSITIONS_PER_TASK))
-    tasks = max(fewest, min(most, edges.sparkSession.sparkContext.defaultParallelism))
-    # All steps move the same amount of data, so planning each anew would only cost time.
-    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
-    unsettled = 1.0 if size else 0.0
-    with session_settings(edges.sparkSession, fixed_plan):
-        while unsettled > tolerance / 2:
-            for remaining in reversed(range(_STEPS_PER_EXTRAPOLATION)):
-                table = state if is_small else state.hint("shuffle_hash")
-                joined = salted_join(transitions, table, ["id"], "inner", hubs)
-                state = _step(joined, recent=_FLOWS_MIXED - 1 - remaining)
-            state, unsettled = _extrapolate(materialize(state, "flows"))
+
+    state = transitions.where("keep").selectExpr("id", "0D AS score", "1D AS flow_0")
+    unsettled = 1.0 if edge_count else 0.0
+    while unsettled > tolerance / 2:
+        for remaining in reversed(range(_STEPS_PER_EXTRAPOLATION)):
+            table = state if is_small else state.hint("shuffle_hash")
+            joined = salted_join(transitions, table, ["id"], "inner", hubs)
+            state = _step(joined, recent=_FLOWS_MIXED - 1 - remaining)
+        state, unsettled = _extrapolate(materialize(state, "flows"))
     total = state.agg(F.sum("score")).scalar()
-    return state.select("id", (F.col("score") / total).alias("score"))
+    scores = state.select("id", (F.col("score") / total).alias("score"))
+    return materialize(scores, "scores", edges.sparkSession)

@@ -108,14 +108,15 @@ def append_once(rows: DataFrame, path: str, batch_name: str) -> None:
             rows.write.parquet(folder)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Cut lineage with a table in the shared checkpoint folder.
 
-    The result outlives lost executors, and Spark knows its real size when it plans joins.
+    The result outlives lost executors, and Spark knows its real size when it plans joins. It is
+    read back in the session of `rows`, or in that of `reader`.
     """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
