@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import as_column
 
+MICROS_PER_SECOND = 1_000_000
 MINUTE = 60
 HOUR = 3600
 
 # How the shop's services print a time: six fraction digits, or none if all of them are zero.
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{6})?"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
 
 
@@ -33,7 +35,7 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 def from_epoch_seconds(count: Column | str) -> Column:
     """The time that lies `count` seconds after the start of 1970."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + as_column(count) * seconds(1)
+    return F.expr(_EPOCH) + as_column(count) * seconds(1)
 
 
 def time_slot(ts: Column | str, width: int) -> Column:
@@ -56,10 +58,10 @@ def month_of(ts: Column | str) -> Column:
     return F.trunc(day_of(ts), "month")
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from `start` to `end`; negative if `end` is earlier."""
-    elapsed = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (elapsed * 1_000_000).cast("bigint")
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970; negative for earlier times."""
+    elapsed = (as_column(ts) - F.expr(_EPOCH)).cast("decimal(18,6)")
+    return (elapsed * MICROS_PER_SECOND).cast("bigint")
 
 
 def time_text(ts: Column | str) -> Column:

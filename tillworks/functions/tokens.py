@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ BEARER_PREFIX = "Bearer "
 ALGORITHM = "HS256"
 ISSUED_HEADER = '{"alg":"HS256","typ":"JWT"}'
 
-ISSUED_HEADER_SEGMENT = base64.urlsafe_b64encode(ISSUED_HEADER.encode()).decode().rstrip("=")
+ISSUED_PREFIX = base64.urlsafe_b64encode(ISSUED_HEADER.encode()).decode().rstrip("=") + "."
 
 _THREE_SEGMENTS = r"^[\w-]*+\.[\w-]*+\.[\w-]*+\z"
-_ISSUED_CLAIMS = r'^\{"user":"[^"\\\x00-\x1f]*+","exp":[1-9][0-9]{0,14}\}\z'
+_PLAIN_CLAIMS = r'^\{"user":"[\w.@ -]*+","exp":[1-9][0-9]{0,14}\}\z'
 _ANY_CLAIMS = "struct<user string, exp variant, nbf variant, iat variant>"
 _SHA256_BLOCK_BYTES = 64
 
@@ -47,9 +48,14 @@ def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
     return text
 
 
+def _encode_short(content: Column) -> Column:
+    """Unpadded base64url of up to 57 bytes, beyond which Spark starts a new line."""
+    return F.rtrim(_replace_all(F.base64(content), {"+": "-", "/": "_"}), F.lit("="))
+
+
 def encode_segment(content: Column) -> Column:
     """Unpadded base64url on one line."""
-    return _replace_all(F.base64(content), {"+": "-", "/": "_", "=": "", "\r\n": ""})
+    return _replace_all(_encode_short(content), {"\r\n": ""})
 
 
 def decode_segment(segment: Column) -> Column:
@@ -76,37 +82,36 @@ def hmac_sha256(message: Column, key: str) -> Column:
     return digest
 
 
-def sign(header_and_claims: Column, key: str) -> Column:
-    """The whole token for its first two segments."""
-    signature = encode_segment(hmac_sha256(header_and_claims, key))
-    return F.concat(header_and_claims, F.lit("."), signature)
-
+def sign(signed: Column, key: str) -> Column:
+    """The whole token for its `signed_part`."""
+    return F.concat(signed, F.lit("."), _encode_short(hmac_sha256(signed, key)))
 
-def is_authentic(token: Column | str, key: str) -> Column:
-    """Whether a token ends in the signature of its first two segments."""
-    return as_column(token) == sign(F.substring_index(token, ".", 2), key)
 
+def signed_part(token: Column) -> Column:
+    """The first two segments, with their dot: the text that the third one signs."""
+    return F.substring_index(token, ".", 2)
 
-def issued_claims(token: Column | str) -> Column:
-    """The claims text of a token with the login service's own header; empty for other tokens."""
-    return decode_segment(F.regexp_extract(token, rf"^{ISSUED_HEADER_SEGMENT}\.([\w-]*+)\.", 1))
 
+def _segment_text(token: Column, index: int) -> Column:
+    return decode_segment(F.get(F.split(token, r"\."), index))
 
-def segment_text(token: Column | str, index: int) -> Column:
-    """The decoded header (0) or claims (1) of any text in the form of a token; else null."""
-    segment = F.get(F.split(token, r"\."), index)
-    return F.when(as_column(token).rlike(_THREE_SEGMENTS), decode_segment(segment))
 
-
-def header_fault(token: Column | str) -> Column:
-    """'malformed' if the token has no readable header, 'algorithm' if it names another one."""
+def header_fault(token: Column) -> Column:
+    """'malformed' without three segments and a readable header, 'algorithm' for a foreign one."""
 
     def judge(header: Column) -> Column:
         is_foreign = ~header["alg"].eqNullSafe(ALGORITHM)
         return F.when(header.isNull(), "malformed").when(is_foreign, "algorithm")
 
-    header = let(segment_text(token, 0), lambda text: strict_json(text, "struct<alg string>"))
-    return let(header, judge)
+    header = let(_segment_text(token, 0), lambda text: strict_json(text, "struct<alg string>"))
+    return F.when(token.isNull() | ~token.rlike(_THREE_SEGMENTS), "malformed").when(
+        ~has_issued_header(token), let(header, judge)
+    )
+
+
+def has_issued_header(token: Column) -> Column:
+    """Whether the first segment is the one that the login service writes."""
+    return token.startswith(ISSUED_PREFIX)
 
 
 def _claims(user: Column, exp: Column, starts: Column) -> Column:
@@ -127,10 +132,10 @@ def _is_absent_or_integer(claim: Column) -> Column:
     )
 
 
-def read_claims(text: Column) -> Column:
+def read_claims(token: Column) -> Column:
     """The claims `user` and `exp`, and the epoch seconds when the token `starts` and `expires`.
 
-    Null unless the text is a JSON object whose exp, nbf and iat are integers where present.
+    Null unless the second segment is a JSON object whose exp, nbf and iat are absent or integers.
     """
 
     def read(claims: Column) -> Column:
@@ -139,11 +144,19 @@ def read_claims(text: Column) -> Column:
         starts = F.greatest(nbf.try_cast("double"), iat.try_cast("double"))
         return F.when(well_typed, _claims(claims["user"], exp, starts))
 
-    return let(strict_json(text, _ANY_CLAIMS), read)
+    return let(let(_segment_text(token, 1), lambda text: strict_json(text, _ANY_CLAIMS)), read)
+
+
+def plain_claims_text(signed: Column) -> Column:
+    """The claims text in a `signed_part` with the issued header and no '-' or '_'; else null."""
+    segment = F.substr(signed, F.lit(len(ISSUED_PREFIX) + 1))
+    is_plain = signed.rlike(rf"^{re.escape(ISSUED_PREFIX)}\p{{Alnum}}*+\z")
+    is_whole = (F.octet_length(signed) - len(ISSUED_PREFIX)) % 4 != 1
+    return F.when(is_plain & is_whole, F.unbase64(segment).cast("string"))
 
 
-def read_issued_claims(text: Column) -> Column:
+def read_plain_claims(text: Column) -> Column:
     """`read_claims` without a JSON parser; null unless the text is as the login service writes."""
-    user = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
-    exp = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
-    return F.when(text.rlike(_ISSUED_CLAIMS), _claims(user, exp, F.lit(None).cast("double")))
+    user = F.substr(F.substring_index(text, '"', 4), F.lit(len('{"user":"') + 1))
+    exp = F.rtrim(F.substring_index(text, ":", -1), F.lit("}")).try_cast("bigint")
+    return F.when(text.rlike(_PLAIN_CLAIMS), _claims(user, exp, F.lit(None).cast("double")))

@@ -12,7 +12,7 @@ from tillworks.operators.graphs import page_rank
 from tillworks.operators.ordered import fold_earlier, with_lags
 from tillworks.operators.security import client_addresses
 from tillworks.operators.sessions import SESSION_GAP, with_address
-from tillworks.operators.skew import fits_broadcast, join_lookup
+from tillworks.operators.skew import fits_broadcast, join_lookup, one_per_request
 from tillworks.sources.tables import materialize
 
 
@@ -86,12 +86,8 @@ def attribute_orders(
     Orders and lookups share one timeline per client, along which the latest lookup is carried
     forward. No order is ever paired with all the lookups of its hour.
     """
-    placed = (
-        orders.accepted(order_requests, SINGLE_ENDPOINT)
-        .select("request_id", "ts", "product")
-        .distinct()
-        .join(client_addresses(gateway_requests), "request_id", "left")
-    )
+    singles = orders.accepted(order_requests, SINGLE_ENDPOINT).select("request_id", "ts", "product")
+    placed = one_per_request(singles).join(client_addresses(gateway_requests), "request_id", "left")
     views = (
         with_address(lookups(product_requests))
         .groupBy("client_addr", "ts")

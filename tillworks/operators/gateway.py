@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import tokens
-from tillworks.functions.columns import let, once
+from tillworks.functions.columns import once
 from tillworks.functions.times import day_of, epoch_seconds
 from tillworks.functions.urls import BULK_ORDER_PATH, PUBLIC_PATHS, url_path
 from tillworks.operators import orders
 from tillworks.operators.catalog import with_catalog_totals
-from tillworks.operators.skew import fill_cores, join_lookup
+from tillworks.operators.skew import fill_cores, join_lookup, one_per_request
 
 # The gateway's own answers: refusals by outcome, and statuses for calls that no route takes.
 UNAUTHORIZED = 401
@@ -53,16 +53,14 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
     malformed, algorithm, signature, claims, expired and not_yet_valid. Also adds `token_valid`,
     and for valid tokens the claims `user_name` and `exp`.
     """
-    authentic, issued, now = F.col("_authentic"), F.col("_issued"), epoch_seconds("ts")
+    token, authentic, now = F.col("_token"), F.col("_authentic"), epoch_seconds("ts")
     # Nearly all tokens are just as the login service issued them, and are read in generated code.
     # Only the others reach the JSON parser.
-    has_issued_header = (issued != "").eqNullSafe(True)
-    any_claims = F.when(authentic, tokens.segment_text("_token", 1))
-    claims_text = F.when(has_issued_header, issued).otherwise(any_claims)
-    reading = F.struct(
-        F.when(~has_issued_header, tokens.header_fault("_token")).alias("_header_fault"),
-        F.coalesce("_issued_claims", let(claims_text, tokens.read_claims)).alias("_claims"),
-    )
+    is_plain = F.col("_plain_claims").isNotNull()
+    reading = {
+        "_header_fault": F.when(~is_plain, tokens.header_fault(token)),
+        "_claims": F.coalesce("_plain_claims", F.when(authentic, tokens.read_claims(token))),
+    }
     fault = (
         F.when(F.col("_header_fault").isNotNull(), F.col("_header_fault"))
         .when(~authentic, "signature")
@@ -74,11 +72,12 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
     return (
         fill_cores(requests)
         .withColumn("_token", tokens.bearer_token("auth_header"))
-        .withColumn("_authentic", tokens.is_authentic("_token", signing_key))
-        .withColumn("_issued", F.when(authentic, tokens.issued_claims("_token")))
-        .withColumn("_issued_claims", tokens.read_issued_claims(issued))
-        .select("*", F.inline(F.array(reading)))
-        .withColumn("token_fault", fault)
+        .withColumn("_signed", tokens.signed_part(token))
+        .withColumn("_authentic", token == tokens.sign(F.col("_signed"), signing_key))
+        .withColumn("_plain_text", F.when(authentic, tokens.plain_claims_text(F.col("_signed"))))
+        .withColumn("_plain_claims", tokens.read_plain_claims(F.col("_plain_text")))
+        .withColumns(reading)
+        .withColumn("token_fault", once(fault))
         .select(
             *requests.columns,
             "token_fault",
@@ -177,13 +176,11 @@ def checkout_answers(
         & F.col("url").contains(BULK_ORDER_PATH)
         & (url_path() == BULK_ORDER_PATH)
     )
-    calls = (
-        authorize(bulk_calls, signing_key)
-        .select("request_id", F.col("detail").alias("refusal"))
-        .distinct()
+    calls = authorize(bulk_calls, signing_key).select(
+        "request_id", F.col("detail").alias("refusal")
     )
-    received = order_requests.select("request_id", "ts", "body").distinct()
-    judged = orders.validate(calls.join(received, "request_id", "left"))
+    received = one_per_request(order_requests.select("request_id", "ts", "body"))
+    judged = orders.validate(one_per_request(calls).join(received, "request_id", "left"))
 
     refused, arrived = F.col("refusal").isNotNull(), F.col("ts").isNotNull()
     created = ~refused & (F.col("status") == orders.ACCEPTED)

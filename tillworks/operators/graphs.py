@@ -13,7 +13,7 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import fits_broadcast, hot_keys, join_lookup, measured, salted_join
@@ -173,9 +173,13 @@ def _stepping_session(spark: SparkSession, edge_count: int) -> SparkSession:
     cores = spark.sparkContext.defaultParallelism
     worth_starting = min(cores, edge_count // _FEWEST_EDGES_PER_TASK)
     tasks = max(worth_starting, 1 + edge_count // _MOST_EDGES_PER_TASK)
-    return derived_session(
-        spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
-    )
+    settings = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": tasks,
+        # Without stage numbers in it, the generated code is compiled once and not once per step.
+        "spark.sql.codegen.useIdInClassName": False,
+    }
+    return derived_session(spark, settings)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_bulk, item_count, items_total
 from tillworks.operators import orders
-from tillworks.operators.skew import join_lookup
+from tillworks.operators.skew import join_lookup, one_per_request
 from tillworks.schemas import LEDGER_COLUMNS
 
 
@@ -18,7 +18,8 @@ def append_orders(ledger: DataFrame, new_orders: DataFrame) -> DataFrame:
 
 def not_in_ledger(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """One copy of each row whose request_id no ledger order has."""
-    return requests.distinct().join(ledger.select("request_id").distinct(), "request_id", "anti")
+    stored = ledger.select("request_id").distinct()
+    return one_per_request(requests).join(stored, "request_id", "anti")
 
 
 def missing_orders(ledger: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -34,11 +35,8 @@ def reconcile(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     start = requests.agg(F.min("ts")).scalar()
     end = ledger.agg(F.max("ordered_at")).scalar()
-    wanted = (
-        orders.accepted(requests.where(F.col("ts") <= end))
-        .select("request_id", "user_name", F.lit(True).alias("requested"))
-        .distinct()
-    )
+    accepted = orders.accepted(requests.where(F.col("ts") <= end)).select("request_id", "user_name")
+    wanted = one_per_request(accepted).withColumn("requested", F.lit(True))
     stored = (
         ledger.where(F.col("request_id").isNotNull() & (F.col("ordered_at") >= start))
         .groupBy("request_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import once
 from tillworks.functions.json_text import ascii_json, has_key, strict_json, typed_member
 from tillworks.functions.times import HOUR, epoch_seconds, from_epoch_seconds
-from tillworks.functions.tokens import ISSUED_HEADER_SEGMENT, encode_segment, fingerprint, sign
+from tillworks.functions.tokens import ISSUED_PREFIX, encode_segment, fingerprint, sign
 from tillworks.operators.orders import ACCEPTED, INVALID_BODY
 
 # The user of a login that names none, and the seconds for which a token is valid.
@@ -47,7 +47,7 @@ def token_register(logins: DataFrame, signing_key: str) -> DataFrame:
         .otherwise(F.coalesce("user_name", F.lit("null")))
     )
     claims = F.format_string('{"user":%s,"exp":%d}', ascii_json(F.col("user_json")), "exp")
-    unsigned = F.concat(F.lit(f"{ISSUED_HEADER_SEGMENT}."), encode_segment(claims))
+    unsigned = F.concat(F.lit(ISSUED_PREFIX), encode_segment(claims))
     token = sign(F.col("unsigned"), signing_key)
     return (
         accepted_logins(logins)

@@ -13,6 +13,7 @@ from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.operators.catalog import fits_snapshot, snapshot, unroll, with_catalog_totals
 from tillworks.operators.ordered import chain_spans, with_position
 from tillworks.operators.skew import fill_cores, join_lookup
+from tillworks.sources.tables import materialize
 
 # The order service's statuses and messages.
 ACCEPTED = 200
@@ -161,38 +162,38 @@ def oversold_products(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 def retried_orders(requests: DataFrame, gap: int = MINUTE) -> DataFrame:
     """Orders that repeat an equal one within `gap` seconds, each tied to the first of its chain."""
-    orders = (
-        accepted(requests)
-        .where(F.col("user_name").isNotNull())
-        .select("request_id", "ts", "endpoint", "user_name", "product", "price")
+    # Inside a struct, nulls join as equal.
+    content = F.struct("endpoint", "user_name", "product", "price").alias("content")
+    named = accepted(requests).where(F.col("user_name").isNotNull())
+    in_slot = Window.partitionBy("content", "slot").orderBy("ts", "request_id")
+    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    orders = materialize(
+        named.select("request_id", "ts", content)
         .distinct()
-        .select(
-            "request_id",
-            "ts",
-            # Inside a struct, nulls join as equal.
-            F.struct("endpoint", "user_name", "product", "price").alias("content"),
-            time_slot("ts", gap).alias("slot"),
-        )
-    )
-    slots = orders.groupBy("content", "slot").agg(
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
-        F.count("*").alias("orders"),
-        F.min_by("request_id", F.struct("ts", "request_id")).alias("first_request_id"),
+        .withColumn("slot", time_slot("ts", gap))
+        .withColumns(
+            {
+                "place": F.row_number().over(in_slot),
+                "orders": F.count("*").over(whole_slot),
+                "ended_at": F.max("ts").over(whole_slot),
+            }
+        ),
+        "slotted-orders",
     )
+    # A slot's first order stands for all of it while the slots are chained.
+    spans = orders.where(F.col("place") == 1).withColumnRenamed("ts", "started_at")
     chain = Window.partitionBy("content", "chain_start").orderBy("slot")
     slots_with_retries = (
-        chain_spans(slots, ["content"], gap)
+        chain_spans(spans, ["content"], gap)
         .select(
             "content",
             "slot",
-            "orders",
-            F.first("first_request_id").over(chain).alias("original_request_id"),
-            (F.sum("orders").over(chain) - F.col("orders")).alias("earlier_orders"),
+            F.first("request_id").over(chain).alias("original_request_id"),
+            F.sum("orders").over(chain).alias("orders_so_far"),
         )
-        .where(F.col("earlier_orders") + F.col("orders") > 1)
+        .where(F.col("orders_so_far") > 1)
     )
-    place = F.row_number().over(Window.partitionBy("content", "slot").orderBy("ts", "request_id"))
+    retry_no = F.col("orders_so_far") - F.col("orders") + F.col("place") - 1
     return (
         orders.join(slots_with_retries, ["content", "slot"])
         .select(
@@ -200,7 +201,7 @@ def retried_orders(requests: DataFrame, gap: int = MINUTE) -> DataFrame:
             "content.endpoint",
             "content.user_name",
             "original_request_id",
-            (F.col("earlier_orders") + place - 1).alias("retry_no"),
+            retry_no.alias("retry_no"),
         )
         .where(F.col("retry_no") > 0)
     )

@@ -13,13 +13,13 @@ from tillworks.operators.graphs import connected_components, nearest_sources
 from tillworks.operators.logins import GUEST, accepted_logins
 from tillworks.operators.ordered import with_lags
 from tillworks.operators.sessions import with_address
-from tillworks.operators.skew import join_lookup
+from tillworks.operators.skew import join_lookup, measured, one_per_request
 from tillworks.sources.tables import materialize
 
 
 def client_addresses(requests: DataFrame) -> DataFrame:
     """One row of request_id and client_addr per gateway request whose client is known."""
-    return with_address(requests).select("request_id", "client_addr").distinct()
+    return one_per_request(with_address(requests).select("request_id", "client_addr"))
 
 
 def _with_header(requests: DataFrame) -> DataFrame:
@@ -39,25 +39,21 @@ def order_identities(order_requests: DataFrame, requests: DataFrame, signing_key
 
     The verdict is bypassed, no_valid_token, anonymous, mismatch or match.
     """
-    placed = (
-        orders.accepted(order_requests)
-        .select("request_id", F.col("user_name").alias("order_user"))
-        .distinct()
-    )
-    admitted = (
-        verify_tokens(requests, signing_key)
-        .select("request_id", "token_valid", F.col("user_name").alias("token_user"))
-        .distinct()
+    placed = orders.accepted(order_requests).select(
+        "request_id", F.col("user_name").alias("order_user")
     )
+    calls = requests.select("request_id", "ts", "auth_header")
+    # Few calls are orders, so tokens are checked after the join.
+    paired = one_per_request(placed).join(one_per_request(calls), "request_id", "left")
     verdict = (
-        F.when(F.col("token_valid").isNull(), "bypassed")
+        F.when(F.col("ts").isNull(), "bypassed")
         .when(~F.col("token_valid"), "no_valid_token")
-        .when(F.col("order_user") == F.col("token_user"), "match")
-        .when(F.col("order_user") != F.col("token_user"), "mismatch")
+        .when(F.col("order_user") == F.col("user_name"), "match")
+        .when(F.col("order_user") != F.col("user_name"), "mismatch")
         .otherwise("anonymous")
     )
-    return placed.join(admitted, "request_id", "left").select(
-        "request_id", "order_user", "token_user", verdict.alias("verdict")
+    return verify_tokens(paired, signing_key).select(
+        "request_id", "order_user", F.col("user_name").alias("token_user"), verdict.alias("verdict")
     )
 
 
@@ -104,11 +100,32 @@ def trace_tokens(requests: DataFrame, logins: DataFrame, signing_key: str) -> Da
     )
 
 
+def _with_travelled_token(requests: DataFrame) -> DataFrame:
+    """The requests whose token, valid or not, also came from another address."""
+    hashed = _with_header(with_address(requests)).select(
+        "request_id",
+        "ts",
+        "client_addr",
+        "auth_header",
+        F.xxhash64(tokens.bearer_token("auth_header")).alias("token_hash"),
+    )
+    travelled = (
+        hashed.groupBy("token_hash")
+        .agg(F.count_distinct("client_addr").alias("addresses"))
+        .where(F.col("addresses") > 1)
+        .select("token_hash")
+    )
+    return join_lookup(hashed, measured(travelled, "travelled-tokens"), ["token_hash"], "semi")
+
+
 def shared_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
-    """Valid tokens that were used from several addresses, and how often the address switched."""
+    """Valid tokens that were used from several addresses, and how often the address switched.
+
+    Most tokens stay at one address. A cheap first pass rules them out before any is verified.
+    """
     fingerprint = tokens.fingerprint(tokens.bearer_token("auth_header"))
     uses = (
-        _valid_tokens(with_address(requests), signing_key)
+        _valid_tokens(_with_travelled_token(requests), signing_key)
         .select(fingerprint.alias("token_sha256"), "user_name", "ts", "request_id", "client_addr")
         .distinct()
     )
@@ -127,7 +144,7 @@ def shared_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
 
 def _named_logins(logins: DataFrame) -> DataFrame:
     named = accepted_logins(logins).where(F.col("user_name").isNotNull())
-    return named.select("request_id", "ts", "user_name").distinct()
+    return one_per_request(named.select("request_id", "ts", "user_name"))
 
 
 def name_spraying(logins: DataFrame, requests: DataFrame, min_names: int = 5) -> DataFrame:
@@ -183,7 +200,7 @@ def forgery_exposure(logins: DataFrame, requests: DataFrame, signing_key: str) -
     """How many shared addresses separate each account from one that sent a foreign algorithm."""
     links = _account_links(logins, requests)
     # The header that the login service issues names the right algorithm and needs no check.
-    issued = tokens.bearer_token("auth_header").startswith(f"{tokens.ISSUED_HEADER_SEGMENT}.")
+    issued = tokens.has_issued_header(tokens.bearer_token("auth_header"))
     forgers = (
         _invalid_tokens(with_address(requests).where(~issued), signing_key)
         .where(F.col("token_fault") == "algorithm")

@@ -13,6 +13,7 @@ from tillworks.functions.times import MINUTE, day_of, time_slot
 from tillworks.functions.urls import LOGIN_PATH, ORDER_PATHS, PRODUCTS_PATH, url_path
 from tillworks.operators.ordered import chain_spans
 from tillworks.operators.skew import join_lookup, measured
+from tillworks.sources.tables import materialize
 
 SESSION_GAP = 30 * MINUTE
 
@@ -57,18 +58,14 @@ def client_sessions(requests: DataFrame) -> DataFrame:
     )
 
 
-def purchase_funnel(requests: DataFrame) -> DataFrame:
-    """Per day, the visits that log in, then list the products, then order.
-
-    A visit has all three steps if a listing lies between its first login and its last order.
-    Copies change no minimum or maximum, so they need not be removed.
-    """
+def _funnel_steps(requests: DataFrame) -> DataFrame:
+    """Each request's place in time, under the name of the funnel step that it takes, if any."""
 
     def step(method: str, *paths: str) -> Column:
         taken = (F.col("http_method") == method) & F.col("path").isin(*paths)
         return F.when(taken, F.struct("ts", "request_id"))
 
-    steps = (
+    return (
         with_address(requests)
         .withColumn("path", url_path())
         .select(
@@ -79,41 +76,68 @@ def purchase_funnel(requests: DataFrame) -> DataFrame:
             step("POST", *ORDER_PATHS).alias("order"),
         )
     )
+
+
+def _completes(listing: str) -> Column:
+    """A visit has all three steps if a listing lies between its first login and its last order."""
+    return (F.col("first_login") < F.col(listing)) & (F.col(listing) < F.col("last_order"))
+
+
+def _funnel_visits(steps: DataFrame) -> DataFrame:
+    """One row per visit, judged by the first and the last listing of each of its slots.
+
+    That leaves a visit `in_doubt` if such a pair encloses both its first login and its last order.
+    """
     spans = slot_spans(
         steps,
         F.min("login").alias("first_login"),
+        F.min("listing").alias("first_listing"),
         F.max("listing").alias("last_listing"),
         F.max("order").alias("last_order"),
     )
     visit = Window.partitionBy("client_addr", "chain_start")
-    slots = measured(
-        chain_spans(spans, ["client_addr"], SESSION_GAP).withColumns(
-            {
-                "first_login": F.min("first_login").over(visit),
-                "last_listing": F.max("last_listing").over(visit),
-                "last_order": F.max("last_order").over(visit),
-            }
-        ),
-        "visit-slots",
+    login, order = F.col("first_login"), F.col("last_order")
+    encloses = (F.col("first_listing") < login) & (login < order) & (order < F.col("last_listing"))
+    return (
+        chain_spans(spans, ["client_addr"], SESSION_GAP)
+        .withColumns(
+            {"first_login": F.min(login).over(visit), "last_order": F.max(order).over(visit)}
+        )
+        .groupBy("client_addr", "chain_start", login, order)
+        .agg(
+            F.bool_or(login < F.col("last_listing")).alias("browsed"),
+            F.bool_or(_completes("first_listing") | _completes("last_listing")).alias("ordered"),
+            F.bool_or(encloses).alias("in_doubt"),
+        )
     )
-    login, listing, order = F.col("first_login"), F.col("listing"), F.col("last_order")
-    visits = slots.where(F.col("started_at") == F.col("chain_start"))
-    listings = steps.where(listing.isNotNull()).select(
+
+
+def purchase_funnel(requests: DataFrame) -> DataFrame:
+    """Per day, the visits that log in, then list the products, then order.
+
+    Minima and maxima settle nearly all visits, and copies change neither, so no request is
+    shuffled. Only the visits in doubt are compared with each of their listings.
+    """
+    steps = _funnel_steps(requests)
+    visits = materialize(_funnel_visits(steps), "visits")
+    in_doubt = visits.where("in_doubt").withColumn("slot", time_slot("first_login.ts", SESSION_GAP))
+    listings = steps.where(F.col("listing").isNotNull()).select(
         "client_addr", time_slot("ts", SESSION_GAP).alias("slot"), "listing"
     )
-    completed = (
-        join_lookup(listings, slots.where(login < order), ["client_addr", "slot"], "inner")
-        .where((login < listing) & (listing < order))
-        .select("client_addr", "chain_start", F.lit(True).alias("completed"))
+    confirmed = (
+        join_lookup(listings, measured(in_doubt, "in-doubt"), ["client_addr", "slot"], "inner")
+        .where(_completes("listing"))
+        .select("client_addr", "chain_start", F.lit(True).alias("ordered"))
         .distinct()
     )
     return (
-        visits.unionByName(completed, allowMissingColumns=True)
+        visits.withColumn("is_visit", F.lit(True))
+        .unionByName(confirmed, allowMissingColumns=True)
         .groupBy(day_of("chain_start").alias("visit_date"))
         .agg(
-            F.count("started_at").alias("session_count"),
-            F.count(login).alias("logged_in"),
-            F.count_if(login < F.col("last_listing")).alias("browsed"),
-            F.count("completed").alias("ordered"),
+            F.count("is_visit").alias("session_count"),
+            F.count("first_login").alias("logged_in"),
+            F.count_if("browsed").alias("browsed"),
+            F.count_if("ordered").alias("ordered"),
         )
     )

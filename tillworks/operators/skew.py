@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Only the busiest keys are salted. Each of the others has under a thousandth of the rows and is
 # joined the ordinary way.
 _MOST_HOT_KEYS = 1_000
+# Parts are hashed to tasks, and several small ones even out better than a single large one.
+_SALTS_PER_TASK = 4
 # Spark cuts files into a split per core, but by default into none smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -46,26 +50,43 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that have more rows than one task should join."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+def one_per_request(rows: DataFrame) -> DataFrame:
+    """Drop redelivered rows, first within each task.
+
+    Unlike `distinct`, this leaves the rows partitioned and sorted for a join on `request_id`.
+    """
+    return rows.dropDuplicates(["request_id"])
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By its hash, each key with more rows than one task should join, and its number of parts."""
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(F.xxhash64(*keys)).count()
     busiest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    return [row.key_hash for row in busiest.collect()]
+    return {
+        key_hash: _SALTS_PER_TASK * min(tasks, math.ceil(count / limit))
+        for key_hash, count in busiest.collect()
+    }
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
 ) -> DataFrame:
-    """Join with the rows of `hot` keys spread over all tasks, and their partners copied to each.
+    """Join with the rows of `hot_keys` split into parts, and their partners copied to each part.
 
     The salt is the row's input partition. Unlike a hash of the row, that also splits identical
     copies; unlike a random number, it is the same when a lost task runs again.
     """
     if not hot:
         return rows.join(table, list(keys), how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(list(hot)), tasks).otherwise(1)
+    hashes_by_parts = defaultdict(list)
+    for key_hash, parts in hot.items():
+        # Rounding up to a power of two keeps the expression short, however many keys are hot.
+        hashes_by_parts[1 << (parts - 1).bit_length()].append(key_hash)
+    choices = (F.when(F.xxhash64(*keys).isin(some), n) for n, some in hashes_by_parts.items())
+    salts = F.coalesce(*choices, F.lit(1))
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import once
-from tillworks.functions.times import MINUTE, day_of, hour_start, seconds, time_slot
+from tillworks.functions.times import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    day_of,
+    epoch_micros,
+    hour_start,
+    seconds,
+    time_slot,
+)
 from tillworks.functions.urls import PRODUCTS_PATH, url_path
 from tillworks.operators.catalog import look_up
 from tillworks.operators.gateway import authorize, resolve_routes
@@ -20,6 +28,8 @@ AUDIENCE_DAYS = (1, 7, 28)
 
 # 2**14 registers keep a day's sketch at 16 KB and the standard error under 1%.
 _SKETCH_BITS = 14
+# Longer slots copy fewer calls forward; shorter ones spread a busy client over more tasks.
+_PERIODS_PER_SLOT = 5
 
 
 def hourly_traffic(requests: DataFrame, routes: DataFrame, signing_key: str) -> DataFrame:
@@ -60,29 +70,29 @@ def hourly_traffic(requests: DataFrame, routes: DataFrame, signing_key: str) ->
 def rate_limit_breaches(requests: DataFrame, limit: int = 20, period: int = MINUTE) -> DataFrame:
     """Per client and day, the requests that bring its trailing `period` seconds above `limit`.
 
-    Time is cut into slots of one period. Calls are counted in their own slot, and carried into the
-    next until they lapse. A running sum within each slot then gives every load in linear time,
-    where a sliding window frame would be quadratic for a busy client.
+    Each client's time is cut into slots, and a slot also gets the calls of the period before it. A
+    load is the difference of two running counts, which takes linear time where a sliding window
+    frame would be quadratic for a busy client.
     """
-    ticks = (
-        with_address(requests)
-        .groupBy("client_addr", "ts")
-        .agg(F.count_distinct("request_id").alias("calls"))
-    )
-    arrival = F.struct("ts", F.col("calls").alias("change"))
-    lapse = F.struct((F.col("ts") + seconds(period)).alias("ts"), (-F.col("calls")).alias("change"))
-    slot = Window.partitionBy("client_addr", "slot").orderBy("ts", "change")
-    so_far = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried_in = -F.sum(F.least("change", F.lit(0))).over(whole)
+    width = period * _PERIODS_PER_SLOT
+    own_slot, reached_slot = time_slot("ts", width), time_slot(F.col("ts") + seconds(period), width)
+    in_slot = Window.partitionBy("client_addr", "slot").orderBy("micros")
+
+    def calls_until(seconds_ago: int) -> Column:
+        frame = in_slot.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS_PER_SECOND)
+        return F.count("*").over(frame)
+
     return (
-        ticks.select("client_addr", F.inline(F.array(arrival, lapse)))
-        .withColumn("slot", time_slot("ts", period))
-        .withColumn("load", carried_in + F.sum("change").over(so_far))
-        .where((F.col("change") > 0) & (F.col("load") > limit))
+        with_address(requests)
+        .select("request_id", "client_addr", "ts")
+        .distinct()
+        .withColumn("slot", F.explode(F.sequence(own_slot, reached_slot)))
+        .withColumn("micros", epoch_micros("ts"))
+        .withColumn("load", calls_until(0) - calls_until(period))
+        .where((F.col("load") > limit) & (F.col("slot") == own_slot))
         .groupBy("client_addr", day_of("ts").alias("request_date"))
         .agg(
-            F.sum("change").alias("breach_count"),
+            F.count("*").alias("breach_count"),
             F.max("load").alias("peak_load"),
             F.min("ts").alias("first_breach_at"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.times import from_epoch_seconds, micros_between, seconds
+from tillworks.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_seconds, seconds
 from tillworks.operators import gateway, orders
 from tillworks.operators.sessions import with_address
 from tillworks.schemas import GATEWAY_REQUESTS, ORDER_REQUESTS
@@ -66,14 +66,15 @@ def stream_authorized_orders(
 
     # The range on whole seconds of event time tells Spark which state a watermark may free.
     admitted_at, margin = F.col("admitted.event_time"), seconds(max_seconds_apart)
+    delay = epoch_micros("placed.ts") - epoch_micros("admitted.ts")
     pairs = placed.join(
         admitted,
         (F.col("placed.request_id") == F.col("admitted.request_id"))
         & F.col("placed.event_time").between(admitted_at - margin, admitted_at + margin),
-    ).select("placed.*", micros_between("admitted.ts", "placed.ts").alias("delay_micros"))
+    ).select("placed.*", delay.alias("delay_micros"))
+    timely = pairs.where(F.abs("delay_micros") <= max_seconds_apart * MICROS_PER_SECOND)
     # Few gateway requests are orders, so their copies are cheaper to drop after the join.
-    released = first_copies(pairs.where(F.abs("delay_micros") <= max_seconds_apart * 1_000_000))
-    rows = released.select(
+    rows = first_copies(timely).select(
         "request_id", "endpoint", "user_name", F.col("ts").alias("ordered_at"), "delay_micros"
     )
     return start_appending(rows, output, checkpoint, every)
