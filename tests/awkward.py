@@ -37,6 +37,10 @@ ODD_TARGETS = [
     "/api/auth/login/",
     "/api/auth/login?x=1#y",
     "/api/products#top",
+    "/api/products?category=Boats&category=Caf%C3%A9#category=Kitchen",
+    "/api/products?subcategory=Boats&category=Kitchen+",
+    "/api/products?category=100%",
+    "/api/products?category=",
     "/API/Products",
     "//api/products",
     "/api/tea kettle/12/٣",

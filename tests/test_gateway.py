@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hmac
 import json
 from pathlib import Path
@@ -146,8 +147,9 @@ def test_the_audit_is_divided_by_day_and_a_rerun_doubles_nothing(spark, tmp_path
 
 def test_checkout_stores_one_order_per_success(spark, tmp_path, shop):
     inputs = shop("gateway_requests", "order_requests", "bulk_catalog")
+    outputs = f"{tmp_path}/answers", f"{tmp_path}/ledger"
     for _ in range(2):
-        answers = jobs.check_out(spark, *inputs, f"{tmp_path}/answers", f"{tmp_path}/ledger", KEY)
+        answers = jobs.check_out_bulk_orders(spark, *inputs, *outputs, KEY)
         assert_same_rows(
             answers.select("request_id", "status", "detail"),
             [(1, 200, "Bulk order created"), (2, None, "Not received"), (3, 401, "Invalid token")],
@@ -158,6 +160,34 @@ def test_checkout_stores_one_order_per_success(spark, tmp_path, shop):
         )
 
 
+def test_single_checkout_stores_only_admitted_orders(spark, tmp_path):
+    url, body = "https://shop.test/api/orders", '{"user":"bob","product":"Kettle","price":3}'
+    calls = [(n, at(), "a", "POST", url, header) for n, header in enumerate([GOOD, GOOD, None])]
+    bodies = [(n, at(1), "/orders", sent) for n, sent in enumerate([body, '{"price":3}', body])]
+    data_dir = write_shop(tmp_path / "in", gateway_requests=calls * 2, order_requests=bodies)
+    inputs = [table_path(data_dir, name) for name in ("gateway_requests", "order_requests")]
+    outputs = f"{tmp_path}/answers", f"{tmp_path}/ledger"
+    for _ in range(2):
+        answers = jobs.check_out_single_orders(spark, *inputs, *outputs, KEY)
+        assert_same_rows(answers.select("status", "price"), [(200, 3), (400, None), (401, None)])
+        assert_same_rows(
+            read_table(spark, outputs[1], LEDGER), [(0, "bob", "Kettle", 3, None, None, at(1))]
+        )
+
+
+def test_console_lines_are_numbered_across_splits(spark, tmp_path, configure, as_on_a_cluster):
+    lines = [f"{n} {line}" if n % 7 else "" for n, line in enumerate(awkward.ODD_LINES * 40)]
+    (tmp_path / "logs" / "gw 1").mkdir(parents=True)
+    (tmp_path / "logs" / "gw 1" / "out.log").write_text("\n".join(lines) + "\n")
+    (tmp_path / "logs" / "old.log.gz").write_bytes(gzip.compress(b"first\r\nlast"))
+    configure({"spark.sql.files.maxPartitionBytes": 2_000, "spark.sql.files.maxPartitionNum": 5})
+    assert_same_rows(
+        jobs.import_console_log(spark, f"{tmp_path}/logs", f"{tmp_path}/table"),
+        [("gw 1/out.log", *numbered) for numbered in enumerate(lines, start=1)]
+        + [("old.log.gz", 1, "first"), ("old.log.gz", 2, "last")],
+    )
+
+
 def test_client_sketches_combine_across_runs(spark, tmp_path):
     for run, rows in enumerate([REQUESTS[:2], REQUESTS[1:]]):
         requests = write_rows(tmp_path / f"part-{run}.parquet", rows, GATEWAY_REQUESTS)

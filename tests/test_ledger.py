@@ -10,7 +10,7 @@ import pytest
 from tests import awkward
 from tests.support import assert_same_rows, at, frame, money, product, rows_of, write_rows
 from tillworks.jobs import ledger as jobs
-from tillworks.operators.ledger import append_orders, restore_ledger
+from tillworks.operators.ledger import append_orders
 from tillworks.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_FILES, PRODUCT_COLUMNS
 from tillworks.sources.tables import current_folder, read_table
 
@@ -55,6 +55,34 @@ def test_import_takes_each_file_once_and_changes_none(spark, tmp_path, folder):
     assert rows_of(quarantine) == [("cut.json", FILES["cut.json"])]
 
 
+@pytest.mark.parametrize(
+    ("pattern", "names"),
+    [
+        ("", ["north/orders.json", "south é/orders.json"]),
+        ("/*/orders.json", ["north/orders.json", "south é/orders.json"]),
+        ("/north/orders.json", ["orders.json"]),
+    ],
+)
+def test_files_of_one_name_are_told_apart_by_their_folders(spark, tmp_path, pattern, names):
+    for instance in ("north", "south é"):
+        (tmp_path / "all files" / instance).mkdir(parents=True)
+        (tmp_path / "all files" / instance / "orders.json").write_text(json.dumps([SINGLE]))
+    outputs = f"{tmp_path}/ledger", f"{tmp_path}/bad"
+    ledger = jobs.import_ledger(spark, f"{tmp_path}/all files{pattern}", *outputs)
+    assert_same_rows(ledger.select("file_name"), zip(names))
+
+
+def test_inspection_reports_on_a_folder(spark, tmp_path, folder):
+    assert_same_rows(
+        jobs.inspect_ledger(spark, str(folder), f"{tmp_path}/report"),
+        [
+            ("both é+1%.json", "sound", 2, 1),
+            ("cut.json", "rejected", 0, 0),
+            ("none.json", "sound", 0, 0),
+        ],
+    )
+
+
 def test_a_missing_folder_gives_no_orders(spark, tmp_path):
     nowhere, ledger, quarantine = (f"{tmp_path}/{name}" for name in ("nowhere", "ledger", "bad"))
     assert jobs.import_ledger(spark, nowhere, ledger, quarantine).isEmpty()
@@ -89,9 +117,10 @@ def test_export_reads_back_exactly_when_replaced_or_appended(spark, tmp_path, aw
 def test_orders_and_snapshots_restore_the_ledger(spark, tmp_path, awkward_orders, as_on_a_cluster):
     zeros = [(1, "ann", None, None, [product(1, rating=zero)], None, at()) for zero in (-0.0, 0.0)]
     ledger = write_rows(tmp_path / "ledger.parquet", awkward_orders + zeros, LEDGER)
-    snapshots = jobs.normalize_ledger(spark, ledger, f"{tmp_path}/orders", f"{tmp_path}/lists")
-    keyed = spark.read.parquet(current_folder(spark, f"{tmp_path}/orders"))
-    assert_same_rows(restore_ledger(keyed, snapshots), awkward_orders + zeros)
+    parts = f"{tmp_path}/orders", f"{tmp_path}/lists"
+    jobs.normalize_ledger(spark, ledger, *parts)
+    restored = jobs.restore_ledger(spark, *parts, f"{tmp_path}/restored")
+    assert_same_rows(restored, awkward_orders + zeros)
 
 
 def test_append_keeps_duplicates_and_fills_missing_columns(spark):

@@ -104,13 +104,14 @@ def test_a_client_that_has_seen_nearly_everything_gets_the_rest(spark):
     assert_same_rows(best.select("place", "product_id"), enumerate(range(100, 110), start=1))
 
 
-def test_the_forecast_learns_the_weekly_pattern_despite_a_burst(spark):
+@pytest.mark.parametrize("strays", [[], [at(days=-20_000)]], ids=["clean", "stray date"])
+def test_the_forecast_learns_the_weekly_pattern_despite_a_burst(spark, strays):
     def usual(hour: int) -> int:
         return (2 if hour // 24 % 7 > 4 else 1) * (3 if 9 <= hour % 24 < 18 else 1)
 
     loads = {hour: usual(hour) for hour in range(21 * 24)} | {50: 900, 28 * 24 - 1: 700}
     times = [at(hours=hour) for hour, load in loads.items() for _ in range(load)]
-    requests = frame(spark, enumerate(times), "request_id bigint, ts timestamp_ntz")
+    requests = frame(spark, enumerate(times + strays), "request_id bigint, ts timestamp_ntz")
     forecast = dict(rows_of(traffic.forecast_last_week(requests).drop("request_count")))
     assert forecast == pytest.approx({at(hours=n): usual(n) for n in range(21 * 24, 28 * 24)})
 

@@ -108,6 +108,21 @@ def test_order_jobs_share_a_ledger_and_a_quarantine(spark, tmp_path, inputs):
     )
 
 
+def test_a_named_batch_is_charged_once(spark, tmp_path, inputs):
+    outputs = f"{tmp_path}/ledger", f"{tmp_path}/quarantine"
+    for batch, batches in [("monday", 1), ("monday", 1), ("tuesday", 2)]:
+        ledger = jobs.take_bulk_orders(spark, *inputs, *outputs, batch)
+        assert_same_rows(ledger, [BULK_ORDER, BULK_ORDER] * batches)
+        assert read_table(spark, outputs[1], REJECTED_REQUESTS).count() == batches
+    with pytest.raises(ValueError, match="batch name"):
+        jobs.take_bulk_orders(spark, *inputs, *outputs, "*")
+
+
+def test_order_lines_are_published_in_catalog_order(spark, tmp_path, inputs):
+    lines = jobs.publish_order_lines(spark, *inputs, f"{tmp_path}/lines")
+    assert_same_rows(lines.select("item_no", "product_id"), [(1, 2), (2, 5), (3, 9)] * 2)
+
+
 def test_replay_adds_what_is_missing_once_and_rewrites_nothing(spark, tmp_path, inputs):
     earlier = Path(write_rows(tmp_path / "ledger" / "old.parquet", [SINGLE_ORDER] * 2, LEDGER))
     content = earlier.read_bytes()

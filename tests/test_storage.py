@@ -36,7 +36,7 @@ def test_plain_appends_and_named_batches_share_a_table(spark, tmp_path):
     assert tables.read_or_empty(spark, path, IDS).isEmpty()
     tables.append(spark.range(1), path)
     for _ in range(2):
-        tables.append_once(spark.range(5, 6), path, "monday")
+        tables.append(spark.range(5, 6), path, "monday")
     assert_same_rows(tables.read_table(spark, path, IDS), [(0,), (5,)])
 
 

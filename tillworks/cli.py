@@ -26,13 +26,18 @@ JOBS = (
     catalog.publish_price_history,
     orders.take_bulk_orders,
     orders.take_single_orders,
+    orders.publish_order_lines,
     orders.replay_orders,
+    ledger.inspect_ledger,
     ledger.import_ledger,
     ledger.salvage_ledger,
     ledger.export_ledger,
     ledger.normalize_ledger,
+    ledger.restore_ledger,
     gateway.audit_gateway,
-    gateway.check_out,
+    gateway.import_console_log,
+    gateway.check_out_bulk_orders,
+    gateway.check_out_single_orders,
     gateway.register_tokens,
     gateway.count_active_clients,
     models.train_product_models,

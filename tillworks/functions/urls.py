@@ -1,7 +1,9 @@
-"""The paths that the gateway and the services know, and the path of a URL."""
+"""The paths that the gateway and the services know, and the parts of a URL."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,13 @@ def url_path(url: Column | str = "url") -> Column:
     `parse_url` does not serve here, because it gives up on paths with spaces.
     """
     return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*+://[^/?#]*+([^?#]*+)", 1)
+
+
+def query_parameter(name: str, url: Column | str = "url") -> Column:
+    """The decoded last value of a query parameter; empty if it is absent.
+
+    A value with a broken escape is kept as written.
+    """
+    pattern = rf"^[^?#]*+\?(?:[^#]*&)?{re.escape(name)}=([^&#]*+)"
+    value = F.regexp_extract(url, pattern, 1)
+    return F.coalesce(F.try_url_decode(value), value)

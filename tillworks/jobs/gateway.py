@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.operators import gateway, orders
+from tillworks.operators import checkout, gateway, orders
+from tillworks.operators.console_log import number_lines
 from tillworks.operators.ledger import not_in_ledger
 from tillworks.operators.logins import token_register
 from tillworks.operators.traffic import active_clients, daily_client_sketches
 from tillworks.sources.access_log import write_access_log
+from tillworks.sources.console_text import read_console_lines
 from tillworks.sources.tables import append, publish, read_or_empty, read_table
 
 
@@ -26,7 +28,17 @@ def audit_gateway(
     return publish(decisions, audit, partition_by=["request_date"])
 
 
-def check_out(
+def import_console_log(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Publish a folder of console output as the table of numbered lines that log reports read."""
+    return publish(number_lines(read_console_lines(spark, folder)), output)
+
+
+def _still_to_store(answers: DataFrame, ledger: str) -> DataFrame:
+    stored = read_or_empty(answers.sparkSession, ledger, schemas.LEDGER)
+    return not_in_ledger(answers.where(checkout.is_created()), stored)
+
+
+def check_out_bulk_orders(
     spark: SparkSession,
     requests: str,
     order_requests: str,
@@ -39,19 +51,30 @@ def check_out(
 
     Orders that the ledger already has are not added again.
     """
+    calls = read_table(spark, requests, schemas.GATEWAY_REQUESTS)
+    received = read_table(spark, order_requests, schemas.ORDER_REQUESTS)
     products = read_table(spark, catalog, schemas.PRODUCTS)
-    answered = publish(
-        gateway.checkout_answers(
-            read_table(spark, requests, schemas.GATEWAY_REQUESTS),
-            read_table(spark, order_requests, schemas.ORDER_REQUESTS),
-            products,
-            signing_key,
-        ),
-        answers,
-    )
-    created = answered.where(F.col("status") == orders.ACCEPTED)
-    pending = not_in_ledger(created, read_or_empty(spark, ledger, schemas.LEDGER))
-    append(orders.embed_catalog(pending, products), ledger)
+    answered = publish(checkout.bulk_answers(calls, received, products, signing_key), answers)
+    append(orders.embed_catalog(_still_to_store(answered, ledger), products), ledger)
+    return answered
+
+
+def check_out_single_orders(
+    spark: SparkSession,
+    requests: str,
+    order_requests: str,
+    answers: str,
+    ledger: str,
+    signing_key: str,
+) -> DataFrame:
+    """Publish the answer to each single order call, and append the orders that were created.
+
+    Orders that the ledger already has are not added again.
+    """
+    calls = read_table(spark, requests, schemas.GATEWAY_REQUESTS)
+    received = read_table(spark, order_requests, schemas.ORDER_REQUESTS)
+    answered = publish(checkout.single_answers(calls, received, signing_key), answers)
+    append(orders.single_records(_still_to_store(answered, ledger)), ledger)
     return answered
 
 

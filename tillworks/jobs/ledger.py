@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import ledger_files
-from tillworks.operators.ledger import catalog_snapshots, with_snapshot_keys
-from tillworks.schemas import LEDGER, TRACED_LEDGER
+from tillworks.operators.ledger import catalog_snapshots, with_product_lists, with_snapshot_keys
+from tillworks.schemas import KEYED_LEDGER, LEDGER, SNAPSHOTS, TRACED_LEDGER
 from tillworks.sources.folders import exists
 from tillworks.sources.ledger_json import read_json_records, read_ledger_files, write_json_records
 from tillworks.sources.tables import append, cached, materialize, publish, read_table
@@ -34,6 +34,12 @@ def import_ledger(spark: SparkSession, folder: str, ledger: str, quarantine: str
     return import_files(read_ledger_files(spark, folder), ledger, quarantine)
 
 
+def inspect_ledger(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Publish the state of each JSON file in a folder, and the orders that an import would add."""
+    inspected = ledger_files.inspect_files(read_ledger_files(spark, folder))
+    return publish(ledger_files.file_report(inspected), output)
+
+
 def salvage_ledger(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Publish the complete orders that the unreadable files of a folder still hold."""
     return publish(ledger_files.salvage_orders(read_ledger_files(spark, folder)), output)
@@ -52,3 +58,9 @@ def normalize_ledger(spark: SparkSession, ledger: str, orders: str, snapshots: s
     published = publish(catalog_snapshots(stored), snapshots)
     publish(with_snapshot_keys(stored), orders)
     return published
+
+
+def restore_ledger(spark: SparkSession, orders: str, snapshots: str, output: str) -> DataFrame:
+    """Undo `normalize_ledger`: publish the ledger with every product list back in place."""
+    keyed, lists = read_table(spark, orders, KEYED_LEDGER), read_table(spark, snapshots, SNAPSHOTS)
+    return publish(with_product_lists(keyed, lists), output)

@@ -9,34 +9,49 @@ from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.operators import orders
 from tillworks.operators.ledger import missing_orders
 from tillworks.schemas import LEDGER, ORDER_REQUESTS, PRODUCTS, TRACED_LEDGER
-from tillworks.sources.tables import append, read_or_empty, read_table
+from tillworks.sources.tables import append, publish, read_or_empty, read_table
 
 
 def take_bulk_orders(
-    spark: SparkSession, requests: str, catalog: str, ledger: str, quarantine: str
+    spark: SparkSession,
+    requests: str,
+    catalog: str,
+    ledger: str,
+    quarantine: str,
+    batch: str | None = None,
 ) -> DataFrame:
     """Append an order that embeds the catalog for each accepted bulk request.
 
-    Like the service, this charges every request it is given, repeated or not. For requests that
-    may already be in the ledger, use `replay_orders`.
+    Like the service, this charges every request it is given, repeated or not. Name the run as a
+    `batch` to make it safe to repeat. For requests that may already be in the ledger, use
+    `replay_orders`.
     """
     received = read_table(spark, requests, ORDER_REQUESTS)
     new_orders = orders.bulk_orders(received, read_table(spark, catalog, PRODUCTS))
-    append(orders.rejected(received, BULK_ENDPOINT), quarantine)
-    append(new_orders, ledger)
+    append(orders.rejected(received, BULK_ENDPOINT), quarantine, batch)
+    append(new_orders, ledger, batch)
     return read_table(spark, ledger, LEDGER)
 
 
 def take_single_orders(
-    spark: SparkSession, requests: str, ledger: str, quarantine: str
+    spark: SparkSession, requests: str, ledger: str, quarantine: str, batch: str | None = None
 ) -> DataFrame:
-    """Append an order for each accepted single request, repeated or not."""
+    """Append an order for each accepted single request, repeated or not.
+
+    Name the run as a `batch` to make it safe to repeat.
+    """
     received = read_table(spark, requests, ORDER_REQUESTS)
-    append(orders.rejected(received, SINGLE_ENDPOINT), quarantine)
-    append(orders.single_orders(received), ledger)
+    append(orders.rejected(received, SINGLE_ENDPOINT), quarantine, batch)
+    append(orders.single_orders(received), ledger, batch)
     return read_table(spark, ledger, LEDGER)
 
 
+def publish_order_lines(spark: SparkSession, requests: str, catalog: str, output: str) -> DataFrame:
+    """Publish accepted bulk requests as one line per product, which suits a catalog of any size."""
+    received = read_table(spark, requests, ORDER_REQUESTS)
+    return publish(orders.order_lines(received, read_table(spark, catalog, PRODUCTS)), output)
+
+
 def replay_orders(spark: SparkSession, requests: str, catalog: str, ledger: str) -> DataFrame:
     """Append each accepted request that the ledger lacks, marked as `replayed`.
 

@@ -5,7 +5,7 @@ Labelled products whose id is divisible by five are held out, so every run shows
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.models.store import save_model
 from tillworks.operators.skew import fill_cores
+from tillworks.sources.tables import cached
 
 _HELD_OUT_ONE_IN = 5
 # A term in fewer products than this, such as a model number, says nothing about other products.
@@ -52,6 +53,12 @@ def _vectorizer(training: DataFrame, size: int) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
 
 
+def _fit(examples: DataFrame, term_count: int, *stages: Estimator | Transformer) -> PipelineModel:
+    """Fit `stages` to the `terms` and `label` of examples, whose text is split only once."""
+    with cached(examples):
+        return Pipeline(stages=[_vectorizer(examples, term_count), *stages]).fit(examples)
+
+
 def fit_category_model(labelled: DataFrame) -> PipelineModel | None:
     """Naive Bayes over the terms of name, description and brand; None without products."""
     label_count = labelled.select("category").distinct().count()
@@ -59,14 +66,14 @@ def fit_category_model(labelled: DataFrame) -> PipelineModel | None:
         return None
     if label_count > _CATEGORY_TERMS:
         raise ValueError(f"{label_count} categories are too many to tell apart")
-    training = _with_terms(labelled, "brand")
     labels = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
-    stages = [
-        _vectorizer(training, min(_CATEGORY_TERMS, _CATEGORY_WEIGHTS // label_count)),
+    examples = labels.transform(_with_terms(labelled, "brand")).select("terms", "label")
+    return _fit(
+        examples,
+        min(_CATEGORY_TERMS, _CATEGORY_WEIGHTS // label_count),
         NaiveBayes(smoothing=0.5, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(training))
+    )
 
 
 def with_predicted_category(products: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -95,9 +102,9 @@ def fit_price_model(priced: DataFrame) -> PipelineModel | None:
     """
     if priced.isEmpty():
         return None
-    training = _with_terms(priced, "brand", "category").withColumn("label", F.log("price"))
-    stages = [_vectorizer(training, _PRICE_TERMS), LinearRegression(regParam=0.01, solver="normal")]
-    return Pipeline(stages=stages).fit(training)
+    label = F.log("price").alias("label")
+    examples = _with_terms(priced, "brand", "category").select("terms", label)
+    return _fit(examples, _PRICE_TERMS, LinearRegression(regParam=0.01, solver="normal"))
 
 
 def with_predicted_price(products: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -16,6 +16,27 @@ _DAYS_PER_WEEK = 7
 _MIN_PACE_SPREAD = 0.25
 
 
+def _calendar(counts: DataFrame) -> DataFrame:
+    """Every `hour` of the weeks that had traffic, counted back from the last day as `weeks_ago`.
+
+    Silent weeks are left out, so that one stray date does not pass for years without requests.
+    """
+    day = F.floor(F.col("hour") / _HOURS_PER_DAY)
+    span = counts.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    weeks = (
+        counts.withColumn("span", span)
+        .select("span", F.floor((F.col("span.last") - day) / _DAYS_PER_WEEK).alias("weeks_ago"))
+        .distinct()
+    )
+    week_end = (F.col("span.last") + 1 - F.col("weeks_ago") * _DAYS_PER_WEEK) * _HOURS_PER_DAY
+    hours = F.sequence(week_end - _DAYS_PER_WEEK * _HOURS_PER_DAY, week_end - 1)
+    return (
+        weeks.withColumn("hour", F.explode(hours))
+        .where((day >= F.col("span.first")) | (F.col("weeks_ago") == 0))
+        .drop("span")
+    )
+
+
 def forecast_last_week(requests: DataFrame) -> DataFrame:
     """Each hour of the last seven days: its true request count and a forecast from earlier days.
 
@@ -29,14 +50,7 @@ def forecast_last_week(requests: DataFrame) -> DataFrame:
         "hourly-load",
     )
     day = F.floor(F.col("hour") / _HOURS_PER_DAY)
-    span = counts.agg(F.min(day).alias("first"), (F.max(day) + 1).alias("end"))
-    test_start = F.col("end") - _DAYS_PER_WEEK
-    hours = F.sequence(
-        F.least("first", test_start) * _HOURS_PER_DAY, F.col("end") * _HOURS_PER_DAY - 1
-    )
-    calendar = span.select(F.explode(hours).alias("hour"), test_start.alias("test_start"))
-
-    is_test = day >= F.col("test_start")
+    is_test = F.col("weeks_ago") == 0
     known = F.when(~is_test, F.col("request_count"))
     same_day = Window.partitionBy(day)
     same_weekday = Window.partitionBy(F.pmod(day, F.lit(_DAYS_PER_WEEK)))
@@ -48,7 +62,8 @@ def forecast_last_week(requests: DataFrame) -> DataFrame:
         F.try_divide("usual_share", F.sum("usual_share").over(same_day)), F.lit(1 / _HOURS_PER_DAY)
     )
     return (
-        calendar.join(counts, "hour", "left")
+        _calendar(counts)
+        .join(counts, "hour", "left")
         .withColumn("request_count", F.zeroifnull("request_count"))
         .withColumn("volume", F.sum(known).over(same_day))
         .withColumn("usual_share", F.median(F.try_divide(known, "volume")).over(same_hour))

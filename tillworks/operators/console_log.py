@@ -14,6 +14,7 @@ from tillworks.functions.times import hour_start
 from tillworks.functions.urls import ORDER_PATHS, url_path
 from tillworks.operators.gateway import UNAUTHORIZED
 from tillworks.operators.ordered import fold_earlier
+from tillworks.operators.skew import join_lookup, measured
 from tillworks.sources.access_log import parse_request_lines, request_time, request_url
 
 BLOCK_LINES = 100_000
@@ -32,6 +33,23 @@ def _block(block_lines: int) -> Column:
     return F.floor(F.col("line_no") / block_lines)
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn `read_console_lines` into log_file, line_no and line_text, counting from 1 per file.
+
+    Nothing is sorted: a line's number is its place in its split plus the earlier splits' sizes.
+    """
+    split = ["log_file", "split_start"]
+    lines_so_far = F.sum("lines").over(Window.partitionBy("log_file").orderBy("split_start"))
+    offsets = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("mark").alias("last_mark"))
+        .select(*split, (lines_so_far - F.col("last_mark")).alias("offset"))
+    )
+    return join_lookup(lines, measured(offsets, "split-offsets"), split, "inner").select(
+        "log_file", (F.col("mark") + F.col("offset")).alias("line_no"), "line_text"
+    )
+
+
 def request_lines(log: DataFrame) -> DataFrame:
     """The request lines as a table, one row per log_file and line_no."""
     return parse_request_lines(log).distinct()

@@ -13,23 +13,26 @@ from pyspark.sql import functions as F
 from tillworks.functions import tokens
 from tillworks.functions.columns import once
 from tillworks.functions.times import day_of, epoch_seconds
-from tillworks.functions.urls import BULK_ORDER_PATH, PUBLIC_PATHS, url_path
-from tillworks.operators import orders
-from tillworks.operators.catalog import with_catalog_totals
-from tillworks.operators.skew import fill_cores, join_lookup, one_per_request
+from tillworks.functions.urls import PUBLIC_PATHS, url_path
+from tillworks.operators.skew import fill_cores, join_lookup
 
 # The gateway's own answers: refusals by outcome, and statuses for calls that no route takes.
 UNAUTHORIZED = 401
 REFUSALS = {"missing": "Missing token", "invalid": "Invalid token"}
 UNROUTED_STATUSES = {"not_found": 404, "method_not_allowed": 405}
 
-NOT_RECEIVED = "Not received"
-
 
 def _translate(column: str, meanings: dict[str, str] | dict[str, int]) -> Column:
     return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in meanings.items()))
 
 
+def calls_to(requests: DataFrame, method: str, path: str) -> DataFrame:
+    """The requests with exactly this method and path. The two cheap tests reach the scan."""
+    return requests.where(
+        (F.col("http_method") == method) & F.col("url").contains(path) & (url_path() == path)
+    )
+
+
 def protected(requests: DataFrame, public_paths: Sequence[str] = PUBLIC_PATHS) -> DataFrame:
     """The requests that need a token, with their `path`."""
     with_path = requests.withColumn("path", once(url_path()))
@@ -165,34 +168,3 @@ def decide(requests: DataFrame, routes: DataFrame, signing_key: str) -> DataFram
             F.when(forwarded, F.col("upstream_path")).alias("upstream_path"),
         )
     )
-
-
-def checkout_answers(
-    requests: DataFrame, order_requests: DataFrame, catalog: DataFrame, signing_key: str
-) -> DataFrame:
-    """The answer to each bulk order call at the gateway, with the order service's `ts`."""
-    bulk_calls = requests.where(
-        (F.col("http_method") == "POST")
-        & F.col("url").contains(BULK_ORDER_PATH)
-        & (url_path() == BULK_ORDER_PATH)
-    )
-    calls = authorize(bulk_calls, signing_key).select(
-        "request_id", F.col("detail").alias("refusal")
-    )
-    received = one_per_request(order_requests.select("request_id", "ts", "body"))
-    judged = orders.validate(one_per_request(calls).join(received, "request_id", "left"))
-
-    refused, arrived = F.col("refusal").isNotNull(), F.col("ts").isNotNull()
-    created = ~refused & (F.col("status") == orders.ACCEPTED)
-    detail = F.coalesce(
-        "refusal", F.when(~arrived, NOT_RECEIVED), "detail", F.lit(orders.BULK_ORDER_CREATED)
-    )
-    return with_catalog_totals(judged, catalog).select(
-        "request_id",
-        F.when(refused, UNAUTHORIZED).when(arrived, F.col("status")).alias("status"),
-        detail.alias("detail"),
-        *(
-            F.when(created, F.col(name)).alias(name)
-            for name in ("user_name", "total_products", "total_price", "ts")
-        ),
-    )

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import fits_broadcast, hot_keys, join_lookup, measured, salted_join
+from tillworks.operators.skew import fits_broadcast, hot_keys, join_lookup, salted_join
 from tillworks.session import derived_session
 from tillworks.sources.tables import materialize
 
@@ -91,32 +91,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _hubs(edges: DataFrame, end: str) -> dict[int, int]:
+    """The `hot_keys` of one end, found once for all steps; none if `edges` can be broadcast."""
+    return {} if fits_broadcast(edges) else hot_keys(edges, [end])
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search to any depth over the distinct `links` of `member` and `place`.
 
     `sources` lists places. Returns each reached `member` with its `hops`, 1 if it is linked to a
     source, and the lowest `source` that reaches it in as few.
     """
+    hubs = {end: _hubs(links, end) for end in ("member", "place")}
+
+    def cross(frontier: DataFrame, start: str, end: str) -> DataFrame:
+        followed = salted_join(links, frontier, [start], "inner", hubs[start])
+        return followed.groupBy(end).agg(F.min("source").alias("source"))
+
     levels: list[DataFrame] = []
     places = sources.select("place", F.col("place").alias("source"))
     while True:
-        reached = (
-            join_lookup(links, measured(places, "frontier"), ["place"], "inner")
-            .groupBy("member")
-            .agg(F.min("source").alias("source"))
-        )
-        # Links have no direction, so a step cannot lead back further than one level.
-        for level in levels[-2:]:
-            reached = reached.join(level, "member", "anti")
-        frontier = materialize(reached.withColumn("hops", F.lit(len(levels) + 1)), "level")
-        levels.append(frontier)
-        if frontier.isEmpty():
+        reached = cross(places, "place", "member")
+        if levels:
+            # Links have no direction, so a step cannot lead back further than one level.
+            reached = reached.join(reduce(DataFrame.union, levels[-2:]), "member", "anti")
+        levels.append(materialize(reached.withColumn("hops", F.lit(len(levels) + 1)), "level"))
+        if levels[-1].isEmpty():
             return reduce(DataFrame.union, levels)
-        places = (
-            join_lookup(links, frontier, ["member"], "inner")
-            .groupBy("place")
-            .agg(F.min("source").alias("source"))
-        )
+        places = cross(levels[-1], "member", "place")
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:
@@ -197,7 +199,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
     session = _stepping_session(edges.sparkSession, edge_count)
     transitions = materialize(_transitions(edges, damping), "transitions", session)
     is_small = fits_broadcast(transitions)
-    hubs = [] if is_small else hot_keys(transitions, ["id"])
+    hubs = _hubs(transitions, "id")
 
     state = transitions.where("keep").selectExpr("id", "0D AS score", "1D AS flow_0")
     unsettled = 1.0 if edge_count else 0.0

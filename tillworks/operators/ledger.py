@@ -28,6 +28,18 @@ def missing_orders(ledger: DataFrame, requests: DataFrame, catalog: DataFrame) -
     return append_orders(orders.single_orders(pending), orders.bulk_orders(pending, catalog))
 
 
+def summarise_streamed(ledger: DataFrame) -> DataFrame:
+    """Streamed bulk orders as flat rows, with the length and the version of the catalog in each."""
+    return ledger.select(
+        "request_id",
+        "user_name",
+        item_count().alias("item_count"),
+        "total_price",
+        "ordered_at",
+        "catalog_version",
+    )
+
+
 def reconcile(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Compare accepted requests with the ledger over the period that both cover.
 
@@ -112,7 +124,7 @@ def with_snapshot_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
-def restore_ledger(keyed_orders: DataFrame, snapshots: DataFrame) -> DataFrame:
+def with_product_lists(keyed_orders: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The ledger that `with_snapshot_keys` and `catalog_snapshots` were made from."""
     lists = snapshots.select("snapshot_key", "products")
     return join_lookup(keyed_orders, lists, ["snapshot_key"]).select(*LEDGER_COLUMNS)

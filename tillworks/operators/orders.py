@@ -86,10 +86,14 @@ def _ledger_rows(orders: DataFrame, **values: Column) -> DataFrame:
     return orders.select("request_id", "user_name", *shape, F.col("ts").alias("ordered_at"))
 
 
+def single_records(orders: DataFrame) -> DataFrame:
+    """A ledger row for each request_id, user_name, product, price and ts."""
+    return _ledger_rows(orders, product=F.col("product"), price=F.col("price"))
+
+
 def single_orders(requests: DataFrame) -> DataFrame:
     """A ledger row for each accepted single order. Its product is free text and is not checked."""
-    orders = accepted(requests, SINGLE_ENDPOINT)
-    return _ledger_rows(orders, product=F.col("product"), price=F.col("price"))
+    return single_records(accepted(requests, SINGLE_ENDPOINT))
 
 
 def embed_catalog(orders: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -102,4 +102,4 @@ def join_lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how, [] if rows.isStreaming else hot_keys(rows, keys))
+    return salted_join(rows, table, keys, how, {} if rows.isStreaming else hot_keys(rows, keys))

@@ -18,9 +18,9 @@ from tillworks.functions.times import (
     seconds,
     time_slot,
 )
-from tillworks.functions.urls import PRODUCTS_PATH, url_path
-from tillworks.operators.catalog import look_up
-from tillworks.operators.gateway import authorize, resolve_routes
+from tillworks.functions.urls import PRODUCTS_PATH, query_parameter, url_path
+from tillworks.operators.catalog import look_up, with_catalog_totals
+from tillworks.operators.gateway import authorize, calls_to, is_refused, resolve_routes
 from tillworks.operators.sessions import with_address
 from tillworks.operators.skew import join_lookup, measured
 
@@ -138,6 +138,37 @@ def unrouted_product_demand(requests: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def dropped_filters(requests: DataFrame, products: DataFrame, signing_key: str) -> DataFrame:
+    """Per category that admitted list calls ask for, the products sent although nobody wanted them.
+
+    The gateway forwards a list call without its query, so every caller gets the whole catalog.
+    """
+    filtered = (
+        calls_to(requests, "GET", PRODUCTS_PATH)
+        .withColumn("category", once(query_parameter("category")))
+        .where(F.col("category") != "")
+    )
+    demand = (
+        authorize(filtered, signing_key)
+        .where(~is_refused())
+        .select("request_id", "client_addr", "category")
+        .distinct()
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_distinct("client_addr").alias("client_count"),
+        )
+    )
+    supply = products.groupBy("category").agg(F.count("*").alias("matching"))
+    wanted = F.zeroifnull("matching")
+    return with_catalog_totals(demand.join(supply, "category", "left"), products).select(
+        *demand.columns,
+        wanted.alias("products_wanted"),
+        F.col("total_products").alias("products_sent"),
+        (F.col("request_count") * (F.col("total_products") - wanted)).alias("total_surplus"),
+    )
+
+
 def daily_client_sketches(requests: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the client addresses per day."""
     return (

@@ -68,7 +68,7 @@ def gateway_checkout_job(
 ) -> DataFrame:
     """The answer to each bulk order call, followed from the gateway into a new ledger."""
     work = scratch_folder(spark, "checkout")
-    answers = jobs.check_out(
+    answers = jobs.check_out_bulk_orders(
         spark,
         table_path(data_dir, "gateway_requests"),
         table_path(data_dir, "order_requests"),
@@ -80,6 +80,22 @@ def gateway_checkout_job(
     return answers.drop("ts")
 
 
+def gateway_single_checkout_job(
+    spark: SparkSession, data_dir: str, signing_key: str = SAMPLE_SIGNING_KEY
+) -> DataFrame:
+    """The answer to each single order call, followed from the gateway into a new ledger."""
+    work = scratch_folder(spark, "single-checkout")
+    answers = jobs.check_out_single_orders(
+        spark,
+        table_path(data_dir, "gateway_requests"),
+        table_path(data_dir, "order_requests"),
+        f"{work}/answers",
+        f"{work}/ledger",
+        signing_key,
+    )
+    return answers.drop("ts")
+
+
 def login_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and the expiry time that each login is granted."""
     claims = logins.with_claims(load(spark, data_dir, "login_requests"))

@@ -48,4 +48,15 @@ answers AS (
 SELECT answers.*, item_count AS total_products, total_price
 FROM answers LEFT JOIN core_range ON status = 200"""
 
+GATEWAY_SINGLE_CHECKOUT_JOB = f"""
+WITH {AUDITED}, {ORDERS}
+SELECT DISTINCT request_id, coalesce(g.status, o.status) AS status,
+    CASE WHEN g.status = 401 THEN g.detail WHEN o.status IS NULL THEN 'Not received'
+        ELSE coalesce(o.detail, 'Order created') END AS detail,
+    CASE WHEN g.status IS NULL AND o.status = 200 THEN o.user_name END AS user_name,
+    CASE WHEN g.status IS NULL AND o.status = 200 THEN o.product END AS product,
+    CASE WHEN g.status IS NULL AND o.status = 200 THEN o.price END AS price
+FROM (SELECT DISTINCT * FROM audited) AS g LEFT JOIN judged_orders AS o USING (request_id)
+WHERE http_method = 'POST' AND path = '/api/orders'"""
+
 LOGIN_CLAIMS = f"WITH {LOGINS} SELECT request_id, status, user_name, exp FROM judged_logins"

@@ -48,6 +48,14 @@ def unrouted_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dropped_category_filters(
+    spark: SparkSession, data_dir: str, signing_key: str = SAMPLE_SIGNING_KEY
+) -> DataFrame:
+    """The category filters that the gateway fails to pass on, and the products sent for nothing."""
+    requests = load(spark, data_dir, "gateway_requests")
+    return traffic.dropped_filters(requests, load(spark, data_dir, "products"), signing_key)
+
+
 def active_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active clients, from one stored sketch per day."""
     sketches = scratch_folder(spark, "client-sketches")

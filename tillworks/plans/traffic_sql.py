@@ -85,6 +85,27 @@ SELECT demand.*,
     name
 FROM demand LEFT JOIN products ON id = product_id"""
 
+DROPPED_CATEGORY_FILTERS = f"""
+WITH {AUDITED},
+filters AS (
+    SELECT DISTINCT request_id, client_addr,
+        string_split(regexp_extract(split_part(url, '#', 1), '[?](.*)', 1), '&') AS pairs,
+        url_decode(replace([pair[10:] FOR pair IN pairs IF pair LIKE 'category=%'][-1], '+', ' '))
+            AS wanted
+    FROM gateway_requests
+    WHERE request_id IN (
+        SELECT request_id FROM audited
+        WHERE outcome = 'allowed' AND http_method = 'GET' AND path = '/api/products')
+),
+demand AS (
+    SELECT wanted AS category, count(*) AS request_count,
+        count(DISTINCT client_addr) AS client_count,
+        (SELECT count(*) FROM products WHERE products.category = wanted) AS products_wanted,
+        (SELECT count(*) FROM products) AS products_sent
+    FROM filters WHERE wanted <> '' GROUP BY wanted
+)
+SELECT *, request_count * (products_sent - products_wanted) AS total_surplus FROM demand"""
+
 LIVE_TOKENS_PEAK = f"""
 WITH {LOGINS},
 moments AS (

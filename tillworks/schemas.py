@@ -37,6 +37,12 @@ LEDGER = (
 TRACED_LEDGER = (
     f"{LEDGER}, file_name string, order_no bigint, replayed boolean, catalog_version bigint"
 )
+# A normalized ledger stores each distinct product list once, and its orders refer to it by key.
+KEYED_LEDGER = (
+    f"request_id bigint, user_name string, product string, price {PRICE}, "
+    f"snapshot_key string, total_price {TOTAL}, ordered_at timestamp_ntz"
+)
+SNAPSHOTS = f"snapshot_key string, products {PRODUCT_LIST}"
 LEDGER_FILES = "file_name string, file_text string"
 
 ORDER_REQUESTS = "request_id bigint, ts timestamp_ntz, endpoint string, body string"

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +32,18 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(matches[index].getPath().getName() for index in range(len(matches)))
 
 
+def name_within(spark: SparkSession, folder: str) -> Column:
+    """For rows read from a folder or glob pattern: the path of their file below its fixed part."""
+    file_system, root = _locate(spark, folder)
+    root = file_system.makeQualified(root)
+    while not file_system.isDirectory(root):
+        root = root.getParent()
+    leading = f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{root.depth()}}}/"
+    escaped = F.regexp_replace("_metadata.file_path", leading, "")
+    # Spark reports paths as in a URI, where a plus sign stands for itself.
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 @contextmanager
 def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes `parent/name` once the block has succeeded.

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.functions.times import parse_time, time_text
-from tillworks.sources.folders import exists
+from tillworks.sources.folders import exists, name_within
 from tillworks.sources.tables import FILE_STREAM_OPTIONS, current_folder, empty_table, next_version
 
+_LISTING = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD = (
     f"request_id bigint, user string, product string, price {schemas.PRICE}, "
@@ -17,27 +18,28 @@ _RECORD = (
 )
 
 
-def _name_and_text() -> list[Column]:
-    # Spark reports names as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("content").cast("string").alias("file_text")]
+def _names_and_texts(files: DataFrame, folder: str) -> DataFrame:
+    return files.select(
+        name_within(files.sparkSession, folder).alias("file_name"),
+        F.col("content").cast("string").alias("file_text"),
+    )
 
 
 def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of file_name and file_text per file that has any content.
+    """One row of file_name and file_text per file under a folder that has any content.
 
-    A missing folder, or a file that disappears before it is read, gives no row and no failure.
+    Every instance of the service calls its file the same, so a name includes its subfolders. A
+    missing folder, or a file that disappears before it is read, gives no row and no failure.
     """
     if not exists(spark, folder):
         return empty_table(spark, schemas.LEDGER_FILES)
-    files = spark.read.load(folder, "binaryFile", ignoreMissingFiles=True)
-    return files.select(*_name_and_text())
+    return _names_and_texts(spark.read.load(folder, "binaryFile", **_LISTING), folder)
 
 
 def stream_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     """`read_ledger_files` for files as they land. Each must be complete when it appears."""
-    reader = spark.readStream.options(ignoreMissingFiles=True, **FILE_STREAM_OPTIONS)
-    return reader.load(folder, "binaryFile", _WHOLE_FILE).select(*_name_and_text())
+    reader = spark.readStream.options(**_LISTING, **FILE_STREAM_OPTIONS)
+    return _names_and_texts(reader.load(folder, "binaryFile", _WHOLE_FILE), folder)
 
 
 def write_json_records(ledger: DataFrame, path: str, replace: bool) -> None:

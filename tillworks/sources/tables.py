@@ -6,6 +6,7 @@ therefore doubles nothing, and a run that stops midway leaves the earlier versio
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
@@ -24,6 +25,7 @@ FILE_STREAM_OPTIONS = {
 }
 
 _VERSION_DIGITS = 8
+_BATCH_NAME = "[A-Za-z0-9._-]+"
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
@@ -87,25 +89,32 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the new content of the table at `path`, and return them as read back."""
+    """Make `rows` the new content of the table at `path`, and return them as read back.
+
+    A divided table is rebalanced first. That splits a large partition over many tasks, and keeps
+    each task from adding a tiny file to every partition that it has a late row for.
+    """
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     with next_version(rows.sparkSession, path) as folder:
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        arranged.write.parquet(folder, partitionBy=list(partition_by) or None)
     return read_table(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
-def append(rows: DataFrame, path: str) -> None:
-    """Add rows to a table, creating it if missing. Each task's rows land in one file."""
-    writer = rows.write.mode("append").option("maxRecordsPerFile", 0)
-    writer.parquet(current_folder(rows.sparkSession, path))
+def append(rows: DataFrame, path: str, batch: str | None = None) -> None:
+    """Add rows to a table, creating it if missing. Each task's rows land in one file.
 
-
-def append_once(rows: DataFrame, path: str, batch_name: str) -> None:
-    """Add all of `rows` or none, and do nothing if the table already has a batch of that name."""
+    Rows that are named as a `batch` appear all at once, and not again under the same name.
+    """
     spark = rows.sparkSession
     parent = current_folder(spark, path)
-    if not exists(spark, f"{parent}/batch-{batch_name}"):
-        with staged_folder(spark, parent, f"batch-{batch_name}") as folder:
-            rows.write.parquet(folder)
+    writer = rows.write.option("maxRecordsPerFile", 0)
+    if batch is None:
+        writer.parquet(parent, mode="append")
+    elif not re.fullmatch(_BATCH_NAME, batch):
+        raise ValueError(f"a batch name must match {_BATCH_NAME}: {batch!r}")
+    elif not exists(spark, f"{parent}/batch-{batch}"):
+        with staged_folder(spark, parent, f"batch-{batch}") as folder:
+            writer.parquet(folder)
 
 
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:

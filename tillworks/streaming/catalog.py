@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.money import money_sum
+from tillworks.functions.times import seconds
 from tillworks.operators.ordered import chain_spans
 from tillworks.operators.sessions import SESSION_GAP, slot_spans, with_address
 from tillworks.schemas import PRICE, PRODUCT_REQUESTS, PRODUCT_UPDATES, PRODUCTS, TOTAL
@@ -68,7 +69,9 @@ def stream_browse_sessions(
             batch, F.count("*").alias("request_count"), F.count("product_id").alias("lookup_count")
         )
         with cached(spans.drop("slot")) as new_spans:
-            stored = table.read(batch.sparkSession, before=batch_id)
+            # Sessions only grow, and one that ended a pause before all new calls is out of reach.
+            reach = new_spans.agg(F.min("started_at") - seconds(SESSION_GAP)).scalar()
+            stored = table.read(batch.sparkSession, batch_id, F.col("ended_at") >= reach)
             table.upsert(_session_changes(stored, new_spans), batch_id)
 
     arriving = with_address(stream_table(spark, requests, PRODUCT_REQUESTS)).drop("category")

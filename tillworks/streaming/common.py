@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.functions.times import epoch_seconds
-from tillworks.sources.tables import append_once
+from tillworks.sources.tables import append
 
 
 def _writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -39,7 +39,7 @@ def stream_id(spark: SparkSession) -> str:
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch to a table that other jobs may share, unless this is a replay."""
-    append_once(rows, path, f"{stream_id(rows.sparkSession)}-{batch_id}")
+    append(rows, path, f"{stream_id(rows.sparkSession)}-{batch_id}")
 
 
 def with_event_time(requests: DataFrame, max_lateness: str | None) -> DataFrame:

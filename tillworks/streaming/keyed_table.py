@@ -27,10 +27,17 @@ class KeyedTable:
     keys: tuple[str, ...]
     compact_after: int = 16
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The present rows, or those before batch `before`, which is what its replay must see."""
+    def read(
+        self, spark: SparkSession, before: int | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The present rows, or those before batch `before`, which is what its replay must see.
+
+        `where` reaches the files, so once it holds for a key it must hold for its later rows too.
+        """
         folders = self._live_folders(spark, before)
         rows = self._scan(spark, folders)
+        if where is not None:
+            rows = rows.where(where)
         present = self._newest(rows) if len(folders) > 1 else rows.where("NOT removed")
         return present.drop("batch_id", "removed")
 
