@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.operators import catalog, catalog_changes
 from tillworks.schemas import PRODUCT_COLUMNS, PRODUCT_UPDATES, PRODUCTS
 from tillworks.sources.tables import (
+    cached,
     current_folder,
     next_version,
     publish,
@@ -43,7 +44,7 @@ def update_catalog(spark: SparkSession, updates: str, catalog_table: str) -> Dat
     kept, winners = catalog_changes.apply_updates(
         stored, deleted.unionByName(read_table(spark, updates, PRODUCT_UPDATES))
     )
-    with next_version(spark, catalog_table) as merged:
+    with cached(winners), next_version(spark, catalog_table) as merged:
         kept.unionByName(winners.where(~F.col("is_delete"))).write.parquet(merged)
         winners.where("is_delete").write.parquet(f"{merged}/deleted")
     return read_table(spark, catalog_table, PRODUCT_UPDATES).select(*PRODUCT_COLUMNS, "changed_at")

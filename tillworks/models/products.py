@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.models.store import save_model
-from tillworks.operators.skew import fill_cores
+from tillworks.operators.sizing import fill_cores
 from tillworks.sources.tables import cached
 
 _HELD_OUT_ONE_IN = 5

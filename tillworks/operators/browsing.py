@@ -12,7 +12,8 @@ from tillworks.operators.graphs import page_rank
 from tillworks.operators.ordered import fold_earlier, with_lags
 from tillworks.operators.security import client_addresses
 from tillworks.operators.sessions import SESSION_GAP, with_address
-from tillworks.operators.skew import fits_broadcast, join_lookup, one_per_request
+from tillworks.operators.sizing import fits_broadcast
+from tillworks.operators.skew import join_lookup, one_per_request
 from tillworks.sources.tables import materialize
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import money_sum
 from tillworks.operators.skew import join_lookup, measured
 from tillworks.schemas import PRICE, PRODUCT_COLUMNS, TOTAL
+from tillworks.sources.tables import materialize
 
 # The sample catalog's size and the categories and brands that it cycles through.
 SAMPLE_SIZE = 500
@@ -210,11 +211,9 @@ def _category_variants(products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.count("*").alias("uses"))
     )
-    usual = spellings.groupBy(F.lower(F.trim("category"))).agg(
-        F.min_by("category", F.struct(-F.col("uses"), "category")).alias("category")
-    )
-    variants = spellings.join(usual.select("category"), "category", "anti")
-    return variants.select("category", F.lit(True).alias("_is_variant"))
+    by_use = Window.partitionBy(F.lower(F.trim("category"))).orderBy(F.desc("uses"), "category")
+    is_variant = F.row_number().over(by_use) > 1
+    return spellings.select("category", is_variant.alias("_is_variant")).where("_is_variant")
 
 
 def with_problems(products: DataFrame) -> DataFrame:
@@ -230,7 +229,7 @@ def with_problems(products: DataFrame) -> DataFrame:
         "category_variant": F.col("_is_variant"),
     }
     problems = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-    variants = measured(_category_variants(products), "category-variants")
+    variants = materialize(_category_variants(products), "category-variants")
     return join_lookup(products, variants, ["category"]).select(
         *products.columns, problems.alias("problems")
     )

@@ -6,6 +6,8 @@ are worked in blocks of lines, so one huge file spreads over the cluster like ma
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from tillworks.functions.times import hour_start
 from tillworks.functions.urls import ORDER_PATHS, url_path
 from tillworks.operators.gateway import UNAUTHORIZED
 from tillworks.operators.ordered import fold_earlier
+from tillworks.operators.sizing import estimated_bytes
 from tillworks.operators.skew import join_lookup, measured
 from tillworks.sources.access_log import parse_request_lines, request_time, request_url
 
-BLOCK_LINES = 100_000
+_MOST_BLOCK_LINES = 1_000_000
 
 # What the web server and the interpreter print around the gateway's own request lines.
 _STATUS_LINE = r'^INFO: ++[^ ]++ - "([^ ]++ [^ ]++ HTTP/[^ ]+" [0-9]{3})(?: |\z)'
@@ -29,7 +32,9 @@ _SERVER_ERROR = 500
 _UNREACHABLE = 503
 
 
-def _block(block_lines: int) -> Column:
+def _block(log: DataFrame) -> Column:
+    """A line's block. The root of the log's size keeps both the blocks and their number small."""
+    block_lines = min(1 + math.isqrt(estimated_bytes(log)), _MOST_BLOCK_LINES)
     return F.floor(F.col("line_no") / block_lines)
 
 
@@ -55,7 +60,7 @@ def request_lines(log: DataFrame) -> DataFrame:
     return parse_request_lines(log).distinct()
 
 
-def timed_responses(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def timed_responses(log: DataFrame) -> DataFrame:
     """Status lines that follow a request line: log_file, line_no, ts, status and is_order_call."""
     line = F.col("line_text")
     method, target, status = (F.get("response", index) for index in (0, 1, 3))
@@ -73,24 +78,24 @@ def timed_responses(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
         .withColumn("request", F.when(F.col("ts").isNotNull(), F.struct("line_no", "ts")))
     )
     return (
-        fold_earlier(lines, ["log_file"], _block(block_lines), ["line_no"], request=F.max)
+        fold_earlier(lines, ["log_file"], _block(log), ["line_no"], request=F.max)
         .where(F.col("status").isNotNull() & F.col("request").isNotNull())
         .select("log_file", "line_no", "request.ts", "status", "is_order_call")
     )
 
 
-def hourly_statuses(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def hourly_statuses(log: DataFrame) -> DataFrame:
     """Responses per hour and status, and their share of the hour."""
     in_hour = F.sum("response_count").over(Window.partitionBy("hour_start"))
     return (
-        timed_responses(log, block_lines)
+        timed_responses(log)
         .groupBy(hour_start("ts").alias("hour_start"), "status")
         .agg(F.count("*").alias("response_count"))
         .withColumn("share", F.col("response_count") / in_hour)
     )
 
 
-def order_outages(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def order_outages(log: DataFrame) -> DataFrame:
     """Unbroken runs of order calls that got a server error, and when each run ended.
 
     Refused calls never reached the order service and say nothing about it. The failures of one run
@@ -98,12 +103,12 @@ def order_outages(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """
     failed = F.col("status") >= _SERVER_ERROR
     calls = (
-        timed_responses(log, block_lines)
+        timed_responses(log)
         .where(F.col("is_order_call") & (F.col("status") != UNAUTHORIZED))
         .withColumn("recovery", F.when(~failed, F.struct("line_no", "ts")))
     )
     return (
-        fold_earlier(calls, ["log_file"], -_block(block_lines), [F.desc("line_no")], recovery=F.min)
+        fold_earlier(calls, ["log_file"], -_block(log), [F.desc("line_no")], recovery=F.min)
         .where(failed)
         .groupBy("log_file", "recovery")
         .agg(
@@ -118,7 +123,7 @@ def order_outages(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
-def error_traces(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def error_traces(log: DataFrame) -> DataFrame:
     """One row per multi-line error trace: its error type, its depth, and the request before it."""
     line = F.col("line_text")
     is_request = F.col("ts").isNotNull()
@@ -144,7 +149,7 @@ def error_traces(log: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
     # A trace's body and closing line are those whose nearest earlier unindented line opens it.
     in_context = fold_earlier(
-        lines, ["log_file"], _block(block_lines), ["line_no"], request=F.max, heading=F.max
+        lines, ["log_file"], _block(log), ["line_no"], request=F.max, heading=F.max
     )
     opening = F.when(F.col("opens_trace"), F.col("line_no")).otherwise(F.col("heading.line_no"))
     return (

@@ -14,7 +14,8 @@ from tillworks.functions import tokens
 from tillworks.functions.columns import once
 from tillworks.functions.times import day_of, epoch_seconds
 from tillworks.functions.urls import PUBLIC_PATHS, url_path
-from tillworks.operators.skew import fill_cores, join_lookup
+from tillworks.operators.sizing import fill_cores
+from tillworks.operators.skew import join_lookup
 
 # The gateway's own answers: refusals by outcome, and statuses for calls that no route takes.
 UNAUTHORIZED = 401

@@ -1,11 +1,12 @@
 """Graph algorithms as repeated joins and aggregations.
 
-No neighbour list is ever collected, joins on hubs are salted, and each step's result is written to
-the shared checkpoint folder, so a lost executor costs one step at most.
+No neighbour list is ever collected, and joins on hubs are salted. Results are written to the shared
+checkpoint folder as the work goes on, so a lost executor costs a few steps at most.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
@@ -16,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import fits_broadcast, hot_keys, join_lookup, salted_join
+from tillworks.operators.sizing import fits_broadcast
+from tillworks.operators.skew import hot_keys, join_lookup, salted_join
 from tillworks.session import derived_session
 from tillworks.sources.tables import materialize
 
@@ -24,8 +26,8 @@ from tillworks.sources.tables import materialize
 _BATCHES_PER_RUN = 50
 _FEWEST_EDGES_PER_TASK = 50_000
 _MOST_EDGES_PER_TASK = 2_000_000
-_STEPS_PER_EXTRAPOLATION = 14
-_FLOWS_MIXED = 6
+# Longer chains of steps take longer to plan, and to repeat after a lost executor.
+_STEPS_PER_TABLE = 12
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -122,52 +124,16 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:
-    """The damped `share` of each node's flow that goes to `dst`, and a row to `keep` per node."""
+    """The damped `share` of each node's score that goes to `dst`.
+
+    Every node also sends a share of 0 to itself, so that none drops out for lack of edges in.
+    """
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     moves = join_lookup(edges, totals, ["src"], "inner").select(
-        F.col("src").alias("id"),
-        "dst",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-        F.lit(False).alias("keep"),
+        F.col("src").alias("id"), "dst", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return moves.union(nodes.select("id", F.col("id").alias("dst"), F.lit(0.0), F.lit(True)))
-
-
-def _step(joined: DataFrame, recent: int) -> DataFrame:
-    """Settle `flow_0` as score and pass it on, remembering as many `recent` flows."""
-    earlier = (f"sum(if(keep, flow_{age}, 0)) AS flow_{age + 1}" for age in range(recent))
-    sums = ("sum(if(keep, score + flow_0, 0)) AS score", "sum(share * flow_0) AS flow_0", *earlier)
-    return joined.groupBy(F.col("dst").alias("id")).agg(*map(F.expr, sums))
-
-
-def _least_squares_mix(state: DataFrame) -> np.ndarray:
-    """Weights with sum 1 that make the mix of the recent flows smallest."""
-    size = _FLOWS_MIXED
-    products = (f"sum(flow_{row} * flow_{column})" for row, column in np.ndindex(size, size))
-    gram = np.array(state.selectExpr(*products).first()).reshape(size, size)
-    # Start from the newest flow alone, and shift weight between neighbouring flows.
-    identity = np.eye(size)
-    shifts = np.diff(identity, axis=0)
-    amounts = np.linalg.lstsq(shifts @ gram @ shifts.T, shifts @ gram[0], rcond=1e-12)[0]
-    return identity[0] - amounts @ shifts
-
-
-def _mixed_flows(weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{weight:.17e} * flow_{age}" for age, weight in enumerate(weights)))
-
-
-def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
-    """The mix of the recent states with the least unsettled flow, and the most that a node has."""
-    # Plain steps are sure to shrink the total flow, so the newest state is always an option.
-    mixes = [np.eye(_FLOWS_MIXED)[0], _least_squares_mix(state)]
-    unsettled = [F.abs(_mixed_flows(mix)) for mix in mixes]
-    outcomes = state.agg(*(F.array(F.sum(flow), F.max(flow)) for flow in unsettled)).first()
-    (_, largest), mix = min(zip(outcomes, mixes), key=lambda option: option[0])
-    # An older state's score lacks the flows that were settled since.
-    lacking = np.append(0, 1 - np.cumsum(mix)[:-1])
-    score = F.col("score") - _mixed_flows(lacking)
-    return state.select("id", score.alias("score"), _mixed_flows(mix).alias("flow_0")), largest
+    return moves.union(nodes.select("id", F.col("id").alias("dst"), F.lit(0.0)))
 
 
 def _stepping_session(spark: SparkSession, edge_count: int) -> SparkSession:
@@ -178,6 +144,8 @@ def _stepping_session(spark: SparkSession, edge_count: int) -> SparkSession:
     settings = {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.shuffle.partitions": tasks,
+        # Inferred null filters would differ between steps, and keep them from sharing one scan.
+        "spark.sql.constraintPropagation.enabled": False,
         # Without stage numbers in it, the generated code is compiled once and not once per step.
         "spark.sql.codegen.useIdInClassName": False,
     }
@@ -187,13 +155,9 @@ def _stepping_session(spark: SparkSession, edge_count: int) -> SparkSession:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Weighted PageRank of the distinct edges `src`, `dst`, `weight`, as `id` and `score`.
 
-    Every node starts with one unit of flow. A step settles the flow as score and passes its damped
-    share along the edges. Dead ends need no step of their own, as jumping from them only rescales
-    the scores. Once no node has more than half of `tolerance` unsettled, every score is within
-    `tolerance` of its limit, relative to its size.
-
-    Every few steps the recent states are mixed so as to leave the least flow unsettled (reduced
-    rank extrapolation; Sidi, 2008), which saves nearly half of the steps.
+    In each step a node scores 1 plus its shares of the scores that lead to it. Dead ends need no
+    step of their own, as jumping from them only rescales the result. Changes shrink by `damping`
+    per step, and the steps go on until those still to come are within `tolerance` of every score.
     """
     edge_count = edges.count()
     session = _stepping_session(edges.sparkSession, edge_count)
@@ -201,14 +165,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
     is_small = fits_broadcast(transitions)
     hubs = _hubs(transitions, "id")
 
-    state = transitions.where("keep").selectExpr("id", "0D AS score", "1D AS flow_0")
-    unsettled = 1.0 if edge_count else 0.0
-    while unsettled > tolerance / 2:
-        for remaining in reversed(range(_STEPS_PER_EXTRAPOLATION)):
-            table = state if is_small else state.hint("shuffle_hash")
-            joined = salted_join(transitions, table, ["id"], "inner", hubs)
-            state = _step(joined, recent=_FLOWS_MIXED - 1 - remaining)
-        state, unsettled = _extrapolate(materialize(state, "flows"))
-    total = state.agg(F.sum("score")).scalar()
-    scores = state.select("id", (F.col("score") / total).alias("score"))
-    return materialize(scores, "scores", edges.sparkSession)
+    is_own = F.col("share") == 0
+    new_score = (1 + F.sum(F.col("share") * F.col("score"))).alias("score")
+    old_score = F.max(F.when(is_own, F.col("score"))).alias("old_score")
+
+    def step(scores: DataFrame, *results: Column) -> DataFrame:
+        table = scores if is_small else scores.hint("shuffle_hash")
+        joined = salted_join(transitions, table, ["id"], "inner", hubs)
+        return joined.groupBy(F.col("dst").alias("id")).agg(*results)
+
+    scores = transitions.where(is_own).select("id", F.lit(1.0).alias("score"))
+    error = 1.0 if edge_count else 0.0
+    while error > tolerance / 2:
+        needed = math.ceil(math.log(tolerance / 2 / error, damping))
+        for _ in range(min(needed, _STEPS_PER_TABLE) - 1):
+            scores = step(scores, new_score)
+        scores = materialize(step(scores, new_score, old_score), "scores")
+        change = scores.agg(F.max(1 - F.col("old_score") / F.col("score"))).first()[0]
+        error = change * damping / (1 - damping)
+    total = scores.agg(F.sum("score")).scalar()
+    ranks = scores.select("id", (F.col("score") / total).alias("score"))
+    return materialize(ranks, "ranks", edges.sparkSession)

@@ -25,7 +25,7 @@ from tillworks.functions.json_text import (
 )
 from tillworks.functions.money import item_count, items_total
 from tillworks.functions.times import parse_time
-from tillworks.operators.skew import fill_cores
+from tillworks.operators.sizing import fill_cores
 from tillworks.schemas import PRICE, PRODUCT_COLUMNS, TOTAL
 
 # Money is read as a variant, because Spark would take quoted digits for a decimal.

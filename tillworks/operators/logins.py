@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import once
+from tillworks.functions.columns import let, once
 from tillworks.functions.json_text import ascii_json, has_key, strict_json, typed_member
 from tillworks.functions.times import HOUR, epoch_seconds, from_epoch_seconds
 from tillworks.functions.tokens import ISSUED_PREFIX, encode_segment, fingerprint, sign
@@ -38,22 +38,27 @@ def accepted_logins(logins: DataFrame) -> DataFrame:
     return with_claims(logins).where(F.col("status") == ACCEPTED)
 
 
+def _user_claim() -> Column:
+    """A login's user as the token spells it: compact ASCII JSON of the type that was sent."""
+    name = F.col("user_name")
+
+    def own_type(as_sent: Column) -> Column:
+        return F.when(as_sent.startswith('"'), as_sent).otherwise(F.coalesce(name, F.lit("null")))
+
+    # The text of most names shows that they were strings, so their body need not be read again.
+    is_plain = name.rlike(r"^(?!true|false)[A-Za-z][\w.@ -]*+\z")
+    reread = let(let(F.to_json(typed_member("body", "username")), own_type), ascii_json)
+    return F.when(is_plain, F.concat(F.lit('"'), name, F.lit('"'))).otherwise(reread)
+
+
 def token_register(logins: DataFrame, signing_key: str) -> DataFrame:
     """The claims of each accepted login and the fingerprint of its token, but never the token."""
-    as_sent = F.to_json(typed_member("body", "username"))
-    user = (
-        F.when(F.col("user_name") == GUEST, f'"{GUEST}"')
-        .when(F.col("as_sent").startswith('"'), F.col("as_sent"))
-        .otherwise(F.coalesce("user_name", F.lit("null")))
-    )
-    claims = F.format_string('{"user":%s,"exp":%d}', ascii_json(F.col("user_json")), "exp")
-    unsigned = F.concat(F.lit(ISSUED_PREFIX), encode_segment(claims))
-    token = sign(F.col("unsigned"), signing_key)
+    exp = F.col("exp").cast("string")
+    claims = F.concat(F.lit('{"user":'), _user_claim(), F.lit(',"exp":'), exp, F.lit("}"))
+    token = sign(F.col("signed"), signing_key)
     return (
         accepted_logins(logins)
-        .withColumn("as_sent", as_sent)
-        .withColumn("user_json", user)
-        .withColumn("unsigned", unsigned)
+        .withColumn("signed", F.concat(F.lit(ISSUED_PREFIX), encode_segment(claims)))
         .select("request_id", "user_name", "exp", fingerprint(token).alias("token_sha256"))
         .distinct()
     )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_bulk
-from tillworks.operators.skew import fill_cores, join_lookup
+from tillworks.operators.sizing import spread
+from tillworks.operators.skew import join_lookup
 from tillworks.sources.tables import materialize
 
 _TEXT = ["text_high", "text_low"]
@@ -51,16 +52,15 @@ def _closest_products(ordered: DataFrame, names: DataFrame) -> DataFrame:
 
     `names` has one row per text. Fewest edits win, then the lowest id.
     """
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     exact = names.select(*_digest("text", _TEXT), "id", "catalog_price")
     inexact = ordered.select(*_TEXT, "text").distinct().join(exact, _TEXT, "anti")
 
     # Spark's size estimates miss the growth from texts to variants; the hint rules out a broadcast.
-    probes = _variants(inexact.repartition(tasks), names, *_TEXT).hint("merge")
+    probes = _variants(spread(inexact), names, *_TEXT).hint("merge")
     # Only the lowest id can win a variant, so a probe meets one row per position, however many
     # names are alike.
     index = (
-        _variants(fill_cores(names), ordered, "id", "catalog_price")
+        _variants(spread(names), ordered, "id", "catalog_price")
         .join(probes, _VARIANT, "semi")
         .groupBy(*_VARIANT, F.col("cut").alias("name_cut"))
         .agg(*_lowest())

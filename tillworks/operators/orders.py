@@ -12,7 +12,8 @@ from tillworks.functions.times import MINUTE, time_slot
 from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.operators.catalog import fits_snapshot, snapshot, unroll, with_catalog_totals
 from tillworks.operators.ordered import chain_spans, with_position
-from tillworks.operators.skew import fill_cores, join_lookup
+from tillworks.operators.sizing import spread
+from tillworks.operators.skew import join_lookup
 from tillworks.sources.tables import materialize
 
 # The order service's statuses and messages.
@@ -99,7 +100,7 @@ def single_orders(requests: DataFrame) -> DataFrame:
 def embed_catalog(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """A ledger row with the whole catalog and its total for each request_id, user_name and ts."""
     frozen = snapshot(catalog).select(F.struct("products", "total_price")).scalar()
-    buyers = fill_cores(orders.select("request_id", "user_name", "ts"))
+    buyers = spread(orders.select("request_id", "user_name", "ts"))
     return _ledger_rows(
         buyers.withColumn("_catalog", frozen),
         products=F.col("_catalog.products"),
@@ -133,7 +134,7 @@ def _lines_by_page(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_lines(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accepted bulk orders as flat lines, one per product, numbered by ascending product id."""
-    orders = fill_cores(accepted(requests, BULK_ENDPOINT).select("request_id", "user_name"))
+    orders = spread(accepted(requests, BULK_ENDPOINT).select("request_id", "user_name"))
     items = catalog.select("id", "name", "price")
     if fits_snapshot(catalog):
         listed = items.agg(F.sort_array(F.collect_list(F.struct(*items.columns)))).scalar()

@@ -1,4 +1,4 @@
-"""Joins and partitioning that hold when one key has a large share of all rows."""
+"""Joins that hold when one key has a large share of all rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.sizing import fits_broadcast, shuffle_tasks
 from tillworks.sources.tables import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tillworks.hotKeyRows"
@@ -19,19 +20,6 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _MOST_HOT_KEYS = 1_000
 # Parts are hashed to tasks, and several small ones even out better than a single large one.
 _SALTS_PER_TASK = 4
-# Spark cuts files into a split per core, but by default into none smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for `rows`, which it derives from file sizes without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
 
 
 def measured(summary: DataFrame, label: str) -> DataFrame:
@@ -39,17 +27,6 @@ def measured(summary: DataFrame, label: str) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary, label)
 
 
-def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input over all cores ahead of costly work per row.
-
-    A large input already has enough splits, and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores)
-
-
 def one_per_request(rows: DataFrame) -> DataFrame:
     """Drop redelivered rows, first within each task.
 
@@ -59,10 +36,9 @@ def one_per_request(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By its hash, each key with more rows than one task should join, and its number of parts."""
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    """The hash of each key with more rows than one task should join, and its number of parts."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    tasks = shuffle_tasks(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys)).count()
     busiest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
     return {

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.functions.times import parse_time, time_text
+from tillworks.session import derived_session
 from tillworks.sources.folders import exists, name_within
 from tillworks.sources.tables import FILE_STREAM_OPTIONS, current_folder, empty_table, next_version
 
+# By default a task gets 32 files at most, however small, and then writes a tiny file of its own.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": 64 * 2**10}
 _LISTING = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD = (
@@ -33,13 +36,15 @@ def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not exists(spark, folder):
         return empty_table(spark, schemas.LEDGER_FILES)
-    return _names_and_texts(spark.read.load(folder, "binaryFile", **_LISTING), folder)
+    reader = derived_session(spark, _SMALL_FILES).read.options(**_LISTING)
+    return _names_and_texts(reader.load(folder, "binaryFile"), folder)
 
 
 def stream_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     """`read_ledger_files` for files as they land. Each must be complete when it appears."""
-    reader = spark.readStream.options(**_LISTING, **FILE_STREAM_OPTIONS)
-    return _names_and_texts(reader.load(folder, "binaryFile", _WHOLE_FILE), folder)
+    reader = derived_session(spark, _SMALL_FILES).readStream.options(**_LISTING)
+    files = reader.load(folder, "binaryFile", _WHOLE_FILE, **FILE_STREAM_OPTIONS)
+    return _names_and_texts(files, folder)
 
 
 def write_json_records(ledger: DataFrame, path: str, replace: bool) -> None:
