@@ -34,7 +34,7 @@ def test_a_query_can_be_shown_and_saved(spark, tmp_path, capsys):
 
 def test_a_stream_needs_a_key_file_and_runs_to_its_end(spark, tmp_path):
     requests = table_path(sample_dir("sf0.001"), "gateway_requests")
-    command = ["stream-request-audit", "--requests", requests]
+    command = ["stream-request-audit", "--gateway-requests", requests]
     command += ["--audit", f"{tmp_path}/audit", "--checkpoint", f"{tmp_path}/checkpoint"]
     with pytest.raises(SystemExit, match="2"):
         cli.main(command)

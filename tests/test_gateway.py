@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hmac
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -25,7 +26,7 @@ from tests.support import (
     write_rows,
     write_shop,
 )
-from tillworks.functions.tokens import hmac_sha256
+from tillworks.functions import tokens
 from tillworks.jobs import gateway as jobs
 from tillworks.operators import gateway, logins
 from tillworks.schemas import GATEWAY_REQUESTS, LEDGER, LOGIN_REQUESTS
@@ -49,7 +50,7 @@ def test_hmac_agrees_with_python(spark, key):
     messages = ["", "é", "long " * 500]
     texts = frame(spark, zip(messages), "text string")
     assert_same_rows(
-        texts.select(hmac_sha256(F.col("text"), key)),
+        texts.select(tokens.hmac_sha256(F.col("text"), key)),
         [(hmac.digest(key.encode(), text.encode(), "sha256"),) for text in messages],
     )
 
@@ -83,6 +84,26 @@ def test_each_fault_by_hand(spark):
     assert_same_rows(verified.select("auth_header", "token_fault"), cases.items())
 
 
+def test_the_shortcut_for_plain_tokens_agrees_with_the_full_reading(spark):
+    dice = random.Random(6)
+    splinters = [*'"\\{}:, 09-.e\n\x7fé?>~', "", '","exp":7,"x":"']
+    texts = []
+    for _ in range(5_000):
+        text = f'{{"user":"ann{dice.randrange(1_000)}","exp":1700000000}}'
+        cut = dice.randrange(len(text) + 1)
+        texts.append(text[:cut] + dice.choice(splinters) + text[cut + dice.randrange(2) :])
+    signed = [token(text).rpartition(".")[0] for text in texts]
+    signed += [part + extra for part in signed[:300] for extra in ("A", "=", "+", " ")]
+    rows = frame(spark, zip(signed), "signed string").withColumn(
+        "token", tokens.sign(F.col("signed"), KEY)
+    )
+    quick = tokens.read_plain_claims(tokens.plain_claims_text(F.col("signed")))
+    is_sound = tokens.header_fault(F.col("token")).isNull()
+    readings = rows_of(rows.select(quick, F.when(is_sound, tokens.read_claims(F.col("token")))))
+    taken = [(short, full) for short, full in readings if short]
+    assert len(taken) > 500 and all(short == full for short, full in taken)
+
+
 NAMES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(), inner, max_size=3),

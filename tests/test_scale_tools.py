@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -18,6 +18,11 @@ def whole_key():
     return Window.partitionBy("key").orderBy("step")
 
 
+def task_sizes(rows):
+    """The rows per task. All columns are fetched, so that no step is optimized away."""
+    return Counter(row[0] for row in rows_of(rows.select(F.spark_partition_id(), "*"))).values()
+
+
 @pytest.fixture
 def sequences(spark):
     dice = random.Random(5)
@@ -67,11 +72,33 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster, configure):
     configure({"spark.sql.shuffle.partitions": 32})
     rows = spark.range(0, 32_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id) AS id")
     joined = skew.join_lookup(rows, spark.range(32_000), ["id"], "inner")
-    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    sizes = task_sizes(joined)
     assert sum(sizes) == 32_000
     assert max(sizes) < 32_000 / 8
 
 
+@pytest.mark.parametrize(
+    "apply",
+    [
+        lambda *layout: ordered.with_lags(*layout, "value", back=1),
+        lambda *layout: ordered.fold_earlier(*layout, value=F.sum),
+    ],
+    ids=["lags", "folds"],
+)
+def test_the_window_of_a_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster, configure, apply):
+    configure({"spark.sql.shuffle.partitions": 32})
+    rows = spark.range(32_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id", "1 AS value")
+    result = apply(rows, ["key"], F.floor(F.col("id") / 200), ["id"])
+    assert max(task_sizes(result)) < 32_000 / 8
+
+
+def test_partners_are_copied_in_proportion_to_a_keys_rows(spark, configure):
+    configure({skew.HOT_KEY_ROWS_SETTING: 100, "spark.sql.shuffle.partitions": 50})
+    rows = spark.range(3_000).selectExpr("if(id < 2000, 0, if(id < 2200, 1, id)) AS id")
+    warm, hot = sorted(skew.hot_keys(rows, ["id"]).values())
+    assert hot == 10 * warm
+
+
 def test_components_of_long_chains_stars_and_loners(spark):
     names = random.Random(2).sample(range(10_000), 700)
     chain, star, loner = names[:400], names[400:699], names[699]

@@ -55,6 +55,48 @@ JOBS = (
     catalog_streams.stream_category_totals,
 )
 
+# A parameter means the same in every job and query that has it.
+_OPTION_HELP = {
+    "alerts": "table of alerts to keep current",
+    "answers": "table to publish the answers to",
+    "audit": "table to write the audit to",
+    "batch": "name of this run; a second run under the same name adds nothing",
+    "buyers": "table of buyers to keep current",
+    "catalog": "table of products to read",
+    "catalog_table": "published catalog that gets a new version",
+    "categories": "the filters to apply",
+    "checkpoint": "folder in which the stream records its progress",
+    "clean": "table to publish the sound products to",
+    "data_dir": "folder that holds the shop's tables",
+    "every": "keep running at this interval, such as '30 seconds'; without it, catch up and stop",
+    "folder": "folder or glob pattern of the files to read",
+    "follow_catalog": "embed the newest catalog version in each micro-batch",
+    "gateway_requests": "table of calls to the gateway",
+    "held_out_days": "most recent days to leave out",
+    "ids": "the product ids to look up",
+    "ledger": "table of stored orders",
+    "log": "folder to publish the access log to",
+    "login_requests": "table of calls to the login service",
+    "max_lateness": "free state older than this, such as '4 days'; later rows may then be ignored",
+    "max_seconds_apart": "how far the gateway's and the service's times may differ",
+    "min_failures": "refusals in a window that raise an alert",
+    "models": "folder of the stored models",
+    "order_requests": "table of calls to the order service",
+    "orders": "table of orders that refer to their product list by key",
+    "output": "where to write the result",
+    "product_requests": "table of calls to the product service",
+    "products": "table of products to read",
+    "quarantine": "table that takes what is rejected",
+    "replace": "replace an earlier export, or add to it",
+    "routes": "table of the gateway's routes",
+    "sessions": "table of sessions to keep current",
+    "signing_key": "file that holds the key under which tokens are signed",
+    "size": "number of products",
+    "sketches": "table of daily sketches to merge into",
+    "snapshots": "table of distinct product lists",
+    "totals": "table of totals to keep current",
+    "updates": "table of changes to products",
+}
 _OPTION_KINDS = {
     "int": {"type": int},
     "bool": {"action": argparse.BooleanOptionalAction},
@@ -75,6 +117,20 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    option = {"help": _OPTION_HELP[parameter.name], **_OPTION_KINDS.get(parameter.annotation, {})}
+    if parameter.name == "signing_key":
+        # From a file, so that the key shows in no process list or shell history.
+        flag = "--key-file"
+        option.update(metavar="FILE", type=_read_key, required=True)
+    elif parameter.default is parameter.empty:
+        option.update(required=True)
+    elif parameter.default is not None:
+        option.update(default=parameter.default, help=f"{option['help']} (default: %(default)s)")
+    command.add_argument(flag, dest=parameter.name, **option)
+
+
 def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
     """A command with one option for each parameter of `function`, and its docstring as help."""
     description = inspect.getdoc(function)
@@ -82,20 +138,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     command = commands.add_parser(name, help=summary, description=description)
     command.set_defaults(function=function)
     for parameter in _parameters(function):
-        if parameter.name == "signing_key":
-            # From a file, so that the key shows in no process list or shell history.
-            command.add_argument(
-                "--key-file", dest="signing_key", metavar="FILE", type=_read_key, required=True
-            )
-            continue
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            required=required,
-            default=None if required else parameter.default,
-            help=None if required else "default: %(default)s",
-            **_OPTION_KINDS.get(parameter.annotation, {}),
-        )
+        _add_option(command, parameter)
     return command
 
 

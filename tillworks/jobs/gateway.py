@@ -17,10 +17,10 @@ from tillworks.sources.tables import append, publish, read_or_empty, read_table
 
 
 def audit_gateway(
-    spark: SparkSession, requests: str, routes: str, log: str, audit: str, signing_key: str
+    spark: SparkSession, gateway_requests: str, routes: str, log: str, audit: str, signing_key: str
 ) -> DataFrame:
     """Publish the access log, and the decision on every request divided by day."""
-    received = read_table(spark, requests, schemas.GATEWAY_REQUESTS)
+    received = read_table(spark, gateway_requests, schemas.GATEWAY_REQUESTS)
     decisions = gateway.decide(
         received, read_table(spark, routes, schemas.GATEWAY_ROUTES), signing_key
     )
@@ -40,7 +40,7 @@ def _still_to_store(answers: DataFrame, ledger: str) -> DataFrame:
 
 def check_out_bulk_orders(
     spark: SparkSession,
-    requests: str,
+    gateway_requests: str,
     order_requests: str,
     catalog: str,
     answers: str,
@@ -51,7 +51,7 @@ def check_out_bulk_orders(
 
     Orders that the ledger already has are not added again.
     """
-    calls = read_table(spark, requests, schemas.GATEWAY_REQUESTS)
+    calls = read_table(spark, gateway_requests, schemas.GATEWAY_REQUESTS)
     received = read_table(spark, order_requests, schemas.ORDER_REQUESTS)
     products = read_table(spark, catalog, schemas.PRODUCTS)
     answered = publish(checkout.bulk_answers(calls, received, products, signing_key), answers)
@@ -61,7 +61,7 @@ def check_out_bulk_orders(
 
 def check_out_single_orders(
     spark: SparkSession,
-    requests: str,
+    gateway_requests: str,
     order_requests: str,
     answers: str,
     ledger: str,
@@ -71,25 +71,27 @@ def check_out_single_orders(
 
     Orders that the ledger already has are not added again.
     """
-    calls = read_table(spark, requests, schemas.GATEWAY_REQUESTS)
+    calls = read_table(spark, gateway_requests, schemas.GATEWAY_REQUESTS)
     received = read_table(spark, order_requests, schemas.ORDER_REQUESTS)
     answered = publish(checkout.single_answers(calls, received, signing_key), answers)
     append(orders.single_records(_still_to_store(answered, ledger)), ledger)
     return answered
 
 
-def register_tokens(spark: SparkSession, logins: str, output: str, signing_key: str) -> DataFrame:
+def register_tokens(
+    spark: SparkSession, login_requests: str, output: str, signing_key: str
+) -> DataFrame:
     """Publish the claims and the token fingerprint of every accepted login."""
-    received = read_table(spark, logins, schemas.LOGIN_REQUESTS)
+    received = read_table(spark, login_requests, schemas.LOGIN_REQUESTS)
     return publish(token_register(received, signing_key), output)
 
 
-def count_active_clients(spark: SparkSession, requests: str, sketches: str) -> DataFrame:
+def count_active_clients(spark: SparkSession, gateway_requests: str, sketches: str) -> DataFrame:
     """Merge the requests' clients into one stored sketch per day, and estimate active clients.
 
     A sketch ignores clients that it already has, so requests may be fed in parts, or twice.
     """
-    fresh = daily_client_sketches(read_table(spark, requests, schemas.GATEWAY_REQUESTS))
+    fresh = daily_client_sketches(read_table(spark, gateway_requests, schemas.GATEWAY_REQUESTS))
     merged = (
         fresh.unionByName(read_or_empty(spark, sketches, "request_date date, clients binary"))
         .groupBy("request_date")

@@ -47,10 +47,10 @@ def score_buyers(spark: SparkSession, ledger: str, models: str, output: str) ->
 
 
 def recommend_products(
-    spark: SparkSession, requests: str, catalog: str, output: str, held_out_days: int = 0
+    spark: SparkSession, product_requests: str, catalog: str, output: str, held_out_days: int = 0
 ) -> DataFrame:
     """Publish ten unseen products per client. The last `held_out_days` are left out for testing."""
-    calls = read_table(spark, requests, PRODUCT_REQUESTS)
+    calls = read_table(spark, product_requests, PRODUCT_REQUESTS)
     views = client_views(
         recommendations.without_last_days(calls, held_out_days),
         read_table(spark, catalog, PRODUCTS),

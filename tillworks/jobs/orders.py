@@ -14,7 +14,7 @@ from tillworks.sources.tables import append, publish, read_or_empty, read_table
 
 def take_bulk_orders(
     spark: SparkSession,
-    requests: str,
+    order_requests: str,
     catalog: str,
     ledger: str,
     quarantine: str,
@@ -26,7 +26,7 @@ def take_bulk_orders(
     `batch` to make it safe to repeat. For requests that may already be in the ledger, use
     `replay_orders`.
     """
-    received = read_table(spark, requests, ORDER_REQUESTS)
+    received = read_table(spark, order_requests, ORDER_REQUESTS)
     new_orders = orders.bulk_orders(received, read_table(spark, catalog, PRODUCTS))
     append(orders.rejected(received, BULK_ENDPOINT), quarantine, batch)
     append(new_orders, ledger, batch)
@@ -34,32 +34,34 @@ def take_bulk_orders(
 
 
 def take_single_orders(
-    spark: SparkSession, requests: str, ledger: str, quarantine: str, batch: str | None = None
+    spark: SparkSession, order_requests: str, ledger: str, quarantine: str, batch: str | None = None
 ) -> DataFrame:
     """Append an order for each accepted single request, repeated or not.
 
     Name the run as a `batch` to make it safe to repeat.
     """
-    received = read_table(spark, requests, ORDER_REQUESTS)
+    received = read_table(spark, order_requests, ORDER_REQUESTS)
     append(orders.rejected(received, SINGLE_ENDPOINT), quarantine, batch)
     append(orders.single_orders(received), ledger, batch)
     return read_table(spark, ledger, LEDGER)
 
 
-def publish_order_lines(spark: SparkSession, requests: str, catalog: str, output: str) -> DataFrame:
+def publish_order_lines(
+    spark: SparkSession, order_requests: str, catalog: str, output: str
+) -> DataFrame:
     """Publish accepted bulk requests as one line per product, which suits a catalog of any size."""
-    received = read_table(spark, requests, ORDER_REQUESTS)
+    received = read_table(spark, order_requests, ORDER_REQUESTS)
     return publish(orders.order_lines(received, read_table(spark, catalog, PRODUCTS)), output)
 
 
-def replay_orders(spark: SparkSession, requests: str, catalog: str, ledger: str) -> DataFrame:
+def replay_orders(spark: SparkSession, order_requests: str, catalog: str, ledger: str) -> DataFrame:
     """Append each accepted request that the ledger lacks, marked as `replayed`.
 
     Existing files are never rewritten. After a stop midway, a rerun adds what is still missing.
     """
     lacking = missing_orders(
         read_or_empty(spark, ledger, LEDGER),
-        read_table(spark, requests, ORDER_REQUESTS),
+        read_table(spark, order_requests, ORDER_REQUESTS),
         read_table(spark, catalog, PRODUCTS),
     )
     append(lacking.withColumn("replayed", F.lit(True)), ledger)

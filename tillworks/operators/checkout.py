@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import epoch_micros, seconds
 from tillworks.functions.urls import BULK_ORDER_PATH, SINGLE_ORDER_PATH
 from tillworks.operators import orders
 from tillworks.operators.catalog import with_catalog_totals
@@ -19,6 +20,9 @@ from tillworks.operators.skew import one_per_request
 NOT_RECEIVED = "Not received"
 SINGLE_ORDER_CREATED = "Order created"
 
+# The seconds for which the gateway waits on the order service before it reports an error.
+GATEWAY_TIMEOUT = 10
+
 
 def is_created() -> Column:
     """Whether an answer stands for an order that belongs in the ledger."""
@@ -27,7 +31,9 @@ def is_created() -> Column:
 
 def _follow(calls: DataFrame, order_requests: DataFrame, signing_key: str) -> DataFrame:
     """Each call's `status`, the `detail` of a failure, and what the service read of its body."""
-    checked = authorize(calls, signing_key).select("request_id", F.col("detail").alias("refusal"))
+    checked = authorize(calls, signing_key).select(
+        "request_id", F.col("ts").alias("called_at"), F.col("detail").alias("refusal")
+    )
     received = one_per_request(order_requests.select("request_id", "ts", "body"))
     refused, arrived = F.col("refusal").isNotNull(), F.col("ts").isNotNull()
     answer = {
@@ -61,3 +67,18 @@ def single_answers(requests: DataFrame, order_requests: DataFrame, signing_key:
     """The answer to each single order call, with what was ordered and the service's `ts`."""
     followed = _follow(calls_to(requests, "POST", SINGLE_ORDER_PATH), order_requests, signing_key)
     return _answers(followed, SINGLE_ORDER_CREATED, "user_name", "product", "price", "ts")
+
+
+def created_too_late(
+    requests: DataFrame, order_requests: DataFrame, signing_key: str, timeout: int = GATEWAY_TIMEOUT
+) -> DataFrame:
+    """Single orders that the service took after the gateway had given up waiting for it.
+
+    Their buyers were told that the order failed, and are charged all the same.
+    """
+    followed = _follow(calls_to(requests, "POST", SINGLE_ORDER_PATH), order_requests, signing_key)
+    is_late = F.col("ts") > F.col("called_at") + seconds(timeout)
+    delay = epoch_micros("ts") - epoch_micros("called_at")
+    return followed.where(is_late & is_created()).select(
+        "request_id", "user_name", "product", "price", "called_at", delay.alias("delay_micros")
+    )

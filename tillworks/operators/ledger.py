@@ -17,9 +17,13 @@ def append_orders(ledger: DataFrame, new_orders: DataFrame) -> DataFrame:
 
 
 def not_in_ledger(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One copy of each row whose request_id no ledger order has."""
-    stored = ledger.select("request_id").distinct()
-    return one_per_request(requests).join(stored, "request_id", "anti")
+    """One copy of each row whose request_id no ledger order has.
+
+    The range of the ids reaches the scan, so a day's requests skip most of a ledger of years.
+    """
+    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    stored = ledger.select("request_id").where(F.col("request_id").between(lowest, highest))
+    return one_per_request(requests).join(stored.distinct(), "request_id", "anti")
 
 
 def missing_orders(ledger: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import gateway as jobs
-from tillworks.operators import gateway, logins
+from tillworks.operators import checkout, gateway, logins
 from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.sources.folders import scratch_folder
 from tillworks.sources.tables import load, table_path
@@ -96,6 +96,14 @@ def gateway_single_checkout_job(
     return answers.drop("ts")
 
 
+def orders_after_timeout(
+    spark: SparkSession, data_dir: str, signing_key: str = SAMPLE_SIGNING_KEY
+) -> DataFrame:
+    """The orders that were charged although the gateway had timed out and reported an error."""
+    requests = load(spark, data_dir, "gateway_requests")
+    return checkout.created_too_late(requests, load(spark, data_dir, "order_requests"), signing_key)
+
+
 def login_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and the expiry time that each login is granted."""
     claims = logins.with_claims(load(spark, data_dir, "login_requests"))

@@ -59,4 +59,12 @@ SELECT DISTINCT request_id, coalesce(g.status, o.status) AS status,
 FROM (SELECT DISTINCT * FROM audited) AS g LEFT JOIN judged_orders AS o USING (request_id)
 WHERE http_method = 'POST' AND path = '/api/orders'"""
 
+ORDERS_AFTER_TIMEOUT = f"""
+WITH {AUDITED}, {ORDERS}
+SELECT DISTINCT request_id, o.user_name, product, price, g.ts AS called_at,
+    epoch_us(o.ts) - epoch_us(g.ts) AS delay_micros
+FROM (SELECT DISTINCT * FROM audited) AS g JOIN accepted_orders AS o USING (request_id)
+WHERE http_method = 'POST' AND path = '/api/orders' AND outcome = 'allowed'
+    AND delay_micros > 10000000"""
+
 LOGIN_CLAIMS = f"WITH {LOGINS} SELECT request_id, status, user_name, exp FROM judged_logins"

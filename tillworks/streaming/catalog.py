@@ -52,7 +52,7 @@ def _session_changes(stored: DataFrame, new_spans: DataFrame) -> DataFrame:
 
 def stream_browse_sessions(
     spark: SparkSession,
-    requests: str,
+    product_requests: str,
     sessions: str,
     checkpoint: str,
     max_lateness: str | None = None,
@@ -74,8 +74,8 @@ def stream_browse_sessions(
             stored = table.read(batch.sparkSession, batch_id, F.col("ended_at") >= reach)
             table.upsert(_session_changes(stored, new_spans), batch_id)
 
-    arriving = with_address(stream_table(spark, requests, PRODUCT_REQUESTS)).drop("category")
-    calls = first_copies(with_event_time(arriving, max_lateness))
+    arriving = stream_table(spark, product_requests, PRODUCT_REQUESTS).drop("category")
+    calls = first_copies(with_event_time(with_address(arriving), max_lateness))
     return start_batches(calls, repair, checkpoint, every)
 
 

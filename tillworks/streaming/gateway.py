@@ -29,14 +29,14 @@ def _authorized(spark: SparkSession, requests: str, signing_key: str) -> DataFra
 
 def stream_request_audit(
     spark: SparkSession,
-    requests: str,
+    gateway_requests: str,
     audit: str,
     checkpoint: str,
     signing_key: str,
     every: str | None = None,
 ) -> StreamingQuery:
     """Record every arriving request with the outcome of its token check."""
-    outcomes = _authorized(spark, requests, signing_key).select(
+    outcomes = _authorized(spark, gateway_requests, signing_key).select(
         "request_id", "ts", "path", "outcome", "status", "detail"
     )
     return start_appending(outcomes, audit, checkpoint, every)
@@ -44,7 +44,7 @@ def stream_request_audit(
 
 def stream_authorized_orders(
     spark: SparkSession,
-    requests: str,
+    gateway_requests: str,
     order_requests: str,
     output: str,
     checkpoint: str,
@@ -57,8 +57,9 @@ def stream_authorized_orders(
 
     Either side may arrive first.
     """
-    allowed = _authorized(spark, requests, signing_key).where(F.col("outcome") == "allowed")
-    admitted = with_event_time(allowed.select("request_id", "ts"), max_lateness).alias("admitted")
+    calls = _authorized(spark, gateway_requests, signing_key)
+    allowed = calls.where(F.col("outcome") == "allowed").select("request_id", "ts")
+    admitted = with_event_time(allowed, max_lateness).alias("admitted")
     accepted = orders.accepted(stream_table(spark, order_requests, ORDER_REQUESTS)).select(
         "request_id", "ts", "endpoint", "user_name"
     )
@@ -90,7 +91,7 @@ def alert_table(path: str) -> KeyedTable:
 
 def stream_auth_alerts(
     spark: SparkSession,
-    requests: str,
+    gateway_requests: str,
     alerts: str,
     checkpoint: str,
     signing_key: str,
@@ -102,8 +103,8 @@ def stream_auth_alerts(
 
     The ten-minute windows start every five minutes.
     """
-    refused = with_address(_authorized(spark, requests, signing_key)).where(gateway.is_refused())
-    failures = refused.select("request_id", "ts", "client_addr", "outcome")
+    refused = _authorized(spark, gateway_requests, signing_key).where(gateway.is_refused())
+    failures = with_address(refused).select("request_id", "ts", "client_addr", "outcome")
     windows = (
         first_copies(with_event_time(failures, max_lateness))
         .groupBy("client_addr", F.window("event_time", "10 minutes", "5 minutes"))

@@ -25,7 +25,7 @@ from tillworks.streaming.keyed_table import KeyedTable
 
 def stream_bulk_orders(
     spark: SparkSession,
-    requests: str,
+    order_requests: str,
     catalog: str,
     ledger: str,
     quarantine: str,
@@ -50,7 +50,7 @@ def stream_bulk_orders(
         append_batch(orders.rejected(batch, BULK_ENDPOINT), quarantine, batch_id)
         append_batch(new_orders, ledger, batch_id)
 
-    arriving = stream_table(spark, requests, ORDER_REQUESTS)
+    arriving = stream_table(spark, order_requests, ORDER_REQUESTS)
     return start_batches(
         arriving.where(F.col("endpoint") == BULK_ENDPOINT), take, checkpoint, every
     )
@@ -64,7 +64,7 @@ def buyer_table(path: str) -> KeyedTable:
 
 def stream_buyer_spend(
     spark: SparkSession,
-    requests: str,
+    order_requests: str,
     catalog: str,
     buyers: str,
     checkpoint: str,
@@ -74,7 +74,7 @@ def stream_buyer_spend(
     """Keep every buyer's order count and spend current, counting redelivered requests once."""
     bulk_total = catalog_totals(read_table(spark, catalog, PRODUCTS)).first().total_price
     amount = F.when(F.col("endpoint") == BULK_ENDPOINT, bulk_total).otherwise(F.col("price"))
-    arriving = stream_table(spark, requests, ORDER_REQUESTS)
+    arriving = stream_table(spark, order_requests, ORDER_REQUESTS)
     placed = (
         orders.accepted(arriving, SINGLE_ENDPOINT, BULK_ENDPOINT)
         .where(F.col("user_name").isNotNull())
