@@ -58,15 +58,15 @@ def test_import_takes_each_file_once_and_changes_none(spark, tmp_path, folder):
 @pytest.mark.parametrize(
     ("pattern", "names"),
     [
-        ("", ["north/orders.json", "south é/orders.json"]),
-        ("/*/orders.json", ["north/orders.json", "south é/orders.json"]),
-        ("/north/orders.json", ["orders.json"]),
+        ("", ["north/sales.json", "south é/sales.json"]),
+        ("/*/sales.json", ["north/sales.json", "south é/sales.json"]),
+        ("/north/sales.json", ["sales.json"]),
     ],
 )
 def test_files_of_one_name_are_told_apart_by_their_folders(spark, tmp_path, pattern, names):
     for instance in ("north", "south é"):
         (tmp_path / "all files" / instance).mkdir(parents=True)
-        (tmp_path / "all files" / instance / "orders.json").write_text(json.dumps([SINGLE]))
+        (tmp_path / "all files" / instance / "sales.json").write_text(json.dumps([SINGLE]))
     outputs = f"{tmp_path}/ledger", f"{tmp_path}/bad"
     ledger = jobs.import_ledger(spark, f"{tmp_path}/all files{pattern}", *outputs)
     assert_same_rows(ledger.select("file_name"), zip(names))

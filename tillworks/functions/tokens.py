@@ -20,9 +20,11 @@ ISSUED_HEADER = '{"alg":"HS256","typ":"JWT"}'
 ISSUED_PREFIX = base64.urlsafe_b64encode(ISSUED_HEADER.encode()).decode().rstrip("=") + "."
 
 _THREE_SEGMENTS = r"^[\w-]*+\.[\w-]*+\.[\w-]*+\z"
-_PLAIN_CLAIMS = r'^\{"user":"[\w.@ -]*+","exp":[1-9][0-9]{0,14}\}\z'
+_PLAIN_CLAIMS = r'^\{"user":"[A-Za-z0-9_.@ -]*","exp":[1-9][0-9]{0,14}\}\z'
 _ANY_CLAIMS = "struct<user string, exp variant, nbf variant, iat variant>"
+_URL_SAFE = {"+": "-", "/": "_"}
 _SHA256_BLOCK_BYTES = 64
+_SIGNATURE_LENGTH = 43
 
 
 def has_bearer_prefix(header: Column | str) -> Column:
@@ -48,14 +50,9 @@ def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
     return text
 
 
-def _encode_short(content: Column) -> Column:
-    """Unpadded base64url of up to 57 bytes, beyond which Spark starts a new line."""
-    return F.rtrim(_replace_all(F.base64(content), {"+": "-", "/": "_"}), F.lit("="))
-
-
 def encode_segment(content: Column) -> Column:
     """Unpadded base64url on one line."""
-    return _replace_all(_encode_short(content), {"\r\n": ""})
+    return _replace_all(F.base64(content), {**_URL_SAFE, "=": "", "\r\n": ""})
 
 
 def decode_segment(segment: Column) -> Column:
@@ -84,7 +81,8 @@ def hmac_sha256(message: Column, key: str) -> Column:
 
 def sign(signed: Column, key: str) -> Column:
     """The whole token for its `signed_part`."""
-    return F.concat(signed, F.lit("."), _encode_short(hmac_sha256(signed, key)))
+    unpadded = F.substring(F.base64(hmac_sha256(signed, key)), 1, _SIGNATURE_LENGTH)
+    return F.concat(signed, F.lit("."), _replace_all(unpadded, _URL_SAFE))
 
 
 def signed_part(token: Column) -> Column:
@@ -150,7 +148,7 @@ def read_claims(token: Column) -> Column:
 def plain_claims_text(signed: Column) -> Column:
     """The claims text in a `signed_part` with the issued header and no '-' or '_'; else null."""
     segment = F.substr(signed, F.lit(len(ISSUED_PREFIX) + 1))
-    is_plain = signed.rlike(rf"^{re.escape(ISSUED_PREFIX)}\p{{Alnum}}*+\z")
+    is_plain = signed.rlike(rf"^{re.escape(ISSUED_PREFIX)}\p{{Alnum}}*\z")
     is_whole = (F.octet_length(signed) - len(ISSUED_PREFIX)) % 4 != 1
     return F.when(is_plain & is_whole, F.unbase64(segment).cast("string"))
 
@@ -158,5 +156,5 @@ def plain_claims_text(signed: Column) -> Column:
 def read_plain_claims(text: Column) -> Column:
     """`read_claims` without a JSON parser; null unless the text is as the login service writes."""
     user = F.substr(F.substring_index(text, '"', 4), F.lit(len('{"user":"') + 1))
-    exp = F.rtrim(F.substring_index(text, ":", -1), F.lit("}")).try_cast("bigint")
+    exp = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
     return F.when(text.rlike(_PLAIN_CLAIMS), _claims(user, exp, F.lit(None).cast("double")))

@@ -26,7 +26,7 @@ def url_path(url: Column | str = "url") -> Column:
 
     `parse_url` does not serve here, because it gives up on paths with spaces.
     """
-    return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*+://[^/?#]*+([^?#]*+)", 1)
+    return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
 
 
 def query_parameter(name: str, url: Column | str = "url") -> Column:

@@ -23,7 +23,7 @@ from tillworks.sources.access_log import parse_request_lines, request_time, requ
 _MOST_BLOCK_LINES = 1_000_000
 
 # What the web server and the interpreter print around the gateway's own request lines.
-_STATUS_LINE = r'^INFO: ++[^ ]++ - "([^ ]++ [^ ]++ HTTP/[^ ]+" [0-9]{3})(?: |\z)'
+_STATUS_LINE = r'^INFO: +[^ ]+ - "([^ ]+ [^ ]+ HTTP/[^ ]+" [0-9]{3})(?: |\z)'
 _TRACE_OPENING = "Traceback (most recent call last):"
 _TRACE_FRAME = "  File "
 _ERROR_TYPE = r"^([A-Z0-9_.]*+[a-z][\w.]*+)(?::|\z)"
