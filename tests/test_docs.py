@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shlex
 from pathlib import Path
 
 import pytest
@@ -32,4 +33,5 @@ def test_the_example_commands_parse(page):
     examples = re.findall(r"^python -m tillworks (.*)", text, re.MULTILINE)
     assert examples
     for example in examples:
-        cli.build_parser().parse_args(example.replace("/secrets/signing-key", __file__).split())
+        arguments = shlex.split(example.replace("/secrets/signing-key", shlex.quote(__file__)))
+        cli.build_parser().parse_args(arguments)

@@ -121,6 +121,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         if levels[-1].isEmpty():
             return reduce(DataFrame.union, levels)
         places = cross(levels[-1], "member", "place")
+        if not fits_broadcast(links):
+            # Once Spark knows that a frontier is small, it spares the links their shuffle.
+            places = materialize(places, "frontier")
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:

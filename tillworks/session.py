@@ -6,7 +6,9 @@ Results do not depend on any of them, so every function also works in a session
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
@@ -41,7 +43,11 @@ def derived_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     """A session like `spark` but for some SQL settings, which its other users do not notice."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Settings of the whole application cannot be set, and hold for both sessions anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session

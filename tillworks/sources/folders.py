@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -59,6 +62,7 @@ def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     # Renaming onto a folder that appeared a moment ago moves the source inside it.
     if not renamed or exists(spark, f"{parent}/{name}/{hidden}"):
         raise FileExistsError(f"another run has written {parent}/{name}")
+    _log.info("wrote %s/%s", parent, name)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -6,6 +6,7 @@ therefore doubles nothing, and a run that stops midway leaves the earlier versio
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -27,6 +28,8 @@ FILE_STREAM_OPTIONS = {
 _VERSION_DIGITS = 8
 _BATCH_NAME = "[A-Za-z0-9._-]+"
 
+_log = logging.getLogger(__name__)
+
 
 def latest_version(spark: SparkSession, path: str) -> int:
     """The number of the newest version published at `path`; 0 if there is none."""
@@ -110,9 +113,12 @@ def append(rows: DataFrame, path: str, batch: str | None = None) -> None:
     writer = rows.write.option("maxRecordsPerFile", 0)
     if batch is None:
         writer.parquet(parent, mode="append")
+        _log.info("appended to %s", parent)
     elif not re.fullmatch(_BATCH_NAME, batch):
         raise ValueError(f"a batch name must match {_BATCH_NAME}: {batch!r}")
-    elif not exists(spark, f"{parent}/batch-{batch}"):
+    elif exists(spark, f"{parent}/batch-{batch}"):
+        _log.info("%s already has the batch %s; nothing added", parent, batch)
+    else:
         with staged_folder(spark, parent, f"batch-{batch}") as folder:
             writer.parquet(folder)
 
