@@ -354,6 +354,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             (number, ts, dice.choice(ADDRESSES), dice.choice(ids + [None] * 30), category)
             for number, ts in enumerate(
                 _times(dice, 600)
+                + [ts - timedelta(days=10) for ts in _times(dice, 150)]
                 + [row[1] - timedelta(seconds=dice.choice(GAPS)) for row in calls["order_requests"]]
             )
             for category in [dice.choice([*CATEGORIES, "Boats"])]

@@ -1,4 +1,4 @@
-"""The piecewise windows, salted joins and graph algorithms equal their naive counterparts."""
+"""The blockwise windows, salted joins and graph algorithms equal their naive counterparts."""
 
 from __future__ import annotations
 
@@ -33,30 +33,31 @@ def sequences(spark):
     return frame(spark, [*rows, ("hot", None, 9)], "key string, step int, value bigint")
 
 
-@pytest.mark.parametrize("width", [1, 9, 60, 5000])
-def test_lags_cross_piece_boundaries(sequences, width):
+@pytest.fixture(params=[1, 9, 60, 5000])
+def any_block_size(request, monkeypatch):
+    monkeypatch.setattr(ordered, "_block_size", lambda rows: request.param)
+
+
+def test_lags_cross_block_boundaries(sequences, any_block_size):
     lags = {"back": 1, "far_back": 3, "ahead": -2}
-    piece = F.floor(F.col("step") / width)
     assert_same_rows(
-        ordered.with_lags(sequences, ["key"], piece, ["step"], "value", **lags),
+        ordered.with_lags(sequences, ["key"], ["step"], "value", **lags).drop("position"),
         sequences.select("*", *(F.lag("value", lag).over(whole_key()) for lag in lags.values())),
     )
 
 
-@pytest.mark.parametrize("width", [1, 9, 5000])
-def test_folds_cross_piece_boundaries(sequences, width):
+def test_folds_cross_block_boundaries(sequences, any_block_size):
     rows = sequences.withColumn("latest", F.when(F.col("value") < 0, F.col("step")))
     earlier = whole_key().rowsBetween(Window.unboundedPreceding, -1)
-    piece = F.floor(F.col("step") / width)
+    position = F.coalesce("step", F.lit(-301))
     assert_same_rows(
-        ordered.fold_earlier(rows, ["key"], piece, ["step"], value=F.sum, latest=F.max),
+        ordered.fold_earlier(rows, ["key"], position, value=F.sum, latest=F.max),
         rows.select("key", "step", F.sum("value").over(earlier), F.max("latest").over(earlier)),
     )
 
 
 def test_positions_span_partitions(spark, as_on_a_cluster):
-    numbered, count = ordered.with_position(spark.range(1000), "place", F.desc("id"))
-    assert count == 1000
+    numbered = ordered.with_position(spark.range(1000), F.desc("id"))
     assert_same_rows(numbered, [(id, 1000 - id) for id in range(1000)])
 
 
@@ -77,19 +78,12 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster, configure):
     assert max(sizes) < 32_000 / 8
 
 
-@pytest.mark.parametrize(
-    "apply",
-    [
-        lambda *layout: ordered.with_lags(*layout, "value", back=1),
-        lambda *layout: ordered.fold_earlier(*layout, value=F.sum),
-    ],
-    ids=["lags", "folds"],
-)
-def test_the_window_of_a_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster, configure, apply):
+def test_windows_spread_a_hot_key_whose_rows_all_carry_one_time(spark, as_on_a_cluster, configure):
     configure({"spark.sql.shuffle.partitions": 32})
-    rows = spark.range(32_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id", "1 AS value")
-    result = apply(rows, ["key"], F.floor(F.col("id") / 200), ["id"])
-    assert max(task_sizes(result)) < 32_000 / 8
+    rows = spark.range(32_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "0 AS ts", "id")
+    lagged = ordered.with_lags(rows, ["key"], ["ts", "id"], "id", back=1)
+    assert max(task_sizes(lagged)) < 32_000 / 8
+    assert max(task_sizes(ordered.fold_earlier(lagged, ["key"], "position", id=F.sum))) < 32_000 / 8
 
 
 def test_partners_are_copied_in_proportion_to_a_keys_rows(spark, configure):

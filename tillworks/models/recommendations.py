@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import MINUTE, day_of, time_slot
+from tillworks.functions.times import day_of
 from tillworks.operators.ordered import with_lags, with_position
 from tillworks.operators.skew import join_lookup
 from tillworks.sources.tables import materialize
@@ -26,8 +26,7 @@ _POPULARITY_WEIGHT = 0.75
 def affinities(views: DataFrame) -> DataFrame:
     """For a `product_id`, the `related` products and each one's share of its close views."""
     lags = {f"back_{places}": places for places in range(1, _REACH + 1)}
-    piece = time_slot("ts", 5 * MINUTE)
-    sequences = with_lags(views, ["client_addr"], piece, ["ts", "request_id"], "product_id", **lags)
+    sequences = with_lags(views, ["client_addr"], ["ts", "request_id"], "product_id", **lags)
     pair = ("product_id", "related")
     links = (
         sequences.select("client_addr", "product_id", F.explode(F.array(*lags)).alias("related"))
@@ -86,7 +85,7 @@ def recommend(views: DataFrame, count: int = 10) -> DataFrame:
     )
     seen = materialize(join_lookup(pairs, clients, ["client_addr"], "inner"), "seen")
     audiences = seen.groupBy("product_id").agg(F.count("*").alias("audience"))
-    popular, _ = with_position(audiences, "rank", F.desc("audience"), "product_id")
+    popular = with_position(audiences, F.desc("audience"), "product_id", name="rank")
 
     # One seen product may point at another by chance; the pull counts as far as several agree.
     agreement = 1 - 1 / F.greatest(F.count("pull"), F.lit(1))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import HOUR, MINUTE, seconds, time_slot
+from tillworks.functions.times import HOUR, seconds
 from tillworks.functions.urls import SINGLE_ENDPOINT
 from tillworks.operators import orders
 from tillworks.operators.graphs import page_rank
-from tillworks.operators.ordered import fold_earlier, with_lags
+from tillworks.operators.ordered import fold_earlier, with_lags, with_position
 from tillworks.operators.security import client_addresses
 from tillworks.operators.sessions import SESSION_GAP, with_address
 from tillworks.operators.sizing import fits_broadcast
@@ -99,13 +99,9 @@ def attribute_orders(
         .select("client_addr", "ts", F.struct("ts", "request_id", "product_id").alias("view"))
     )
     # Lookups have no request id here, which sorts them ahead of the orders at the same time.
-    timeline = fold_earlier(
-        placed.unionByName(views, allowMissingColumns=True),
-        ["client_addr"],
-        time_slot("ts", 5 * MINUTE),
-        ["ts", "request_id"],
-        view=F.max,
-    )
+    events = placed.unionByName(views, allowMissingColumns=True)
+    numbered = with_position(events, "client_addr", "ts", "request_id")
+    timeline = fold_earlier(numbered, ["client_addr"], "position", view=F.max)
     is_recent = F.col("view.ts") >= F.col("ts") - seconds(lookback)
     attributed = (
         timeline.where(F.col("request_id").isNotNull())
@@ -127,14 +123,8 @@ def attribute_orders(
 
 def browse_rank(requests: DataFrame, products: DataFrame) -> DataFrame:
     """PageRank over the moves that clients make from one product to another within a visit."""
-    moves = with_lags(
-        client_views(requests, products),
-        ["client_addr"],
-        time_slot("ts", 5 * MINUTE),
-        ["ts", "request_id"],
-        F.struct("ts", "product_id"),
-        previous=1,
-    ).where(
+    views, view = client_views(requests, products), F.struct("ts", "product_id")
+    moves = with_lags(views, ["client_addr"], ["ts", "request_id"], view, previous=1).where(
         (F.col("product_id") != F.col("previous.product_id"))
         & (F.col("ts") <= F.col("previous.ts") + seconds(SESSION_GAP))
     )

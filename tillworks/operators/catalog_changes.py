@@ -9,16 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import MINUTE, time_slot
 from tillworks.operators.catalog import with_catalog_totals
-from tillworks.operators.ordered import fold_earlier, with_lags
+from tillworks.operators.ordered import fold_earlier, with_lags, with_position
 from tillworks.schemas import TOTAL
 
 
-def _piece() -> Column:
-    return time_slot("changed_at", 10 * MINUTE)
-
-
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning update of each product. Every task drops its losers before the shuffle."""
     newest_first = Window.partitionBy("id").orderBy(F.desc("changed_at"), F.desc("update_id"))
@@ -55,24 +50,31 @@ def _price_steps(products: DataFrame, updates: DataFrame) -> DataFrame:
         .select("id", "changed_at", F.when(~F.col("is_delete"), F.struct("price")).alias("state"))
     )
     states = changes.unionByName(initial, allowMissingColumns=True)
-    steps = with_lags(states, ["id"], _piece(), ["changed_at"], "state", before=1)
+    steps = with_lags(states, ["id"], ["changed_at"], "state", before=1)
     return steps.where(~F.col("state").eqNullSafe(F.col("before")))
 
 
+def _is_present(state: str) -> Column:
+    return F.col(state).isNotNull()
+
+
 def price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     """Each product's numbered periods of being on sale at one price; open ends are null."""
-    steps = _price_steps(products, updates).drop("before")
-    periods = (
-        with_lags(steps, ["id"], _piece(), ["changed_at"], "changed_at", valid_to=-1)
-        .where(F.col("state").isNotNull())
-        .withColumn("earlier_periods", F.lit(1).cast("bigint"))
-    )
-    changed = fold_earlier(periods, ["id"], _piece(), ["changed_at"], earlier_periods=F.sum).select(
-        "id",
-        (F.coalesce("earlier_periods", F.lit(0)) + 1).alias("version_no"),
-        "state.price",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
+    steps = _price_steps(products, updates).withColumn("begun", _is_present("state").cast("bigint"))
+    # A step ends the period that began last, and begins the next one.
+    last = F.zeroifnull("begun")
+    touched = F.array(F.when(_is_present("before"), last), F.when(_is_present("state"), last + 1))
+    begins = F.col("version_no") > last
+    changed = (
+        fold_earlier(steps, ["id"], "position", begun=F.sum)
+        .withColumn("version_no", F.explode(touched))
+        .where(F.col("version_no").isNotNull())
+        .groupBy("id", "version_no")
+        .agg(
+            F.max(F.when(begins, F.col("state.price"))).alias("price"),
+            F.max(F.when(begins, F.col("changed_at"))).alias("valid_from"),
+            F.max(F.when(~begins, F.col("changed_at"))).alias("valid_to"),
+        )
     )
     untouched = products.join(updates.select("id").distinct(), "id", "anti").select(
         "id", F.lit(1).alias("version_no"), "price"
@@ -88,7 +90,7 @@ def totals_as_of(moments: DataFrame, products: DataFrame, updates: DataFrame) ->
     """
 
     def present(state: str) -> Column:
-        return F.col(state).isNotNull().cast("bigint")
+        return _is_present(state).cast("bigint")
 
     def price(state: str) -> Column:
         return F.coalesce(f"{state}.price", F.lit(0))
@@ -103,14 +105,9 @@ def totals_as_of(moments: DataFrame, products: DataFrame, updates: DataFrame) ->
         )
     )
     # Changes have no request id, which sorts them ahead of the moments at the same time.
-    timeline = fold_earlier(
-        moments.select("request_id", "ts").unionByName(differences, allowMissingColumns=True),
-        [],
-        time_slot("ts", MINUTE),
-        ["ts", "request_id"],
-        count_change=F.sum,
-        price_change=F.sum,
-    )
+    events = moments.select("request_id", "ts").unionByName(differences, allowMissingColumns=True)
+    numbered = with_position(events, "ts", "request_id")
+    timeline = fold_earlier(numbered, [], "position", count_change=F.sum, price_change=F.sum)
     answers = with_catalog_totals(timeline.where(F.col("request_id").isNotNull()), products)
     return answers.select(
         "request_id",

@@ -6,9 +6,7 @@ are worked in blocks of lines, so one huge file spreads over the cluster like ma
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import once
@@ -16,12 +14,9 @@ from tillworks.functions.times import hour_start
 from tillworks.functions.urls import ORDER_PATHS, url_path
 from tillworks.operators.gateway import UNAUTHORIZED
 from tillworks.operators.ordered import fold_earlier
-from tillworks.operators.sizing import estimated_bytes
 from tillworks.operators.skew import join_lookup, measured
 from tillworks.sources.access_log import parse_request_lines, request_time, request_url
 
-_MOST_BLOCK_LINES = 1_000_000
-
 # What the web server and the interpreter print around the gateway's own request lines.
 _STATUS_LINE = r'^INFO: +[^ ]+ - "([^ ]+ [^ ]+ HTTP/[^ ]+" [0-9]{3})(?: |\z)'
 _TRACE_OPENING = "Traceback (most recent call last):"
@@ -32,12 +27,6 @@ _SERVER_ERROR = 500
 _UNREACHABLE = 503
 
 
-def _block(log: DataFrame) -> Column:
-    """A line's block. The root of the log's size keeps both the blocks and their number small."""
-    block_lines = min(1 + math.isqrt(estimated_bytes(log)), _MOST_BLOCK_LINES)
-    return F.floor(F.col("line_no") / block_lines)
-
-
 def number_lines(lines: DataFrame) -> DataFrame:
     """Turn `read_console_lines` into log_file, line_no and line_text, counting from 1 per file.
 
@@ -78,7 +67,7 @@ def timed_responses(log: DataFrame) -> DataFrame:
         .withColumn("request", F.when(F.col("ts").isNotNull(), F.struct("line_no", "ts")))
     )
     return (
-        fold_earlier(lines, ["log_file"], _block(log), ["line_no"], request=F.max)
+        fold_earlier(lines, ["log_file"], "line_no", request=F.max)
         .where(F.col("status").isNotNull() & F.col("request").isNotNull())
         .select("log_file", "line_no", "request.ts", "status", "is_order_call")
     )
@@ -108,7 +97,7 @@ def order_outages(log: DataFrame) -> DataFrame:
         .withColumn("recovery", F.when(~failed, F.struct("line_no", "ts")))
     )
     return (
-        fold_earlier(calls, ["log_file"], -_block(log), [F.desc("line_no")], recovery=F.min)
+        fold_earlier(calls, ["log_file"], -F.col("line_no"), recovery=F.min)
         .where(failed)
         .groupBy("log_file", "recovery")
         .agg(
@@ -148,9 +137,7 @@ def error_traces(log: DataFrame) -> DataFrame:
         )
     )
     # A trace's body and closing line are those whose nearest earlier unindented line opens it.
-    in_context = fold_earlier(
-        lines, ["log_file"], _block(log), ["line_no"], request=F.max, heading=F.max
-    )
+    in_context = fold_earlier(lines, ["log_file"], "line_no", request=F.max, heading=F.max)
     opening = F.when(F.col("opens_trace"), F.col("line_no")).otherwise(F.col("heading.line_no"))
     return (
         in_context.where(F.col("opens_trace") | F.col("heading.opens_trace"))

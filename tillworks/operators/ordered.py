@@ -1,123 +1,100 @@
 """Window logic that never sends all rows of a key to one task.
 
-Each key's rows are cut into *pieces* along the sort order, such as minutes or blocks of line
-numbers. Windows over rows run within a piece. Only a few rows per piece meet in the window that
-spans the key, so its size is bounded by the calendar and not by the traffic.
+Rows first get a *position* in their order, from `with_position` or because they have one already,
+like the lines of a log. Windows then run over blocks of consecutive positions. A block is equally
+small whether a key's rows spread over a year or all carry the same time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import seconds
+from tillworks.functions.columns import as_column
+from tillworks.operators.sizing import estimated_bytes
 from tillworks.sources.tables import materialize
 
 # monotonically_increasing_id() keeps a row's position in its partition in this many low bits.
 _POSITION_BITS = 33
+_MOST_ROWS_PER_BLOCK = 1_000_000
+
+
+def with_position(rows: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
+    """Number all rows from 1 along a unique `order`.
+
+    The rows are range-partitioned and stored once, so the ranges cannot shift between readings.
+    Only the size of each range is collected.
+    """
+    marked = materialize(
+        rows.orderBy(*order).withColumn("_mark", F.monotonically_increasing_id()), name
+    )
+    range_no = F.shiftright("_mark", _POSITION_BITS).cast("int")
+    sizes = dict(marked.groupBy(range_no).count().collect())
+    ranges = range(max(sizes, default=0))
+    firsts = accumulate((sizes.get(number, 0) for number in ranges), initial=1)
+    first_of_range = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[range_no]
+    position = first_of_range + F.col("_mark") % 2**_POSITION_BITS
+    return marked.withColumn(name, position).drop("_mark")
+
+
+def _block_size(rows: DataFrame) -> int:
+    """The root of the table's size keeps both the blocks and their number small."""
+    return min(1 + math.isqrt(estimated_bytes(rows)), _MOST_ROWS_PER_BLOCK)
 
 
 def with_lags(
-    rows: DataFrame,
-    keys: Sequence[str],
-    piece: Column,
-    order: Sequence[str],
-    value: Column | str,
-    **lags: int,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, **lags: int
 ) -> DataFrame:
-    """Add, for each `name=n`, the `value` of the row n places earlier; a negative n looks ahead.
+    """Add `position` and, for each `name=n`, the `value` of the key's row n places earlier.
 
-    `order` must be unique within a key, and `piece` must not decrease along it.
+    A negative n looks ahead. `order` must be unique within a key. The few rows at the edge of a
+    block are also lent to the block next to it.
     """
-    within = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    reach = max(abs(lag) for lag in lags.values())
-
-    def stays_in_piece(lag: int) -> Column:
-        return F.lag(F.lit(True), lag, False).over(within)
-
-    is_inner = stays_in_piece(reach) & stays_in_piece(-reach)
-    local = rows.withColumn("_piece", piece).select(
-        "*",
-        is_inner.alias("_inner"),
-        *(stays_in_piece(lag).alias(f"_found_{name}") for name, lag in lags.items()),
-        *(F.lag(value, lag).over(within).alias(name) for name, lag in lags.items()),
-    )
-    # Rows at the edges of a key's pieces meet each other here; inner rows stay with their piece.
-    edges = Window.partitionBy(*keys, "_inner", "_inner_piece").orderBy(*order)
-    return local.withColumn("_inner_piece", F.when(F.col("_inner"), F.col("_piece"))).select(
-        *rows.columns,
-        *(
-            F.when(F.col(f"_found_{name}"), F.col(name))
-            .otherwise(F.lag(value, lag).over(edges))
-            .alias(name)
-            for name, lag in lags.items()
-        ),
+    numbered = with_position(rows, *keys, *order)
+    size = _block_size(numbered)
+
+    def block(shift: int) -> Column:
+        return F.floor((F.col("position") + shift) / size)
+
+    readers = F.sequence(block(min(0, *lags.values())), block(max(0, *lags.values())))
+    within = Window.partitionBy("_block", *keys).orderBy("position")
+    return (
+        numbered.withColumn("_block", F.explode(readers))
+        .withColumns({name: F.lag(value, lag).over(within) for name, lag in lags.items()})
+        .where(F.col("_block") == block(0))
+        .drop("_block")
     )
 
 
 def fold_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    piece: Column,
-    order: Sequence[Column | str],
-    **folds: Callable[[str], Column],
+    rows: DataFrame, keys: Sequence[str], position: Column | str, **folds: Callable[[str], Column]
 ) -> DataFrame:
-    """Replace each `column=aggregate` by that aggregate over the key's strictly earlier rows.
+    """Replace each `column=aggregate` by that aggregate over the key's rows at lower positions.
 
     The aggregate must be one that also combines its own results: `F.sum` for running totals, or
-    `F.max` of a struct led by the sort order to carry the latest value forward. `piece` must not
-    decrease along `order`.
+    `F.max` of a struct led by the position to carry the latest value forward. Each block starts
+    from an opening balance, so only one row per block enters the window that spans the key.
     """
     before = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(*before)
-    within = Window.partitionBy(*keys, "_piece").orderBy("_is_row", *order).rowsBetween(*before)
+    across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
+    # An opening balance has no position, which sorts it first.
+    within = Window.partitionBy("_block", *keys).orderBy("_position").rowsBetween(*before)
 
-    pieces = rows.withColumns({"_piece": piece, "_is_row": F.lit(True)})
+    place = as_column(position)
+    blocks = rows.withColumns({"_position": place, "_block": F.floor(place / _block_size(rows))})
     opening_balances = (
-        pieces.groupBy(*keys, "_piece")
+        blocks.groupBy(*keys, "_block")
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         .withColumns({name: fold(name).over(across) for name, fold in folds.items()})
-        .withColumn("_is_row", F.lit(False))
+        .dropna(how="all", subset=list(folds))
     )
     return (
-        pieces.unionByName(opening_balances, allowMissingColumns=True)
+        blocks.unionByName(opening_balances, allowMissingColumns=True)
         .withColumns({name: fold(name).over(within) for name, fold in folds.items()})
-        .where("_is_row")
-        .drop("_piece", "_is_row")
-    )
-
-
-def chain_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Add `chain_start` to spans of time: when the unbroken chain that holds the span began.
-
-    A span, from `started_at` to `ended_at`, starts a chain if it begins more than `gap` seconds
-    after all earlier ones ended. Events within one time slot of `gap` seconds always share a chain,
-    so callers first aggregate their events to one span per key and slot.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("started_at") <= reached + seconds(gap)
-    return spans.withColumn(
-        "chain_start", F.when(continues, None).otherwise(F.col("started_at"))
-    ).withColumn("chain_start", F.max("chain_start").over(in_order))
-
-
-def with_position(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
-    """Number all rows from 1 along a unique `order`, and return them with their count.
-
-    The rows are range-partitioned and stored once, so the ranges cannot shift between readings.
-    Only the size of each range is collected.
-    """
-    marked = materialize(
-        rows.orderBy(*order).withColumn("_mark", F.monotonically_increasing_id()), name
+        .where(F.col("_position").isNotNull())
+        .drop("_position", "_block")
     )
-    range_no = F.shiftright("_mark", _POSITION_BITS).cast("int")
-    sizes = dict(marked.groupBy(range_no).count().collect())
-    ranges = range(max(sizes, default=0))
-    firsts = accumulate((sizes.get(number, 0) for number in ranges), initial=1)
-    first_of_range = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[range_no]
-    position = first_of_range + F.col("_mark") % 2**_POSITION_BITS
-    return marked.withColumn(name, position).drop("_mark"), sum(sizes.values())

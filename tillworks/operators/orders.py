@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.functions.columns import once
 from tillworks.functions.json_text import has_key, json_number, strict_json, typed_member
-from tillworks.functions.times import MINUTE, time_slot
+from tillworks.functions.times import MINUTE, seconds
 from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.operators.catalog import fits_snapshot, snapshot, unroll, with_catalog_totals
-from tillworks.operators.ordered import chain_spans, with_position
+from tillworks.operators.ordered import fold_earlier, with_lags, with_position
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import join_lookup
-from tillworks.sources.tables import materialize
 
 # The order service's statuses and messages.
 ACCEPTED = 200
@@ -123,12 +122,12 @@ def bulk_receipts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _lines_by_page(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Order lines for a catalog too large for one value: every order fetches it page by page."""
-    numbered, count = with_position(items, "item_no", "id")
+    numbered = with_position(items, "id", name="item_no")
     pages = numbered.groupBy(F.floor(F.col("item_no") / _PRODUCTS_PER_PAGE).alias("page")).agg(
         F.collect_list(F.struct("item_no", *items.columns)).alias("items")
     )
-    page_numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(count // _PRODUCTS_PER_PAGE))
-    fetches = orders.withColumn("page", F.explode(page_numbers))
+    last_page = F.lit(numbered.count() // _PRODUCTS_PER_PAGE).cast("bigint")
+    fetches = orders.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
     return join_lookup(fetches, pages, ["page"], "inner").select(*orders.columns, F.inline("items"))
 
 
@@ -150,7 +149,8 @@ def oversold_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     Each bulk order takes one of everything, so that order is simply number `available + 1`.
     """
     orders = accepted(requests, BULK_ENDPOINT).select("request_id", "ts").distinct()
-    numbered, order_count = with_position(orders, "order_no", "ts", "request_id")
+    numbered = with_position(orders, "ts", "request_id", name="order_no")
+    order_count = numbered.count()
     short = (
         products.where(F.col("stock") < order_count)
         .select("id", F.greatest("stock", F.lit(0)).alias("available"))
@@ -167,46 +167,24 @@ def oversold_products(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 def retried_orders(requests: DataFrame, gap: int = MINUTE) -> DataFrame:
     """Orders that repeat an equal one within `gap` seconds, each tied to the first of its chain."""
-    # Inside a struct, nulls join as equal.
-    content = F.struct("endpoint", "user_name", "product", "price").alias("content")
+    content = ["user_name", "endpoint", "product", "price"]
     named = accepted(requests).where(F.col("user_name").isNotNull())
-    in_slot = Window.partitionBy("content", "slot").orderBy("ts", "request_id")
-    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    orders = materialize(
-        named.select("request_id", "ts", content)
-        .distinct()
-        .withColumn("slot", time_slot("ts", gap))
-        .withColumns(
-            {
-                "place": F.row_number().over(in_slot),
-                "orders": F.count("*").over(whole_slot),
-                "ended_at": F.max("ts").over(whole_slot),
-            }
-        ),
-        "slotted-orders",
+    orders = named.select("request_id", "ts", *content).distinct()
+    is_retry = (F.col("ts") <= F.col("previous_at") + seconds(gap)).eqNullSafe(True)
+    is_retried = F.col("next_at") <= F.col("ts") + seconds(gap)
+    chains = (
+        with_lags(orders, content, ["ts", "request_id"], "ts", previous_at=1, next_at=-1)
+        .where(is_retry | is_retried)
+        .withColumn("original", F.when(~is_retry, F.struct("position", "request_id")))
     )
-    # A slot's first order stands for all of it while the slots are chained.
-    spans = orders.where(F.col("place") == 1).withColumnRenamed("ts", "started_at")
-    chain = Window.partitionBy("content", "chain_start").orderBy("slot")
-    slots_with_retries = (
-        chain_spans(spans, ["content"], gap)
-        .select(
-            "content",
-            "slot",
-            F.first("request_id").over(chain).alias("original_request_id"),
-            F.sum("orders").over(chain).alias("orders_so_far"),
-        )
-        .where(F.col("orders_so_far") > 1)
-    )
-    retry_no = F.col("orders_so_far") - F.col("orders") + F.col("place") - 1
     return (
-        orders.join(slots_with_retries, ["content", "slot"])
+        fold_earlier(chains, content, "position", original=F.max)
+        .where(is_retry)
         .select(
             "request_id",
-            "content.endpoint",
-            "content.user_name",
-            "original_request_id",
-            retry_no.alias("retry_no"),
+            "endpoint",
+            "user_name",
+            F.col("original.request_id").alias("original_request_id"),
+            (F.col("position") - F.col("original.position")).alias("retry_no"),
         )
-        .where(F.col("retry_no") > 0)
     )

@@ -77,8 +77,8 @@ def buyer_summaries(ledger: DataFrame) -> DataFrame:
         F.max("last_at").alias("last_order_at"),
         F.min_by("product", preference).alias("favourite_product"),
     )
-    placed, _ = with_position(buyers, "place", F.desc("spend"), "user_name")
-    ranks = placed.groupBy("spend").agg(F.min("place").alias("spend_rank"))
+    placed = with_position(buyers, F.desc("spend"), "user_name")
+    ranks = placed.groupBy("spend").agg(F.min("position").alias("spend_rank"))
     return join_lookup(placed, ranks, ["spend"]).select(*buyers.columns, "spend_rank")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import tokens
-from tillworks.functions.times import MINUTE, day_of, hour_start, time_slot
+from tillworks.functions.times import day_of, hour_start
 from tillworks.operators import orders
 from tillworks.operators.gateway import authorize, verify_tokens
 from tillworks.operators.graphs import connected_components, nearest_sources
@@ -129,9 +129,8 @@ def shared_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
         .select(fingerprint.alias("token_sha256"), "user_name", "ts", "request_id", "client_addr")
         .distinct()
     )
-    piece = time_slot("ts", MINUTE)
     return (
-        with_lags(uses, ["token_sha256"], piece, ["ts", "request_id"], "client_addr", previous=1)
+        with_lags(uses, ["token_sha256"], ["ts", "request_id"], "client_addr", previous=1)
         .groupBy("token_sha256", "user_name")
         .agg(
             F.count_distinct("client_addr").alias("address_count"),

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import MINUTE, day_of, time_slot
+from tillworks.functions.times import MINUTE, day_of, seconds, time_slot
 from tillworks.functions.urls import LOGIN_PATH, ORDER_PATHS, PRODUCTS_PATH, url_path
-from tillworks.operators.ordered import chain_spans
 from tillworks.operators.skew import join_lookup, measured
 from tillworks.sources.tables import materialize
 
@@ -30,10 +29,24 @@ def slot_spans(requests: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def chain_spans(spans: DataFrame) -> DataFrame:
+    """Add `chain_start` to each client's spans of time: when the visit that holds the span began.
+
+    A span, from `started_at` to `ended_at`, starts a visit if it begins more than a pause after all
+    earlier ones ended.
+    """
+    in_order = Window.partitionBy("client_addr").orderBy("started_at", "ended_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= reached + seconds(SESSION_GAP)
+    return spans.withColumn(
+        "chain_start", F.when(continues, None).otherwise(F.col("started_at"))
+    ).withColumn("chain_start", F.max("chain_start").over(in_order))
+
+
 def merge_spans(spans: DataFrame, *measures: Column) -> DataFrame:
     """Merge each client's spans into sessions: started_at, ended_at and the given aggregates."""
     return (
-        chain_spans(spans, ["client_addr"], SESSION_GAP)
+        chain_spans(spans)
         .groupBy("client_addr", F.col("chain_start").alias("started_at"))
         .agg(F.max("ended_at").alias("ended_at"), *measures)
     )
@@ -99,7 +112,7 @@ def _funnel_visits(steps: DataFrame) -> DataFrame:
     login, order = F.col("first_login"), F.col("last_order")
     encloses = (F.col("first_listing") < login) & (login < order) & (order < F.col("last_listing"))
     return (
-        chain_spans(spans, ["client_addr"], SESSION_GAP)
+        chain_spans(spans)
         .withColumns(
             {"first_login": F.min(login).over(visit), "last_order": F.max(order).over(visit)}
         )

@@ -70,9 +70,9 @@ def hourly_traffic(requests: DataFrame, routes: DataFrame, signing_key: str) ->
 def rate_limit_breaches(requests: DataFrame, limit: int = 20, period: int = MINUTE) -> DataFrame:
     """Per client and day, the requests that bring its trailing `period` seconds above `limit`.
 
-    Each client's time is cut into slots, and a slot also gets the calls of the period before it. A
-    load is the difference of two running counts, which takes linear time where a sliding window
-    frame would be quadratic for a busy client.
+    Calls are counted per instant. Each client's time is then cut into slots, and a slot also gets
+    the period before it. A load is the difference of two running sums, which takes linear time
+    where a sliding window frame would be quadratic for a busy client.
     """
     width = period * _PERIODS_PER_SLOT
     own_slot, reached_slot = time_slot("ts", width), time_slot(F.col("ts") + seconds(period), width)
@@ -80,19 +80,19 @@ def rate_limit_breaches(requests: DataFrame, limit: int = 20, period: int = MINU
 
     def calls_until(seconds_ago: int) -> Column:
         frame = in_slot.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS_PER_SECOND)
-        return F.count("*").over(frame)
+        return F.zeroifnull(F.sum("calls").over(frame))
 
     return (
         with_address(requests)
-        .select("request_id", "client_addr", "ts")
-        .distinct()
+        .groupBy("client_addr", "ts")
+        .agg(F.count_distinct("request_id").alias("calls"))
         .withColumn("slot", F.explode(F.sequence(own_slot, reached_slot)))
         .withColumn("micros", epoch_micros("ts"))
         .withColumn("load", calls_until(0) - calls_until(period))
         .where((F.col("load") > limit) & (F.col("slot") == own_slot))
         .groupBy("client_addr", day_of("ts").alias("request_date"))
         .agg(
-            F.count("*").alias("breach_count"),
+            F.sum("calls").alias("breach_count"),
             F.max("load").alias("peak_load"),
             F.min("ts").alias("first_breach_at"),
         )

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.money import money_sum
 from tillworks.functions.times import seconds
-from tillworks.operators.ordered import chain_spans
-from tillworks.operators.sessions import SESSION_GAP, slot_spans, with_address
+from tillworks.operators.sessions import SESSION_GAP, chain_spans, slot_spans, with_address
 from tillworks.schemas import PRICE, PRODUCT_REQUESTS, PRODUCT_UPDATES, PRODUCTS, TOTAL
 from tillworks.sources.tables import cached, current_folder, stream_table
 from tillworks.streaming.common import first_copies, start_batches, with_event_time
@@ -35,7 +34,7 @@ def _session_changes(stored: DataFrame, new_spans: DataFrame) -> DataFrame:
     absorbed = ~F.col("is_new") & (F.col("started_at") != F.col("chain_start"))
     keys = F.when(absorbed, F.array("chain_start", "started_at")).otherwise(F.array("chain_start"))
     return (
-        chain_spans(spans, ["client_addr"], SESSION_GAP)
+        chain_spans(spans)
         .withColumn("key", F.explode(keys))
         .groupBy("client_addr", F.col("key").alias("started_at"))
         .agg(
