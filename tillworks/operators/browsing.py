@@ -9,7 +9,7 @@ from tillworks.functions.times import HOUR, seconds
 from tillworks.functions.urls import SINGLE_ENDPOINT
 from tillworks.operators import orders
 from tillworks.operators.graphs import page_rank
-from tillworks.operators.ordered import fold_earlier, with_lags, with_position
+from tillworks.operators.ordered import as_of, with_lags
 from tillworks.operators.security import client_addresses
 from tillworks.operators.sessions import SESSION_GAP, with_address
 from tillworks.operators.sizing import fits_broadcast
@@ -82,11 +82,7 @@ def attribute_orders(
     products: DataFrame,
     lookback: int = HOUR,
 ) -> DataFrame:
-    """Tie each single order to its client's last lookup in the `lookback` seconds before it.
-
-    Orders and lookups share one timeline per client, along which the latest lookup is carried
-    forward. No order is ever paired with all the lookups of its hour.
-    """
+    """Tie each single order to its client's last lookup in the `lookback` seconds before it."""
     singles = orders.accepted(order_requests, SINGLE_ENDPOINT).select("request_id", "ts", "product")
     placed = one_per_request(singles).join(client_addresses(gateway_requests), "request_id", "left")
     views = (
@@ -98,13 +94,9 @@ def attribute_orders(
         )
         .select("client_addr", "ts", F.struct("ts", "request_id", "product_id").alias("view"))
     )
-    # Lookups have no request id here, which sorts them ahead of the orders at the same time.
-    events = placed.unionByName(views, allowMissingColumns=True)
-    numbered = with_position(events, "client_addr", "ts", "request_id")
-    timeline = fold_earlier(numbered, ["client_addr"], "position", view=F.max)
     is_recent = F.col("view.ts") >= F.col("ts") - seconds(lookback)
     attributed = (
-        timeline.where(F.col("request_id").isNotNull())
+        as_of(placed, views, ["client_addr"], view=F.max)
         .withColumn("view", F.when(is_recent, F.col("view")))
         .withColumn("id", F.col("view.product_id"))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.catalog import with_catalog_totals
-from tillworks.operators.ordered import fold_earlier, with_lags, with_position
+from tillworks.operators.ordered import as_of, fold_earlier, with_lags
+from tillworks.operators.skew import join_lookup, measured
 from tillworks.schemas import TOTAL
 
 
@@ -82,6 +83,12 @@ def price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     return changed.unionByName(untouched, allowMissingColumns=True)
 
 
+def _changes(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """The `_price_steps` after the starting catalog, each at its `ts`."""
+    steps = _price_steps(products, updates).withColumnRenamed("changed_at", "ts")
+    return steps.where(F.col("ts").isNotNull())
+
+
 def totals_as_of(moments: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
     """The catalog's product count and price total at the `ts` of each `request_id` in `moments`.
 
@@ -96,22 +103,48 @@ def totals_as_of(moments: DataFrame, products: DataFrame, updates: DataFrame) ->
         return F.coalesce(f"{state}.price", F.lit(0))
 
     differences = (
-        _price_steps(products, updates)
-        .where(F.col("changed_at").isNotNull())
-        .groupBy(F.col("changed_at").alias("ts"))
+        _changes(products, updates)
+        .groupBy("ts")
         .agg(
             F.sum(present("state") - present("before")).alias("count_change"),
             F.sum(price("state") - price("before")).alias("price_change"),
         )
     )
-    # Changes have no request id, which sorts them ahead of the moments at the same time.
-    events = moments.select("request_id", "ts").unionByName(differences, allowMissingColumns=True)
-    numbered = with_position(events, "ts", "request_id")
-    timeline = fold_earlier(numbered, [], "position", count_change=F.sum, price_change=F.sum)
-    answers = with_catalog_totals(timeline.where(F.col("request_id").isNotNull()), products)
-    return answers.select(
+    changed = as_of(moments, differences, [], count_change=F.sum, price_change=F.sum)
+    return with_catalog_totals(changed, products).select(
         "request_id",
         "ts",
         (F.col("total_products") + F.zeroifnull("count_change")).alias("total_products"),
         (F.col("total_price") + F.zeroifnull("price_change")).cast(TOTAL).alias("total_price"),
     )
+
+
+def check_prices(orders: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Compare the `price` that each single order sent with the catalog's price at its `ts`.
+
+    An order counts if its `product` is exactly a name in the starting catalog; of products that
+    share the name it means the lowest id. The verdict is the first that applies of withdrawn,
+    unpriced (on either side), current, outdated (the price before the last change), under and over.
+    """
+    by_name = products.groupBy(F.col("name").alias("product")).agg(
+        F.min("id").alias("id"), F.min_by("price", "id").alias("starting_price")
+    )
+    placed = join_lookup(measured(orders, "single-orders"), by_name, ["product"], "inner")
+    changes = _changes(products, updates).select(
+        "id", "ts", F.struct("ts", "state", "before").alias("change")
+    )
+    has_changed, sent, listed = _is_present("change"), F.col("price"), F.col("catalog_price")
+    in_force = F.when(has_changed, F.col("change.state.price")).otherwise(F.col("starting_price"))
+    verdict = (
+        F.when(has_changed & ~_is_present("change.state"), "withdrawn")
+        .when(sent.isNull() | listed.isNull(), "unpriced")
+        .when(sent == listed, "current")
+        .when(sent == F.col("change.before.price"), "outdated")
+        .when(sent < listed, "under")
+        .otherwise("over")
+    )
+    return (
+        as_of(placed.drop("product"), changes, ["id"], change=F.max)
+        .withColumns({"product_id": F.col("id"), "catalog_price": in_force})
+        .select("request_id", "product_id", "price", "catalog_price", verdict.alias("verdict"))
+    )

@@ -98,3 +98,17 @@ def fold_earlier(
         .where(F.col("_position").isNotNull())
         .drop("_position", "_block")
     )
+
+
+def as_of(
+    requests: DataFrame, history: DataFrame, keys: Sequence[str], **folds: Callable[[str], Column]
+) -> DataFrame:
+    """Add to each request the `fold_earlier` of its key's history, up to and including its `ts`.
+
+    `requests` has one row per request_id, and `history` one per key and ts. Both share a timeline,
+    so no request is ever paired with all the history before it.
+    """
+    events = requests.unionByName(history, allowMissingColumns=True)
+    # History has no request id, which sorts it ahead of the requests at the same time.
+    timeline = with_position(events, *keys, "ts", "request_id")
+    return fold_earlier(timeline, keys, "position", **folds).where(F.col("request_id").isNotNull())

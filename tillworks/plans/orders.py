@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import item_count, items_total
-from tillworks.functions.urls import BULK_ENDPOINT, LOGIN_ENDPOINT
+from tillworks.functions.urls import BULK_ENDPOINT, LOGIN_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.jobs import orders as jobs
 from tillworks.operators import browsing, catalog_changes, orders
 from tillworks.operators.request_profile import key_profile
@@ -51,6 +51,16 @@ def bulk_receipts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def single_order_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price that each single order sent, which the service trusts, against the one in force."""
+    placed = orders.accepted(load(spark, data_dir, "order_requests"), SINGLE_ENDPOINT)
+    return catalog_changes.check_prices(
+        placed.select("request_id", "ts", "product", "price").distinct(),
+        load(spark, data_dir, "products"),
+        load(spark, data_dir, "product_updates"),
+    )
+
+
 def bulk_order_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the bulk orders: the record each request would add, its list summarised."""
     records = orders.bulk_orders(

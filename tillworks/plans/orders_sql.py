@@ -1,5 +1,6 @@
 """The results of `tillworks.plans.orders`, stated in DuckDB's SQL."""
 
+from tillworks.plans.catalog_sql import PRODUCT_PRICE_HISTORY
 from tillworks.plans.common_sql import CORE_RANGE, LOGINS, ORDERS
 
 REQUEST_BODY_PARSE = f"""
@@ -59,6 +60,19 @@ FROM (SELECT DISTINCT request_id, ts FROM bulk_requests)
 LEFT JOIN (SELECT * FROM versions WHERE NOT is_delete) ON changed_at <= ts AND ts < replaced_at
 GROUP BY ALL"""
 
+SINGLE_ORDER_PRICE_CHECK = f"""
+WITH {ORDERS}, periods AS ({PRODUCT_PRICE_HISTORY})
+SELECT request_id, named.id AS product_id, o.price, present.price AS catalog_price,
+    CASE WHEN present.id IS NULL THEN 'withdrawn'
+        WHEN o.price IS NULL OR present.price IS NULL THEN 'unpriced'
+        WHEN o.price = present.price THEN 'current' WHEN o.price = former.price THEN 'outdated'
+        WHEN o.price < present.price THEN 'under' ELSE 'over' END AS verdict
+FROM (SELECT DISTINCT * FROM single_requests) AS o
+JOIN (SELECT name, min(id) AS id FROM products GROUP BY name) AS named ON name = product
+LEFT JOIN periods AS present ON present.id = named.id
+    AND coalesce(present.valid_from <= ts, true) AND coalesce(ts < present.valid_to, true)
+LEFT JOIN periods AS former ON former.id = named.id AND former.valid_to = present.valid_from"""
+
 BULK_ORDER_RECORD = f"""
 WITH {ORDERS}, {CORE_RANGE}
 SELECT request_id, user_name, item_count, total_price AS items_total, total_price, ts AS ordered_at

@@ -22,6 +22,11 @@ RUNTIME_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "tillworks", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -32,8 +37,11 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     spark = builder.config(map=dict(settings or {})).getOrCreate()
+    defaults = dict(RUNTIME_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     configured = spark.sparkContext.getConf()
-    for name, value in RUNTIME_DEFAULTS.items():
+    for name, value in defaults.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark
