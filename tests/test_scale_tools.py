@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
 from tillworks.operators import graphs, ordered, skew
+from tillworks.operators.page_rank import page_rank
 
 
 def whole_key():
@@ -128,5 +129,5 @@ def test_search_follows_a_chain_and_breaks_ties_by_source(spark):
 )
 def test_page_rank_reaches_the_limit_of_power_iteration(spark, weights):
     rows = [(*edge, weight) for edge, weight in weights.items()]
-    scores = graphs.page_rank(frame(spark, rows, "src bigint, dst bigint, weight bigint"))
+    scores = page_rank(frame(spark, rows, "src bigint, dst bigint, weight bigint"))
     assert dict(rows_of(scores)) == pytest.approx(brute_force.page_rank(weights), rel=1e-6)

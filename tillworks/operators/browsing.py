@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import HOUR, seconds
 from tillworks.functions.urls import SINGLE_ENDPOINT
 from tillworks.operators import orders
-from tillworks.operators.graphs import page_rank
 from tillworks.operators.ordered import as_of, with_lags
+from tillworks.operators.page_rank import page_rank
 from tillworks.operators.security import client_addresses
 from tillworks.operators.sessions import SESSION_GAP, with_address
 from tillworks.operators.sizing import fits_broadcast

@@ -1,12 +1,11 @@
-"""Graph algorithms as repeated joins and aggregations.
+"""Components and distances in graphs, as repeated joins and aggregations.
 
-No neighbour list is ever collected, and joins on hubs are salted. Results are written to the shared
-checkpoint folder as the work goes on, so a lost executor costs a few steps at most.
+No neighbour list is ever collected, joins on hubs are salted, and each step's result is written to
+the shared checkpoint folder, so a lost executor costs one step at most.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
@@ -14,20 +13,15 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.sizing import fits_broadcast
 from tillworks.operators.skew import hot_keys, join_lookup, salted_join
-from tillworks.session import derived_session
 from tillworks.sources.tables import materialize
 
 # With Spark's default of 10,000 rows per Arrow batch, a task holds half a million edges at a time.
 _BATCHES_PER_RUN = 50
-_FEWEST_EDGES_PER_TASK = 50_000
-_MOST_EDGES_PER_TASK = 2_000_000
-# Longer chains of steps take longer to plan, and to repeat after a lost executor.
-_STEPS_PER_TABLE = 12
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -93,18 +87,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _hubs(edges: DataFrame, end: str) -> dict[int, int]:
-    """The `hot_keys` of one end, found once for all steps; none if `edges` can be broadcast."""
-    return {} if fits_broadcast(edges) else hot_keys(edges, [end])
-
-
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search to any depth over the distinct `links` of `member` and `place`.
 
     `sources` lists places. Returns each reached `member` with its `hops`, 1 if it is linked to a
     source, and the lowest `source` that reaches it in as few.
     """
-    hubs = {end: _hubs(links, end) for end in ("member", "place")}
+    is_small = fits_broadcast(links)
+    hubs = {end: {} if is_small else hot_keys(links, [end]) for end in ("member", "place")}
 
     def cross(frontier: DataFrame, start: str, end: str) -> DataFrame:
         followed = salted_join(links, frontier, [start], "inner", hubs[start])
@@ -121,71 +111,6 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         if levels[-1].isEmpty():
             return reduce(DataFrame.union, levels)
         places = cross(levels[-1], "member", "place")
-        if not fits_broadcast(links):
+        if not is_small:
             # Once Spark knows that a frontier is small, it spares the links their shuffle.
             places = materialize(places, "frontier")
-
-
-def _transitions(edges: DataFrame, damping: float) -> DataFrame:
-    """The damped `share` of each node's score that goes to `dst`.
-
-    Every node also sends a share of 0 to itself, so that none drops out for lack of edges in.
-    """
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    moves = join_lookup(edges, totals, ["src"], "inner").select(
-        F.col("src").alias("id"), "dst", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return moves.union(nodes.select("id", F.col("id").alias("dst"), F.lit(0.0)))
-
-
-def _stepping_session(spark: SparkSession, edge_count: int) -> SparkSession:
-    """All steps move the same amount of data, so they share one fixed plan, sized in advance."""
-    cores = spark.sparkContext.defaultParallelism
-    worth_starting = min(cores, edge_count // _FEWEST_EDGES_PER_TASK)
-    tasks = max(worth_starting, 1 + edge_count // _MOST_EDGES_PER_TASK)
-    settings = {
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.shuffle.partitions": tasks,
-        # Inferred null filters would differ between steps, and keep them from sharing one scan.
-        "spark.sql.constraintPropagation.enabled": False,
-        # Without stage numbers in it, the generated code is compiled once and not once per step.
-        "spark.sql.codegen.useIdInClassName": False,
-    }
-    return derived_session(spark, settings)
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
-    """Weighted PageRank of the distinct edges `src`, `dst`, `weight`, as `id` and `score`.
-
-    In each step a node scores 1 plus its shares of the scores that lead to it. Dead ends need no
-    step of their own, as jumping from them only rescales the result. Changes shrink by `damping`
-    per step, and the steps go on until those still to come are within `tolerance` of every score.
-    """
-    edge_count = edges.count()
-    session = _stepping_session(edges.sparkSession, edge_count)
-    transitions = materialize(_transitions(edges, damping), "transitions", session)
-    is_small = fits_broadcast(transitions)
-    hubs = _hubs(transitions, "id")
-
-    is_own = F.col("share") == 0
-    new_score = (1 + F.sum(F.col("share") * F.col("score"))).alias("score")
-    old_score = F.max(F.when(is_own, F.col("score"))).alias("old_score")
-
-    def step(scores: DataFrame, *results: Column) -> DataFrame:
-        table = scores if is_small else scores.hint("shuffle_hash")
-        joined = salted_join(transitions, table, ["id"], "inner", hubs)
-        return joined.groupBy(F.col("dst").alias("id")).agg(*results)
-
-    scores = transitions.where(is_own).select("id", F.lit(1.0).alias("score"))
-    error = 1.0 if edge_count else 0.0
-    while error > tolerance / 2:
-        needed = math.ceil(math.log(tolerance / 2 / error, damping))
-        for _ in range(min(needed, _STEPS_PER_TABLE) - 1):
-            scores = step(scores, new_score)
-        scores = materialize(step(scores, new_score, old_score), "scores")
-        change = scores.agg(F.max(1 - F.col("old_score") / F.col("score"))).first()[0]
-        error = change * damping / (1 - damping)
-    total = scores.agg(F.sum("score")).scalar()
-    ranks = scores.select("id", (F.col("score") / total).alias("score"))
-    return materialize(ranks, "ranks", edges.sparkSession)
