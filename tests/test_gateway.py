@@ -166,6 +166,20 @@ def test_the_audit_is_divided_by_day_and_a_rerun_doubles_nothing(spark, tmp_path
     assert GOOD not in str(rows_of(stored) + rows_of(read_log_lines(spark, log)))
 
 
+@pytest.mark.parametrize("first_run", [None, "monday"])
+def test_named_audit_runs_add_up_once_under_each_rows_own_day(spark, tmp_path, shop, first_run):
+    log, audit = f"{tmp_path}/log", f"{tmp_path}/audit"
+    runs = [(first_run, REQUESTS[:2]), ("tuesday", REQUESTS[2:]), ("tuesday", REQUESTS[2:])]
+    for number, (batch, rows) in enumerate([*runs, ("quiet-day", [])]):
+        arrivals = write_rows(tmp_path / f"{number}.parquet", rows, GATEWAY_REQUESTS)
+        stored = jobs.audit_gateway(spark, arrivals, *shop("gateway_routes"), log, audit, KEY, batch)
+    assert read_log_lines(spark, log).count() == len(REQUESTS)
+    assert_same_rows(
+        stored.select("request_id", "request_date"), [(id, ts.date()) for id, ts, *_ in REQUESTS]
+    )
+    assert all("/request_date=2025-06-0" in file for file in stored.inputFiles())
+
+
 def test_checkout_stores_one_order_per_success(spark, tmp_path, shop):
     inputs = shop("gateway_requests", "order_requests", "bulk_catalog")
     outputs = f"{tmp_path}/answers", f"{tmp_path}/ledger"

@@ -11,8 +11,8 @@ from tests import awkward
 from tests.support import assert_same_rows, at, frame, money, product, rows_of, write_rows
 from tillworks.jobs import ledger as jobs
 from tillworks.operators.ledger import append_orders
-from tillworks.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_FILES, PRODUCT_COLUMNS
-from tillworks.sources.tables import current_folder, read_table
+from tillworks.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_FILES, PRODUCT_COLUMNS, TRACED_LEDGER
+from tillworks.sources.tables import append, current_folder, read_table
 
 ITEM = dict(zip(PRODUCT_COLUMNS, (1, "é", 2.5, "Home", "Acme", 3, 4.5, "")))
 SINGLE = {
@@ -114,6 +114,20 @@ def test_export_reads_back_exactly_when_replaced_or_appended(spark, tmp_path, aw
         assert_same_rows(records.select(*LEDGER_COLUMNS), awkward_orders * copies)
 
 
+def test_compaction_keeps_every_order_in_fewer_files(spark, tmp_path, awkward_orders):
+    ledger = f"{tmp_path}/ledger"
+    for part in range(3):
+        orders = frame(spark, awkward_orders[part::3], LEDGER)
+        append(orders.selectExpr("*", f"{part}L AS catalog_version"), ledger, f"part-{part}")
+    compacted = jobs.compact_ledger(spark, ledger, f"{tmp_path}/copy")
+    assert_same_rows(compacted, read_table(spark, ledger, TRACED_LEDGER))
+    assert len(compacted.inputFiles()) == 1
+    times = rows_of(compacted.select("ordered_at"))
+    assert times == sorted(times)
+    with pytest.raises(ValueError, match="another table"):
+        jobs.compact_ledger(spark, ledger, f"file://{ledger}/")
+
+
 def test_orders_and_snapshots_restore_the_ledger(spark, tmp_path, awkward_orders, as_on_a_cluster):
     zeros = [(1, "ann", None, None, [product(1, rating=zero)], None, at()) for zero in (-0.0, 0.0)]
     ledger = write_rows(tmp_path / "ledger.parquet", awkward_orders + zeros, LEDGER)

@@ -117,6 +117,20 @@ def test_search_follows_a_chain_and_breaks_ties_by_source(spark):
     )
 
 
+def test_search_drops_passed_links_without_losing_its_way(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(graphs, "_LEVELS_PER_PRUNING", 2)
+    ring = [(n, (n + side) % 9) for n in range(9) for side in (0, 1)]
+    crowd = [(n, 2) for n in range(100, 120)]
+    reached = graphs.nearest_sources(
+        frame(spark, ring + crowd, "member bigint, place bigint"),
+        frame(spark, [(0,)], "place bigint"),
+    )
+    assert_same_rows(
+        reached.select("member", "hops"),
+        [(n, min(n + 1, 9 - n)) for n in range(9)] + [(n, 3) for n, _ in crowd],
+    )
+
+
 @pytest.mark.parametrize(
     "weights",
     [

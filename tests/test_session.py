@@ -25,3 +25,9 @@ def test_only_a_small_input_is_shuffled_to_fill_the_cores(spark):
     small, large = spark.range(100, numPartitions=1), spark.range(10**12)
     assert sizing.fill_cores(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sizing.fill_cores(large) is large
+
+
+def test_rows_are_spread_over_no_more_tasks_than_they_are_worth(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 300, "spark.sql.adaptive.enabled": False})
+    tasks = [sizing.spread(spark.range(size)).rdd.getNumPartitions() for size in (10, 10**12)]
+    assert tasks == [1, 300]

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from tillworks.sources import folders, tables
+from tillworks.streaming.common import start_appending
 
 IDS = "id bigint"
 
@@ -40,6 +41,23 @@ def test_plain_appends_and_named_batches_share_a_table(spark, tmp_path):
     assert_same_rows(tables.read_table(spark, path, IDS), [(0,), (5,)])
 
 
+@pytest.mark.parametrize("name", ["inbox", "inbox.parquet"])
+@pytest.mark.parametrize("is_published", [False, True])
+def test_a_stream_reads_the_rows_that_a_batch_job_reads(spark, tmp_path, name, is_published):
+    path = f"{tmp_path}/{name}"
+    if is_published:
+        tables.publish(spark.range(20, 30), path)
+        tables.publish(spark.range(0), path)
+    tables.append(spark.range(1), path)
+    tables.append(spark.range(5, 6), path, "monday")
+    with pytest.raises(InterruptedError), folders.staged_folder(spark, path, "cut") as folder:
+        spark.range(9).write.parquet(folder)
+        raise InterruptedError
+    outputs = f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    start_appending(tables.stream_table(spark, path, IDS), *outputs, None).awaitTermination()
+    assert_same_rows(spark.read.parquet(outputs[0]), [(0,), (5,)])
+
+
 def _session(master: str, checkpoint_dir: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})

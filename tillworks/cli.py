@@ -33,6 +33,7 @@ JOBS = (
     ledger.import_ledger,
     ledger.salvage_ledger,
     ledger.export_ledger,
+    ledger.compact_ledger,
     ledger.normalize_ledger,
     ledger.restore_ledger,
     gateway.audit_gateway,

@@ -27,6 +27,11 @@ _SHA256_BLOCK_BYTES = 64
 _SIGNATURE_LENGTH = 43
 
 
+def _after(text: Column, prefix: str) -> Column:
+    """The rest of a text that starts with an ASCII `prefix`. Cutting bytes counts no characters."""
+    return F.substr(text.cast("binary"), F.lit(len(prefix) + 1)).cast("string")
+
+
 def has_bearer_prefix(header: Column | str) -> Column:
     """Whether an Authorization header starts with the exact prefix; false for a null header."""
     return F.coalesce(as_column(header).startswith(BEARER_PREFIX), F.lit(False))
@@ -35,7 +40,7 @@ def has_bearer_prefix(header: Column | str) -> Column:
 def bearer_token(header: Column | str) -> Column:
     """The header less one leading prefix, untrimmed; null for a null or empty header."""
     header = as_column(header)
-    rest = F.substr(header, F.lit(len(BEARER_PREFIX) + 1))
+    rest = _after(header, BEARER_PREFIX)
     return F.when(header.startswith(BEARER_PREFIX), rest).when(header != "", header)
 
 
@@ -147,7 +152,7 @@ def read_claims(token: Column) -> Column:
 
 def plain_claims_text(signed: Column) -> Column:
     """The claims text in a `signed_part` with the issued header and no '-' or '_'; else null."""
-    segment = F.substr(signed, F.lit(len(ISSUED_PREFIX) + 1))
+    segment = _after(signed, ISSUED_PREFIX)
     is_plain = signed.rlike(rf"^{re.escape(ISSUED_PREFIX)}\p{{Alnum}}*\z")
     is_whole = (F.octet_length(signed) - len(ISSUED_PREFIX)) % 4 != 1
     return F.when(is_plain & is_whole, F.unbase64(segment).cast("string"))
@@ -155,6 +160,6 @@ def plain_claims_text(signed: Column) -> Column:
 
 def read_plain_claims(text: Column) -> Column:
     """`read_claims` without a JSON parser; null unless the text is as the login service writes."""
-    user = F.substr(F.substring_index(text, '"', 4), F.lit(len('{"user":"') + 1))
+    user = _after(F.substring_index(text, '"', 4), '{"user":"')
     exp = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
     return F.when(text.rlike(_PLAIN_CLAIMS), _claims(user, exp, F.lit(None).cast("double")))

@@ -13,19 +13,32 @@ from tillworks.operators.logins import token_register
 from tillworks.operators.traffic import active_clients, daily_client_sketches
 from tillworks.sources.access_log import write_access_log
 from tillworks.sources.console_text import read_console_lines
-from tillworks.sources.tables import append, publish, read_or_empty, read_table
+from tillworks.sources.tables import append, publish, read_divided, read_or_empty, read_table
 
 
 def audit_gateway(
-    spark: SparkSession, gateway_requests: str, routes: str, log: str, audit: str, signing_key: str
+    spark: SparkSession,
+    gateway_requests: str,
+    routes: str,
+    log: str,
+    audit: str,
+    signing_key: str,
+    batch: str | None = None,
 ) -> DataFrame:
-    """Publish the access log, and the decision on every request divided by day."""
+    """Publish the access log, and the decision on every request divided by day.
+
+    A run replaces both outputs. A run named as a `batch` adds to them instead, once, so a daily
+    run reads only that day's arrivals, and their late rows still land under their own dates.
+    """
     received = read_table(spark, gateway_requests, schemas.GATEWAY_REQUESTS)
     decisions = gateway.decide(
         received, read_table(spark, routes, schemas.GATEWAY_ROUTES), signing_key
     )
-    write_access_log(received, log)
-    return publish(decisions, audit, partition_by=["request_date"])
+    write_access_log(received, log, batch)
+    if batch is None:
+        return publish(decisions, audit, partition_by=["request_date"])
+    append(decisions, audit, batch, partition_by=["request_date"])
+    return read_divided(spark, audit, decisions.schema)
 
 
 def import_console_log(spark: SparkSession, folder: str, output: str) -> DataFrame:

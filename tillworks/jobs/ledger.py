@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.times import day_of
 from tillworks.operators import ledger_files
 from tillworks.operators.ledger import catalog_snapshots, with_product_lists, with_snapshot_keys
 from tillworks.schemas import KEYED_LEDGER, LEDGER, SNAPSHOTS, TRACED_LEDGER
-from tillworks.sources.folders import exists
+from tillworks.sources.folders import exists, is_same_path
 from tillworks.sources.ledger_json import read_json_records, read_ledger_files, write_json_records
 from tillworks.sources.tables import append, cached, materialize, publish, read_table
 
@@ -51,6 +52,19 @@ def export_ledger(spark: SparkSession, ledger: str, output: str, replace: bool =
     return read_json_records(spark, output)
 
 
+def compact_ledger(spark: SparkSession, ledger: str, output: str) -> DataFrame:
+    """Publish a copy of the ledger in few files, with each day's orders side by side.
+
+    Streams leave small files behind, in which late orders blur the range of dates. Reports open
+    far fewer files on the copy, and a filter on time or request id skips most of it.
+    """
+    if is_same_path(spark, ledger, output):
+        raise ValueError("compact into another table: a ledger must keep the names of its batches")
+    by_day = read_table(spark, ledger, TRACED_LEDGER).withColumn("day", day_of("ordered_at"))
+    arranged = by_day.hint("rebalance", "day").drop("day").sortWithinPartitions("ordered_at")
+    return publish(arranged, output)
+
+
 def normalize_ledger(spark: SparkSession, ledger: str, orders: str, snapshots: str) -> DataFrame:
     """Store each distinct embedded catalog once, and the orders with its key in place of it."""
     stored = read_table(spark, ledger, LEDGER)

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.sizing import fits_broadcast
 from tillworks.operators.skew import hot_keys, join_lookup, salted_join
+from tillworks.sources.folders import scratch_folder
 from tillworks.sources.tables import materialize
 
 # With Spark's default of 10,000 rows per Arrow batch, a task holds half a million edges at a time.
 _BATCHES_PER_RUN = 50
+# A search has reached most of a graph after this many levels; what follows is a long, thin tail.
+_LEVELS_PER_PRUNING = 8
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -87,30 +90,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _hubs(links: DataFrame) -> dict[str, dict[int, int]]:
+    """The `hot_keys` at each end of links that are too many to broadcast."""
+    is_small = fits_broadcast(links)
+    return {end: {} if is_small else hot_keys(links, [end]) for end in ("member", "place")}
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search to any depth over the distinct `links` of `member` and `place`.
 
     `sources` lists places. Returns each reached `member` with its `hops`, 1 if it is linked to a
-    source, and the lowest `source` that reaches it in as few.
+    source, and the lowest `source` that reaches it in as few. The links that the search has passed
+    are dropped from time to time, so a deep level reads only what is still unexplored.
     """
-    is_small = fits_broadcast(links)
-    hubs = {end: {} if is_small else hot_keys(links, [end]) for end in ("member", "place")}
+    spark = links.sparkSession
+    folder, hubs = scratch_folder(spark, "levels"), _hubs(links)
 
     def cross(frontier: DataFrame, start: str, end: str) -> DataFrame:
         followed = salted_join(links, frontier, [start], "inner", hubs[start])
         return followed.groupBy(end).agg(F.min("source").alias("source"))
 
-    levels: list[DataFrame] = []
-    places = sources.select("place", F.col("place").alias("source"))
-    while True:
-        reached = cross(places, "place", "member")
-        if levels:
-            # Links have no direction, so a step cannot lead back further than one level.
-            reached = reached.join(reduce(DataFrame.union, levels[-2:]), "member", "anti")
-        levels.append(materialize(reached.withColumn("hops", F.lit(len(levels) + 1)), "level"))
-        if levels[-1].isEmpty():
-            return reduce(DataFrame.union, levels)
-        places = cross(levels[-1], "member", "place")
-        if not is_small:
+    reached = cross(sources.select("place", F.col("place").alias("source")), "place", "member")
+    levels = spark.read.schema(reached.withColumn("hops", F.lit(0)).schema)
+    recent: list[DataFrame] = []
+    for hops in count(1):
+        reached.write.parquet(f"{folder}/hops={hops}")
+        level = levels.parquet(f"{folder}/hops={hops}")
+        if level.isEmpty():
+            return levels.parquet(folder)
+        if hops % _LEVELS_PER_PRUNING == 0 and not fits_broadcast(links):
+            passed = levels.parquet(folder).where(F.col("hops") < hops).select("member")
+            ahead = salted_join(links, passed, ["member"], "anti", hubs["member"])
+            links = materialize(ahead, "unexplored-links")
+            hubs = _hubs(links)
+        places = cross(level, "member", "place")
+        if not fits_broadcast(links):
             # Once Spark knows that a frontier is small, it spares the links their shuffle.
             places = materialize(places, "frontier")
+        # Links have no direction, so a step cannot lead back further than one level.
+        recent = [*recent[-1:], level]
+        known = reduce(DataFrame.union, recent)
+        reached = cross(places, "place", "member").join(known, "member", "anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import tokens
 from tillworks.functions.times import day_of, hour_start
+from tillworks.functions.urls import SINGLE_ORDER_PATH
 from tillworks.operators import orders
 from tillworks.operators.gateway import authorize, verify_tokens
 from tillworks.operators.graphs import connected_components, nearest_sources
@@ -34,6 +35,20 @@ def _valid_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
     return verify_tokens(_with_header(requests), signing_key).where("token_valid")
 
 
+def _order_calls(requests: DataFrame, order_requests: DataFrame) -> DataFrame:
+    """The request_id, ts and header of a few gateway requests, among them all that led to an order.
+
+    Headers are most of the table. Calls to other than an order path are therefore matched by their
+    ids alone, and only the rare ones that match bring their header into a shuffle.
+    """
+    call, to_orders = ["request_id", "ts", "auth_header"], F.col("url").contains(SINGLE_ORDER_PATH)
+    others = requests.where(~to_orders).select(*call)
+    ordered = order_requests.select("request_id").distinct()
+    strays = others.select("request_id").distinct().join(ordered, "request_id")
+    stray_calls = join_lookup(others, measured(strays, "stray-orders"), ["request_id"], "semi")
+    return one_per_request(requests.where(to_orders).select(*call).union(stray_calls))
+
+
 def order_identities(order_requests: DataFrame, requests: DataFrame, signing_key: str) -> DataFrame:
     """Compare each accepted order's user with that of the token at the gateway.
 
@@ -42,9 +57,8 @@ def order_identities(order_requests: DataFrame, requests: DataFrame, signing_key
     placed = orders.accepted(order_requests).select(
         "request_id", F.col("user_name").alias("order_user")
     )
-    calls = requests.select("request_id", "ts", "auth_header")
-    # Few calls are orders, so tokens are checked after the join.
-    paired = one_per_request(placed).join(one_per_request(calls), "request_id", "left")
+    calls = _order_calls(requests, order_requests)
+    paired = one_per_request(placed).join(calls, "request_id", "left")
     verdict = (
         F.when(F.col("ts").isNull(), "bypassed")
         .when(~F.col("token_valid"), "no_valid_token")

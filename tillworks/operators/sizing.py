@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark cuts files into a split per core, but by default into none smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Less input than this is not worth a task and an output file, even if it grows a thousandfold.
+_SMALLEST_SHARE_BYTES = 16 * 2**10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -43,7 +45,11 @@ def fill_cores(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of a step that multiplies their size.
 
-    Spark sizes tasks by their input, and would leave each with far too much output.
+    Spark sizes tasks by their input, and would leave each with far too much output. A small
+    micro-batch still gets few tasks, so that it does not write a file for every core of a cluster.
     """
     tasks = 0 if _leaves_cores_idle(rows) else shuffle_tasks(rows.sparkSession)
-    return rows.repartition(max(tasks, _cores(rows)))
+    tasks = max(tasks, _cores(rows))
+    if not rows.isStreaming:
+        tasks = min(tasks, 1 + estimated_bytes(rows) // _SMALLEST_SHARE_BYTES)
+    return rows.repartition(tasks)

@@ -35,6 +35,8 @@ def build_session(
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # No session brings classes of its own, and one shared loader compiles plans faster.
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     defaults = dict(RUNTIME_DEFAULTS)

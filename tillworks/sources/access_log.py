@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import once
 from tillworks.functions.times import TIME_PATTERN, time_text
 from tillworks.functions.urls import url_path
-from tillworks.sources.tables import current_folder, next_version
+from tillworks.sources.tables import add_batch, current_folder, next_version
 
 _REQUEST_LINE = rf"(?s)^\[{TIME_PATTERN}\] [A-Z]++ ."
 
@@ -42,18 +42,25 @@ def parse_request_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_access_log(requests: DataFrame, path: str) -> None:
-    """Publish the log of `requests` as text files. Addresses and headers are never written."""
+def write_access_log(requests: DataFrame, path: str, batch: str | None = None) -> None:
+    """Publish the log of `requests` as text files, or add it to a log as a named `batch`.
+
+    Addresses and headers are never written.
+    """
     line = F.concat(
         F.lit("["), time_text("ts"), F.lit("] "), F.col("http_method"), F.lit(" "), F.col("url")
     )
-    with next_version(requests.sparkSession, path) as folder:
-        requests.select(line).write.text(folder)
+    write = requests.select(line).write.text
+    if batch is None:
+        with next_version(requests.sparkSession, path) as folder:
+            write(folder)
+    else:
+        add_batch(requests.sparkSession, path, batch, write)
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text log, as `line_text`."""
-    return spark.read.text(current_folder(spark, path)).toDF("line_text")
+    return spark.read.text(current_folder(spark, path), recursiveFileLookup=True).toDF("line_text")
 
 
 def read_access_log(spark: SparkSession, path: str) -> DataFrame:

@@ -21,6 +21,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _qualified(spark: SparkSession, path: str):
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location)
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, location = _locate(spark, pattern)
     return file_system.globStatus(location) or ()
@@ -31,6 +36,11 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name one location."""
+    return _qualified(spark, first).equals(_qualified(spark, second))
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted last components of the paths that match a glob pattern."""
     matches = _glob(spark, pattern)

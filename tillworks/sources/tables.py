@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,8 @@ FILE_STREAM_OPTIONS = {
     "maxBytesPerTrigger": 64 * 2**30,
     # Copied files may keep an old modification time, for which Spark would skip them.
     "maxFileAge": "36500d",
+    # Spark would pass over subfolders without a word, among them those of named batches.
+    "recursiveFileLookup": True,
 }
 
 _VERSION_DIGITS = 8
@@ -74,10 +76,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
 
 
+def read_divided(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table whose versions or batches are divided into folders such as `day=2025-06-02`."""
+    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(current_folder(spark, path)).select(*schema.names)
+
+
 def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, or one Parquet file, as a stream."""
+    """The Parquet files that arrive under a folder, or one Parquet file, as a stream."""
+    source = current_folder(spark, path)
     # The file source takes a folder or a pattern, but not the plain name of a file.
-    pattern = f"{path[:-1]}[t]" if path.endswith(".parquet") else path
+    pattern = f"{source[:-1]}[t]" if source.endswith(".parquet") else source
     return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)
 
 
@@ -91,36 +100,49 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the new content of the table at `path`, and return them as read back.
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A Parquet writer that rebalances a divided table first.
 
-    A divided table is rebalanced first. That splits a large partition over many tasks, and keeps
-    each task from adding a tiny file to every partition that it has a late row for.
+    That splits a large partition over many tasks, and keeps each task from adding a tiny file to
+    every partition that it has a late row for.
     """
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    if not partition_by:
+        return rows.write.format("parquet")
+    return rows.hint("rebalance", *partition_by).write.format("parquet").partitionBy(*partition_by)
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make `rows` the new content of the table at `path`, and return them as read back."""
     with next_version(rows.sparkSession, path) as folder:
-        arranged.write.parquet(folder, partitionBy=list(partition_by) or None)
+        _writer(rows, partition_by).save(folder)
     return read_table(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
-def append(rows: DataFrame, path: str, batch: str | None = None) -> None:
-    """Add rows to a table, creating it if missing. Each task's rows land in one file.
+def add_batch(spark: SparkSession, path: str, batch: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a folder that joins `path` all at once, unless one of this name has."""
+    if not re.fullmatch(_BATCH_NAME, batch):
+        raise ValueError(f"a batch name must match {_BATCH_NAME}: {batch!r}")
+    parent = current_folder(spark, path)
+    if exists(spark, f"{parent}/batch-{batch}"):
+        _log.info("%s already has the batch %s; nothing added", parent, batch)
+        return
+    with staged_folder(spark, parent, f"batch-{batch}") as folder:
+        write(folder)
+
+
+def append(
+    rows: DataFrame, path: str, batch: str | None = None, partition_by: Sequence[str] = ()
+) -> None:
+    """Add rows to a table, creating it if missing. No task splits a folder's rows over files.
 
     Rows that are named as a `batch` appear all at once, and not again under the same name.
     """
-    spark = rows.sparkSession
-    parent = current_folder(spark, path)
-    writer = rows.write.option("maxRecordsPerFile", 0)
+    writer = _writer(rows, partition_by).option("maxRecordsPerFile", 0)
     if batch is None:
-        writer.parquet(parent, mode="append")
-        _log.info("appended to %s", parent)
-    elif not re.fullmatch(_BATCH_NAME, batch):
-        raise ValueError(f"a batch name must match {_BATCH_NAME}: {batch!r}")
-    elif exists(spark, f"{parent}/batch-{batch}"):
-        _log.info("%s already has the batch %s; nothing added", parent, batch)
+        writer.save(current_folder(rows.sparkSession, path), mode="append")
+        _log.info("appended to %s", path)
     else:
-        with staged_folder(spark, parent, f"batch-{batch}") as folder:
-            writer.parquet(folder)
+        add_batch(rows.sparkSession, path, batch, writer.save)
 
 
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
