@@ -171,8 +171,8 @@ def test_named_audit_runs_add_up_once_under_each_rows_own_day(spark, tmp_path, s
     log, audit = f"{tmp_path}/log", f"{tmp_path}/audit"
     runs = [(first_run, REQUESTS[:2]), ("tuesday", REQUESTS[2:]), ("tuesday", REQUESTS[2:])]
     for number, (batch, rows) in enumerate([*runs, ("quiet-day", [])]):
-        arrivals = write_rows(tmp_path / f"{number}.parquet", rows, GATEWAY_REQUESTS)
-        stored = jobs.audit_gateway(spark, arrivals, *shop("gateway_routes"), log, audit, KEY, batch)
+        calls = write_rows(tmp_path / f"{number}.parquet", rows, GATEWAY_REQUESTS)
+        stored = jobs.audit_gateway(spark, calls, *shop("gateway_routes"), log, audit, KEY, batch)
     assert read_log_lines(spark, log).count() == len(REQUESTS)
     assert_same_rows(
         stored.select("request_id", "request_date"), [(id, ts.date()) for id, ts, *_ in REQUESTS]

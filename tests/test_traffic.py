@@ -11,9 +11,9 @@ import pytest
 
 from tests.support import assert_same_rows, at, epoch, frame, sha256, token
 from tillworks.functions.urls import query_parameter
-from tillworks.operators import security, sessions, traffic
+from tillworks.operators import expiry, security, sessions, traffic
 from tillworks.plans import SAMPLE_SIGNING_KEY
-from tillworks.schemas import GATEWAY_REQUESTS
+from tillworks.schemas import GATEWAY_REQUESTS, ORDER_REQUESTS
 
 # A login, a product list and an order.
 STEPS = {
@@ -67,6 +67,39 @@ def test_a_token_is_shared_only_between_addresses_that_used_it_while_valid(spark
     )
 
 
+def test_an_order_is_traced_to_its_call_on_any_path(spark, as_on_a_cluster):
+    # The token is made up for the test.
+    calls = requests_of(spark, [(0, "a", step, token({"user": "ann"})) for step in "OPLP"])
+    rows = [(id, at(), "/orders", '{"user":"ann"}') for id in (0, 1, 1, 2, 9)]
+    audit = security.order_identities(frame(spark, rows, ORDER_REQUESTS), calls, SAMPLE_SIGNING_KEY)
+    assert_same_rows(
+        audit.select("request_id", "verdict"),
+        [(0, "match"), (1, "match"), (2, "match"), (9, "bypassed")],
+    )
+
+
+def test_a_lifetime_refuses_a_token_from_its_last_second_on(spark):
+    # The tokens are made up for the test.
+    issued, endless = token({"exp": epoch(at(3600))}), token({})
+    calls = [(599, "a", "P", issued), (600, "a", "P", issued), (3600, "b", "O", issued)]
+    calls += [(9000, "c", "L", issued), (9000, "c", "O", endless)]
+    assert_same_rows(
+        expiry.refusals_by_lifetime(requests_of(spark, calls), SAMPLE_SIGNING_KEY, [10, 60, 120]),
+        [(10, 2, 1, 2), (60, 1, 1, 1)],
+    )
+
+
+def test_an_expired_order_is_recovered_only_by_its_own_user_and_in_time(spark):
+    # The tokens are made up for the test.
+    stale, fresh, other = map(token, [{"user": "ann", "exp": 1}, {"user": "ann"}, {"user": "bob"}])
+    sent = [(0, stale), (1, stale), (2, other), (1801, fresh), (1801, fresh), (1801, stale)]
+    calls = requests_of(spark, [(second, "a", "O", header) for second, header in sent])
+    assert_same_rows(
+        expiry.expired_orders(calls, SAMPLE_SIGNING_KEY).select("request_id", "retry_request_id"),
+        [(0, None), (1, 3), (5, None)],
+    )
+
+
 def test_query_parameters_by_hand(spark):
     cases = {
         "/?category=Bath+%26+Spa&page=2": "Bath & Spa",

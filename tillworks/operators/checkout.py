@@ -32,7 +32,11 @@ def is_created() -> Column:
 def _follow(calls: DataFrame, order_requests: DataFrame, signing_key: str) -> DataFrame:
     """Each call's `status`, the `detail` of a failure, and what the service read of its body."""
     checked = authorize(calls, signing_key).select(
-        "request_id", F.col("ts").alias("called_at"), F.col("detail").alias("refusal")
+        "request_id",
+        "client_addr",
+        F.col("user_name").alias("token_user"),
+        F.col("ts").alias("called_at"),
+        F.col("detail").alias("refusal"),
     )
     received = one_per_request(order_requests.select("request_id", "ts", "body"))
     refused, arrived = F.col("refusal").isNotNull(), F.col("ts").isNotNull()
@@ -82,3 +86,17 @@ def created_too_late(
     return followed.where(is_late & is_created()).select(
         "request_id", "user_name", "product", "price", "called_at", delay.alias("delay_micros")
     )
+
+
+def masked_rejections(
+    requests: DataFrame, order_requests: DataFrame, signing_key: str
+) -> DataFrame:
+    """Admitted bulk order calls that the service rejected, and the address and user to tell.
+
+    On this route the gateway passes on the service's answer without its status, so a caller that
+    goes by the status alone believes that the order was placed.
+    """
+    followed = _follow(calls_to(requests, "POST", BULK_ORDER_PATH), order_requests, signing_key)
+    return followed.where(F.col("status").isin(*orders.REJECTIONS)).select(
+        "request_id", "called_at", "client_addr", "token_user", "status", "detail"
+    )

@@ -148,3 +148,38 @@ def error_traces(log: DataFrame) -> DataFrame:
         )
         .select("log_file", "line_no", "error_type", "frame_count", "request.ts", "request.path")
     )
+
+
+def unanswered_requests(log: DataFrame) -> DataFrame:
+    """Request lines that no status line follows before the next request or the end of the file.
+
+    Their callers may never have had an answer, and no count of statuses shows them. `crashed`
+    tells whether an error trace began in that stretch.
+    """
+    line, is_request = F.col("line_text"), F.col("ts").isNotNull()
+    lines = (
+        log.withColumn("ts", once(request_time(line)))
+        .select(
+            "log_file",
+            "line_no",
+            "ts",
+            F.when(is_request, url_path(request_url(line))).alias("path"),
+            line.rlike(_STATUS_LINE).alias("is_answer"),
+            (line == _TRACE_OPENING).alias("opens_trace"),
+        )
+        .distinct()
+        .withColumn("request_no", F.when(is_request, F.col("line_no")))
+    )
+    owner = F.when(is_request, F.col("line_no")).otherwise(F.col("request_no"))
+    return (
+        fold_earlier(lines, ["log_file"], "line_no", request_no=F.max)
+        .groupBy("log_file", owner.alias("line_no"))
+        .agg(
+            F.max("ts").alias("ts"),
+            F.max("path").alias("path"),
+            F.bool_or("opens_trace").alias("crashed"),
+            F.bool_or("is_answer").alias("is_answered"),
+        )
+        .where(is_request & ~F.col("is_answered"))
+        .drop("is_answered")
+    )

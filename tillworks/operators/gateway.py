@@ -6,6 +6,7 @@ Every decision is made per row, without a shuffle, and works on streams as on ta
 from __future__ import annotations
 
 from collections.abc import Sequence
+from posixpath import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,10 @@ def _translate(column: str, meanings: dict[str, str] | dict[str, int]) -> Column
     return F.coalesce(*(F.when(F.col(column) == key, value) for key, value in meanings.items()))
 
 
-def calls_to(requests: DataFrame, method: str, path: str) -> DataFrame:
-    """The requests with exactly this method and path. The two cheap tests reach the scan."""
-    return requests.where(
-        (F.col("http_method") == method) & F.col("url").contains(path) & (url_path() == path)
-    )
+def calls_to(requests: DataFrame, method: str, *paths: str) -> DataFrame:
+    """The requests with this method and one of these paths. The two cheap tests reach the scan."""
+    is_candidate = (F.col("http_method") == method) & F.col("url").contains(commonprefix(paths))
+    return requests.where(is_candidate & url_path().isin(*paths))
 
 
 def protected(requests: DataFrame, public_paths: Sequence[str] = PUBLIC_PATHS) -> DataFrame:
@@ -55,7 +55,8 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
 
     Adds `token_fault`, which is null for a valid token and otherwise the first that applies of
     malformed, algorithm, signature, claims, expired and not_yet_valid. Also adds `token_valid`,
-    and for valid tokens the claims `user_name` and `exp`.
+    and for valid tokens the claims `user_name` and `exp`. A token that the key signed can be
+    believed even out of its time, and always gives `signed_user` and its `seconds_left`.
     """
     token, authentic, now = F.col("_token"), F.col("_authentic"), epoch_seconds("ts")
     # Nearly all tokens are just as the login service issued them, and are read in generated code.
@@ -88,6 +89,8 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
             valid.alias("token_valid"),
             F.when(valid, F.col("_claims.user")).alias("user_name"),
             F.when(valid, F.col("_claims.exp")).alias("exp"),
+            F.col("_claims.user").alias("signed_user"),
+            (F.col("_claims.expires") - now).alias("seconds_left"),
         )
     )
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import is_bulk, money_sum, order_amount, order_shape
+from tillworks.functions.money import is_bulk, item_count, money_sum, order_amount, order_shape
 from tillworks.functions.times import day_of, month_of
 from tillworks.operators.ordered import with_position
 from tillworks.operators.skew import join_lookup, measured
 from tillworks.schemas import PRICE, REVENUE, TOTAL
+from tillworks.sources.tables import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -152,6 +153,42 @@ def price_drift(ledger: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def price_list_changes(ledger: DataFrame) -> DataFrame:
+    """The catalog's history as bulk orders recorded it: the products added, retired and repriced.
+
+    Each time at which a new non-empty list of ids and prices first appears starts a version, and
+    every version after the first is compared with the one before it. Should a version hold an id
+    twice, its lower price counts. Every task collapses its copies of a list before the shuffle.
+    """
+    lists = materialize(
+        ledger.where(item_count() > 0)
+        .select("products.id", "products.price", "ordered_at")
+        .groupBy("id", "price")
+        .agg(F.min("ordered_at").alias("first_seen")),
+        "price-lists",
+    )
+    versions = with_position(lists.select("first_seen").distinct(), "first_seen", name="version_no")
+    entries = join_lookup(lists, versions, ["first_seen"], "inner").select(
+        "version_no", F.inline(F.arrays_zip("id", "price"))
+    )
+    is_old = F.col("is_old")
+    old_price, new_price = (F.min(F.when(side, F.col("price"))) for side in (is_old, ~is_old))
+    change = (
+        F.when(F.every(~is_old), "added")
+        .when(F.every(is_old), "retired")
+        .when(~old_price.eqNullSafe(new_price), "repriced")
+    )
+    # An entry is the new side of its own version and the old side of the next.
+    changes = (
+        entries.where(F.col("id").isNotNull())
+        .withColumn("is_old", F.explode(F.lit([False, True])))
+        .groupBy((F.col("version_no") + is_old.cast("int")).alias("version_no"), "id")
+        .agg(change.alias("change"), old_price.alias("old_price"), new_price.alias("new_price"))
+        .where(F.col("change").isNotNull() & (F.col("version_no") > 1))
+    )
+    return join_lookup(changes, versions, ["version_no"], "inner")
+
+
 def order_value_quantiles(ledger: DataFrame) -> DataFrame:
     """Estimated `QUANTILES` of order value per month and shape; each is an amount that occurs.
 

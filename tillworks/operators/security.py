@@ -44,7 +44,7 @@ def _order_calls(requests: DataFrame, order_requests: DataFrame) -> DataFrame:
     call, to_orders = ["request_id", "ts", "auth_header"], F.col("url").contains(SINGLE_ORDER_PATH)
     others = requests.where(~to_orders).select(*call)
     ordered = order_requests.select("request_id").distinct()
-    strays = others.select("request_id").distinct().join(ordered, "request_id")
+    strays = others.select("request_id").distinct().join(ordered, "request_id", "semi")
     stray_calls = join_lookup(others, measured(strays, "stray-orders"), ["request_id"], "semi")
     return one_per_request(requests.where(to_orders).select(*call).union(stray_calls))
 

@@ -104,6 +104,14 @@ def orders_after_timeout(
     return checkout.created_too_late(requests, load(spark, data_dir, "order_requests"), signing_key)
 
 
+def masked_bulk_rejections(
+    spark: SparkSession, data_dir: str, signing_key: str = SAMPLE_SIGNING_KEY
+) -> DataFrame:
+    """The bulk orders that the service rejected although the gateway reported success."""
+    calls = load(spark, data_dir, "gateway_requests")
+    return checkout.masked_rejections(calls, load(spark, data_dir, "order_requests"), signing_key)
+
+
 def login_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and the expiry time that each login is granted."""
     claims = logins.with_claims(load(spark, data_dir, "login_requests"))

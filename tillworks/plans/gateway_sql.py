@@ -67,4 +67,12 @@ FROM (SELECT DISTINCT * FROM audited) AS g JOIN accepted_orders AS o USING (requ
 WHERE http_method = 'POST' AND path = '/api/orders' AND outcome = 'allowed'
     AND delay_micros > 10000000"""
 
+MASKED_BULK_REJECTIONS = f"""
+WITH {AUDITED}, {ORDERS}
+SELECT DISTINCT request_id, g.ts AS called_at, client_addr, g.user_name AS token_user, o.status,
+    o.detail
+FROM (SELECT DISTINCT * FROM audited) AS g JOIN judged_orders AS o USING (request_id)
+WHERE http_method = 'POST' AND path = '/api/orders/bulk-auto' AND outcome = 'allowed'
+    AND o.status <> 200"""
+
 LOGIN_CLAIMS = f"WITH {LOGINS} SELECT request_id, status, user_name, exp FROM judged_logins"

@@ -35,3 +35,8 @@ def order_service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-line error traces, each tied to the request before it."""
     return console_log.error_traces(load(spark, data_dir, "gateway_log"))
+
+
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged requests that got no status line, and whether a crash explains it."""
+    return console_log.unanswered_requests(load(spark, data_dir, "gateway_log"))

@@ -23,7 +23,8 @@ status_lines AS (
     FROM log_lines
 ),
 responses AS (
-    SELECT s.log_file, s.line_no, verb, target, try_cast(code AS INT) AS status, ts
+    SELECT s.log_file, s.line_no, verb, target, try_cast(code AS INT) AS status, ts,
+        r.line_no AS request_no
     FROM status_lines AS s
     ASOF JOIN request_lines AS r ON s.log_file = r.log_file AND s.line_no > r.line_no
     WHERE code <> ''
@@ -76,3 +77,15 @@ SELECT t.log_file, t.line_no,
     ts, path
 FROM traces AS t
 ASOF LEFT JOIN request_lines AS r ON t.log_file = r.log_file AND t.line_no > r.line_no"""
+
+UNANSWERED_REQUESTS = f"""
+WITH {_RESPONSES},
+crashes AS (
+    SELECT DISTINCT r.log_file, r.line_no, true AS crashed
+    FROM (SELECT * FROM log_lines WHERE line_text = 'Traceback (most recent call last):') AS t
+    ASOF JOIN request_lines AS r ON t.log_file = r.log_file AND t.line_no > r.line_no
+)
+SELECT log_file, line_no, ts, path, coalesce(crashed, false) AS crashed
+FROM request_lines AS r LEFT JOIN crashes USING (log_file, line_no)
+WHERE NOT EXISTS (
+    SELECT 1 FROM responses AS s WHERE s.log_file = r.log_file AND s.request_no = r.line_no)"""

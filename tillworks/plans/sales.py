@@ -41,6 +41,11 @@ def embedded_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedded_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products added, retired and repriced between the catalogs that bulk orders embed."""
+    return sales.price_list_changes(load(spark, data_dir, "order_ledger"))
+
+
 def single_order_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog product behind each free-text product, and the orders that paid less for it."""
     return matching.match_single_orders(

@@ -62,3 +62,26 @@ SELECT item.id AS id, count(*) AS units, min(item.price) AS min_price, max(item.
         AS units_off_price
 FROM (SELECT unnest(products) AS item FROM order_ledger) LEFT JOIN products AS p ON p.id = item.id
 WHERE item.id IS NOT NULL GROUP BY item.id"""
+
+EMBEDDED_CATALOG_CHANGES = """
+WITH lists AS (
+    SELECT [{id: item.id, price: item.price} FOR item IN products] AS items,
+        min(ordered_at) AS first_seen
+    FROM order_ledger WHERE len(products) > 0 GROUP BY items
+),
+versions AS (SELECT *, dense_rank() OVER (ORDER BY first_seen) AS version_no FROM lists),
+entries AS (
+    SELECT version_no, item.id AS id, min(item.price) AS price
+    FROM (SELECT version_no, unnest(items) AS item FROM versions)
+    WHERE item.id IS NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT coalesce(n.version_no, o.version_no + 1) AS version_no, coalesce(n.id, o.id) AS id,
+        CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'retired'
+            WHEN o.price IS DISTINCT FROM n.price THEN 'repriced' END AS change,
+        o.price AS old_price, n.price AS new_price
+    FROM entries AS o FULL JOIN entries AS n ON n.version_no = o.version_no + 1 AND n.id = o.id
+)
+SELECT * FROM compared
+JOIN (SELECT DISTINCT version_no, first_seen FROM versions) USING (version_no)
+WHERE change IS NOT NULL AND version_no > 1"""

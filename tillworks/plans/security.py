@@ -1,10 +1,10 @@
-"""Queries that look for abuse of logins, tokens and other people's names."""
+"""Queries on the abuse of logins, tokens and other people's names, and on the cost of expiry."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import security
+from tillworks.operators import expiry, security
 from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.sources.tables import load
 
@@ -39,6 +39,20 @@ def shared_tokens(
     return security.shared_tokens(load(spark, data_dir, "gateway_requests"), signing_key)
 
 
+def token_lifetime_tradeoff(
+    spark: SparkSession, data_dir: str, signing_key: str = SAMPLE_SIGNING_KEY
+) -> DataFrame:
+    """How many calls, orders and clients a shorter or longer token lifetime would turn away."""
+    return expiry.refusals_by_lifetime(load(spark, data_dir, "gateway_requests"), signing_key)
+
+
+def expired_order_recovery(
+    spark: SparkSession, data_dir: str, signing_key: str = SAMPLE_SIGNING_KEY
+) -> DataFrame:
+    """The order calls refused for an expired token, and whether their user ordered soon after."""
+    return expiry.expired_orders(load(spark, data_dir, "gateway_requests"), signing_key)
+
+
 def login_name_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that log in under five or more names within an hour."""
     return security.name_spraying(

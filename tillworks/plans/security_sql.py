@@ -1,6 +1,6 @@
 """The results of `tillworks.plans.security`, stated in DuckDB's SQL."""
 
-from tillworks.plans.common_sql import AUDITED, CALLS, LOGINS, ORDERS
+from tillworks.plans.common_sql import AUDITED, CALLS, LOGINS, ORDERS, as_number, as_text, member
 
 ORDER_IDENTITY_AUDIT = f"""
 WITH {AUDITED}, {ORDERS}
@@ -37,6 +37,34 @@ SELECT sha256(token) AS token_sha256, user_name, count(DISTINCT client_addr) AS
     count(*) AS request_count, count(*) FILTER (client_addr <> earlier_addr) AS switch_count
 FROM uses GROUP BY ALL HAVING address_count > 1"""
 
+_JUDGED_BY_AGE = f"""{AUDITED},
+judged_by_age AS (
+    SELECT DISTINCT request_id, ts, client_addr, path, fault,
+        http_method = 'POST' AND path IN ('/api/orders', '/api/orders/bulk-auto') AS is_order,
+        {as_text(member("claims", "user"))} AS user_name,
+        now - ({as_number(member("claims", "exp"), "DOUBLE")} - 3600) AS age
+    FROM token_faults
+    WHERE coalesce(fault, 'expired') = 'expired' AND path NOT IN ('/api/auth/login', '/favicon.ico')
+)"""
+
+TOKEN_LIFETIME_TRADEOFF = f"""
+WITH {_JUDGED_BY_AGE}
+SELECT lifetime_minutes, count(*) AS refused_count, count(*) FILTER (is_order) AS refused_orders,
+    count(DISTINCT client_addr) AS client_count
+FROM (SELECT *, unnest([5, 15, 30, 60, 120, 480, 1440]) AS lifetime_minutes FROM judged_by_age)
+WHERE age >= 60 * lifetime_minutes GROUP BY lifetime_minutes"""
+
+EXPIRED_ORDER_RECOVERY = f"""
+WITH {_JUDGED_BY_AGE},
+order_calls AS (SELECT * FROM judged_by_age WHERE is_order AND user_name IS NOT NULL)
+SELECT e.request_id, e.user_name, e.path, e.ts AS refused_at, r.request_id AS retry_request_id,
+    r.ts AS retried_at
+FROM order_calls AS e LEFT JOIN (SELECT * FROM order_calls WHERE fault IS NULL) AS r
+    ON r.user_name = e.user_name AND (r.ts, r.request_id) > (e.ts, e.request_id)
+    AND r.ts <= e.ts + INTERVAL 30 MINUTE
+WHERE e.fault = 'expired'
+QUALIFY row_number() OVER (PARTITION BY e.request_id ORDER BY r.ts, r.request_id) = 1"""
+
 LOGIN_NAME_SPRAYING = f"""
 WITH {LOGINS}, {CALLS}
 SELECT client_addr, date_trunc('hour', l.ts) AS hour_start,
