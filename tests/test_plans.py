@@ -48,7 +48,18 @@ def test_a_body_is_parsed_once(plan, name):
     assert plan(name).count("from_json") == 1
 
 
-@pytest.mark.parametrize("name", ["token_verify", "request_auth_audit", "token_failure_reasons"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "masked_bulk_rejections",
+        "order_identity_audit",
+        "request_auth_audit",
+        "token_failure_reasons",
+        "token_lifetime_tradeoff",
+        "token_login_trace",
+        "token_verify",
+    ],
+)
 def test_a_signature_is_computed_once_and_without_python(plan, name):
     text = plan(name)
     assert text.count("sha2(") == 2

@@ -79,6 +79,25 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster, configure):
     assert max(sizes) < 32_000 / 8
 
 
+def test_identical_rows_of_one_split_are_spread_too(spark, as_on_a_cluster, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    rows = spark.range(0, 32_000, numPartitions=2).selectExpr("if(id < 16000, 0, id) AS id")
+    sizes = task_sizes(skew.join_lookup(rows, spark.range(32_000), ["id"], "inner"))
+    assert sum(sizes) == 32_000
+    assert max(sizes) < 32_000 / 8
+
+
+def test_a_row_reaches_the_same_task_however_its_input_is_ordered(spark, as_on_a_cluster):
+    def placements(number: str):
+        numbers = spark.range(0, 1_000, numPartitions=1).selectExpr(f"{number} AS n")
+        rows = numbers.selectExpr("n % 2 AS id", "n DIV 4 AS value", "map(n, n) AS extra")
+        joined = skew.join_lookup(rows, spark.range(2), ["id"], "inner")
+        return joined.select("id", "value", F.spark_partition_id())
+
+    assert len(task_sizes(placements("id"))) > 1
+    assert_same_rows(placements("id"), placements("id * 7 % 1000"))
+
+
 def test_windows_spread_a_hot_key_whose_rows_all_carry_one_time(spark, as_on_a_cluster, configure):
     configure({"spark.sql.shuffle.partitions": 32})
     rows = spark.range(32_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "0 AS ts", "id")

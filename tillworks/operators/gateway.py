@@ -74,6 +74,7 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
         .when(F.col("_claims.starts") > now, "not_yet_valid")
     )
     valid = F.col("token_fault").isNull()
+    signed = valid | F.col("token_fault").isin("expired", "not_yet_valid")
     return (
         fill_cores(requests)
         .withColumn("_token", tokens.bearer_token("auth_header"))
@@ -89,8 +90,8 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
             valid.alias("token_valid"),
             F.when(valid, F.col("_claims.user")).alias("user_name"),
             F.when(valid, F.col("_claims.exp")).alias("exp"),
-            F.col("_claims.user").alias("signed_user"),
-            (F.col("_claims.expires") - now).alias("seconds_left"),
+            F.when(signed, F.col("_claims.user")).alias("signed_user"),
+            F.when(signed, F.col("_claims.expires") - now).alias("seconds_left"),
         )
     )
 

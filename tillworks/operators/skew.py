@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.sizing import fits_broadcast, shuffle_tasks
@@ -20,6 +21,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _MOST_HOT_KEYS = 1_000
 # Parts are hashed to tasks, and several small ones even out better than a single large one.
 _SALTS_PER_TASK = 4
+# Maps and variants have no hash, and a floating-point sum may differ when it is computed again.
+_UNSTABLE_TYPES = r"\b(?:map|variant|float|double)\b"
 
 
 def measured(summary: DataFrame, label: str) -> DataFrame:
@@ -47,14 +50,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def _deal_salts(rows: DataFrame, salts: Column) -> DataFrame:
+    """Add `_salt`, dealing each task's rows out in turn over their number of `salts`.
+
+    Unlike a hash of the row, that also splits identical copies. Hot rows are put in a fixed order
+    first, so a lost task deals them out alike when it runs again, however its input arrives.
+    """
+    stable = [name for name, kind in rows.dtypes if not re.search(_UNSTABLE_TYPES, kind)]
+    in_order = rows.sortWithinPartitions(F.when(salts > 1, F.xxhash64(*stable)))
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return in_order.withColumn("_salt", turn % salts)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
 ) -> DataFrame:
-    """Join with the rows of `hot_keys` split into parts, and their partners copied to each part.
-
-    The salt is the row's input partition. Unlike a hash of the row, that also splits identical
-    copies; unlike a random number, it is the same when a lost task runs again.
-    """
+    """Join with the rows of `hot_keys` split into parts, and their partners copied to each part."""
     if not hot:
         return rows.join(table, list(keys), how)
     hashes_by_parts = defaultdict(list)
@@ -63,9 +74,8 @@ def salted_join(
         hashes_by_parts[1 << (parts - 1).bit_length()].append(key_hash)
     choices = (F.when(F.xxhash64(*keys).isin(some), n) for n, some in hashes_by_parts.items())
     salts = F.coalesce(*choices, F.lit(1))
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return _deal_salts(rows, salts).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
