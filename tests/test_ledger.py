@@ -13,6 +13,7 @@ from tillworks.jobs import ledger as jobs
 from tillworks.operators.ledger import append_orders
 from tillworks.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_FILES, PRODUCT_COLUMNS, TRACED_LEDGER
 from tillworks.sources.tables import append, current_folder, read_table
+from tillworks.streaming.orders import stream_ledger_import
 
 ITEM = dict(zip(PRODUCT_COLUMNS, (1, "é", 2.5, "Home", "Acme", 3, 4.5, "")))
 SINGLE = {
@@ -55,6 +56,16 @@ def test_import_takes_each_file_once_and_changes_none(spark, tmp_path, folder):
     assert rows_of(quarantine) == [("cut.json", FILES["cut.json"])]
 
 
+def test_a_stream_takes_over_from_a_backfill(spark, tmp_path, folder):
+    locations = str(folder), f"{tmp_path}/ledger", f"{tmp_path}/bad"
+    jobs.import_ledger(spark, *locations)
+    (folder / "bare.json").write_text(json.dumps(SINGLE))
+    stream_ledger_import(spark, *locations, f"{tmp_path}/checkpoint").awaitTermination()
+    ledger = read_table(spark, locations[1], LEDGER)
+    assert_same_rows(ledger, [SINGLE_ORDER, BULK_ORDER, SINGLE_ORDER])
+    assert read_table(spark, locations[2], LEDGER_FILES).count() == 1
+
+
 @pytest.mark.parametrize(
     ("pattern", "names"),
     [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
+from tillworks.functions.counting import distinct_ids, id_range
 from tillworks.operators import graphs, ordered, skew
 from tillworks.operators.page_rank import page_rank
 
@@ -113,6 +114,13 @@ def test_partners_are_copied_in_proportion_to_a_keys_rows(spark, configure):
     assert hot == 10 * warm
 
 
+def test_ids_are_counted_exactly_across_ranges_and_signs(spark):
+    ids = [*range(-130, 130), 2**63 - 1, -(2**63), 2**40, 2**40 + 64]
+    rows = frame(spark, zip(ids + ids[::3]), "id bigint")
+    parts = rows.groupBy(id_range("id")).agg(distinct_ids("id").alias("ids"))
+    assert rows_of(parts.agg(F.sum("ids"), F.count("*"))) == [(len(ids), 10)]
+
+
 def test_components_of_long_chains_stars_and_loners(spark):
     names = random.Random(2).sample(range(10_000), 700)
     chain, star, loner = names[:400], names[400:699], names[699]

@@ -9,8 +9,9 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_same_rows, at, epoch, frame, sha256, token
+from tests.support import assert_same_rows, at, epoch, frame, sha256, token, write_rows
 from tillworks.functions.urls import query_parameter
+from tillworks.jobs.models import forecast_traffic
 from tillworks.operators import expiry, security, sessions, traffic
 from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.schemas import GATEWAY_REQUESTS, ORDER_REQUESTS
@@ -100,6 +101,22 @@ def test_an_expired_order_is_recovered_only_by_its_own_user_and_in_time(spark):
     )
 
 
+def test_a_steady_week_is_forecast_to_repeat_despite_one_burst(spark, tmp_path):
+    def load(day: int, hour: int) -> int:
+        return (1 + day % 7) * (hour % 3)
+
+    hours = [at(days=d, hours=h) for d in range(21) for h in range(24) for _ in range(load(d, h))]
+    times = hours + [at(days=9, hours=3)] * 500
+    calls = [(id, ts, "a", *STEPS["P"], None) for id, ts in enumerate(times)]
+    requests = write_rows(tmp_path / "calls.parquet", calls * 2, GATEWAY_REQUESTS)
+    assert_same_rows(
+        forecast_traffic(spark, requests, f"{tmp_path}/forecast"),
+        [(at(days=d, hours=h), load(d, h)) for d in range(21, 28) for h in range(24)],
+    )
+    silence = write_rows(tmp_path / "none.parquet", [], GATEWAY_REQUESTS)
+    assert forecast_traffic(spark, silence, f"{tmp_path}/forecast").isEmpty()
+
+
 def test_query_parameters_by_hand(spark):
     cases = {
         "/?category=Bath+%26+Spa&page=2": "Bath & Spa",

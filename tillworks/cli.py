@@ -47,6 +47,7 @@ JOBS = (
     models.train_buyer_models,
     models.score_buyers,
     models.recommend_products,
+    models.forecast_traffic,
     order_streams.stream_bulk_orders,
     order_streams.stream_buyer_spend,
     order_streams.stream_ledger_import,

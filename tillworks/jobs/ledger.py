@@ -8,8 +8,13 @@ from tillworks.functions.times import day_of
 from tillworks.operators import ledger_files
 from tillworks.operators.ledger import catalog_snapshots, with_product_lists, with_snapshot_keys
 from tillworks.schemas import KEYED_LEDGER, LEDGER, SNAPSHOTS, TRACED_LEDGER
-from tillworks.sources.folders import exists, is_same_path
-from tillworks.sources.ledger_json import read_json_records, read_ledger_files, write_json_records
+from tillworks.sources.folders import is_same_path
+from tillworks.sources.ledger_json import (
+    read_json_records,
+    read_ledger_files,
+    without_known_files,
+    write_json_records,
+)
 from tillworks.sources.tables import append, cached, materialize, publish, read_table
 
 
@@ -19,15 +24,11 @@ def import_files(files: DataFrame, ledger: str, quarantine: str) -> DataFrame:
     Files that either table already names are skipped. All orders of a file land in one output
     file, so even after a stop midway a rerun imports none twice and none in part.
     """
-    spark = files.sparkSession
-    for table in (ledger, quarantine):
-        if exists(spark, table):
-            names = read_table(spark, table, "file_name string").select("file_name").distinct()
-            files = files.join(materialize(names, "known-files"), "file_name", "anti")
-    with cached(ledger_files.inspect_files(files)) as inspected:
+    new_files = without_known_files(files, ledger, quarantine)
+    with cached(ledger_files.inspect_files(new_files)) as inspected:
         append(ledger_files.rejected_files(inspected), quarantine)
         append(ledger_files.sound_orders(inspected), ledger)
-    return read_table(spark, ledger, TRACED_LEDGER)
+    return read_table(files.sparkSession, ledger, TRACED_LEDGER)
 
 
 def import_ledger(spark: SparkSession, folder: str, ledger: str, quarantine: str) -> DataFrame:

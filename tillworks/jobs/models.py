@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.models import buyers, products, recommendations
+from tillworks.models import buyers, products, recommendations, traffic
 from tillworks.models.store import load_model
 from tillworks.operators.browsing import client_views
-from tillworks.schemas import LEDGER, PRODUCT_REQUESTS, PRODUCTS
+from tillworks.schemas import GATEWAY_REQUESTS, LEDGER, PRODUCT_REQUESTS, PRODUCTS
 from tillworks.sources.tables import publish, read_table
 
 
@@ -56,3 +56,9 @@ def recommend_products(
         read_table(spark, catalog, PRODUCTS),
     )
     return publish(recommendations.recommend(views), output)
+
+
+def forecast_traffic(spark: SparkSession, gateway_requests: str, output: str) -> DataFrame:
+    """Publish the gateway's expected load for each hour of the coming week."""
+    received = read_table(spark, gateway_requests, GATEWAY_REQUESTS)
+    return publish(traffic.forecast_next_week(received), output)

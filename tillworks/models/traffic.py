@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.counting import distinct_ids, id_range
 from tillworks.functions.times import HOUR, MINUTE, day_of, from_epoch_seconds, time_slot
 from tillworks.operators.gateway import authorize, is_refused, resolve_routes
 from tillworks.operators.sessions import with_address
@@ -16,6 +17,17 @@ _DAYS_PER_WEEK = 7
 _MIN_PACE_SPREAD = 0.25
 
 
+def _hourly_load(requests: DataFrame) -> DataFrame:
+    """The `request_count` of each `hour` since 1970 that has one; copies count once."""
+    return materialize(
+        requests.groupBy(time_slot("ts", HOUR).alias("hour"), id_range("request_id"))
+        .agg(distinct_ids("request_id").alias("calls"))
+        .groupBy("hour")
+        .agg(F.sum("calls").alias("request_count")),
+        "hourly-load",
+    )
+
+
 def _calendar(counts: DataFrame) -> DataFrame:
     """Every `hour` of the weeks that had traffic, counted back from the last day as `weeks_ago`.
 
@@ -37,18 +49,12 @@ def _calendar(counts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_last_week(requests: DataFrame) -> DataFrame:
-    """Each hour of the last seven days: its true request count and a forecast from earlier days.
+def _forecast(counts: DataFrame) -> DataFrame:
+    """The last seven days of an `_hourly_load`, each hour with a forecast from the earlier days.
 
     The forecast is the weekday's median volume times the hour's median share of a day. Medians
-    keep a scanner's burst out of the plan. After the first aggregation there is one row per hour.
+    keep a scanner's burst out of the plan.
     """
-    counts = materialize(
-        requests.groupBy(time_slot("ts", HOUR).alias("hour")).agg(
-            F.count_distinct("request_id").alias("request_count")
-        ),
-        "hourly-load",
-    )
     day = F.floor(F.col("hour") / _HOURS_PER_DAY)
     is_test = F.col("weeks_ago") == 0
     known = F.when(~is_test, F.col("request_count"))
@@ -77,6 +83,18 @@ def forecast_last_week(requests: DataFrame) -> DataFrame:
     )
 
 
+def forecast_last_week(requests: DataFrame) -> DataFrame:
+    """A test of the forecast: each hour of the last seven days, with its true request count."""
+    return _forecast(_hourly_load(requests))
+
+
+def forecast_next_week(requests: DataFrame) -> DataFrame:
+    """The forecast for each hour of the seven days that follow the last request."""
+    counts = _hourly_load(requests)
+    horizon = counts.agg((F.max("hour") + _DAYS_PER_WEEK * _HOURS_PER_DAY).alias("hour")).dropna()
+    return _forecast(counts.unionByName(horizon, allowMissingColumns=True)).drop("request_count")
+
+
 def _excess(count: str, rate: Column) -> Column:
     """How far `count` of a day's requests lies above the usual `rate`, on the scale of a z-score.
 

@@ -31,22 +31,22 @@ class CatalogTooLarge(ValueError):
 
 def generate_catalog(spark: SparkSession, size: int = SAMPLE_SIZE) -> DataFrame:
     """The sample catalog with ids 1 to `size`. Every field follows from the id alone."""
-    number = F.col("id")
+    number, digits = F.col("id"), F.col("id").cast("string")
 
     def cycle(values: Sequence[str]) -> Column:
         return F.lit(list(values))[((number - 1) % len(values)).cast("int")]
 
-    category = cycle(SAMPLE_CATEGORIES)
-    in_sentence = cycle([name.lower() for name in SAMPLE_CATEGORIES])
+    titles = [f"{category} Item " for category in SAMPLE_CATEGORIES]
+    sentences = [f"Sample {category.lower()} product number " for category in SAMPLE_CATEGORIES]
     return spark.range(1, size + 1).select(
         "id",
-        F.format_string("%s Item %d", category, number).alias("name"),
+        F.concat(cycle(titles), digits).alias("name"),
         (20 + number * 17 % 980).cast(PRICE).alias("price"),
-        category.alias("category"),
+        cycle(SAMPLE_CATEGORIES).alias("category"),
         cycle(SAMPLE_BRANDS).alias("brand"),
         (5 + number * 11 % 95).alias("stock"),
         ((30 + number * 13 % 20) / 10).alias("rating"),
-        F.format_string("Sample %s product number %d.", in_sentence, number).alias("description"),
+        F.concat(cycle(sentences), digits, F.lit(".")).alias("description"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import let, once
+from tillworks.functions.counting import distinct_ids, id_range
 from tillworks.functions.json_text import ascii_json, has_key, strict_json, typed_member
 from tillworks.functions.times import HOUR, epoch_seconds, from_epoch_seconds
 from tillworks.functions.tokens import ISSUED_PREFIX, encode_segment, fingerprint, sign
@@ -72,8 +73,8 @@ def live_login_peaks(logins: DataFrame) -> DataFrame:
     """
     starts = (
         accepted_logins(logins)
-        .groupBy((F.col("exp") - TOKEN_LIFETIME).alias("start"))
-        .agg(F.count_distinct("request_id").alias("logins"))
+        .groupBy((F.col("exp") - TOKEN_LIFETIME).alias("start"), id_range("request_id"))
+        .agg(distinct_ids("request_id").alias("logins"))
     )
 
     def full_hour(second: Column) -> Column:

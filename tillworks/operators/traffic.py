@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import once
+from tillworks.functions.counting import distinct_ids, id_range
 from tillworks.functions.times import (
     MICROS_PER_SECOND,
     MINUTE,
@@ -33,37 +34,44 @@ _PERIODS_PER_SLOT = 5
 
 
 def hourly_traffic(requests: DataFrame, routes: DataFrame, signing_key: str) -> DataFrame:
-    """Requests, refusals, clients and the busiest minute, per hour and service."""
-    calls = (
-        resolve_routes(authorize(requests, signing_key), routes)
-        .select("request_id", "ts", "client_addr", "outcome", "service")
-        .distinct()
-        .select(
-            hour_start("ts").alias("hour_start"),
-            F.coalesce("service", F.lit("unrouted")).alias("service"),
-            F.minute("ts").alias("minute"),
-            "client_addr",
-            "outcome",
-        )
+    """Requests, refusals, clients and the busiest minute, per hour and service.
+
+    One pass forms groups by minute and groups by client. Copies change neither, so every task
+    combines its rows and no single request is shuffled.
+    """
+    calls = resolve_routes(authorize(requests, signing_key), routes).select(
+        hour_start("ts").alias("hour_start"),
+        F.coalesce("service", F.lit("unrouted")).alias("service"),
+        F.minute("ts").alias("minute"),
+        "outcome",
+        id_range("request_id"),
+        "request_id",
+        "client_addr",
     )
     group = ["hour_start", "service"]
-    by_minute_and_by_client = calls.groupingSets(
-        [[*group, "minute"], [*group, "client_addr"]], *group, "minute", "client_addr"
-    ).agg(
-        F.count("*").alias("calls"),
-        F.count_if(F.col("outcome") == "missing").alias("missing"),
-        F.count_if(F.col("outcome") == "invalid").alias("invalid"),
-    )
+    by_minute, by_client = [*group, "minute", "outcome", "id_range"], [*group, "client_addr"]
 
-    def per_minute(name: str) -> Column:
-        return F.when(F.col("minute").isNotNull(), F.col(name))
+    def calls_with(outcome: str) -> Column:
+        return F.sum(F.when(F.col("outcome") == outcome, F.col("calls")).otherwise(0))
 
-    return by_minute_and_by_client.groupBy(*group).agg(
-        F.sum(per_minute("calls")).alias("request_count"),
-        F.sum(per_minute("missing")).alias("missing_count"),
-        F.sum(per_minute("invalid")).alias("invalid_count"),
-        F.count("client_addr").alias("client_count"),
-        F.max(per_minute("calls")).alias("peak_per_minute"),
+    # The groups by client have no minute, and so end up in a row of their own.
+    minutes = (
+        calls.groupingSets([by_minute, by_client], *by_minute, "client_addr")
+        .agg(distinct_ids("request_id").alias("calls"))
+        .groupBy(*group, "minute")
+        .agg(
+            F.sum(F.when(F.col("minute").isNotNull(), F.col("calls"))).alias("calls"),
+            calls_with("missing").alias("missing"),
+            calls_with("invalid").alias("invalid"),
+            F.count("client_addr").alias("clients"),
+        )
+    )
+    return minutes.groupBy(*group).agg(
+        F.sum("calls").alias("request_count"),
+        F.sum("missing").alias("missing_count"),
+        F.sum("invalid").alias("invalid_count"),
+        F.sum("clients").alias("client_count"),
+        F.max("calls").alias("peak_per_minute"),
     )
 
 

@@ -9,7 +9,14 @@ from tillworks import schemas
 from tillworks.functions.times import parse_time, time_text
 from tillworks.session import derived_session
 from tillworks.sources.folders import exists, name_within
-from tillworks.sources.tables import FILE_STREAM_OPTIONS, current_folder, empty_table, next_version
+from tillworks.sources.tables import (
+    FILE_STREAM_OPTIONS,
+    current_folder,
+    empty_table,
+    materialize,
+    next_version,
+    read_table,
+)
 
 # By default a task gets 32 files at most, however small, and then writes a tiny file of its own.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": 64 * 2**10}
@@ -47,6 +54,16 @@ def stream_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
     return _names_and_texts(files, folder)
 
 
+def without_known_files(files: DataFrame, *tables: str) -> DataFrame:
+    """The files, or the stream of them, whose file_name none of these tables holds at present."""
+    spark = files.sparkSession
+    for table in tables:
+        if exists(spark, table):
+            names = read_table(spark, table, "file_name string").select("file_name").distinct()
+            files = files.join(materialize(names, "known-files"), "file_name", "anti")
+    return files
+
+
 def write_json_records(ledger: DataFrame, path: str, replace: bool) -> None:
     """Export orders as JSON Lines under the order service's keys, leaving out null values.
 

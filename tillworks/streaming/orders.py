@@ -11,7 +11,7 @@ from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.operators import ledger_files, orders
 from tillworks.operators.catalog import catalog_totals
 from tillworks.schemas import ORDER_REQUESTS, PRODUCTS, REVENUE, TOTAL
-from tillworks.sources.ledger_json import stream_ledger_files
+from tillworks.sources.ledger_json import stream_ledger_files, without_known_files
 from tillworks.sources.tables import (
     cached,
     latest_version,
@@ -113,5 +113,9 @@ def stream_ledger_import(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Ingest the order service's JSON files as they land in a folder, each of them once."""
-    return ingest_files(stream_ledger_files(spark, folder), ledger, quarantine, checkpoint, every)
+    """Ingest the order service's JSON files as they land in a folder, each of them once.
+
+    Files that were imported before the stream started, as by a backfill, are skipped.
+    """
+    files = without_known_files(stream_ledger_files(spark, folder), ledger, quarantine)
+    return ingest_files(files, ledger, quarantine, checkpoint, every)
