@@ -113,6 +113,16 @@ def test_export_writes_only_the_keys_of_each_shape(spark, tmp_path):
     assert sorted(records, key=lambda record: record["user"]) == [SINGLE, BULK]
 
 
+def test_array_files_are_bounded_and_load_as_plain_json(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    orders = [SINGLE_ORDER, BULK_ORDER] * 3
+    ledger = write_rows(tmp_path / "ledger.parquet", orders, LEDGER)
+    read_back = jobs.export_ledger_files(spark, ledger, f"{tmp_path}/out")
+    assert_same_rows(read_back.select(*LEDGER_COLUMNS), orders)
+    files = Path(current_folder(spark, f"{tmp_path}/out")).glob("part-*")
+    assert [json.loads(file.read_bytes()) for file in files] == [[SINGLE, BULK]] * 3
+
+
 @pytest.fixture
 def awkward_orders():
     return awkward.tables()["order_ledger"]

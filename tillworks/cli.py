@@ -33,6 +33,7 @@ JOBS = (
     ledger.import_ledger,
     ledger.salvage_ledger,
     ledger.export_ledger,
+    ledger.export_ledger_files,
     ledger.compact_ledger,
     ledger.normalize_ledger,
     ledger.restore_ledger,
@@ -49,6 +50,7 @@ JOBS = (
     models.recommend_products,
     models.forecast_traffic,
     order_streams.stream_bulk_orders,
+    order_streams.stream_single_orders,
     order_streams.stream_buyer_spend,
     order_streams.stream_ledger_import,
     gateway_streams.stream_request_audit,

@@ -14,8 +14,9 @@ from tillworks.sources.ledger_json import (
     read_ledger_files,
     without_known_files,
     write_json_records,
+    write_ledger_files,
 )
-from tillworks.sources.tables import append, cached, materialize, publish, read_table
+from tillworks.sources.tables import append, cached, current_folder, publish, read_table
 
 
 def import_files(files: DataFrame, ledger: str, quarantine: str) -> DataFrame:
@@ -53,6 +54,13 @@ def export_ledger(spark: SparkSession, ledger: str, output: str, replace: bool =
     return read_json_records(spark, output)
 
 
+def export_ledger_files(spark: SparkSession, ledger: str, output: str) -> DataFrame:
+    """Publish the ledger as JSON array files, which the order service and the import can load."""
+    write_ledger_files(read_table(spark, ledger, LEDGER), output)
+    files = read_ledger_files(spark, current_folder(spark, output))
+    return ledger_files.sound_orders(ledger_files.inspect_files(files))
+
+
 def compact_ledger(spark: SparkSession, ledger: str, output: str) -> DataFrame:
     """Publish a copy of the ledger in few files, with each day's orders side by side.
 

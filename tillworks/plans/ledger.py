@@ -73,6 +73,14 @@ def orders_write_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orders_write_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger written as the order service's own array files, and read by the import's rules."""
+    orders = jobs.export_ledger_files(
+        spark, table_path(data_dir, "order_ledger"), scratch_folder(spark, "ledger-files")
+    )
+    return ledger_files.summarise_orders(orders).drop("file_name", "order_no")
+
+
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the ledger after each accepted request that it lacked has been added."""
     stored = scratch_folder(spark, "merged-ledger")

@@ -103,6 +103,11 @@ SELECT request_id, user_name, product, price, len(products) AS item_count,
         CASE WHEN user_name IS NOT NULL THEN 'user' END) AS record_keys
 FROM order_ledger"""
 
+ORDERS_WRITE_FILES = f"""
+SELECT user_name, product, price, len(products) AS item_count, {ITEMS_TOTAL} AS items_total,
+    total_price, ordered_at
+FROM order_ledger"""
+
 LEDGER_MERGE = f"""
 WITH {ORDERS}, {CORE_RANGE}
 SELECT request_id, false AS is_new, user_name, product, price, len(products) AS item_count,

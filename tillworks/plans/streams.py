@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators.ledger import summarise_streamed
 from tillworks.operators.sales import imported_revenue
 from tillworks.plans import SAMPLE_SIGNING_KEY
-from tillworks.schemas import LEDGER_FILES, TRACED_LEDGER
+from tillworks.schemas import LEDGER, LEDGER_FILES, TRACED_LEDGER
 from tillworks.sources.folders import scratch_folder
 from tillworks.sources.tables import read_or_empty, stream_table, table_path
 from tillworks.streaming import catalog, gateway, orders
@@ -37,6 +37,19 @@ def bulk_order_live_catalog_stream(spark: SparkSession, data_dir: str) -> DataFr
     return _streamed_bulk_orders(spark, data_dir, follow_catalog=True)
 
 
+def single_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of single orders, validated and appended as their requests arrive."""
+    work = scratch_folder(spark, "single-order-stream")
+    orders.stream_single_orders(
+        spark,
+        table_path(data_dir, "order_requests"),
+        f"{work}/ledger",
+        f"{work}/quarantine",
+        f"{work}/progress",
+    ).awaitTermination()
+    return read_or_empty(spark, f"{work}/ledger", LEDGER).drop("products", "total_price")
+
+
 def order_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's order count and spend, kept current as requests arrive."""
     work = scratch_folder(spark, "spend-stream")

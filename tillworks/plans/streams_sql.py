@@ -2,6 +2,7 @@
 
 from tillworks.plans.common_sql import AUDITED, CORE_RANGE, ORDERS, UPDATED_CATALOG
 from tillworks.plans.ledger_sql import FILE_ORDERS
+from tillworks.plans.orders_sql import SINGLE_ORDER_JOB
 from tillworks.plans.traffic_sql import VISITS
 
 BULK_ORDER_STREAM = f"""
@@ -9,6 +10,8 @@ WITH {ORDERS}, {CORE_RANGE}
 SELECT request_id, user_name, item_count, total_price, ts AS ordered_at
 FROM bulk_requests, core_range"""
 
+SINGLE_ORDER_STREAM = SINGLE_ORDER_JOB
+
 ORDER_SPEND_STREAM = f"""
 WITH {ORDERS}, {CORE_RANGE},
 charges AS (

@@ -1,8 +1,11 @@
-"""The ledger as JSON: the order service's files coming in, and records going out."""
+"""The ledger as JSON: the order service's own array files, and records one to a line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
@@ -21,6 +24,7 @@ from tillworks.sources.tables import (
 # By default a task gets 32 files at most, however small, and then writes a tiny file of its own.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": 64 * 2**10}
 _LISTING = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD = (
     f"request_id bigint, user string, product string, price {schemas.PRICE}, "
@@ -64,13 +68,9 @@ def without_known_files(files: DataFrame, *tables: str) -> DataFrame:
     return files
 
 
-def write_json_records(ledger: DataFrame, path: str, replace: bool) -> None:
-    """Export orders as JSON Lines under the order service's keys, leaving out null values.
-
-    With `replace` the records are published as the new content of `path`; otherwise they are added
-    to its present content.
-    """
-    writer = ledger.select(
+def _records(ledger: DataFrame) -> DataFrame:
+    """Orders under the order service's keys, with their time as it prints it."""
+    return ledger.select(
         "request_id",
         F.col("user_name").alias("user"),
         "product",
@@ -78,7 +78,39 @@ def write_json_records(ledger: DataFrame, path: str, replace: bool) -> None:
         "products",
         "total_price",
         time_text("ordered_at").alias("timestamp"),
-    ).write.option("ignoreNullFields", True)
+    )
+
+
+def write_ledger_files(ledger: DataFrame, path: str) -> None:
+    """Publish orders as files that the order service can load: each is one JSON array.
+
+    A file holds one Arrow batch, so Spark's limits on those bound its orders and bytes. The service
+    knows no request ids, and JSON has no ratings that are not finite; both are left out.
+    """
+
+    def finite(item: Column) -> Column:
+        rating = item["rating"]
+        return item.withField("rating", F.when(F.abs(rating) < float("inf"), rating))
+
+    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = ",\n".join(batch[0].to_pylist())
+            yield pa.record_batch({"file_text": [f"[\n{entries}\n]"]})
+
+    records = _records(ledger.withColumn("products", F.transform("products", finite)))
+    texts = records.drop("request_id").select(F.to_json(F.struct("*"), _WITHOUT_NULLS))
+    with next_version(ledger.sparkSession, path) as folder:
+        files = texts.toDF("entry").mapInArrow(arrays, "file_text string")
+        files.write.option("maxRecordsPerFile", 1).text(folder)
+
+
+def write_json_records(ledger: DataFrame, path: str, replace: bool) -> None:
+    """Export orders as JSON Lines under the order service's keys, leaving out null values.
+
+    With `replace` the records are published as the new content of `path`; otherwise they are added
+    to its present content.
+    """
+    writer = _records(ledger).write.options(**_WITHOUT_NULLS)
     if replace:
         with next_version(ledger.sparkSession, path) as folder:
             writer.json(folder)

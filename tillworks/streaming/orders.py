@@ -56,6 +56,27 @@ def stream_bulk_orders(
     )
 
 
+def stream_single_orders(
+    spark: SparkSession,
+    order_requests: str,
+    ledger: str,
+    quarantine: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Validate and append single orders as their requests arrive.
+
+    It may run beside `stream_bulk_orders` on the same requests, ledger and quarantine.
+    """
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        append_batch(orders.rejected(batch, SINGLE_ENDPOINT), quarantine, batch_id)
+        append_batch(orders.single_orders(batch), ledger, batch_id)
+
+    arriving = stream_table(spark, order_requests, ORDER_REQUESTS)
+    return start_batches(arriving, take, checkpoint, every)
+
+
 def buyer_table(path: str) -> KeyedTable:
     """The table that `stream_buyer_spend` keeps."""
     schema = f"user_name string, order_count bigint, spend {REVENUE}, last_order_at timestamp_ntz"
