@@ -1,4 +1,4 @@
-"""The documentation lists what the library has."""
+"""The documentation lists what the library has, and its examples work."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import at, token, write_rows
 from tillworks import cli, schemas
+from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.plans.index import QUERIES
+from tillworks.sources.tables import read_table
 
 ROOT = Path(__file__).parents[1]
 
@@ -27,11 +30,46 @@ def test_each_page_has_one_row_per_name(page, names):
     assert sorted(listed) == sorted(names)
 
 
+def examples(page: str) -> list[str]:
+    text = (ROOT / page).read_text().replace("\\\n", " ")
+    return re.findall(r"^python -m tillworks (.*)", text, re.MULTILINE)
+
+
 @pytest.mark.parametrize("page", ["README.md", "docs/jobs.md"])
 def test_the_example_commands_parse(page):
-    text = (ROOT / page).read_text().replace("\\\n", " ")
-    examples = re.findall(r"^python -m tillworks (.*)", text, re.MULTILINE)
-    assert examples
-    for example in examples:
+    assert examples(page)
+    for example in examples(page):
         arguments = shlex.split(example.replace("/secrets/signing-key", shlex.quote(__file__)))
         cli.build_parser().parse_args(arguments)
+
+
+def test_moving_a_shop_over_works_as_described_and_can_be_repeated(spark, tmp_path):
+    # The files, the log and the token are made up for the test.
+    order = '{"user":"ann","product":"Kettle","price":10,"timestamp":"2024-10-01 10:00:00"}'
+    texts = {
+        "in/order-files/sound.json": f"[{order}]",
+        "in/order-files/cut.json": f"[{order},",
+        "in/logs/out.log": "[2025-05-20 08:15:02] POST http://shop.test/api/orders\n"
+        'INFO: 10.0.0.1:1 - "POST /api/orders HTTP/1.1" 503 Unavailable',
+        "secrets/signing-key": SAMPLE_SIGNING_KEY,
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    call = (1, at(), "a", "POST", "http://shop.test/api/orders/bulk-auto", token({}))
+    request = (1, at(), "/orders/bulk-auto", '{"user":"bob"}')
+    route = ("POST", "/api/orders/bulk-auto", "order", "/orders/bulk-auto")
+    write_rows(tmp_path / "in/calls/2025-06-02/0.parquet", [call], schemas.GATEWAY_REQUESTS)
+    write_rows(tmp_path / "in/requests/2025-06-02/0.parquet", [request], schemas.ORDER_REQUESTS)
+    write_rows(tmp_path / "shop/gateway_routes.parquet", [route], schemas.GATEWAY_ROUTES)
+
+    for example in examples("docs/jobs.md") * 2:
+        cli.main([f"{tmp_path}{word}" if word[0] == "/" else word for word in shlex.split(example)])
+
+    shop = f"{tmp_path}/shop"
+    revenue = QUERIES["daily_revenue"](spark, shop).select("shape", "revenue")
+    assert dict(revenue.collect()) == {"single": 10, "bulk": 248_830}
+    assert QUERIES["order_service_outages"](spark, shop).count() == 1
+    assert read_table(spark, f"{shop}/rescued-orders", schemas.LEDGER).count() == 1
+    audit = read_table(spark, f"{shop}/audit", "service string, request_date date")
+    assert audit.collect() == [("order", at().date())]

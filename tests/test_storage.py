@@ -58,6 +58,14 @@ def test_a_stream_reads_the_rows_that_a_batch_job_reads(spark, tmp_path, name, i
     assert_same_rows(spark.read.parquet(outputs[0]), [(0,), (5,)])
 
 
+def test_a_stream_keeps_the_column_by_which_its_input_is_divided(spark, tmp_path):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS side")
+    rows.write.parquet(f"{tmp_path}/inbox", partitionBy="side")
+    arriving = tables.stream_table(spark, f"{tmp_path}/inbox", "id bigint, side bigint")
+    start_appending(arriving, f"{tmp_path}/out", f"{tmp_path}/checkpoint", None).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), rows)
+
+
 def _session(master: str, checkpoint_dir: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})

@@ -13,7 +13,7 @@ from tillworks.operators.logins import token_register
 from tillworks.operators.traffic import active_clients, daily_client_sketches
 from tillworks.sources.access_log import write_access_log
 from tillworks.sources.console_text import read_console_lines
-from tillworks.sources.tables import append, publish, read_divided, read_or_empty, read_table
+from tillworks.sources.tables import append, publish, read_or_empty, read_table
 
 
 def audit_gateway(
@@ -38,7 +38,7 @@ def audit_gateway(
     if batch is None:
         return publish(decisions, audit, partition_by=["request_date"])
     append(decisions, audit, batch, partition_by=["request_date"])
-    return read_divided(spark, audit, decisions.schema)
+    return read_table(spark, audit, decisions.schema).select(*decisions.columns)
 
 
 def import_console_log(spark: SparkSession, folder: str, output: str) -> DataFrame:

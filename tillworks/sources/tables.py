@@ -23,8 +23,6 @@ FILE_STREAM_OPTIONS = {
     "maxBytesPerTrigger": 64 * 2**30,
     # Copied files may keep an old modification time, for which Spark would skip them.
     "maxFileAge": "36500d",
-    # Spark would pass over subfolders without a word, among them those of named batches.
-    "recursiveFileLookup": True,
 }
 
 _VERSION_DIGITS = 8
@@ -65,10 +63,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read plain Parquet, a published table, or a table that streams have appended to."""
+    """Read plain Parquet, a published table, or a table that batches have been added to."""
     folder = current_folder(spark, path)
-    has_batches = exists(spark, f"{folder}/batch-*")
-    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=has_batches)
+    # Spark finds partition folders at any depth, but enters plain subfolders only on request.
+    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(folder, recursiveFileLookup=exists(spark, f"{folder}/batch-*"))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -76,18 +75,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
 
 
-def read_divided(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table whose versions or batches are divided into folders such as `day=2025-06-02`."""
-    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-    return reader.parquet(current_folder(spark, path)).select(*schema.names)
-
-
 def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that arrive under a folder, or one Parquet file, as a stream."""
     source = current_folder(spark, path)
     # The file source takes a folder or a pattern, but not the plain name of a file.
     pattern = f"{source[:-1]}[t]" if source.endswith(".parquet") else source
-    return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
+    return reader.parquet(pattern, recursiveFileLookup=not exists(spark, f"{source}/*=*"))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -118,15 +112,21 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return read_table(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
-def add_batch(spark: SparkSession, path: str, batch: str, write: Callable[[str], None]) -> None:
-    """Have `write` fill a folder that joins `path` all at once, unless one of this name has."""
+def add_batch(
+    spark: SparkSession, path: str, batch: str, write: Callable[[str], None], divided: bool = False
+) -> None:
+    """Have `write` fill a folder that joins `path` all at once, unless one of this name has.
+
+    The folder's name tells readers whether it is `divided` into partition folders.
+    """
     if not re.fullmatch(_BATCH_NAME, batch):
         raise ValueError(f"a batch name must match {_BATCH_NAME}: {batch!r}")
     parent = current_folder(spark, path)
-    if exists(spark, f"{parent}/batch-{batch}"):
+    name = f"divided-batch-{batch}" if divided else f"batch-{batch}"
+    if exists(spark, f"{parent}/{name}"):
         _log.info("%s already has the batch %s; nothing added", parent, batch)
         return
-    with staged_folder(spark, parent, f"batch-{batch}") as folder:
+    with staged_folder(spark, parent, name) as folder:
         write(folder)
 
 
@@ -142,7 +142,7 @@ def append(
         writer.save(current_folder(rows.sparkSession, path), mode="append")
         _log.info("appended to %s", path)
     else:
-        add_batch(rows.sparkSession, path, batch, writer.save)
+        add_batch(rows.sparkSession, path, batch, writer.save, divided=bool(partition_by))
 
 
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
