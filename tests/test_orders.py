@@ -7,13 +7,14 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_same_rows, at, frame, money, product, rows_of, write_rows
 from tillworks.jobs import orders as jobs
 from tillworks.operators import catalog, orders
 from tillworks.schemas import LEDGER, ORDER_REQUESTS, PRODUCTS, REJECTED_REQUESTS
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import append, read_table
 
 BULK = "/orders/bulk-auto"
 CATALOG = [product(9, None), product(2, 2.5, description="😀"), product(5, -1)]
@@ -118,6 +119,16 @@ def test_a_named_batch_is_charged_once(spark, tmp_path, inputs):
         jobs.take_bulk_orders(spark, *inputs, *outputs, "*")
 
 
+def test_a_large_catalog_is_not_stored_again_for_every_order(spark, tmp_path):
+    products = catalog.generate_catalog(spark, 1_000).withColumn(
+        "description", F.expr("array_join(transform(sequence(1, 40), n -> md5(name || n)), '')")
+    )
+    requests = frame(spark, [REQUESTS[0]] * 20, ORDER_REQUESTS)
+    append(orders.bulk_orders(requests, products).coalesce(1), str(tmp_path))
+    text_bytes = 1_000 * 40 * 32
+    assert sum(file.stat().st_size for file in tmp_path.glob("*.parquet")) < 2 * text_bytes
+
+
 def test_order_lines_are_published_in_catalog_order(spark, tmp_path, inputs):
     lines = jobs.publish_order_lines(spark, *inputs, f"{tmp_path}/lines")
     assert_same_rows(lines.select("item_no", "product_id"), [(1, 2), (2, 5), (3, 9)] * 2)

@@ -25,6 +25,11 @@ FILE_STREAM_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+_APPEND_OPTIONS = {
+    "maxRecordsPerFile": 0,
+    # Bulk orders repeat the catalog, whose texts are stored once if the dictionary holds them.
+    "parquet.dictionary.page.size": 16 * 2**20,
+}
 _VERSION_DIGITS = 8
 _BATCH_NAME = "[A-Za-z0-9._-]+"
 
@@ -137,7 +142,7 @@ def append(
 
     Rows that are named as a `batch` appear all at once, and not again under the same name.
     """
-    writer = _writer(rows, partition_by).option("maxRecordsPerFile", 0)
+    writer = _writer(rows, partition_by).options(**_APPEND_OPTIONS)
     if batch is None:
         writer.save(current_folder(rows.sparkSession, path), mode="append")
         _log.info("appended to %s", path)
