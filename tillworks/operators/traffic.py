@@ -78,23 +78,27 @@ def hourly_traffic(requests: DataFrame, routes: DataFrame, signing_key: str) ->
 def rate_limit_breaches(requests: DataFrame, limit: int = 20, period: int = MINUTE) -> DataFrame:
     """Per client and day, the requests that bring its trailing `period` seconds above `limit`.
 
-    Calls are counted per instant. Each client's time is then cut into slots, and a slot also gets
-    the period before it. A load is the difference of two running sums, which takes linear time
-    where a sliding window frame would be quadratic for a busy client.
+    Each client's time is cut into slots, and a slot also gets the period before it. A first count,
+    copies and all, rules out the many slots too quiet for a breach. In the others calls are counted
+    per instant, and a load is the difference of two running sums, which takes linear time where a
+    sliding window frame would be quadratic for a busy client.
     """
     width = period * _PERIODS_PER_SLOT
     own_slot, reached_slot = time_slot("ts", width), time_slot(F.col("ts") + seconds(period), width)
-    in_slot = Window.partitionBy("client_addr", "slot").orderBy("micros")
+    slot = ["client_addr", "slot"]
+    in_slot = Window.partitionBy(*slot).orderBy("micros")
 
     def calls_until(seconds_ago: int) -> Column:
         frame = in_slot.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS_PER_SECOND)
         return F.zeroifnull(F.sum("calls").over(frame))
 
+    slots = F.explode(F.sequence(own_slot, reached_slot)).alias("slot")
+    calls = with_address(requests).select("request_id", "ts", "client_addr", slots)
+    busy = calls.groupBy(*slot).count().where(F.col("count") > limit).select(*slot)
     return (
-        with_address(requests)
-        .groupBy("client_addr", "ts")
+        join_lookup(calls, measured(busy, "busy-slots"), slot, "semi")
+        .groupBy(*slot, "ts")
         .agg(F.count_distinct("request_id").alias("calls"))
-        .withColumn("slot", F.explode(F.sequence(own_slot, reached_slot)))
         .withColumn("micros", epoch_micros("ts"))
         .withColumn("load", calls_until(0) - calls_until(period))
         .where((F.col("load") > limit) & (F.col("slot") == own_slot))
