@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
@@ -107,6 +108,25 @@ def test_windows_spread_a_hot_key_whose_rows_all_carry_one_time(spark, as_on_a_c
     assert max(task_sizes(ordered.fold_earlier(lagged, ["key"], "position", id=F.sum))) < 32_000 / 8
 
 
+def read_across_losses(rows):
+    """The rows, read task by task, with all shuffle output lost before each further task."""
+    environment = rows.sparkSession.sparkContext._jsc.sc().env()
+    tasks = groupby(rows.select(F.spark_partition_id(), "*").toLocalIterator(), lambda row: row[0])
+    for _, of_task in tasks:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        yield from (row[1:] for row in of_task)
+
+
+def test_lost_shuffle_output_changes_no_row(spark, sequences, as_on_a_cluster):
+    table = frame(spark, [("hot", 1)], "key string, found int")
+    joined = skew.join_lookup(sequences.repartition(3), table, ["key"])
+    assert_same_rows(read_across_losses(joined), sequences.join(table, "key", "left"))
+    lagged = ordered.with_lags(sequences, ["key"], ["step"], "value", back=1).drop("position")
+    assert_same_rows(
+        read_across_losses(lagged), sequences.select("*", F.lag("value").over(whole_key()))
+    )
+
+
 def test_partners_are_copied_in_proportion_to_a_keys_rows(spark, configure):
     configure({skew.HOT_KEY_ROWS_SETTING: 100, "spark.sql.shuffle.partitions": 50})
     rows = spark.range(3_000).selectExpr("if(id < 2000, 0, if(id < 2200, 1, id)) AS id")
