@@ -29,5 +29,10 @@ def test_only_a_small_input_is_shuffled_to_fill_the_cores(spark):
 
 def test_rows_are_spread_over_no_more_tasks_than_they_are_worth(spark, configure):
     configure({"spark.sql.shuffle.partitions": 300, "spark.sql.adaptive.enabled": False})
-    tasks = [sizing.spread(spark.range(size)).rdd.getNumPartitions() for size in (10, 10**12)]
-    assert tasks == [1, 300]
+
+    def tasks(row_count: int, grown_row_bytes: int) -> int:
+        return sizing.spread(spark.range(row_count), grown_row_bytes).rdd.getNumPartitions()
+
+    assert tasks(10, 2**10) == 1
+    assert tasks(1_000, 2**24) == spark.sparkContext.defaultParallelism
+    assert tasks(10**12, 2**10) == 300

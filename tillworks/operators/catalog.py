@@ -94,21 +94,24 @@ def with_catalog_totals(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.withColumn("_totals", totals).select(*rows.columns, "_totals.*")
 
 
-def fits_snapshot(products: DataFrame) -> bool:
-    """Whether the catalog's measured size is within `spark.tillworks.maxSnapshotBytes`."""
-    limit = int(products.sparkSession.conf.get(SNAPSHOT_BYTES_SETTING, str(DEFAULT_SNAPSHOT_BYTES)))
+def snapshot_bytes(products: DataFrame) -> int:
+    """The measured size of the catalog as one value."""
     text = F.concat_ws("", "name", "category", "brand", "description")
-    size = products.agg(F.sum(F.octet_length(text) + _FIXED_BYTES_PER_PRODUCT)).first()[0]
-    return (size or 0) <= limit
+    return products.agg(F.sum(F.octet_length(text) + _FIXED_BYTES_PER_PRODUCT)).first()[0] or 0
 
 
-def snapshot(products: DataFrame) -> DataFrame:
+def snapshot_limit(spark: SparkSession) -> int:
+    """The most `snapshot_bytes` that one value may take: `spark.tillworks.maxSnapshotBytes`."""
+    return int(spark.conf.get(SNAPSHOT_BYTES_SETTING, str(DEFAULT_SNAPSHOT_BYTES)))
+
+
+def snapshot(products: DataFrame, size: int | None = None) -> DataFrame:
     """One row: the catalog as the list `products`, by ascending id, and its `total_price`.
 
-    One value has to fit in one task, so the size is measured first. Receipts and order lines have
-    no such limit.
+    One value has to fit in one task, so its `size` is measured first, unless the caller has done
+    so. Receipts and order lines have no such limit.
     """
-    if not fits_snapshot(products):
+    if (size or snapshot_bytes(products)) > snapshot_limit(products.sparkSession):
         raise CatalogTooLarge(
             f"the catalog exceeds {SNAPSHOT_BYTES_SETTING}; store bulk orders as order lines"
         )

@@ -10,7 +10,13 @@ from tillworks.functions.columns import once
 from tillworks.functions.json_text import has_key, json_number, strict_json, typed_member
 from tillworks.functions.times import MINUTE, seconds
 from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
-from tillworks.operators.catalog import fits_snapshot, snapshot, unroll, with_catalog_totals
+from tillworks.operators.catalog import (
+    snapshot,
+    snapshot_bytes,
+    snapshot_limit,
+    unroll,
+    with_catalog_totals,
+)
 from tillworks.operators.ordered import fold_earlier, with_lags, with_position
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import join_lookup
@@ -98,8 +104,9 @@ def single_orders(requests: DataFrame) -> DataFrame:
 
 def embed_catalog(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """A ledger row with the whole catalog and its total for each request_id, user_name and ts."""
-    frozen = snapshot(catalog).select(F.struct("products", "total_price")).scalar()
-    buyers = spread(orders.select("request_id", "user_name", "ts"))
+    size = snapshot_bytes(catalog)
+    frozen = snapshot(catalog, size).select(F.struct("products", "total_price")).scalar()
+    buyers = spread(orders.select("request_id", "user_name", "ts"), size)
     return _ledger_rows(
         buyers.withColumn("_catalog", frozen),
         products=F.col("_catalog.products"),
@@ -133,9 +140,10 @@ def _lines_by_page(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_lines(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accepted bulk orders as flat lines, one per product, numbered by ascending product id."""
-    orders = spread(accepted(requests, BULK_ENDPOINT).select("request_id", "user_name"))
+    size = snapshot_bytes(catalog)
+    orders = spread(accepted(requests, BULK_ENDPOINT).select("request_id", "user_name"), size)
     items = catalog.select("id", "name", "price")
-    if fits_snapshot(catalog):
+    if size <= snapshot_limit(catalog.sparkSession):
         listed = items.agg(F.sort_array(F.collect_list(F.struct(*items.columns)))).scalar()
         lines = unroll(orders.withColumn("products", listed), *orders.columns)
     else:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark cuts files into a split per core, but by default into none smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-# Less input than this is not worth a task and an output file, even if it grows a thousandfold.
-_SMALLEST_SHARE_BYTES = 16 * 2**10
+# Less output than this is not worth a task and a file of its own.
+_SMALLEST_OUTPUT_BYTES = 16 * 2**20
+# Rows are taken to be this small when stored, which errs towards more tasks.
+_STORED_ROW_BYTES = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,14 +44,14 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(_cores(rows)) if _leaves_cores_idle(rows) else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, grown_row_bytes: int | None = None) -> DataFrame:
     """Deal rows out evenly ahead of a step that multiplies their size.
 
-    Spark sizes tasks by their input, and would leave each with far too much output. A small
-    micro-batch still gets few tasks, so that it does not write a file for every core of a cluster.
+    Spark sizes tasks by their input, and would leave each with far too much output. Given the size
+    to which a row grows, a small micro-batch is spared a file for every core of the cluster.
     """
-    tasks = 0 if _leaves_cores_idle(rows) else shuffle_tasks(rows.sparkSession)
-    tasks = max(tasks, _cores(rows))
-    if not rows.isStreaming:
-        tasks = min(tasks, 1 + estimated_bytes(rows) // _SMALLEST_SHARE_BYTES)
+    tasks = max(_cores(rows), 0 if _leaves_cores_idle(rows) else shuffle_tasks(rows.sparkSession))
+    if grown_row_bytes is not None and not rows.isStreaming:
+        output_bytes = estimated_bytes(rows) // _STORED_ROW_BYTES * grown_row_bytes
+        tasks = min(tasks, 1 + output_bytes // _SMALLEST_OUTPUT_BYTES)
     return rows.repartition(tasks)
