@@ -90,10 +90,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _hubs(links: DataFrame) -> dict[str, dict[int, int]]:
+def _hubs(links: DataFrame) -> dict[str, DataFrame | None]:
     """The `hot_keys` at each end of links that are too many to broadcast."""
     is_small = fits_broadcast(links)
-    return {end: {} if is_small else hot_keys(links, [end]) for end in ("member", "place")}
+    return {end: None if is_small else hot_keys(links, [end]) for end in ("member", "place")}
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:

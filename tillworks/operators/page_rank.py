@@ -79,7 +79,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
     session = _stepping_session(edges.sparkSession, edge_count)
     transitions = materialize(_transitions(edges, damping), "transitions", session)
     is_small = fits_broadcast(transitions)
-    hubs = {} if is_small else hot_keys(transitions, ["id"])
+    hubs = None if is_small else hot_keys(transitions, ["id"])
 
     is_own = F.col("share") == 0
     new_score = 1 + F.sum(F.col("share") * F.col("score"))

@@ -1,8 +1,9 @@
-"""Choosing join strategies and task counts by the size of the data, without running a job."""
+"""Choosing join strategies and task counts by the size of the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark cuts files into a split per core, but by default into none smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -18,9 +19,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Parquet stores repeated lists in next to no space, so lists are decoded and measured.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    size = estimated_bytes(table)
+    lists = [name for name, kind in table.dtypes if "array<" in kind]
+    if size <= limit and lists:
+        size += table.agg(F.sum(F.octet_length(F.to_json(F.struct(*lists))))).first()[0] or 0
+    return size <= limit
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +14,14 @@ from tillworks.sources.tables import materialize
 HOT_KEY_ROWS_SETTING = "spark.tillworks.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Only the busiest keys are salted. Each of the others has under a thousandth of the rows and is
-# joined the ordinary way.
-_MOST_HOT_KEYS = 1_000
+# A key with less than this share of a task's rows cannot unbalance the tasks.
+_HARMLESS_SHARE = 1 / 64
 # Parts are hashed to tasks, and several small ones even out better than a single large one.
 _SALTS_PER_TASK = 4
 # Maps and variants have no hash, and a floating-point sum may differ when it is computed again.
 _UNSTABLE_TYPES = r"\b(?:map|variant|float|double)\b"
+# A bitmap of keys has this many words of 64 bits at most, whatever the number of keys.
+_BITMAP_WORDS = 2**20
 
 
 def measured(summary: DataFrame, label: str) -> DataFrame:
@@ -38,44 +37,58 @@ def one_per_request(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["request_id"])
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key with more rows than one task should join, and its number of parts."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    tasks = shuffle_tasks(rows.sparkSession)
-    counts = rows.groupBy(F.xxhash64(*keys)).count()
-    busiest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    return {
-        key_hash: _SALTS_PER_TASK * min(tasks, math.ceil(count / limit))
-        for key_hash, count in busiest.collect()
-    }
+def _row_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _deal_salts(rows: DataFrame, salts: Column) -> DataFrame:
-    """Add `_salt`, dealing each task's rows out in turn over their number of `salts`.
+def _hot_among(counts: DataFrame, key_hash: Column) -> DataFrame | None:
+    limit, tasks = _row_limit(counts), shuffle_tasks(counts.sparkSession)
+    large = counts.where(F.col("count") > limit).select(key_hash.alias("_hash"), "count")
+    if not (total := large.agg(F.sum("count")).first()[0]):
+        return None
+    parts = _SALTS_PER_TASK * F.least(F.lit(tasks), F.ceil(F.sum("count") / limit))
+    hot = large.where(F.col("count") > _HARMLESS_SHARE * total / tasks)
+    return materialize(hot.groupBy("_hash").agg(parts.alias("_parts")), "hot-keys")
 
-    Unlike a hash of the row, that also splits identical copies. Hot rows are put in a fixed order
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The `_hash` of each key that is too much for one task, and its `_parts`; None if none is.
+
+    A hot key has over a 64th of a task's rows, so there are at most 64 for each task, which is safe
+    to broadcast.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    large = materialize(counts.where(F.col("count") > _row_limit(rows)), "large-keys")
+    return _hot_among(large, F.col("key"))
+
+
+def _deal_salts(rows: DataFrame) -> DataFrame:
+    """Add `_salt`, dealing each task's rows out in turn over their number of `_parts`.
+
+    Unlike a hash of the row, that also splits identical copies. The rows are put in a fixed order
     first, so a lost task deals them out alike when it runs again, however its input arrives.
     """
     stable = [name for name, kind in rows.dtypes if not re.search(_UNSTABLE_TYPES, kind)]
-    in_order = rows.sortWithinPartitions(F.when(salts > 1, F.xxhash64(*stable)))
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    return in_order.withColumn("_salt", turn % salts)
+    in_order = rows.sortWithinPartitions("_hash", F.xxhash64(*stable))
+    return in_order.withColumn("_salt", turn % F.col("_parts"))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
     """Join with the rows of `hot_keys` split into parts, and their partners copied to each part."""
-    if not hot:
+    if hot is None:
         return rows.join(table, list(keys), how)
-    hashes_by_parts = defaultdict(list)
-    for key_hash, parts in hot.items():
-        # Rounding up to a power of two keeps the expression short, however many keys are hot.
-        hashes_by_parts[1 << (parts - 1).bit_length()].append(key_hash)
-    choices = (F.when(F.xxhash64(*keys).isin(some), n) for n, some in hashes_by_parts.items())
-    salts = F.coalesce(*choices, F.lit(1))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _deal_salts(rows, salts).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+    def against_hot(side: DataFrame, kind: str) -> DataFrame:
+        return side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", kind)
+
+    cold = against_hot(rows, "anti").withColumn("_salt", F.lit(0))
+    dealt = _deal_salts(against_hot(rows, "inner")).drop("_parts").unionByName(cold).drop("_hash")
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    copied = against_hot(table, "left").withColumn("_salt", salts).drop("_hash", "_parts")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -84,8 +97,39 @@ def join_lookup(
     """Join many `rows` to a `table` with one row per key: inner, left, semi or anti.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, with hot keys
-    salted. The key columns must have the same types on both sides.
+    salted; finding them reads the key columns of `rows` once more. The key columns must have the
+    same types on both sides.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how, {} if rows.isStreaming else hot_keys(rows, keys))
+    return salted_join(rows, table, keys, how, None if rows.isStreaming else hot_keys(rows, keys))
+
+
+def join_summary(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, min_rows: int = 1
+) -> DataFrame:
+    """Add the `count` and `aggregates` of each row's key; keys under `min_rows` lose their rows.
+
+    A window would hold all rows of a key in one task. Here the counts show which keys to salt.
+    """
+    summary = rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates)
+    summary = materialize(summary.where(F.col("count") >= min_rows), "key-summary")
+    hot = None if fits_broadcast(summary) else _hot_among(summary, F.xxhash64(*keys))
+    return salted_join(rows, summary, keys, "inner", hot)
+
+
+def split_by_bitmap(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose key may be in `table`, and those whose key surely is not.
+
+    Where few wide rows have a partner, only the first need to be shuffled. The bitmap of the keys'
+    hashes has a fixed size. With tens of millions of keys it fills up, and then spares few rows.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
+    bit = F.pmod(key_hash, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
