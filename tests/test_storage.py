@@ -71,9 +71,10 @@ def _session(master: str, checkpoint_dir: str | None) -> SimpleNamespace:
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
 
 
-def test_scratch_lies_in_the_folder_that_the_cluster_names():
-    scratch = folders.scratch_folder(_session("yarn", "hdfs:///shared/"), "edges")
-    assert scratch.startswith("hdfs:///shared/tillworks/app/edges-")
+def test_scratch_is_a_qualified_path_in_the_folder_that_the_cluster_names(spark):
+    session = _session("yarn", "/shared/")
+    session._jvm, session._jsc = spark._jvm, spark._jsc
+    assert folders.scratch_folder(session, "edges").startswith("file:/shared/tillworks/app/edges-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _qualified(spark: SparkSession, path: str):
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system spelled out, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location)
+    return file_system.makeQualified(location).toString()
 
 
 def _glob(spark: SparkSession, pattern: str):
@@ -38,7 +40,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name one location."""
-    return _qualified(spark, first).equals(_qualified(spark, second))
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
@@ -59,6 +61,17 @@ def name_within(spark: SparkSession, folder: str) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
+def move(spark: SparkSession, staged: str, target: str) -> None:
+    """Give a folder that this run has staged its final name, which must still be free."""
+    file_system, source = _locate(spark, staged)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    renamed = not file_system.exists(destination) and file_system.rename(source, destination)
+    # Renaming onto a folder that appeared a moment ago moves the source inside it.
+    if not renamed or exists(spark, f"{target}/{source.getName()}"):
+        raise FileExistsError(f"another run has written {target}")
+
+
 @contextmanager
 def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes `parent/name` once the block has succeeded.
@@ -66,24 +79,25 @@ def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     Readers see all of the folder or none of it. Like the checkpoints of Structured Streaming,
     this needs a file system that renames folders atomically.
     """
-    hidden = f"_staging-{uuid.uuid4().hex}"
-    yield f"{parent}/{hidden}"
-    file_system, source = _locate(spark, f"{parent}/{hidden}")
-    _, target = _locate(spark, f"{parent}/{name}")
-    renamed = not file_system.exists(target) and file_system.rename(source, target)
-    # Renaming onto a folder that appeared a moment ago moves the source inside it.
-    if not renamed or exists(spark, f"{parent}/{name}/{hidden}"):
-        raise FileExistsError(f"another run has written {parent}/{name}")
+    hidden = f"{parent}/_staging-{uuid.uuid4().hex}"
+    yield hidden
+    move(spark, hidden, f"{parent}/{name}")
     _log.info("wrote %s/%s", parent, name)
 
 
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="tillworks-")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under the shared folder that the cluster names in `spark.checkpoint.dir`."""
+    """A new, qualified path under the shared folder that `spark.checkpoint.dir` names.
+
+    Only a session that runs in one process, and names no such folder, gets a temporary one.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-        root = context.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    root = qualified(spark, root or f"file:{_local_scratch_root()}")
     return f"{root.rstrip('/')}/tillworks/{context.applicationId}/{label}-{uuid.uuid4().hex}"

@@ -117,6 +117,14 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return read_table(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
+@contextmanager
+def publishing(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Yield `rows` as stored out of sight, and publish them only if the block succeeds."""
+    with next_version(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/part-*")
+
+
 def add_batch(
     spark: SparkSession, path: str, batch: str, write: Callable[[str], None], divided: bool = False
 ) -> None:
