@@ -15,6 +15,8 @@ from tests.support import assert_same_rows, frame, rows_of
 from tillworks.functions.counting import distinct_ids, id_range
 from tillworks.operators import graphs, ordered, skew
 from tillworks.operators.page_rank import page_rank
+from tillworks.operators.sizing import fits_broadcast
+from tillworks.sources.tables import materialize
 
 
 def whole_key():
@@ -72,6 +74,22 @@ def test_salted_lookups_equal_plain_joins(spark, sequences, how, as_on_a_cluster
     )
 
 
+def test_a_summary_joins_like_a_window(sequences, as_on_a_cluster):
+    whole = Window.partitionBy("key")
+    expected = sequences.select("*", F.count("*").over(whole).alias("n"), F.max("step").over(whole))
+    summed = skew.join_summary(sequences, ["key"], F.max("step").alias("last"), min_rows=200)
+    assert_same_rows(summed, expected.where("n >= 200"))
+
+
+@pytest.mark.parametrize(("words", "spared"), [(1, 0), (2**20, 888)], ids=["full", "sparse"])
+def test_the_bitmap_spares_only_rows_without_a_partner(spark, monkeypatch, words, spared):
+    monkeypatch.setattr(skew, "_BITMAP_WORDS", words)
+    rows = spark.range(-500, 500)
+    maybe, rest = skew.split_by_bitmap(rows, spark.range(-9000, 9000, 9), ["id"])
+    assert_same_rows(maybe.union(rest), rows)
+    assert rest.count() >= spared and rest.where("id % 9 = 0").isEmpty()
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster, configure):
     configure({"spark.sql.shuffle.partitions": 32})
     rows = spark.range(0, 32_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id) AS id")
@@ -130,10 +148,50 @@ def test_lost_shuffle_output_changes_no_row(spark, sequences, as_on_a_cluster):
 def test_partners_are_copied_in_proportion_to_a_keys_rows(spark, configure):
     configure({skew.HOT_KEY_ROWS_SETTING: 100, "spark.sql.shuffle.partitions": 50})
     rows = spark.range(3_000).selectExpr("if(id < 2000, 0, if(id < 2200, 1, id)) AS id")
-    warm, hot = sorted(skew.hot_keys(rows, ["id"]).values())
+    warm, hot = sorted(parts for _, parts in rows_of(skew.hot_keys(rows, ["id"])))
     assert hot == 10 * warm
 
 
+def test_every_hot_key_is_spread_however_many_there_are(spark, as_on_a_cluster, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    rows = spark.range(1_500 * 40).selectExpr("id DIV 40 AS id")
+    joined = skew.join_lookup(rows, spark.range(1_500), ["id"], "inner")
+    placements = set(rows_of(joined.select("id", F.spark_partition_id())))
+    tasks_per_key = Counter(id for id, _ in placements)
+    assert len(tasks_per_key) == 1_500 and min(tasks_per_key.values()) > 8
+
+
+def test_repeated_lists_are_judged_by_their_decoded_size(spark, configure):
+    lists = spark.range(300).selectExpr("id", "array_repeat(repeat('x', 100), 100) AS items")
+    stored = materialize(lists, "lists")
+    configure({"spark.sql.autoBroadcastJoinThreshold": 2**20})
+    assert fits_broadcast(stored.select("id")) and not fits_broadcast(stored)
+
+
+def test_copies_go_while_the_latest_value_is_carried(spark, any_block_size):
+    rows = [("a", 1, 1), ("a", 2, None), ("a", 70, 70), ("a", 71, None), ("b", 71, None)]
+    lines = frame(spark, rows * 3, "key string, step int, seen int")
+    assert_same_rows(
+        ordered.carry_latest(lines, ["key"], "step", "seen"),
+        [("a", 1, None), ("a", 2, 1), ("a", 70, 1), ("a", 71, 70), ("b", 71, None)],
+    )
+
+
+def test_the_lowest_value_in_force_among_overlapping_periods(spark, as_on_a_cluster):
+    dice = random.Random(3)
+    periods = [
+        (dice.choice("aaab"), dice.randrange(99), since, since + dice.choice([1, 2, 9, 70]))
+        for since in dice.choices(range(600), k=150)
+    ]
+    expected = {
+        (key, ts, min((v for k, v, a, b in periods if k == key and a <= ts < b), default=None))
+        for key, _, *ends in periods
+        for ts in ends
+    }
+    rows = frame(spark, periods, "key string, value int, since int, until int")
+    assert_same_rows(ordered.lowest_in_force(rows, ["key"]), expected)
+
+
 def test_ids_are_counted_exactly_across_ranges_and_signs(spark):
     ids = [*range(-130, 130), 2**63 - 1, -(2**63), 2**40, 2**40 + 64]
     rows = frame(spark, zip(ids + ids[::3]), "id bigint")

@@ -14,6 +14,7 @@ from tillworks.functions.columns import as_column
 MICROS_PER_SECOND = 1_000_000
 MINUTE = 60
 HOUR = 3600
+DAY = 24 * HOUR
 
 # How the shop's services print a time: six fraction digits, or none if all of them are zero.
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{6})?"

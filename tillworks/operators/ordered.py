@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import as_column
 from tillworks.operators.sizing import estimated_bytes
+from tillworks.operators.skew import join_lookup
 from tillworks.sources.tables import materialize
 
 # monotonically_increasing_id() keeps a row's position in its partition in this many low bits.
@@ -70,19 +71,17 @@ def with_lags(
     )
 
 
-def fold_earlier(
-    rows: DataFrame, keys: Sequence[str], position: Column | str, **folds: Callable[[str], Column]
+def _folded(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column | str,
+    folds: dict[str, Callable[[str], Column]],
 ) -> DataFrame:
-    """Replace each `column=aggregate` by that aggregate over the key's rows at lower positions.
-
-    The aggregate must be one that also combines its own results: `F.sum` for running totals, or
-    `F.max` of a struct led by the position to carry the latest value forward. Each block starts
-    from an opening balance, so only one row per block enters the window that spans the key.
-    """
     before = (Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
     # An opening balance has no position, which sorts it first.
-    within = Window.partitionBy("_block", *keys).orderBy("_position").rowsBetween(*before)
+    in_block = Window.partitionBy("_block", *keys).orderBy("_position")
+    within = in_block.rowsBetween(*before)
 
     place = as_column(position)
     blocks = rows.withColumns({"_position": place, "_block": F.floor(place / _block_size(rows))})
@@ -95,11 +94,63 @@ def fold_earlier(
     return (
         blocks.unionByName(opening_balances, allowMissingColumns=True)
         .withColumns({name: fold(name).over(within) for name, fold in folds.items()})
+        .withColumn("_is_copy", F.lag("_position").over(in_block).eqNullSafe(F.col("_position")))
         .where(F.col("_position").isNotNull())
         .drop("_position", "_block")
     )
 
 
+def fold_earlier(
+    rows: DataFrame, keys: Sequence[str], position: Column | str, **folds: Callable[[str], Column]
+) -> DataFrame:
+    """Replace each `column=aggregate` by that aggregate over the key's rows at lower positions.
+
+    The aggregate must be one that also combines its own results: `F.sum` for running totals, or
+    `F.max` of a struct led by the position to carry the latest value forward. Each block starts
+    from an opening balance, so only one row per block enters the window that spans the key.
+    `rows` is read twice, so store it first if it is costly.
+    """
+    return _folded(rows, keys, position, folds).drop("_is_copy")
+
+
+def carry_latest(rows: DataFrame, keys: Sequence[str], position: str, *columns: str) -> DataFrame:
+    """`fold_earlier` by `F.max` for rows that may have copies, which go in the same shuffle."""
+    folded = _folded(rows, keys, position, dict.fromkeys(columns, F.max))
+    return folded.where("NOT _is_copy").drop("_is_copy")
+
+
+def lowest_in_force(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At each `ts` at which one of a key's periods begins or ends, the lowest `value` in force.
+
+    A period lasts from `since` to just before `until`. Its stretch of those times is cut into
+    aligned blocks of 1, 2, 4, ... as in a segment tree, and each time looks only at the one block
+    of each size that holds it. So no time is paired with all the periods that cover it.
+    """
+    periods = materialize(periods.withColumn("_period", F.monotonically_increasing_id()), "periods")
+    ends = periods.selectExpr(*keys, "_period", "value", "explode(array(since, until)) AS ts")
+    times = with_position(ends.select(*keys, "ts").distinct(), *keys, "ts")
+    spans = materialize(
+        join_lookup(ends, times, [*keys, "ts"], "inner")
+        .groupBy("_period", "value")
+        .agg(F.min("position").alias("first"), F.max("position").alias("end")),
+        "period-spans",
+    )
+    longest = spans.agg(F.max(F.col("end") - F.col("first"))).first()[0] or 1
+    levels = F.explode(F.lit(list(range(longest.bit_length()))))
+    first, end = F.expr("shiftright(first - 1, level) + 1"), F.expr("shiftright(end, level)")
+    unpaired = F.array(F.when(first % 2 == 1, first), F.when(end % 2 == 1, end - 1))
+    blocks = (
+        spans.withColumn("level", levels)
+        .where(first < end)
+        .withColumn("block", F.explode(F.array_compact(unpaired)))
+        .groupBy("level", "block")
+        .agg(F.min("value").alias("value"))
+    )
+    probes = times.withColumn("level", levels).selectExpr("*", "shiftright(position, level) block")
+    found = join_lookup(probes, blocks, ["level", "block"])
+    return found.groupBy(*keys, "ts").agg(F.min("value").alias("value"))
+
+
 def as_of(
     requests: DataFrame, history: DataFrame, keys: Sequence[str], **folds: Callable[[str], Column]
 ) -> DataFrame:
