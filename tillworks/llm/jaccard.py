@@ -25,7 +25,7 @@ from tillworks.llm.arrays import from_lists
 from tillworks.llm.divide_skip import ShardIndex
 from tillworks.llm.shingles import candidate_sets, shingle_sets
 from tillworks.operators.graphs import connected_components
-from tillworks.operators.skew import join_lookup
+from tillworks.operators.skew import join_lookup, join_summary, split_by_bitmap
 from tillworks.sources.tables import materialize
 
 SHARD_POSTINGS = 100_000
@@ -59,33 +59,28 @@ class _ShardedIndex:
         """
         top, bottom = self.threshold.as_integer_ratio()
         postings = self.sets.select("digest", "size", F.explode("shingles").alias("shingle"))
-        lengths = postings.groupBy("shingle").count().where(F.col("count") > 1)
         longest_first = Window.partitionBy("digest").orderBy(F.desc("count"), "shingle")
         reach = F.floor((F.col("rest") * (top + bottom) - F.col("size") * top) / top)
         short = materialize(
-            join_lookup(postings, materialize(lengths, "list-lengths"), ["shingle"], "inner")
+            join_summary(postings, ["shingle"], min_rows=2)
             .withColumn("rest", F.row_number().over(longest_first).cast("long"))
             .where(F.col("rest") * bottom >= F.col("size") * top)
             .select("shingle", "digest", "size", reach.alias("reach")),
             "short-postings",
         )
-        centrality = F.struct(F.col("reach") / F.col("size"), "digest")
-        pivots = (
-            short.groupBy("shingle")
-            .agg(F.max_by("digest", centrality).alias("pivot"), F.count("*").alias("count"))
-            .where(F.col("count") > 1)
-            .drop("count")
-        )
-        return materialize(join_lookup(short, pivots, ["shingle"], "inner"), "short-lists")
+        pivot = F.max_by("digest", F.struct(F.col("reach") / F.col("size"), "digest"))
+        listed = join_summary(short, ["shingle"], pivot.alias("pivot"), min_rows=2)
+        return materialize(listed.drop("count"), "short-lists")
 
     def _deal_members(self) -> DataFrame:
         """Each set's `pivot` and `shard`. The followers of a pivot stay together while they fit."""
         favourite = F.mode("pivot", deterministic=True).alias("pivot")
-        members = materialize(self.short_lists.groupBy("digest", "size").agg(favourite), "followers")
+        members = self.short_lists.groupBy("digest", "size").agg(favourite)
+        members = materialize(members, "followers")
         parts = F.ceil(F.sum("size") / self.shard_postings).alias("parts")
         shards = members.agg(parts).first()[0] or 1
         shard = F.pmod(F.xxhash64("pivot", F.pmod("digest", "parts")), F.lit(shards))
-        dealt = join_lookup(members, members.groupBy("pivot").agg(parts), ["pivot"], "inner")
+        dealt = join_summary(members, ["pivot"], parts)
         columns = ["digest", "size", "pivot", shard.alias("shard"), F.col("digest").alias("label")]
         return materialize(dealt.select(*columns), "shard-members")
 
@@ -141,10 +136,12 @@ class _ShardedIndex:
             return pa.table({"src": src[src != dst], "dst": dst[src != dst]})
 
         def placed(rows: DataFrame, copy: Column, is_query: bool) -> DataFrame:
-            columns = ["digest", "label", "shard", copy.alias("copy"), F.lit(is_query).alias("is_query")]
-            return join_lookup(rows, copies, ["shard"], "inner").select(*columns)
+            return join_lookup(rows, copies, ["shard"], "inner").select(
+                "digest", "label", "shard", copy.alias("copy"), F.lit(is_query).alias("is_query")
+            )
 
-        copies = queries.groupBy("shard").agg(F.ceil(F.sum("size") / self.shard_postings).alias("n"))
+        needed = F.ceil(F.sum("size") / self.shard_postings)
+        copies = queries.groupBy("shard").agg(needed.alias("n"))
         return materialize(
             placed(members, F.explode(F.sequence(F.lit(0), F.col("n") - 1)), is_query=False)
             .union(placed(queries, F.pmod(F.xxhash64("digest"), "n"), is_query=True))
@@ -178,7 +175,8 @@ def jaccard_links(
     profiles, index = _profile_and_index(documents, width, threshold, shard_postings)
     links = index.search(index.members, index.open_queries(index.members))
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return profiles.where(F.col("size") > 0).select("doc_id", "digest"), links.select(*ends).distinct()
+    membership = profiles.where(F.col("size") > 0).select("doc_id", "digest")
+    return membership, links.select(*ends).distinct()
 
 
 def jaccard_components(
@@ -205,9 +203,8 @@ def jaccard_components(
 
     joined = join_lookup(profiles, members.select("digest", "label"), ["digest"])
     labelled = materialize(joined.withColumn("label", F.coalesce("label", "digest")), "set-labels")
-    names = labelled.groupBy("label").agg(F.min("doc_id").alias("first_id"))
     component = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return join_lookup(labelled, names, ["label"]).select(
+    return join_summary(labelled, ["label"], F.min("doc_id").alias("first_id")).select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), "version"
     )
 
@@ -218,10 +215,16 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     Rows that are equal in doc_id and text count as one. Rows without an id go if their component
     has a row with one, and else stay.
     """
-    components = jaccard_components(documents, width, threshold)
-    identity = [F.xxhash64("doc_id").alias("id_hash"), "version"]
-    copies = components.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*identity)
-    rows = documents.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    keys = ["id_hash", "version"]
-    distinct = rows.select(*identity, "row").dropDuplicates(keys)
-    return distinct.join(materialize(copies, "near-copies"), keys, "anti").select("row.*")
+    keys, id_hash = ["id_hash", "version"], F.xxhash64("doc_id").alias("id_hash")
+    affected = materialize(
+        jaccard_components(documents, width, threshold)
+        .groupBy(id_hash, "version", F.expr("doc_id <=> component_id").alias("stays"))
+        .count()
+        .where("count > 1 OR NOT stays"),
+        "near-copies",
+    )
+    rows = documents.select(id_hash, F.struct("*").alias("row"))
+    doubtful, clean = split_by_bitmap(rows, affected, ["id_hash"])
+    distinct = doubtful.withColumn("version", F.xxhash64("row.text")).dropDuplicates(keys)
+    kept = distinct.join(affected.where("NOT stays"), keys, "anti")
+    return clean.select("row.*").union(kept.select("row.*"))

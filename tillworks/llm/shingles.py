@@ -28,7 +28,7 @@ from tillworks.llm.arrays import (
     window_hashes,
 )
 from tillworks.llm.text import Texts, batch_slices
-from tillworks.operators.skew import join_lookup
+from tillworks.operators.skew import join_lookup, split_by_bitmap
 from tillworks.sources.tables import materialize
 
 
@@ -125,6 +125,7 @@ def candidate_sets(
         .where(may_link | (F.col("rows") > 1))
         .select("owner")
     )
-    passed = join_lookup(texts, materialize(owners, "screened"), ["owner"], "semi")
+    owners = materialize(owners, "screened")
+    passed = join_lookup(split_by_bitmap(texts, owners, ["owner"])[0], owners, ["owner"], "semi")
     sets = shingle_sets(passed, width, with_shingles=True).where(F.col("size") > 0)
     return materialize(sets.drop("owner").dropDuplicates(["digest"]), "shingle-sets")
