@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN, as_lists, mix, row_numbers, run_offsets
 from tillworks.llm.text import Spans, Texts, batch_slices
-from tillworks.operators.skew import join_lookup
+from tillworks.operators.skew import join_lookup, join_summary, split_by_bitmap
 from tillworks.sources.tables import materialize
 
 # A document is its id and the hash of its text, so rows that repeat both are one document.
@@ -39,7 +39,7 @@ def _winnow(
     trimmed = Spans(words.starts[first_words[:-1]], words.ends[first_words[1:] - 1], lines.offsets)
     hashes, document = texts.hashes(trimmed), row_numbers(lines.offsets)
     breaks = np.flatnonzero(texts.data == ord("\n"))
-    number = np.searchsorted(breaks, lines.starts) - np.searchsorted(breaks, texts.offsets)[document]
+    number = breaks.searchsorted(lines.starts) - breaks.searchsorted(texts.offsets)[document]
 
     first = np.arange(len(hashes))
     end = np.minimum(first + min_lines, np.searchsorted(first_words, first_words[:-1] + min_words))
@@ -58,7 +58,8 @@ def _winnow(
         longer = np.flatnonzero(first + step <= last)
         line = first[longer] + step
         content[longer] = mix(content[longer] * GOLDEN + hashes[line])
-        selected[longer] = np.where(hashes[line] <= hashes[selected[longer]], line, selected[longer])
+        is_lower = hashes[line] <= hashes[selected[longer]]
+        selected[longer[is_lower]] = line[is_lower]
 
     order = np.argsort(selected, kind="stable")
     runs, first, last = run_offsets(selected[order]), first[order], last[order]
@@ -93,18 +94,10 @@ def repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: int = 20)
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
     positions = materialize(_fingerprints(documents, min_lines, min_words), "line-fingerprints")
-    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    met = join_lookup(positions, materialize(shared, "shared-lines"), ["fingerprint"], "semi")
+    met = join_summary(positions, ["fingerprint"], min_rows=2)
     extended = materialize(met.select(*_DOCUMENT, F.inline("extensions")), "line-extensions")
-
     place = F.struct(*_DOCUMENT, "first")
-    origins = (
-        extended.groupBy("content")
-        .agg(F.min(place).alias("origin"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
-    matched = join_lookup(extended, materialize(origins, "line-origins"), ["content"], "inner")
+    matched = join_summary(extended, ["content"], F.min(place).alias("origin"), min_rows=2)
 
     along = Window.partitionBy(*_DOCUMENT).orderBy("first", "last")
     reached = F.max("next").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -150,13 +143,15 @@ def remove_repeated_lines(
     id are ordered by their hash. Other columns are kept, but one named like `report` is replaced.
     """
     run = F.struct("first", "last", "source_doc_id")
-    cuts = (
+    cuts = materialize(
         repeated_runs(documents, min_lines, min_words)
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
+        .agg(F.sort_array(F.collect_list(run)).alias("runs")),
+        "line-cuts",
     )
     rows = documents.select(*_identity(), F.struct("*").alias("row"))
-    joined = join_lookup(rows, materialize(cuts, "line-cuts"), _DOCUMENT)
+    touched, clean = split_by_bitmap(rows, cuts, ["doc_id"])
+    joined = join_lookup(touched, cuts, _DOCUMENT).unionByName(clean, allowMissingColumns=True)
     text, runs = F.col("row.text"), F.col("runs")
     row = (
         F.col("row")
