@@ -60,8 +60,8 @@ class _Stock:
         supply = np.minimum(left[shorter], left[gap - shorter]) // (1 + (2 * shorter == gap))
         if not supply.any():
             return []
-        # The most even pair spares the short pieces, which alone can fill small gaps.
-        length = int(shorter[np.argmax(supply > 0)])
+        # Taking the most plentiful pair leaves the widest choice for later gaps.
+        length = int(shorter[supply.argmax()])
         return [gap - length, length]
 
     def complement(self, gap: int, chosen: list[int]) -> list[int]:
@@ -93,28 +93,36 @@ class _Stock:
         return Pattern(tuple(lengths), copies)
 
 
+def _plan(counts: np.ndarray, spare_short: bool) -> list[Pattern]:
+    stock, capacity = _Stock(counts), len(counts) - 1
+    patterns = [stock.consume([capacity - n, n]) for n in range(1, capacity // 2 + 1)]
+    while chosen := stock.best_fit(capacity, []):
+        while fit := stock.best_fit(gap := capacity - sum(chosen), chosen):
+            exact = stock.complement(gap, chosen)
+            passes_over = spare_short and 2 * gap < capacity and exact[:1] != fit
+            chosen += fit if passes_over or not exact else exact
+        patterns.append(stock.consume(chosen))
+    return [pattern for pattern in patterns if pattern.copies]
+
+
 def plan_sequences(counts: np.ndarray) -> list[Pattern]:
     """Patterns that use up `counts[n]` pieces of each length n. The last n is the capacity.
 
     Two pieces that fill a sequence are always worth joining, so they go first. Then the longest
     piece left opens a sequence and takes an exact complement. Where there is none, it takes the
     best-fitting piece and looks for a complement of the smaller gap.
+
+    Exact complements can use up the short pieces too early. So a second plan fills gaps of under
+    half a sequence only by complements that start with the best fit, and the smaller plan wins.
     """
-    stock, capacity = _Stock(counts), len(counts) - 1
-    patterns = [stock.consume([capacity - n, n]) for n in range(1, capacity // 2 + 1)]
-    while chosen := stock.best_fit(capacity, []):
-        while gap := capacity - sum(chosen):
-            if not (more := stock.complement(gap, chosen) or stock.best_fit(gap, chosen)):
-                break
-            chosen += more
-        patterns.append(stock.consume(chosen))
-    return [pattern for pattern in patterns if pattern.copies]
+    plans = (_plan(counts, spare_short) for spare_short in (False, True))
+    return min(plans, key=lambda plan: sum(pattern.copies for pattern in plan))
 
 
 def cut_pieces(
     documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int
 ) -> DataFrame:
-    """Tokenize each `text`, add `end_id`, and cut what exceeds `capacity`; the first piece is short.
+    """Tokenize each `text`, add `end_id`, and cut from the end into pieces of `capacity`.
 
     Returns doc_id, piece, start, length and `ids`, as little-endian 32-bit numbers. A null or empty
     text is one piece of `end_id` alone. Rows with a null or repeated doc_id are cut like any other.
@@ -182,14 +190,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence_id: its `ids` end to end, and the `doc_ids` and `lengths` of its pieces."""
+    """Per sequence_id: its `ids` end to end, and the `doc_ids` and `lengths` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
