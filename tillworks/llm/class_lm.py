@@ -100,8 +100,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
             yield pa.record_batch(columns)
 
     partial = texts.mapInArrow(count, "word long, group int, count long")
-    totals = partial.groupBy("word").agg(F.min("group").alias("group"), F.sum("count").alias("count"))
-    return materialize(totals, "vocabulary")
+    totals = F.min("group").alias("group"), F.sum("count").alias("count")
+    return materialize(partial.groupBy("word").agg(*totals), "vocabulary")
 
 
 def _count_pairs(texts: DataFrame, frequent: _FrequentWords, units: int, total: int) -> DataFrame:
@@ -142,22 +142,24 @@ def fit_class_model(
     frequent, units = _FrequentWords(words, counts, own_units), own_units + _ENDING_GROUPS
 
     types, total = np.zeros(units), 0
-    for group, count, tokens in vocabulary.groupBy("group").agg(F.count("*"), F.sum("count")).collect():
+    by_group = vocabulary.groupBy("group").agg(F.count("*"), F.sum("count"))
+    for group, count, tokens in by_group.collect():
         types[own_units + group], total = count, total + tokens
     types[: len(groups[:own_units])] = 1
     types -= np.bincount(own_units + groups[:own_units], minlength=units)
 
     contexts = word_contexts(_count_pairs(texts, frequent, units, total), units)
     class_of, bigrams = cluster_words(contexts, units, classes, passes)
-    return ClassModel(vocabulary, frequent, class_of, bigrams, np.bincount(class_of, types, classes))
+    class_types = np.bincount(class_of, types, classes)
+    return ClassModel(vocabulary, frequent, class_of, bigrams, class_types)
 
 
 def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     """For each row: doc_id, n_tokens, n_known, train_tokens, base_score, score and perplexity.
 
     Tokens are the words of `text`, with A-Z in lower case, and one end. Scores are log10
-    probabilities. A null or empty text is the end alone. Every row is scored, whether its id is null
-    or repeated, and other columns are ignored. A model of no text knows no token.
+    probabilities. A null or empty text is the end alone. Every row is scored, even if its id is
+    null or repeated, and other columns are ignored. A model of no text knows no token.
     """
     frequent, class_of = model.frequent, model.class_of
     steps = np.log10(model.transitions() / model.emission_totals())
@@ -189,7 +191,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     rare = (
         join_lookup(rare_words, model.vocabulary.drop("group"), ["word"], "inner")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
     )
     tokens, types = int(model.bigrams.sum()), int(model.class_types.sum())
     emitted = F.col("log_counts") + F.zeroifnull("rare_logs")

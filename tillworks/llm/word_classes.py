@@ -25,6 +25,7 @@ from tillworks.llm.arrays import (
 )
 from tillworks.sources.tables import materialize
 
+_CONTEXTS = "word int, neighbours array<int>, counts array<long>"
 _WORDS_PER_BUCKET = 64
 
 
@@ -46,10 +47,11 @@ def best_class(
     """
     own = doubled * (np.arange(len(bigrams)) == current)
     total, after, before = after.sum(), after - own, before - own
-    rest = bigrams.copy()
+    rest, sizes = bigrams.copy(), bigrams.sum(axis=1)
+    sizes[current] -= total
     rest[current] -= after + own
     rest[:, current] -= before
-    present, diagonal, sizes = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1)
+    present, diagonal = _x_log_x(rest), rest.diagonal()
     rows, columns = _x_log_x(rest + after) - present, _x_log_x(rest + before[:, None]) - present
     gain = rows.sum(axis=1) - rows.diagonal() + columns.sum(axis=0) - columns.diagonal()
     gain += _x_log_x(diagonal + after + before + doubled) - present.diagonal()
@@ -60,8 +62,8 @@ def best_class(
 def word_contexts(pairs: DataFrame, words: int) -> DataFrame:
     """Sum bundles of `pair` (left * words + right) and `count` into a row for each `word`.
 
-    Its `neighbours` are the words after it and, raised by `words`, those before it. Pairs are summed
-    before they are grouped by word, so the most frequent word is a bounded row like any other.
+    Its `neighbours` are the words after it and, raised by `words`, those before it. Pairs are
+    summed before they are grouped by word, so the most frequent word is a bounded row too.
     """
     buckets = 1 + words // _WORDS_PER_BUCKET
 
@@ -82,7 +84,7 @@ def word_contexts(pairs: DataFrame, words: int) -> DataFrame:
         pairs.groupBy("bucket")
         .applyInArrow(unbundled(sum_pairs), "bucket int, pair array<int>, count array<long>")
         .groupBy("bucket")
-        .applyInArrow(unbundled(group_words), "word int, neighbours array<int>, counts array<long>"),
+        .applyInArrow(unbundled(group_words), _CONTEXTS),
         "word-contexts",
     )
 
@@ -91,7 +93,8 @@ def _by_class(
     batch: pa.RecordBatch, class_of: np.ndarray, classes: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
     """Each word of a batch with the `after`, `before` and `doubled` of `best_class`."""
-    (neighbours, offsets), (counts, _) = from_lists(batch["neighbours"]), from_lists(batch["counts"])
+    neighbours, offsets = from_lists(batch["neighbours"])
+    counts, _ = from_lists(batch["counts"])
     sided = np.concatenate([class_of, class_of + classes])
     for word, (first, end) in zip(batch["word"].to_pylist(), pairwise(offsets.tolist())):
         near, often = neighbours[first:end], counts[first:end]
