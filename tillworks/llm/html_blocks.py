@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from string import digits
 from typing import NamedTuple
 
 # Elements by what they mean for text. Any other element is inline.
@@ -40,6 +41,8 @@ _SUSPECT_NAME = re.compile(
     r"replies|reply|share|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)s?(?![a-z])"
 )
 _WORD_JOINT = re.compile("(?<=[a-z])(?=[A-Z])")
+_HUGE_REFERENCE = re.compile("&#[0-9]{99,};?")
+_CUT_TAG = re.compile("(?s)<[A-Za-z/!].*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -49,7 +52,7 @@ class TagPath(NamedTuple):
     parent: int
     is_paragraph: bool
     # How many elements on the path are forms, page headers or named like boilerplate.
-    is_suspect: int
+    suspects: int
     # 0, or the narrowest of MAIN and ARTICLE that the path lies in.
     in_article: int
 
@@ -67,18 +70,35 @@ class Block(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
+    block_tag: str
     path: int
     is_unseen: bool
     is_link: bool
 
 
+class _Names(NamedTuple):
+    """An element's class and id in lower case, and whether they sound like boilerplate."""
+
+    words: str
+    is_suspect: bool
+
+    @classmethod
+    def of(cls, attributes: dict[str, str | None]) -> _Names:
+        if "class" not in attributes and "id" not in attributes:
+            return cls("", False)
+        # Ids often number elements of one kind, which still share a path.
+        names = f"{attributes.get('class') or ''} {(attributes.get('id') or '').strip(digits)}"
+        words = _WORD_JOINT.sub("-", names).lower()
+        return cls(words, bool(_SUSPECT_NAME.search(words)))
+
+
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.paths = [TagPath(0, False, 0, 0)]
         self.blocks: list[Block] = []
         self._path_numbers: dict[tuple, int] = {}
-        self._open = [_Element("", 0, False, False)]
+        self._open = [_Element("", "", 0, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_length = 0
@@ -89,21 +109,18 @@ class _PageReader(HTMLParser):
             self.blocks.append(Block(self._open[-1].path, text, share))
         self._parts, self._link_length = [], 0
 
-    def _path_below(self, number: int, tag: str, attributes: dict[str, str | None]) -> int:
+    def _path_below(self, number: int, tag: str, role: str | None, names: _Names) -> int:
         parent = self.paths[number]
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        names = _WORD_JOINT.sub("-", names).lower() if attributes else ""
-        kind = attributes.get("role") or tag
-        level = {"main": TagPath.MAIN, "article": TagPath.ARTICLE}.get(kind, 0)
+        level = {"main": TagPath.MAIN, "article": TagPath.ARTICLE}.get(role or tag, 0)
+        is_header = tag == "header" or "header" in names.words
         is_suspect = (
-            tag == "form"
-            or ("header" in f"{tag} {names}" and parent.in_article < TagPath.ARTICLE and not level)
-            or ("comment" in names.split() if level else bool(_SUSPECT_NAME.search(names)))
+            "comment" in names.words.split()
+            if level
+            else tag == "form" or names.is_suspect or (is_header and not parent.in_article)
         )
-        suspects, level = parent.is_suspect + is_suspect, max(parent.in_article, level)
+        suspects, level = parent.suspects + is_suspect, max(parent.in_article, level)
         path = TagPath(number, tag in _PARAGRAPHS, suspects, level)
-        # Containers are told apart by their names, less the digits that number them.
-        key = (path, tag, "" if path.is_paragraph else re.sub(r"\d+", "", names))
+        key = (path, tag, "" if path.is_paragraph else names.words)
         if key not in self._path_numbers:
             self._path_numbers[key] = len(self.paths)
             self.paths.append(path)
@@ -111,13 +128,8 @@ class _PageReader(HTMLParser):
 
     def _close_implied(self, tag: str) -> None:
         self.handle_endtag("p")
-        while closed := next(
-            (e.tag for e in self._open[:-9:-1] if e.tag in _BLOCKS),
-            None,
-        ):
-            if closed not in _CLOSES.get(tag, ()):
-                break
-            self.handle_endtag(closed)
+        while self._open[-1].block_tag in _CLOSES.get(tag, ()):
+            self.handle_endtag(self._open[-1].block_tag)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr") and not self._open[-1].is_unseen:
@@ -127,20 +139,23 @@ class _PageReader(HTMLParser):
         if tag in _BLOCKS:
             self._close_implied(tag)
         attributes, outer = dict(attrs), self._open[-1]
+        role, names = attributes.get("role"), _Names.of(attributes)
         is_unseen = (
             outer.is_unseen
             or tag in _UNSEEN
             or tag in _BOILERPLATE
-            or attributes.get("role") in _BOILERPLATE_ROLES
+            or role in _BOILERPLATE_ROLES
             or "hidden" in attributes
             or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+            # Within running text a name says little: highlighted code has its "comments".
+            or (names.is_suspect and tag not in _BLOCKS and outer.block_tag not in _PARAGRAPHS)
         )
-        path = outer.path
+        block_tag, path = outer.block_tag, outer.path
         if tag in _BLOCKS:
             self.end_block()
-            path = path if is_unseen else self._path_below(path, tag, attributes)
+            block_tag, path = tag, path if is_unseen else self._path_below(path, tag, role, names)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, path, is_unseen, is_link))
+        self._open.append(_Element(tag, block_tag, path, is_unseen, is_link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -161,8 +176,10 @@ class _PageReader(HTMLParser):
 def read_page(html: str) -> tuple[list[TagPath], list[Block]]:
     """The paths of a page, and its visible blocks outside menus, footers and asides, in order."""
     reader = _PageReader()
-    # Browsers read marked sections as comments, whereas the parser raises on unknown ones.
-    reader.feed(html.lstrip("﻿").replace("<![", "<!"))
+    # The parser raises on unknown marked sections and on endless numbers, which browsers forgive.
+    html = _HUGE_REFERENCE.sub("\ufffd", html.lstrip("\ufeff").replace("<![", "<!"))
+    end = html.rfind(">") + 1
+    reader.feed(html[:end] + _CUT_TAG.sub("", html[end:]))
     reader.close()
     reader.end_block()
     return reader.paths, reader.blocks

@@ -39,12 +39,12 @@ def _fused_scores(paths: list[TagPath], blocks: list[Block]) -> list[float]:
 
 def _trust(paths: list[TagPath], blocks: list[Block]) -> list[float]:
     """What the markup says of each path: 1 for no objection, 0 for certain boilerplate."""
-    marks_article = any(path.in_article and not path.is_suspect for path in paths)
+    marks_article = any(path.in_article and not path.suspects for path in paths)
     filled = [paths[block.path] for block in blocks]
-    depth = max((path.in_article for path in filled if not path.is_suspect), default=0)
+    depth = max((path.in_article for path in filled if not path.suspects), default=0)
     suspect_trust = 0.0 if marks_article else _SUSPECT_TRUST
     return [
-        suspect_trust**path.is_suspect * (1.0 if path.in_article >= depth else _OUTSIDE_TRUST)
+        suspect_trust**path.suspects * (1.0 if path.in_article >= depth else _OUTSIDE_TRUST)
         for path in paths
     ]
 
