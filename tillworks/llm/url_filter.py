@@ -1,8 +1,8 @@
 """Judge URLs by listed rules and, where none fits, by the words in their host and path.
 
 Names such as `freebetsonline` are split into the likeliest words under a unigram model, and a
-multinomial naive Bayes model scores the words. The word counts and the model stay tables, so neither
-has a size limit, and each distinct host, path and name is worked on once.
+multinomial naive Bayes model scores the words. The word counts and the model stay tables, so
+neither has a size limit, and each distinct host, path and name is worked on once.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,8 @@ BLOCKED_TERMS = (
 )
 
 _LONGEST_WORD = 24
-# An unknown piece costs as much as a word seen once, and this many nats for each of its letters.
-_UNKNOWN_LETTER_COST = math.log(10)
+# One word in a hundred is taken to be unknown, and to be spelled with any of the 26 letters.
+_UNKNOWN_COST, _LETTER_COST = math.log(100), math.log(26)
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -45,7 +46,7 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """Log odds of blocking: the `prior`, and a table of each `field` and `word` and its `weight`."""
+    """Log odds of blocking: the `prior`, and the `weight` of each `field` and `word`."""
 
     prior: float
     weights: DataFrame
@@ -61,6 +62,7 @@ def host_and_path(url: str = "url") -> list[Column]:
 def count_words(texts: DataFrame, known_words: Sequence[str] = ()) -> DataFrame:
     """Each run of the letters a-z in the column `text`, in lower case, as `word` with its `count`.
 
+    Labels of host names are left out, or each joined name would be a word of its own.
     `known_words` count as if they made up a ten-thousandth of the text, at the least.
     """
 
@@ -69,7 +71,11 @@ def count_words(texts: DataFrame, known_words: Sequence[str] = ()) -> DataFrame:
             texts = texts.lowered()
             is_letter = texts.within("a", "z")
             starts, ends, _ = texts.runs(is_letter)
-            counts = as_binaries(texts.data[is_letter], offsets_of(ends - starts)).value_counts()
+            runs = as_binaries(texts.data[is_letter], offsets_of(ends - starts))
+            data, is_letter = np.pad(texts.data, (0, 2)), np.pad(is_letter, (0, 2))
+            is_letter[texts.offsets] = False
+            in_host = (data[ends] == ord(".")) & is_letter[ends + 1]
+            counts = runs.filter(~in_host).value_counts()
             words = counts.field("values").cast(pa.string())
             batch = pa.record_batch({"word": words, "count": counts.field("counts")})
             yield batch.filter(pc.less_equal(pc.binary_length(words), _LONGEST_WORD))
@@ -85,13 +91,12 @@ def count_words(texts: DataFrame, known_words: Sequence[str] = ()) -> DataFrame:
 
 def viterbi_split(name: str, counts: dict[str, int], total: int) -> list[str]:
     """The likeliest words that spell `name`, given the counts of those that it contains."""
-    word_cost = math.log(total + 2)
     costs, starts = [0.0], [0]
 
     def cost_via(start: int, end: int) -> float:
         count = counts.get(name[start:end])
-        rarity = -math.log(count) if count else _UNKNOWN_LETTER_COST * (end - start)
-        return costs[start] + word_cost + rarity
+        own = math.log(total / count) if count else _UNKNOWN_COST + _LETTER_COST * (end - start)
+        return costs[start] + own
 
     for end in range(1, len(name) + 1):
         cost, start = min((cost_via(s, end), s) for s in range(max(0, end - _LONGEST_WORD), end))
@@ -127,11 +132,12 @@ def _segment(names: DataFrame, lexicon: DataFrame) -> DataFrame:
         words = [viterbi_split(name, dict(known or ()), total) for name, known in pairs]
         return pa.array(words, pa.list_(pa.string()))
 
-    return names.join(lattices, "key", "left").select("name", split("name", "counts").alias("words"))
+    words = split("name", "counts").alias("words")
+    return names.join(lattices, "key", "left").select("name", words)
 
 
 def url_words(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """A row for each `word` of each distinct host and path (`field`, `part`) in the column `url`.
+    """Each distinct `word` of each distinct host and path (`field`, `part`) in the column `url`.
 
     Runs of letters are split by the `lexicon` (word, count); digits and signs only part them.
     """
@@ -142,7 +148,8 @@ def url_words(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
     names = materialize(names, "url-parts")
     segments = materialize(_segment(names.select("name"), lexicon), "url-segments")
     words = join_lookup(names, segments, ["name"], "inner")
-    return materialize(words.select("field", "part", F.explode("words").alias("word")), "url-words")
+    words = words.select("field", "part", F.explode("words").alias("word"))
+    return materialize(words.distinct(), "url-words")
 
 
 def _attach(rows: DataFrame, by_part: DataFrame, column: str) -> DataFrame:
@@ -185,8 +192,8 @@ def fit_url_model(labelled: DataFrame, words: DataFrame, smoothing: float = 0.01
         own = F.coalesce(F.try_divide(side, f"all_{side}"), pooled)
         return F.log((1 - smoothing) * own + smoothing * pooled)
 
-    weight = log_likelihood("bad") - log_likelihood("good")
-    weights = counts.join(F.broadcast(totals), "field").select("field", "word", weight.alias("weight"))
+    weight = (log_likelihood("bad") - log_likelihood("good")).alias("weight")
+    weights = counts.join(F.broadcast(totals), "field").select("field", "word", weight)
     hosts = parts.where(F.col("field") == "host").agg(*tallies).first()
     return UrlModel(math.log((hosts.bad + 1) / (hosts.good + 1)), materialize(weights, "url-model"))
 
