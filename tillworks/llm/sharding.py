@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,21 @@ def _draw_splitters(ranged: DataFrame, overfull: list[Row], target: float) -> se
     return splitters
 
 
+def _overfull(ranges: list[Row], shards: int, tolerance: float) -> tuple[list[Row], float]:
+    """The ranges to divide next, and the size to aim at.
+
+    Once no range is too large for a task, those in which a shard ends are made finer still.
+    """
+    starts = offsets_of([each.size for each in ranges])
+    mean = starts[-1] / shards
+    step = max([tolerance * mean, *(each.largest for each in ranges)])
+    on_border = list(compress(ranges, starts[:-1] // mean < (starts[1:] - 1) // mean))
+    for chosen, limit in ((ranges, tolerance * mean), (on_border, tolerance**2 * mean)):
+        if overfull := [r for r in chosen if r.size > (limit if r.depth == 1 else step)]:
+            return overfull, limit / 2
+    return [], 0.0
+
+
 def assign_shards(
     records: DataFrame,
     shards: int,
@@ -94,13 +110,14 @@ def assign_shards(
     Records are ordered by the integer `key`, then by the integer `member`; nulls come first. No
     shard's total `size` is further from the mean than a *step*: `tolerance` times the mean, or the
     largest record if that is more. Records of one key share a shard unless they exceed a step.
+    Where keys are light, shards are within the square of the tolerance.
 
     A size that is null or below 1 counts as 1. Repeated rows each get a slot, and with few records
     some shards stay empty. Other columns are kept, but those named shard or slot are replaced. The
     driver program sees a sample of about `16 * shards / tolerance` keys at most.
     """
-    if shards < 1 or tolerance <= 0:
-        raise ValueError("shards and tolerance must be positive")
+    if shards < 1 or not 0 < tolerance <= 1:
+        raise ValueError("there must be a shard, and a tolerance above 0 and at most 1")
     keyed = records.select(
         F.struct("*").dropFields("shard", "slot").alias("row"),
         F.coalesce(key.cast("long"), F.lit(_LOWEST)).alias("key"),
@@ -112,14 +129,13 @@ def assign_shards(
     while True:
         ranged = _with_range(stored, splitters)
         ranges = _measure(ranged)
-        total = sum(each.size for each in ranges)
-        step = max([tolerance * total / shards, *(each.largest for each in ranges)])
-        if not (overfull := [each for each in ranges if each.size > step]):
+        overfull, target = _overfull(ranges, shards, tolerance)
+        if not overfull:
             break
-        splitters |= _draw_splitters(ranged, overfull, step / 2)
+        splitters |= _draw_splitters(ranged, overfull, target)
 
     numbers, sizes, counts = np.array([each[:3] for each in ranges], np.int64).reshape(-1, 3).T
-    shard = ((np.cumsum(sizes) - sizes / 2) * shards / total).astype(np.int32)
+    shard = ((np.cumsum(sizes) - sizes / 2) * shards / sizes.sum()).astype(np.int32)
     earlier = offsets_of(counts)[:-1]
     first_slot = earlier - earlier[np.searchsorted(shard, shard)]
     layout = pa.table({"range": numbers, "shard": shard, "first_slot": first_slot})
@@ -135,7 +151,7 @@ def text_size(text: str = "text") -> Column:
 
 
 def write_shards(documents: DataFrame, path: str, shards: int) -> None:
-    """Publish documents at `path` in folders `shard=N` of near equal bytes, equal texts together."""
+    """Publish documents in folders `shard=N` of near equal bytes, with equal texts together."""
     sharded = assign_shards(documents, shards, F.xxhash64("text"), F.col("doc_id"), text_size())
     with next_version(documents.sparkSession, path) as folder:
         sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
