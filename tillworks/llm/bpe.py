@@ -130,7 +130,8 @@ class _PairIndex:
         left, right, merged = self.vocabulary.merges[rank].tolist()
         places = np.concatenate(self.positions.pop(rank))
         # Pairs that an earlier merge has broken up are dropped here, and not searched for then.
-        places = places[(self.symbols[places] == left) & (self.symbols[self.after[places]] == right)]
+        places = places[self.symbols[places] == left]
+        places = places[self.symbols[self.after[places]] == right]
         if left == right:
             places = self._without_overlaps(np.sort(places))
         if not len(places):

@@ -61,7 +61,8 @@ def _best_matches(
         cutoff = np.partition(rough, -count, axis=1)[:, [-count]] - _ROUNDING
         query, point = np.nonzero(rough >= cutoff)
         parts = np.array_split(np.arange(len(query)), 1 + len(query) // _MAX_BLOCK)
-        score = np.concatenate([(asked[first + query[p]] * offered[point[p]]).sum(1) for p in parts])
+        products = (asked[first + query[part]] * offered[point[part]] for part in parts)
+        score = np.concatenate([product.sum(axis=1) for product in products])
         order = np.lexsort((first_ids[point], -score, query))
         starts = run_offsets(query)[:-1]
         best = order[ranges(starts, np.full(len(starts), count))]

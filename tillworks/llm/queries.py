@@ -40,7 +40,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
-    """The tokenizer `byte_bpe_50k.json` in `folder`, by default the one that TOKENIZER_DIR names."""
+    """The tokenizer `byte_bpe_50k.json` in `folder`, which defaults to TOKENIZER_DIR."""
     return bpe.Vocabulary.load(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
 
 
