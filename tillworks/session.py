@@ -12,11 +12,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
-    # Streams remember every request id unless told how late rows can be; keep that off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Token checks hold the padded signing key as 64-byte literals; mask them in printed plans.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
 }

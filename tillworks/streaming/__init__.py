@@ -2,4 +2,8 @@
 
 Each job takes locations and returns its running query. By default it works off what has arrived and
 stops; with `every`, such as "30 seconds", it keeps running.
+
+Rows may be late by any time, so no watermark could free Spark's own state. The streams hold none:
+what they must remember lies in tables beside the checkpoint, divided so that a micro-batch reads
+only the parts that it touches.
 """

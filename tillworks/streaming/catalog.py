@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.money import money_sum
-from tillworks.functions.times import seconds
-from tillworks.operators.sessions import SESSION_GAP, chain_spans, slot_spans, with_address
+from tillworks.functions.times import DAY, seconds
+from tillworks.operators.sessions import SESSION_GAP, merge_spans, slot_spans, with_address
 from tillworks.schemas import PRICE, PRODUCT_REQUESTS, PRODUCT_UPDATES, PRODUCTS, TOTAL
-from tillworks.sources.tables import cached, current_folder, stream_table
-from tillworks.streaming.common import first_copies, start_batches, with_event_time
-from tillworks.streaming.keyed_table import KeyedTable
+from tillworks.sources.tables import cached, read_table, stream_table
+from tillworks.streaming.common import start_batches
+from tillworks.streaming.keyed_table import KeyedTable, by_day, by_hash, days_between
+
+_CALLS = "request_id bigint, ts timestamp_ntz, client_addr string, product_id bigint"
+# Sessions lie in the part of their first day, but those of over a day in this one.
+_LONG_SESSIONS = -(10**9)
 
 
 def session_table(path: str) -> KeyedTable:
@@ -21,32 +25,16 @@ def session_table(path: str) -> KeyedTable:
         "client_addr string, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "request_count bigint, lookup_count bigint"
     )
-    return KeyedTable(path, schema, ("client_addr", "started_at"))
+    part = f"if(ended_at - started_at > INTERVAL 1 DAY, {_LONG_SESSIONS}, {by_day('started_at')})"
+    return KeyedTable(path, schema, ("client_addr", "started_at"), part)
 
 
-def _session_changes(stored: DataFrame, new_spans: DataFrame) -> DataFrame:
-    """The sessions that new calls start, extend or join, and as `removed` those they absorb."""
-    neighbours = stored.join(new_spans.select("client_addr").distinct(), "client_addr", "semi")
-    spans = new_spans.withColumn("is_new", F.lit(True)).unionByName(
-        neighbours.withColumn("is_new", F.lit(False))
-    )
-    # Each span adds to its chain's session. A stored one that no longer leads also retires its key.
-    absorbed = ~F.col("is_new") & (F.col("started_at") != F.col("chain_start"))
-    keys = F.when(absorbed, F.array("chain_start", "started_at")).otherwise(F.array("chain_start"))
-    return (
-        chain_spans(spans)
-        .withColumn("key", F.explode(keys))
-        .groupBy("client_addr", F.col("key").alias("started_at"))
-        .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("request_count").alias("request_count"),
-            F.sum("lookup_count").alias("lookup_count"),
-            F.bool_or(F.col("key") != F.col("chain_start")).alias("removed"),
-            F.bool_or("is_new").alias("changed"),
-        )
-        .where("changed OR removed")
-        .drop("changed")
-    )
+def _within_reach(spans: DataFrame) -> DataFrame:
+    """Each client_addr, and the parts that may hold a session which one of its spans touches."""
+    gap = seconds(SESSION_GAP)
+    days = days_between(F.col("started_at") - gap - seconds(DAY), F.col("ended_at") + gap)
+    long = spans.select("client_addr", F.lit(_LONG_SESSIONS))
+    return spans.select("client_addr", days).union(long)
 
 
 def stream_browse_sessions(
@@ -54,7 +42,6 @@ def stream_browse_sessions(
     product_requests: str,
     sessions: str,
     checkpoint: str,
-    max_lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of browsing sessions, open ones too, which late calls may extend or join.
@@ -62,20 +49,19 @@ def stream_browse_sessions(
     Spark's own session windows would hold back open sessions and put a busy client in one task.
     """
     table = session_table(sessions)
+    seen = KeyedTable(f"{checkpoint}/seen", _CALLS, ("request_id",), by_day("ts"))
 
     def repair(batch: DataFrame, batch_id: int) -> None:
-        spans = slot_spans(
-            batch, F.count("*").alias("request_count"), F.count("product_id").alias("lookup_count")
-        )
-        with cached(spans.drop("slot")) as new_spans:
-            # Sessions only grow, and one that ended a pause before all new calls is out of reach.
-            reach = new_spans.agg(F.min("started_at") - seconds(SESSION_GAP)).scalar()
-            stored = table.read(batch.sparkSession, batch_id, F.col("ended_at") >= reach)
-            table.upsert(_session_changes(stored, new_spans), batch_id)
+        counts = F.count("*").alias("request_count"), F.count("product_id").alias("lookup_count")
+        sums = (F.sum(name).alias(name) for name in ("request_count", "lookup_count"))
+        calls = seen.first_arrivals(batch, batch_id)
+        with cached(slot_spans(calls, *counts).drop("slot")) as spans:
+            old = table.lookup(_within_reach(spans), batch_id)
+            new = merge_spans(old.unionByName(spans), *sums).withColumn("removed", F.lit(False))
+            table.upsert(new.unionByName(old.withColumn("removed", F.lit(True))), batch_id)
 
     arriving = stream_table(spark, product_requests, PRODUCT_REQUESTS).drop("category")
-    calls = first_copies(with_event_time(with_address(arriving), max_lateness))
-    return start_batches(calls, repair, checkpoint, every)
+    return start_batches(with_address(arriving), repair, checkpoint, every)
 
 
 def totals_table(path: str) -> KeyedTable:
@@ -93,9 +79,8 @@ _WINNERS = (
 
 def _replacements(known: DataFrame, updates: DataFrame) -> DataFrame:
     """For each id of which `updates` has a newer version than `known`: the `old` and the `new`."""
-    newest = F.max(F.struct(*_VERSION_FIELDS))
-    new = updates.groupBy("id").agg(newest.alias("new"))
-    old = known.join(new, "id", "semi").groupBy("id").agg(newest.alias("old"))
+    new = updates.groupBy("id").agg(F.max(F.struct(*_VERSION_FIELDS)).alias("new"))
+    old = known.select("id", F.struct(*_VERSION_FIELDS).alias("old"))
     return new.join(old, "id", "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
 
 
@@ -114,13 +99,13 @@ def _differences(replacements: DataFrame) -> DataFrame:
     return replacements.select(F.inline(entries))
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    """The totals per category; one that has no products left is `removed`."""
-    return parts.groupBy("category").agg(
+def _totals() -> list[Column]:
+    """The aggregates of a category; one that has no products left is `removed`."""
+    return [
         F.sum("total_products").alias("total_products"),
         money_sum("total_price").alias("total_price"),
         (F.sum("total_products") == 0).alias("removed"),
-    )
+    ]
 
 
 def stream_category_totals(
@@ -133,30 +118,22 @@ def stream_category_totals(
 ) -> StreamingQuery:
     """Keep each category's product count and price total current as changes arrive in any order.
 
-    The winning update of every changed product is kept beside the checkpoint. A micro-batch moves
-    the totals only by the products for which it brings a newer one. The starting catalog
-    `products` must stay as it is for the life of the checkpoint.
+    The catalog `products` is read once, when the checkpoint is new. From then on the winning
+    version of every product is kept beside the checkpoint, and a micro-batch moves the totals only
+    by the products for which it brings a newer one.
     """
     table = totals_table(totals)
-    winners = KeyedTable(f"{checkpoint}/winning-updates", _WINNERS, ("id",))
-    starting_catalog = current_folder(spark, products)
-
-    def initial(session: SparkSession) -> DataFrame:
-        rows = session.read.schema(PRODUCTS).parquet(starting_catalog)
-        return rows.select("id", F.lit(False).alias("is_delete"), "category", "price")
+    winners = KeyedTable(f"{checkpoint}/winning-versions", _WINNERS, ("id",), by_hash("id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        known = winners.read(session, before=batch_id).unionByName(
-            initial(session), allowMissingColumns=True
-        )
-        with cached(_replacements(known, batch)) as replacements:
+        with cached(_replacements(winners.lookup(batch, batch_id), batch)) as replacements:
             winners.upsert(replacements.select("id", "new.*"), batch_id)
-            earlier = table.read(session, before=batch_id)
-            table.upsert(_add_up(earlier.unionByName(_differences(replacements))), batch_id)
+            table.merge(_differences(replacements), batch_id, *_totals())
 
-    table.seed(
-        _add_up(initial(spark).selectExpr("category", "1 total_products", "price total_price"))
-    )
+    initial = read_table(spark, products, PRODUCTS)
+    unchanged = "NULL::timestamp_ntz changed_at", "NULL::bigint update_id", "false is_delete"
+    winners.seed(initial.selectExpr("id", *unchanged, "category", "price"))
+    amounts = initial.selectExpr("category", "1 total_products", "price total_price")
+    table.seed(amounts.groupBy("category").agg(*_totals()))
     arriving = stream_table(spark, updates, PRODUCT_UPDATES).select("id", *_VERSION_FIELDS)
     return start_batches(arriving, apply, checkpoint, every)

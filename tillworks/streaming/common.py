@@ -1,15 +1,12 @@
-"""Starting streams, removing redelivered rows, and writing each micro-batch exactly once."""
+"""Starting streams, and writing each micro-batch exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.functions.times import epoch_seconds
 from tillworks.sources.tables import append
 
 
@@ -28,8 +25,8 @@ def start_appending(
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch's new or changed rows; after a failure, again."""
-    return _writer(rows, checkpoint, every).outputMode("update").foreachBatch(handle).start()
+    """Call `handle` with each micro-batch's rows; after a failure, again."""
+    return _writer(rows, checkpoint, every).foreachBatch(handle).start()
 
 
 def stream_id(spark: SparkSession) -> str:
@@ -40,28 +37,3 @@ def stream_id(spark: SparkSession) -> str:
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch to a table that other jobs may share, unless this is a replay."""
     append(rows, path, f"{stream_id(rows.sparkSession)}-{batch_id}")
-
-
-def with_event_time(requests: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Ready a stream for stateful steps: add `event_time`, which is `ts` as an instant.
-
-    By default state is kept for good, so rows count however late they come. With `max_lateness`,
-    such as "4 days", older state is freed and rows later than that may be ignored.
-    """
-
-    # Stateful steps send all copies of a request to one task, so each task thins its own first.
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    timed = requests.mapInArrow(thin, requests.schema).withColumn(
-        "event_time", F.timestamp_seconds(epoch_seconds("ts"))
-    )
-    return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
-
-
-def first_copies(timed: DataFrame) -> DataFrame:
-    """Let each request_id of a stream `with_event_time` through once."""
-    return timed.dropDuplicates(["request_id", "event_time"])

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_seconds, seconds
+from tillworks.functions.times import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    epoch_micros,
+    from_epoch_seconds,
+    seconds,
+    time_slot,
+)
 from tillworks.operators import gateway, orders
 from tillworks.operators.sessions import with_address
 from tillworks.schemas import GATEWAY_REQUESTS, ORDER_REQUESTS
 from tillworks.sources.tables import stream_table
-from tillworks.streaming.common import first_copies, start_appending, start_batches, with_event_time
-from tillworks.streaming.keyed_table import KeyedTable
+from tillworks.streaming.common import append_batch, start_appending, start_batches
+from tillworks.streaming.keyed_table import KeyedTable, by_day, days_between
 
 AUDIT = (
     "request_id bigint, ts timestamp_ntz, path string, outcome string, status int, detail string"
@@ -22,6 +29,13 @@ AUTHORIZED_ORDERS = (
     "delay_micros bigint"
 )
 
+_SIGHTINGS = (
+    "request_id bigint, ts timestamp_ntz, is_order boolean, endpoint string, user_name string"
+)
+_FAILURES = "request_id bigint, ts timestamp_ntz, client_addr string, outcome string"
+# Alert windows start at this interval, and last twice as long.
+_WINDOW_STEP = 5 * MINUTE
+
 
 def _authorized(spark: SparkSession, requests: str, signing_key: str) -> DataFrame:
     return gateway.authorize(stream_table(spark, requests, GATEWAY_REQUESTS), signing_key)
@@ -50,7 +64,6 @@ def stream_authorized_orders(
     checkpoint: str,
     signing_key: str,
     max_seconds_apart: int = 10,
-    max_lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Release an accepted order once the gateway is seen to have admitted it at about that time.
@@ -58,27 +71,32 @@ def stream_authorized_orders(
     Either side may arrive first.
     """
     calls = _authorized(spark, gateway_requests, signing_key)
-    allowed = calls.where(F.col("outcome") == "allowed").select("request_id", "ts")
-    admitted = with_event_time(allowed, max_lateness).alias("admitted")
-    accepted = orders.accepted(stream_table(spark, order_requests, ORDER_REQUESTS)).select(
-        "request_id", "ts", "endpoint", "user_name"
-    )
-    placed = first_copies(with_event_time(accepted, max_lateness)).alias("placed")
-
-    # The range on whole seconds of event time tells Spark which state a watermark may free.
-    admitted_at, margin = F.col("admitted.event_time"), seconds(max_seconds_apart)
-    delay = epoch_micros("placed.ts") - epoch_micros("admitted.ts")
-    pairs = placed.join(
-        admitted,
-        (F.col("placed.request_id") == F.col("admitted.request_id"))
-        & F.col("placed.event_time").between(admitted_at - margin, admitted_at + margin),
-    ).select("placed.*", delay.alias("delay_micros"))
-    timely = pairs.where(F.abs("delay_micros") <= max_seconds_apart * MICROS_PER_SECOND)
-    # Few gateway requests are orders, so their copies are cheaper to drop after the join.
-    rows = first_copies(timely).select(
-        "request_id", "endpoint", "user_name", F.col("ts").alias("ordered_at"), "delay_micros"
-    )
-    return start_appending(rows, output, checkpoint, every)
+    allowed = calls.where(F.col("outcome") == "allowed")
+    accepted = orders.accepted(stream_table(spark, order_requests, ORDER_REQUESTS))
+    placed = accepted.selectExpr("request_id", "ts", "true AS is_order", "endpoint", "user_name")
+    both = placed.union(allowed.selectExpr("request_id", "ts", "false", "NULL", "NULL"))
+    seen = KeyedTable(f"{checkpoint}/seen", _SIGHTINGS, ("request_id", "is_order"), by_day("ts"))
+
+    def release(batch: DataFrame, batch_id: int) -> None:
+        ts, margin, is_order = F.col("ts"), seconds(max_seconds_apart), F.col("is_order")
+        new = seen.first_arrivals(batch, batch_id)
+        # Only ids of which a side is new are fetched, so each pair is released once.
+        wanted = new.select("request_id", days_between(ts - margin, ts + margin))
+        placed_at, admitted_at = (F.max(F.when(side, ts)) for side in (is_order, ~is_order))
+        pairs = (
+            seen.lookup(wanted, before=batch_id + 1)
+            .groupBy("request_id")
+            .agg(
+                F.max("endpoint").alias("endpoint"),
+                F.max("user_name").alias("user_name"),
+                placed_at.alias("ordered_at"),
+                (epoch_micros(placed_at) - epoch_micros(admitted_at)).alias("delay_micros"),
+            )
+        )
+        timely = pairs.where(F.abs("delay_micros") <= max_seconds_apart * MICROS_PER_SECOND)
+        append_batch(timely, output, batch_id)
+
+    return start_batches(both, release, checkpoint, every)
 
 
 def alert_table(path: str) -> KeyedTable:
@@ -86,7 +104,7 @@ def alert_table(path: str) -> KeyedTable:
     schema = (
         "client_addr string, window_start timestamp_ntz, failure_count bigint, invalid_count bigint"
     )
-    return KeyedTable(path, schema, ("client_addr", "window_start"))
+    return KeyedTable(path, schema, ("client_addr", "window_start"), by_day("window_start"))
 
 
 def stream_auth_alerts(
@@ -96,7 +114,6 @@ def stream_auth_alerts(
     checkpoint: str,
     signing_key: str,
     min_failures: int = 10,
-    max_lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of addresses that were refused `min_failures` times within ten minutes.
@@ -105,15 +122,20 @@ def stream_auth_alerts(
     """
     refused = _authorized(spark, gateway_requests, signing_key).where(gateway.is_refused())
     failures = with_address(refused).select("request_id", "ts", "client_addr", "outcome")
-    windows = (
-        first_copies(with_event_time(failures, max_lateness))
-        .groupBy("client_addr", F.window("event_time", "10 minutes", "5 minutes"))
-        .agg(
-            F.count("*").alias("failure_count"),
-            F.count_if(F.col("outcome") == "invalid").alias("invalid_count"),
+    seen = KeyedTable(f"{checkpoint}/seen", _FAILURES, ("request_id",), by_day("ts"))
+    all_windows, table = alert_table(f"{checkpoint}/windows"), alert_table(alerts)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        slot = time_slot("ts", _WINDOW_STEP)
+        starts = (from_epoch_seconds((slot - back) * _WINDOW_STEP) for back in (0, 1))
+        amounts = seen.first_arrivals(batch, batch_id).select(
+            "client_addr",
+            F.explode(F.array(*starts)).alias("window_start"),
+            F.lit(1).alias("failure_count"),
+            (F.col("outcome") == "invalid").cast("int").alias("invalid_count"),
         )
-        .where(F.col("failure_count") >= min_failures)
-        .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start")))
-        .drop("window")
-    )
-    return start_batches(windows, alert_table(alerts).upsert, checkpoint, every)
+        sums = (F.sum(name).alias(name) for name in ("failure_count", "invalid_count"))
+        changed = all_windows.merge(amounts, batch_id, *sums)
+        table.upsert(changed.where(F.col("failure_count") >= min_failures), batch_id)
+
+    return start_batches(failures, count, checkpoint, every)

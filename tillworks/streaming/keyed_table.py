@@ -2,93 +2,152 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.sources.folders import matching_names, staged_folder
-from tillworks.sources.tables import empty_table
+from tillworks.sources.folders import exists, matching_names, move, staged_folder
+from tillworks.sources.tables import cached, empty_table
 from tillworks.streaming.common import stream_id
 
-_SEED = "seed"
+# Tables whose keys say nothing of time are divided into so many parts by a hash.
+HASH_PARTS = 32
+
+
+def by_day(time: str) -> str:
+    """The `part` of a table that is divided by the day of a time column."""
+    return f"unix_date(CAST({time} AS DATE))"
+
+
+def days_between(first: Column, last: Column) -> Column:
+    """A row for each `part` of such a table from one time to another."""
+    days = (F.unix_date(time.cast("date")) for time in (first, last))
+    return F.explode(F.sequence(*days)).alias("part")
+
+
+def by_hash(key: str) -> str:
+    """The `part` of a table that is divided by the hash of a key column."""
+    return f"pmod(xxhash64({key}), {HASH_PARTS})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One folder per micro-batch, named `<batch>_<stream>_<kind>`.
+    """Rows divided by the integer expression `part`, in folders `part_<part>/<batch>_<kind>`.
 
-    A batch writes only the rows it changed, and readers take each key's newest. Once there are
-    `compact_after` folders to read, the next batch writes the table in full.
+    A micro-batch lists, reads and writes only the parts that it touches, and writes only the rows
+    that it changed; readers take each key's newest. Once a part has `compact_after` folders to
+    read, the next batch that touches it writes it in full.
     """
 
     path: str
     schema: str
     keys: tuple[str, ...]
+    part: str = "0"
     compact_after: int = 16
 
-    def read(
-        self, spark: SparkSession, before: int | None = None, where: Column | None = None
-    ) -> DataFrame:
-        """The present rows, or those before batch `before`, which is what its replay must see.
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows as the last finished batch left them."""
+        finished = map(int, matching_names(spark, f"{self.path}/_stream-*/[-0-9]*"))
+        names = matching_names(spark, f"{self.path}/part_*")
+        parts = (int(name.removeprefix("part_")) for name in names)
+        folders = self._live_folders(spark, parts, before=max(finished, default=-2) + 1)
+        return self._present(self._scan(spark, folders), folders)
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows before a batch, as its replay must see them, that match a row of `wanted`.
 
-        `where` reaches the files, so once it holds for a key it must hold for its later rows too.
+        `wanted` has some of the key columns, and either the `part` or what it is computed from.
         """
-        folders = self._live_folders(spark, before)
-        rows = self._scan(spark, folders)
-        if where is not None:
-            rows = rows.where(where)
-        present = self._newest(rows) if len(folders) > 1 else rows.where("NOT removed")
-        return present.drop("batch_id", "removed")
+        parts = self._parts(wanted, "part" if "part" in wanted.columns else self.part)
+        folders = self._live_folders(wanted.sparkSession, parts, before)
+        rows = self._scan(wanted.sparkSession, folders)
+        matches = [rows[key].eqNullSafe(wanted[key]) for key in self.keys if key in wanted.columns]
+        keys = wanted.select(*(key for key in self.keys if key in wanted.columns)).distinct()
+        return self._present(rows.join(keys, matches, "semi"), folders)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet the content that it has before the first batch."""
-        if not self._live_folders(rows.sparkSession):
-            self._write(self._stamped(rows, -1), -1, _SEED, "full")
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one row per changed key; a row whose optional `removed` is true deletes its key."""
-        spark = changes.sparkSession
-        stream = stream_id(spark)
-        folders = self._live_folders(spark)
-        if folders:
-            last_batch, writer, _ = folders[-1].split("_")
-            if writer not in (stream, _SEED):
-                raise ValueError(f"{self.path} belongs to a stream with another checkpoint")
-            if int(last_batch) >= batch_id:
-                # The replay of a stored batch must still run, or its state is not committed.
-                changes.write.format("noop").mode("append").save()
-                return
-
-        rows = self._stamped(changes, batch_id)
-        compact = len(folders) >= self.compact_after
-        if compact:
-            rows = self._newest(self._scan(spark, folders).unionByName(rows))
-        self._write(rows, batch_id, stream, "full" if compact or not folders else "changes")
+        if not exists(rows.sparkSession, f"{self.path}/_stream-seed/-1"):
+            self._store(rows, -1, "seed")
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store one row per changed key, unless this is a replay, and return them as read back.
+
+        A row whose optional `removed` is true deletes its key, unless the batch also stores it.
+        """
+        stream = stream_id(changes.sparkSession)
+        owners = matching_names(changes.sparkSession, f"{self.path}/_stream-*")
+        if set(owners) - {f"_stream-{stream}", "_stream-seed"}:
+            raise ValueError(f"{self.path} belongs to a stream with another checkpoint")
+        return self._store(changes, batch_id, stream)
+
+    def merge(self, amounts: DataFrame, batch_id: int, *totals: Column) -> DataFrame:
+        """`upsert` the aggregates `totals` of each key's stored row and its rows in `amounts`."""
+        with cached(amounts.groupBy(*self.keys).agg(*totals).drop("removed")) as new:
+            both = self.lookup(new, batch_id).unionByName(new)
+            return self.upsert(both.groupBy(*self.keys).agg(*totals), batch_id)
+
+    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return one copy of each row whose key no earlier batch has brought."""
+        with cached(batch.distinct()) as rows:
+            known = self.lookup(rows, batch_id)
+            return self.upsert(rows.join(known, list(self.keys), "anti"), batch_id)
+
+    def _store(self, changes: DataFrame, batch_id: int, stream: str) -> DataFrame:
+        spark, log = changes.sparkSession, f"{self.path}/_stream-{stream}"
+        removed = F.col("removed") if "removed" in changes.columns else F.lit(False)
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "removed": removed}
+        with cached(changes.withColumns(stamps)) as rows:
+            earlier = self._live_folders(spark, self._parts(rows, self.part), batch_id)
+            due = {part: old for part, old in earlier.items() if len(old) >= self.compact_after}
+            kinds = {part: "full" if part in due else "changes" for part in earlier}
+            new = {part: [f"{self.path}/part_{part}/{batch_id}_{kinds[part]}"] for part in earlier}
+            if not exists(spark, f"{log}/{batch_id}"):
+                if due:
+                    rows = self._newest(self._scan(spark, due).unionByName(rows))
+                    rows = rows.where(~(F.col("removed") & F.expr(self.part).isin(*due)))
+                divided = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+                writer = divided.sortWithinPartitions("part", *self.keys).write.partitionBy("part")
+                # What is left of the staged folder marks the batch as finished.
+                with staged_folder(spark, log, str(batch_id)) as staged:
+                    writer.parquet(staged)
+                    for part, (folder,) in new.items():
+                        if not exists(spark, folder):
+                            move(spark, f"{staged}/part={part}", folder)
+        stored = self._scan(spark, new).where(f"batch_id = {batch_id} AND NOT removed")
+        return stored.drop(*stamps)
 
     @staticmethod
-    def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        return rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "removed": removed})
-
-    def _write(self, rows: DataFrame, batch_id: int, stream: str, kind: str) -> None:
-        name = f"{batch_id:012d}_{stream}_{kind}"
-        with staged_folder(rows.sparkSession, self.path, name) as folder:
-            rows.write.parquet(folder)
-
-    def _live_folders(self, spark: SparkSession, before: int | None = None) -> list[str]:
-        live: list[str] = []
-        for name in matching_names(spark, f"{self.path}/*_*_{{full,changes}}"):
-            if before is None or int(name.split("_")[0]) < before:
-                live = [name] if name.endswith("_full") else [*live, name]
+    def _parts(rows: DataFrame, part: str) -> list[int]:
+        return [number for (number,) in rows.selectExpr(part).distinct().collect()]
+
+    def _live_folders(
+        self, spark: SparkSession, parts: Iterable[int], before: int
+    ) -> dict[int, list[str]]:
+        live: dict[int, list[str]] = {part: [] for part in parts}
+        for part, folders in live.items():
+            parent = f"{self.path}/part_{part}"
+            names = (name.split("_") for name in matching_names(spark, f"{parent}/*"))
+            for batch_id, kind in sorted((int(batch_id), kind) for batch_id, kind in names):
+                if batch_id < before:
+                    if kind == "full":
+                        folders.clear()
+                    folders.append(f"{parent}/{batch_id}_{kind}")
         return live
 
-    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+    def _scan(self, spark: SparkSession, folders: dict[int, list[str]]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint, removed boolean"
-        if not folders:
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        paths = [path for of_part in folders.values() for path in of_part]
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
-        return rows.withColumn("_age", age).where("_age = 1 AND NOT removed").drop("_age")
+        versions = Window.partitionBy(*self.keys, F.expr(self.part))
+        age = F.row_number().over(versions.orderBy(F.desc("batch_id"), "removed"))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _present(self, rows: DataFrame, folders: dict[int, list[str]]) -> DataFrame:
+        has_versions = any(len(of_part) > 1 for of_part in folders.values())
+        newest = self._newest(rows) if has_versions else rows
+        return newest.where("NOT removed").drop("batch_id", "removed")

@@ -19,8 +19,10 @@ from tillworks.sources.tables import (
     stream_table,
     version_folder,
 )
-from tillworks.streaming.common import append_batch, first_copies, start_batches, with_event_time
-from tillworks.streaming.keyed_table import KeyedTable
+from tillworks.streaming.common import append_batch, start_batches
+from tillworks.streaming.keyed_table import KeyedTable, by_day, by_hash
+
+_AMOUNTS = f"request_id bigint, ts timestamp_ntz, user_name string, amount {TOTAL}"
 
 
 def stream_bulk_orders(
@@ -80,7 +82,7 @@ def stream_single_orders(
 def buyer_table(path: str) -> KeyedTable:
     """The table that `stream_buyer_spend` keeps."""
     schema = f"user_name string, order_count bigint, spend {REVENUE}, last_order_at timestamp_ntz"
-    return KeyedTable(path, schema, ("user_name",))
+    return KeyedTable(path, schema, ("user_name",), by_hash("user_name"))
 
 
 def stream_buyer_spend(
@@ -89,7 +91,6 @@ def stream_buyer_spend(
     catalog: str,
     buyers: str,
     checkpoint: str,
-    max_lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep every buyer's order count and spend current, counting redelivered requests once."""
@@ -101,16 +102,19 @@ def stream_buyer_spend(
         .where(F.col("user_name").isNotNull())
         .select("request_id", "ts", "user_name", amount.cast(TOTAL).alias("amount"))
     )
-    totals = (
-        first_copies(with_event_time(placed, max_lateness))
-        .groupBy("user_name")
-        .agg(
-            F.count("*").alias("order_count"),
-            money_sum("amount", REVENUE).alias("spend"),
-            F.max("ts").alias("last_order_at"),
+    seen = KeyedTable(f"{checkpoint}/seen", _AMOUNTS, ("request_id",), by_day("ts"))
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        new = seen.first_arrivals(batch, batch_id)
+        buyer_table(buyers).merge(
+            new.selectExpr("user_name", "1 order_count", "amount spend", "ts last_order_at"),
+            batch_id,
+            F.sum("order_count").alias("order_count"),
+            money_sum("spend", REVENUE).alias("spend"),
+            F.max("last_order_at").alias("last_order_at"),
         )
-    )
-    return start_batches(totals, buyer_table(buyers).upsert, checkpoint, every)
+
+    return start_batches(placed, add_up, checkpoint, every)
 
 
 def ingest_files(
