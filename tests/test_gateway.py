@@ -29,6 +29,7 @@ from tests.support import (
 from tillworks.functions import tokens
 from tillworks.jobs import gateway as jobs
 from tillworks.operators import gateway, logins
+from tillworks.operators.catalog import SNAPSHOT_BYTES_SETTING, CatalogTooLarge
 from tillworks.schemas import GATEWAY_REQUESTS, LEDGER, LOGIN_REQUESTS
 from tillworks.sources.access_log import read_access_log, read_log_lines, write_access_log
 from tillworks.sources.tables import current_folder, read_table, table_path
@@ -210,6 +211,28 @@ def test_single_checkout_stores_only_admitted_orders(spark, tmp_path):
         )
 
 
+def test_a_call_that_takes_too_long_gets_an_error_and_is_still_charged(spark, tmp_path):
+    calls = [(n, at(), "a", "POST", "https://shop.test/api/orders", GOOD) for n in range(3)]
+    sent = [(10, '{"user":"bob"}'), (10.000001, '{"user":"bob"}'), (11, "{}")]
+    bodies = [(n, at(delay), "/orders", body) for n, (delay, body) in enumerate(sent)]
+    data_dir = write_shop(tmp_path / "in", gateway_requests=calls, order_requests=bodies)
+    inputs = [table_path(data_dir, name) for name in ("gateway_requests", "order_requests")]
+    answers = jobs.check_out_single_orders(spark, *inputs, f"{tmp_path}/a", f"{tmp_path}/l", KEY)
+    assert_same_rows(
+        answers.select("request_id", "status", "order_created"),
+        [(0, 200, True), (1, 500, True), (2, 500, False)],
+    )
+    assert_same_rows(read_table(spark, f"{tmp_path}/l", "request_id bigint"), [(0,), (1,)])
+
+
+def test_no_answer_is_published_if_the_orders_cannot_be_stored(spark, tmp_path, shop, configure):
+    configure({SNAPSHOT_BYTES_SETTING: 1})
+    inputs = shop("gateway_requests", "order_requests", "bulk_catalog")
+    with pytest.raises(CatalogTooLarge):
+        jobs.check_out_bulk_orders(spark, *inputs, f"{tmp_path}/answers", f"{tmp_path}/ledger", KEY)
+    assert read_table(spark, f"{tmp_path}/answers", "status int").isEmpty()
+
+
 def test_console_lines_are_numbered_across_splits(spark, tmp_path, configure, as_on_a_cluster):
     lines = [f"{n} {line}" if n % 7 else "" for n, line in enumerate(awkward.ODD_LINES * 40)]
     (tmp_path / "logs" / "gw 1").mkdir(parents=True)

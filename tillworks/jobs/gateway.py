@@ -13,7 +13,7 @@ from tillworks.operators.logins import token_register
 from tillworks.operators.traffic import active_clients, daily_client_sketches
 from tillworks.sources.access_log import write_access_log
 from tillworks.sources.console_text import read_console_lines
-from tillworks.sources.tables import append, publish, read_or_empty, read_table
+from tillworks.sources.tables import append, publish, publishing, read_or_empty, read_table
 
 
 def audit_gateway(
@@ -48,7 +48,7 @@ def import_console_log(spark: SparkSession, folder: str, output: str) -> DataFra
 
 def _still_to_store(answers: DataFrame, ledger: str) -> DataFrame:
     stored = read_or_empty(answers.sparkSession, ledger, schemas.LEDGER)
-    return not_in_ledger(answers.where(checkout.is_created()), stored)
+    return not_in_ledger(answers.where("order_created"), stored)
 
 
 def check_out_bulk_orders(
@@ -62,14 +62,16 @@ def check_out_bulk_orders(
 ) -> DataFrame:
     """Publish the answer to each bulk order call, and append the orders that were created.
 
-    Orders that the ledger already has are not added again.
+    The answers appear only once their orders are stored. Orders that the ledger already has are
+    not added again.
     """
     calls = read_table(spark, gateway_requests, schemas.GATEWAY_REQUESTS)
     received = read_table(spark, order_requests, schemas.ORDER_REQUESTS)
     products = read_table(spark, catalog, schemas.PRODUCTS)
-    answered = publish(checkout.bulk_answers(calls, received, products, signing_key), answers)
-    append(orders.embed_catalog(_still_to_store(answered, ledger), products), ledger)
-    return answered
+    answered = checkout.bulk_answers(calls, received, products, signing_key)
+    with publishing(answered, answers) as staged:
+        append(orders.embed_catalog(_still_to_store(staged, ledger), products), ledger)
+    return read_table(spark, answers, answered.schema)
 
 
 def check_out_single_orders(
@@ -82,13 +84,15 @@ def check_out_single_orders(
 ) -> DataFrame:
     """Publish the answer to each single order call, and append the orders that were created.
 
-    Orders that the ledger already has are not added again.
+    The answers appear only once their orders are stored. Orders that the ledger already has are
+    not added again.
     """
     calls = read_table(spark, gateway_requests, schemas.GATEWAY_REQUESTS)
     received = read_table(spark, order_requests, schemas.ORDER_REQUESTS)
-    answered = publish(checkout.single_answers(calls, received, signing_key), answers)
-    append(orders.single_records(_still_to_store(answered, ledger)), ledger)
-    return answered
+    answered = checkout.single_answers(calls, received, signing_key)
+    with publishing(answered, answers) as staged:
+        append(orders.single_records(_still_to_store(staged, ledger)), ledger)
+    return read_table(spark, answers, answered.schema)
 
 
 def register_tokens(

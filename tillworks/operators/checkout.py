@@ -15,22 +15,36 @@ from tillworks.functions.urls import BULK_ORDER_PATH, SINGLE_ORDER_PATH
 from tillworks.operators import orders
 from tillworks.operators.catalog import with_catalog_totals
 from tillworks.operators.gateway import UNAUTHORIZED, authorize, calls_to
-from tillworks.operators.skew import one_per_request
+from tillworks.operators.sizing import fits_broadcast
+from tillworks.operators.skew import measured, one_per_request
 
 NOT_RECEIVED = "Not received"
 SINGLE_ORDER_CREATED = "Order created"
 
-# The seconds for which the gateway waits on the order service before it reports an error.
+# The seconds for which the gateway waits on a single order, and its answer after that.
 GATEWAY_TIMEOUT = 10
+SERVER_ERROR = 500
+TIMED_OUT = "Timed out"
 
 
-def is_created() -> Column:
-    """Whether an answer stands for an order that belongs in the ledger."""
-    return F.col("status") == orders.ACCEPTED
+def _received(order_requests: DataFrame, calls: DataFrame, path: str) -> DataFrame:
+    """The service's verdict on each request. Bodies are parsed where they lie, and never shuffled.
+
+    Few order calls are bulk calls, so their ids first thin the requests, if they can be broadcast.
+    """
+    if path == BULK_ORDER_PATH:
+        ids = measured(calls.select("request_id"), "bulk-calls")
+        if fits_broadcast(ids):
+            order_requests = order_requests.join(F.broadcast(ids), "request_id", "semi")
+    fields = ("request_id", "ts", "status", "detail", "user_name", "product", "price")
+    return one_per_request(orders.validate(order_requests).select(*fields))
 
 
-def _follow(calls: DataFrame, order_requests: DataFrame, signing_key: str) -> DataFrame:
-    """Each call's `status`, the `detail` of a failure, and what the service read of its body."""
+def _follow(
+    requests: DataFrame, order_requests: DataFrame, path: str, signing_key: str
+) -> DataFrame:
+    """Each call's `status`, the `detail` of a failure, `order_created`, and the body's fields."""
+    calls = calls_to(requests, "POST", path)
     checked = authorize(calls, signing_key).select(
         "request_id",
         "client_addr",
@@ -38,14 +52,14 @@ def _follow(calls: DataFrame, order_requests: DataFrame, signing_key: str) -> Da
         F.col("ts").alias("called_at"),
         F.col("detail").alias("refusal"),
     )
-    received = one_per_request(order_requests.select("request_id", "ts", "body"))
     refused, arrived = F.col("refusal").isNotNull(), F.col("ts").isNotNull()
     answer = {
-        "status": F.when(refused, UNAUTHORIZED).when(arrived, F.col("status")),
+        "status": F.when(refused, UNAUTHORIZED).otherwise(F.col("status")),
         "detail": F.coalesce("refusal", F.when(~arrived, NOT_RECEIVED), "detail"),
+        "order_created": ~refused & F.col("status").eqNullSafe(orders.ACCEPTED),
     }
-    paired = one_per_request(checked).join(received, "request_id", "left")
-    return orders.validate(paired).withColumns(answer)
+    received = _received(order_requests, calls, path)
+    return one_per_request(checked).join(received, "request_id", "left").withColumns(answer)
 
 
 def _answers(followed: DataFrame, message: str, *order_fields: str) -> DataFrame:
@@ -54,23 +68,39 @@ def _answers(followed: DataFrame, message: str, *order_fields: str) -> DataFrame
         "request_id",
         "status",
         F.coalesce("detail", F.lit(message)).alias("detail"),
-        *(F.when(is_created(), F.col(name)).alias(name) for name in order_fields),
+        *(F.when(F.col("order_created"), F.col(name)).alias(name) for name in order_fields),
+        "order_created",
     )
 
 
+def _is_too_late(timeout: int) -> Column:
+    return F.col("refusal").isNull() & (F.col("ts") > F.col("called_at") + seconds(timeout))
+
+
 def bulk_answers(
     requests: DataFrame, order_requests: DataFrame, catalog: DataFrame, signing_key: str
 ) -> DataFrame:
     """The answer to each bulk order call, with the catalog's totals and the service's `ts`."""
-    followed = _follow(calls_to(requests, "POST", BULK_ORDER_PATH), order_requests, signing_key)
+    followed = _follow(requests, order_requests, BULK_ORDER_PATH, signing_key)
     fields = ("user_name", "total_products", "total_price", "ts")
     return _answers(with_catalog_totals(followed, catalog), orders.BULK_ORDER_CREATED, *fields)
 
 
-def single_answers(requests: DataFrame, order_requests: DataFrame, signing_key: str) -> DataFrame:
-    """The answer to each single order call, with what was ordered and the service's `ts`."""
-    followed = _follow(calls_to(requests, "POST", SINGLE_ORDER_PATH), order_requests, signing_key)
-    return _answers(followed, SINGLE_ORDER_CREATED, "user_name", "product", "price", "ts")
+def single_answers(
+    requests: DataFrame, order_requests: DataFrame, signing_key: str, timeout: int = GATEWAY_TIMEOUT
+) -> DataFrame:
+    """The answer to each single order call, with what was ordered and the service's `ts`.
+
+    A call that reaches the service over `timeout` seconds late is answered with a server error,
+    whatever the service makes of it. `order_created` tells whether it was charged all the same.
+    """
+    timed_out = {
+        "status": F.when(_is_too_late(timeout), SERVER_ERROR).otherwise(F.col("status")),
+        "detail": F.when(_is_too_late(timeout), TIMED_OUT).otherwise(F.col("detail")),
+    }
+    followed = _follow(requests, order_requests, SINGLE_ORDER_PATH, signing_key)
+    fields = ("user_name", "product", "price", "ts")
+    return _answers(followed.withColumns(timed_out), SINGLE_ORDER_CREATED, *fields)
 
 
 def created_too_late(
@@ -80,10 +110,9 @@ def created_too_late(
 
     Their buyers were told that the order failed, and are charged all the same.
     """
-    followed = _follow(calls_to(requests, "POST", SINGLE_ORDER_PATH), order_requests, signing_key)
-    is_late = F.col("ts") > F.col("called_at") + seconds(timeout)
+    followed = _follow(requests, order_requests, SINGLE_ORDER_PATH, signing_key)
     delay = epoch_micros("ts") - epoch_micros("called_at")
-    return followed.where(is_late & is_created()).select(
+    return followed.where(_is_too_late(timeout) & F.col("order_created")).select(
         "request_id", "user_name", "product", "price", "called_at", delay.alias("delay_micros")
     )
 
@@ -96,7 +125,7 @@ def masked_rejections(
     On this route the gateway passes on the service's answer without its status, so a caller that
     goes by the status alone believes that the order was placed.
     """
-    followed = _follow(calls_to(requests, "POST", BULK_ORDER_PATH), order_requests, signing_key)
+    followed = _follow(requests, order_requests, BULK_ORDER_PATH, signing_key)
     return followed.where(F.col("status").isin(*orders.REJECTIONS)).select(
         "request_id", "called_at", "client_addr", "token_user", "status", "detail"
     )

@@ -77,7 +77,7 @@ def gateway_checkout_job(
         f"{work}/ledger",
         signing_key,
     )
-    return answers.drop("ts")
+    return answers.drop("ts", "order_created")
 
 
 def gateway_single_checkout_job(

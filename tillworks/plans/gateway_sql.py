@@ -49,15 +49,20 @@ SELECT answers.*, item_count AS total_products, total_price
 FROM answers LEFT JOIN core_range ON status = 200"""
 
 GATEWAY_SINGLE_CHECKOUT_JOB = f"""
-WITH {AUDITED}, {ORDERS}
-SELECT DISTINCT request_id, coalesce(g.status, o.status) AS status,
-    CASE WHEN g.status = 401 THEN g.detail WHEN o.status IS NULL THEN 'Not received'
-        ELSE coalesce(o.detail, 'Order created') END AS detail,
-    CASE WHEN g.status IS NULL AND o.status = 200 THEN o.user_name END AS user_name,
-    CASE WHEN g.status IS NULL AND o.status = 200 THEN o.product END AS product,
-    CASE WHEN g.status IS NULL AND o.status = 200 THEN o.price END AS price
-FROM (SELECT DISTINCT * FROM audited) AS g LEFT JOIN judged_orders AS o USING (request_id)
-WHERE http_method = 'POST' AND path = '/api/orders'"""
+WITH {AUDITED}, {ORDERS},
+followed AS (
+    SELECT DISTINCT request_id, g.status AS refusal, g.detail AS reason, o.* EXCLUDE (request_id),
+        o.ts > g.ts + INTERVAL 10 SECOND AS is_late,
+        coalesce(g.status IS NULL AND o.status = 200, false) AS order_created
+    FROM (SELECT DISTINCT * FROM audited) AS g LEFT JOIN judged_orders AS o USING (request_id)
+    WHERE http_method = 'POST' AND path = '/api/orders'
+)
+SELECT request_id, coalesce(refusal, if(is_late, 500, status)) AS status,
+    CASE WHEN refusal = 401 THEN reason WHEN ts IS NULL THEN 'Not received'
+        WHEN is_late THEN 'Timed out' ELSE coalesce(detail, 'Order created') END AS detail,
+    if(order_created, user_name, NULL) AS user_name, if(order_created, product, NULL) AS product,
+    if(order_created, price, NULL) AS price, order_created
+FROM followed"""
 
 ORDERS_AFTER_TIMEOUT = f"""
 WITH {AUDITED}, {ORDERS}
