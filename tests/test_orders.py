@@ -162,3 +162,18 @@ def test_a_retry_chain_may_outlast_the_gap(spark):
         retries.select("request_id", "original_request_id", "retry_no"),
         [(1, 0, 1), (2, 0, 2), (3, 0, 3), (5, 4, 1)],
     )
+
+
+def test_a_catalog_too_large_to_embed_holds_up_only_bulk_orders(spark, tmp_path, configure):
+    configure({catalog.SNAPSHOT_BYTES_SETTING: 1})
+    products = write_rows(tmp_path / "catalog.parquet", CATALOG, PRODUCTS)
+
+    def replay(*endpoints):
+        rows = [(id, at(), to, '{"user":"ann"}') for id, to in enumerate(endpoints)]
+        requests = write_rows(tmp_path / f"{len(rows)}.parquet", rows, ORDER_REQUESTS)
+        jobs.replay_orders(spark, requests, products, f"{tmp_path}/ledger")
+
+    replay("/orders")
+    with pytest.raises(catalog.CatalogTooLarge):
+        replay("/orders", "/orders", BULK)
+    assert_same_rows(read_table(spark, f"{tmp_path}/ledger", "request_id bigint"), [(0,), (1,)])

@@ -9,7 +9,7 @@ from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.operators import orders
 from tillworks.operators.ledger import missing_orders
 from tillworks.schemas import LEDGER, ORDER_REQUESTS, PRODUCTS, TRACED_LEDGER
-from tillworks.sources.tables import append, publish, read_or_empty, read_table
+from tillworks.sources.tables import append, materialize, publish, read_or_empty, read_table
 
 
 def take_bulk_orders(
@@ -58,11 +58,14 @@ def replay_orders(spark: SparkSession, order_requests: str, catalog: str, ledger
     """Append each accepted request that the ledger lacks, marked as `replayed`.
 
     Existing files are never rewritten. After a stop midway, a rerun adds what is still missing.
+    Single orders go first, so a catalog that is too large to embed holds up only bulk orders.
     """
-    lacking = missing_orders(
-        read_or_empty(spark, ledger, LEDGER),
-        read_table(spark, order_requests, ORDER_REQUESTS),
-        read_table(spark, catalog, PRODUCTS),
-    )
-    append(lacking.withColumn("replayed", F.lit(True)), ledger)
+    received = read_table(spark, order_requests, ORDER_REQUESTS)
+    lacking = materialize(missing_orders(read_or_empty(spark, ledger, LEDGER), received), "missing")
+    single = lacking.where(F.col("endpoint") == SINGLE_ENDPOINT)
+    append(orders.single_records(single).withColumn("replayed", F.lit(True)), ledger)
+    bulk = lacking.where(F.col("endpoint") == BULK_ENDPOINT)
+    if not bulk.isEmpty():
+        embedded = orders.embed_catalog(bulk, read_table(spark, catalog, PRODUCTS))
+        append(embedded.withColumn("replayed", F.lit(True)), ledger)
     return read_table(spark, ledger, TRACED_LEDGER)

@@ -9,6 +9,7 @@ from tillworks.functions.money import is_bulk, item_count, items_total
 from tillworks.operators import orders
 from tillworks.operators.skew import join_lookup, one_per_request
 from tillworks.schemas import LEDGER_COLUMNS
+from tillworks.sources.tables import materialize
 
 
 def append_orders(ledger: DataFrame, new_orders: DataFrame) -> DataFrame:
@@ -26,10 +27,10 @@ def not_in_ledger(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     return one_per_request(requests).join(stored.distinct(), "request_id", "anti")
 
 
-def missing_orders(ledger: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The order for each accepted request that the ledger lacks, exactly once."""
-    pending = not_in_ledger(requests, ledger)
-    return append_orders(orders.single_orders(pending), orders.bulk_orders(pending, catalog))
+def missing_orders(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each accepted request that the ledger lacks, exactly once, with the fields of its order."""
+    fields = ("request_id", "ts", "endpoint", "user_name", "product", "price")
+    return not_in_ledger(materialize(orders.accepted(requests).select(*fields), "accepted"), ledger)
 
 
 def summarise_streamed(ledger: DataFrame) -> DataFrame:
