@@ -51,6 +51,21 @@ def test_the_stored_price_model_scores_new_products(spark, tmp_path, rakes_and_p
     assert prices == pytest.approx({1: 10, 2: 80}, rel=0.05)
 
 
+def test_a_rare_brand_counts_among_thousands_of_terms(spark, tmp_path):
+    def item(id, price, category, brand):
+        words = " ".join(f"word{id % 300}x{n}" for n in range(10))
+        return product(5 * id + 1, price, category, name=words if id < 900 else None, brand=brand)
+
+    rows = [item(id, 10, f"Aisle {id % 300 // 100}", "Plain") for id in range(900)]
+    rows += [item(id, 1000, "Aisle 2", "Rare") for id in (900, 901)]
+    rows += [item(902, None, None, "Rare"), item(903, None, None, "Unheard of")]
+    catalog = frame(spark, rows, schemas.PRODUCTS)
+    *_, rare, unheard = sorted(rows_of(products.learn_prices(catalog, f"{tmp_path}/a")))
+    assert rare[3] > 3 * unheard[3]
+    *_, rare, _ = sorted(rows_of(products.learn_categories(catalog, f"{tmp_path}/b")))
+    assert rare[3] == "Aisle 2"
+
+
 def test_one_textless_product_is_enough_to_learn_from(spark, tmp_path):
     rows = frame(spark, [product(1, 7, name=None), product(2, None, None)], schemas.PRODUCTS)
     categories = [row[3] for row in rows_of(products.learn_categories(rows, f"{tmp_path}/a"))]
@@ -97,6 +112,14 @@ def test_recommendations_complete_a_group_before_the_bestsellers(spark):
     assert_same_rows(best.select("place", "product_id"), [(1, 3), (2, 9)])
 
 
+def test_a_group_of_hundreds_is_found_however_far_apart_its_views_lie(spark):
+    histories = {f"fan {n}": range(300) for n in range(3)} | {"newcomer": range(0, 300, 10)}
+    histories |= {f"other {n}": range(1000 + n // 4 * 100, 1100 + n // 4 * 100) for n in range(20)}
+    rows = [(n, at(n), client, id) for client, ids in histories.items() for n, id in enumerate(ids)]
+    best = recommendations.recommend(frame(spark, rows, VIEWS)).where("client_addr = 'newcomer'")
+    assert_same_rows(best.select("product_id"), zip([*range(1, 10), 11]))
+
+
 def test_a_client_that_has_seen_nearly_everything_gets_the_rest(spark):
     rows = [(id, at(id), "crawler", id) for id in range(100)]
     rows += [(id, at(), f"client {id}", id) for id in range(100, 112)]

@@ -1,13 +1,14 @@
 """Filling gaps in the catalog: a category from a product's text, and a price from its traits.
 
 Labelled products whose id is divisible by five are held out, so every run shows its own accuracy.
+Every term of every product is hashed into the features, so there is no vocabulary to outgrow.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from tillworks.operators.sizing import fill_cores
 from tillworks.sources.tables import cached
 
 _HELD_OUT_ONE_IN = 5
-# A term in fewer products than this, such as a model number, says nothing about other products.
-_MIN_PRODUCTS_PER_TERM = 3
-# These bound a model's size, and so what tasks exchange, whatever the size of the catalog.
-_CATEGORY_TERMS = 50_000
-_CATEGORY_WEIGHTS = 5_000_000
-_PRICE_TERMS = 2_000
+# With this many features for each distinct term, few terms share one.
+_FEATURES_PER_TERM = 8
+# What tasks exchange is bounded by this many weights. Beyond it, more terms share a feature.
+_MODEL_WEIGHTS = 2**22
+# The squared error that a weight of 1 must save, which one product with its term can do.
+_PRICE_PENALTY = 3.0
 
 
 def _split(is_labelled: Column) -> Column:
@@ -39,39 +40,26 @@ def _with_terms(products: DataFrame, *facets: str) -> DataFrame:
     return fill_cores(products).withColumn("terms", terms)
 
 
-def _vectorizer(training: DataFrame, size: int) -> CountVectorizerModel:
-    """Indicators for the `size` most common terms. Ties go by spelling, so runs agree."""
-    common = (
-        training.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= _MIN_PRODUCTS_PER_TERM)
-        .orderBy(F.desc("count"), "term")
-        .limit(size)
-    )
-    vocabulary = [row.term for row in common.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-
-
-def _fit(examples: DataFrame, term_count: int, *stages: Estimator | Transformer) -> PipelineModel:
-    """Fit `stages` to the `terms` and `label` of examples, whose text is split only once."""
+def _fit(examples: DataFrame, outputs: int, *stages: Estimator | Transformer) -> PipelineModel:
+    """Fit `stages`, with so many weights per feature, to the `terms` and `label` of examples."""
     with cached(examples):
-        return Pipeline(stages=[_vectorizer(examples, term_count), *stages]).fit(examples)
+        terms = examples.select(F.explode("terms").alias("term"))
+        wanted = _FEATURES_PER_TERM * terms.agg(F.approx_count_distinct("term")).first()[0]
+        size = 2**10 + min(wanted, _MODEL_WEIGHTS // outputs)
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size)
+        return Pipeline(stages=[hashing, *stages]).fit(examples)
 
 
 def fit_category_model(labelled: DataFrame) -> PipelineModel | None:
     """Naive Bayes over the terms of name, description and brand; None without products."""
-    label_count = labelled.select("category").distinct().count()
-    if not label_count:
+    if labelled.isEmpty():
         return None
-    if label_count > _CATEGORY_TERMS:
-        raise ValueError(f"{label_count} categories are too many to tell apart")
     labels = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
     examples = labels.transform(_with_terms(labelled, "brand")).select("terms", "label")
     return _fit(
         examples,
-        min(_CATEGORY_TERMS, _CATEGORY_WEIGHTS // label_count),
-        NaiveBayes(smoothing=0.5, rawPredictionCol="", probabilityCol=""),
+        len(labels.labels),
+        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     )
 
@@ -96,15 +84,13 @@ def learn_categories(products: DataFrame, model_path: str) -> DataFrame:
 
 
 def fit_price_model(priced: DataFrame) -> PipelineModel | None:
-    """Ridge regression of the log price on words, brand and category; None without products.
-
-    The normal equations take one pass over the data, where gradient descent takes dozens.
-    """
-    if priced.isEmpty():
+    """Ridge regression of the log price on words, brand and category; None without products."""
+    if not (count := priced.count()):
         return None
     label = F.log("price").alias("label")
     examples = _with_terms(priced, "brand", "category").select("terms", label)
-    return _fit(examples, _PRICE_TERMS, LinearRegression(regParam=0.01, solver="normal"))
+    ridge = LinearRegression(standardization=False, solver="l-bfgs", maxIter=200, tol=1e-10)
+    return _fit(examples, 1, ridge.setRegParam(_PRICE_PENALTY / count))
 
 
 def with_predicted_price(products: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Product recommendations from what clients look up in close succession.
+"""Product recommendations from the groups of products that the same clients look up.
 
-A client's score for a product is its popularity plus the pull of the products that the client has
-seen. The pull is sparse, so the best unseen products can be found exactly without ever pairing all
-clients with all products, or all of a client's views with each other.
+Every view helps to form the groups. A client's score for a product is the product's audience, times
+the client's interest in its group and in the catalog as a whole. Within a group that order is the
+same for all clients, so the best unseen products are found exactly without ever pairing all clients
+with all products, or a client's views with each other.
 """
 
 from __future__ import annotations
@@ -11,95 +12,115 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import day_of
-from tillworks.operators.ordered import with_lags, with_position
+from tillworks.operators.ordered import with_position
 from tillworks.operators.skew import join_lookup
 from tillworks.sources.tables import materialize
 
-# Views up to this many places apart in one client's sequence count as close.
-_REACH = 3
-# A product pulls towards another that has at least this share of its close views, and so towards
-# at most a hundred. A bestseller that goes with everything pulls nowhere.
-_MIN_AFFINITY = 0.01
-_POPULARITY_WEIGHT = 0.75
-
-
-def affinities(views: DataFrame) -> DataFrame:
-    """For a `product_id`, the `related` products and each one's share of its close views."""
-    lags = {f"back_{places}": places for places in range(1, _REACH + 1)}
-    sequences = with_lags(views, ["client_addr"], ["ts", "request_id"], "product_id", **lags)
-    pair = ("product_id", "related")
-    links = (
-        sequences.select("client_addr", "product_id", F.explode(F.array(*lags)).alias("related"))
-        .where(F.col("product_id") != F.col("related"))
-        .groupBy(F.least(*pair).alias("low"), F.greatest(*pair).alias("high"))
-        .agg(F.count_distinct("client_addr").alias("clients"))
-        .select(F.stack(F.lit(2), "low", "high", "high", "low").alias(*pair), "clients")
-    )
-    links = materialize(links, "close-views")
-    totals = links.groupBy("product_id").agg(F.sum("clients").alias("total"))
-    return (
-        join_lookup(links, totals, ["product_id"], "inner")
-        .select(*pair, (F.col("clients") / F.col("total")).alias("affinity"))
-        .where(F.col("affinity") >= _MIN_AFFINITY)
-    )
+_SIDES = ("client_addr", "product_id")
+# Sums are rounded before they are compared, so that the order of their terms breaks no ties.
+_DIGITS = 12
+# One seen product may lie in a group by chance, so most of it does not count.
+_CHANCE_DISCOUNT = 0.75
 
 
-def _pulled(seen: DataFrame, related: DataFrame, popular: DataFrame) -> DataFrame:
-    """One row per client, seen product and product that it pulls towards."""
-    audiences = popular.select(F.col("product_id").alias("related"), "audience")
-    lists = (
-        join_lookup(related, audiences, ["related"], "inner")
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("related", "affinity", "audience")).alias("pulls"))
+def _vote(links: DataFrame, labels: DataFrame, voter: str, chance: float) -> DataFrame:
+    """Give each `voter` the group to which its links most exceed what chance would give."""
+    tallies = (
+        join_lookup(links, labels, labels.columns[:1], "inner")
+        .groupBy(voter, "group")
+        .agg(F.sum("weight").alias("weight"), F.max(f"{voter}_weight").alias("own"))
     )
-    pull = F.col("affinity") * F.col("views") / F.col("client_views")
+    tallies = materialize(tallies, "group-votes")
+    volumes = tallies.groupBy("group").agg(F.sum("weight").alias("volume"))
+    excess = F.round(F.col("weight") - chance * F.col("own") * F.col("volume"), _DIGITS)
     return (
-        join_lookup(seen, materialize(lists, "affinities"), ["product_id"], "inner")
-        .select("client_addr", "views", "client_views", F.inline("pulls"))
-        .select("client_addr", F.col("related").alias("product_id"), "audience", pull.alias("pull"))
+        join_lookup(tallies, volumes, ["group"], "inner")
+        .groupBy(voter)
+        .agg(F.max(F.struct(excess, "group"))["group"].alias("group"))
     )
 
 
-def _bestsellers(seen: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """For each client, products among which its `count` most popular unseen ones must be.
+def _with_totals(rows: DataFrame, value: str) -> DataFrame:
+    """Add `<side>_<value>`, the sum of a column for each row's client and for its product."""
+    joined = rows
+    for side in _SIDES:
+        totals = rows.groupBy(side).agg(F.sum(value).alias(f"{side}_{value}"))
+        joined = join_lookup(joined, totals, [side], "inner")
+    return materialize(joined, f"view-{value}")
+
 
-    Each of those is in the overall top `count`, or at most `count` places behind a seen product.
+def product_groups(seen: DataFrame, rounds: int, resolution: float, shrinkage: float) -> DataFrame:
+    """Each `product_id` and its `group`, by label propagation (Barber and Clark, 2009).
+
+    Clients and products take turns to join the group of their neighbours. A view counts less the
+    more its client and its product have, so proxies and bestsellers do not tie everything together.
     """
-    behind_seen = (
-        join_lookup(seen, popular.select("product_id", "rank"), ["product_id"], "inner")
-        .where(F.col("rank") < F.col("client_products") + count)
-        .select("client_addr", "rank")
-    )
-    from_top = seen.select("client_addr").distinct().withColumn("rank", F.lit(0))
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count))
-    ranks = behind_seen.union(from_top).select("client_addr", following.alias("rank"))
-    return join_lookup(ranks, popular, ["rank"], "inner").drop("rank")
-
-
-def recommend(views: DataFrame, count: int = 10) -> DataFrame:
-    """Each client's `count` best products among those that others have viewed and it has not."""
-    views = materialize(views, "views")
-    pairs = views.groupBy("client_addr", "product_id").agg(F.count("*").alias("views"))
-    clients = pairs.groupBy("client_addr").agg(
-        F.sum("views").alias("client_views"), F.count("*").alias("client_products")
-    )
+    sized = _with_totals(seen.withColumn("links", F.lit(1)), "links")
+    spread = (F.col("client_addr_links") + shrinkage) * (F.col("product_id_links") + shrinkage)
+    weighted = sized.select(*_SIDES, (F.col("views") / F.sqrt(spread)).alias("weight"))
+    links = _with_totals(weighted, "weight")
+    chance = resolution / (links.agg(F.sum("weight")).first()[0] or 1.0)
+    groups = links.select("product_id", F.col("product_id").alias("group")).distinct()
+    for _ in range(rounds):
+        groups = _vote(links, _vote(links, groups, "client_addr", chance), "product_id", chance)
+    return groups
+
+
+def _next_in_order(seen: DataFrame, products: DataFrame, count: int, *scope: str) -> DataFrame:
+    """For each client, products among which its `count` most popular unseen ones of a scope are.
+
+    Each of those leads the scope, or lies at most `count` places behind a seen product.
+    """
+    ranked = with_position(products, *scope, F.desc("audience"), "product_id", name="rank")
+    own = join_lookup(seen, ranked, ["product_id"], "inner")
+    if scope:
+        tops = ranked.groupBy(*scope).agg((F.min("rank") - 1).alias("top"))
+        own = join_lookup(own, tops, scope, "inner")
+    else:
+        own = own.withColumn("top", F.lit(0))
+    # Further down than this, more than `count` unseen products lie ahead.
+    is_near_top = F.col("rank") - F.col("top") < F.col("client_products") + count
+    starts = F.explode(F.array("top", F.when(is_near_top, F.col("rank")))).alias("start")
+    following = F.explode(F.sequence(F.col("start") + 1, F.col("start") + count)).alias("rank")
+    ranks = own.select("client_addr", starts).distinct().select("client_addr", following)
+    return join_lookup(materialize(ranks, "ranks"), ranked, ["rank"], "inner").drop("rank")
+
+
+def recommend(
+    views: DataFrame,
+    count: int = 10,
+    rounds: int = 2,
+    resolution: float = 3.0,
+    shrinkage: float = 20.0,
+    popularity_weight: float = 0.75,
+) -> DataFrame:
+    """Each client's `count` best products among those that others have viewed and it has not.
+
+    A higher `resolution` makes smaller groups. `shrinkage` is added to every number of views that
+    something is divided by, so that a handful of them proves little.
+    """
+    pairs = materialize(views.groupBy(*_SIDES).agg(F.count("*").alias("views")), "viewed")
+    clients = pairs.groupBy("client_addr").agg(F.count("*").alias("client_products"))
     seen = materialize(join_lookup(pairs, clients, ["client_addr"], "inner"), "seen")
-    audiences = seen.groupBy("product_id").agg(F.count("*").alias("audience"))
-    popular = with_position(audiences, F.desc("audience"), "product_id", name="rank")
+    audiences = pairs.groupBy("product_id").agg(F.count("*").alias("audience"))
+    groups = product_groups(pairs, rounds, resolution, shrinkage)
+    products = materialize(audiences.join(groups, "product_id"), "product-groups")
+
+    share = (F.count("*") - _CHANCE_DISCOUNT) / F.max("client_products")
+    shares = join_lookup(seen, products, ["product_id"], "inner").groupBy("client_addr", "group")
+    sizes = products.groupBy("group").agg((F.sum("audience") + shrinkage).alias("size"))
+    interests = join_lookup(shares.agg(share.alias("share")), sizes, ["group"], "inner")
 
-    # One seen product may point at another by chance; the pull counts as far as several agree.
-    agreement = 1 - 1 / F.greatest(F.count("pull"), F.lit(1))
-    popularity = F.max("audience") / max(seen.count(), 1)
-    score = F.zeroifnull(F.sum("pull")) * agreement + _POPULARITY_WEIGHT * popularity
+    overall = popularity_weight / max(seen.count(), 1)
+    interest = F.zeroifnull(F.col("share") / F.col("size")) + overall
     best_first = Window.partitionBy("client_addr").orderBy(F.desc("score"), "product_id")
     return (
-        _pulled(seen, affinities(views), popular)
-        .unionByName(_bestsellers(seen, popular, count), allowMissingColumns=True)
-        .unionByName(seen.select(*pairs.columns), allowMissingColumns=True)
-        .groupBy("client_addr", "product_id")
-        # Rounding keeps the order in which tasks add their parts from breaking ties.
-        .agg(F.round(score, 12).alias("score"), F.count("views").alias("times_seen"))
-        .where(F.col("times_seen") == 0)
+        _next_in_order(seen, products, count, "group")
+        .unionByName(_next_in_order(seen, products, count))
+        .distinct()
+        .join(pairs, list(_SIDES), "anti")
+        .join(interests, ["client_addr", "group"], "left")
+        .withColumn("score", F.round(F.col("audience") * interest, _DIGITS))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
         .select("client_addr", "place", "product_id", "score")
