@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, money, product, rows_of, write_rows
 from tillworks.jobs import catalog as jobs
-from tillworks.operators import catalog, catalog_changes
-from tillworks.schemas import PRODUCT_UPDATES, PRODUCTS
+from tillworks.operators import catalog, catalog_changes, sales
+from tillworks.schemas import LEDGER, PRICE, PRODUCT_UPDATES, PRODUCTS
 from tillworks.sources.tables import read_table
 
 
@@ -113,3 +113,53 @@ def test_validation_puts_each_product_in_exactly_one_table(spark, tmp_path):
     assert_same_rows(
         quarantine, [(*rows[2], ["bad_price", "category_variant"]), (*rows[3], ["bad_rating"])]
     )
+
+
+def test_an_order_means_the_product_that_has_its_name_at_that_moment(spark):
+    start = [product(1, 5, name="Pot"), product(2, 7, name="Pot"), product(3, 9, name="Mug")]
+    updates = [
+        (1, at(10), False, *product(4, 3, name="Lid")),
+        (2, at(10), False, *product(1, 5, name="Pan")),
+        (3, at(10), True, *product(3, None, name=None)),
+        (4, at(20), False, *product(2, 8, name="Pot")),
+    ]
+    # The second, the name and the price of an order, then its product, price and verdict.
+    cases = [
+        (9, "Lid", 3, None, None, "unmatched"),
+        (10, "Lid", 3, 4, 3, "current"),
+        (9, "Pot", 5, 1, 5, "current"),
+        (10, "Pot", 5, 2, 7, "under"),
+        (20, "Pot", 7, 2, 8, "outdated"),
+        (10, "Pan", 6, 1, 5, "over"),
+        (9, "Mug", None, 3, 9, "unpriced"),
+        (10, "Mug", 9, 3, None, "withdrawn"),
+        (10, "Cup", 1, None, None, "unmatched"),
+        (10, None, 1, None, None, "unmatched"),
+    ]
+    rows = [(id, at(case[0]), case[1], money(case[2])) for id, case in enumerate(cases)]
+    checked = catalog_changes.check_prices(
+        frame(spark, rows, f"request_id bigint, ts timestamp_ntz, product string, price {PRICE}"),
+        frame(spark, start, PRODUCTS),
+        frame(spark, updates, PRODUCT_UPDATES),
+    )
+    assert_same_rows(checked, [(id, case[3], case[2], *case[4:]) for id, case in enumerate(cases)])
+
+
+@pytest.mark.parametrize(
+    ("prices_by_hour", "changes"),
+    [
+        ({0: 10, 24: 8, 48: 10, 72: 12}, [(24, 10, 8), (48, 8, 10), (72, 10, 12)]),
+        ({0: 10, 1: 8, 2: 10, 3: 8, 4: 8, 99: 8}, [(1, 10, 8)]),
+        ({0: 10, 1: 8, 2: 8, 3: 10, 4: 10}, [(1, 10, 8), (3, 8, 10)]),
+    ],
+    ids=["a sale ends", "lists alternate during a rollout", "a sale within a day"],
+)
+def test_embedded_lists_give_the_history_of_a_price(spark, prices_by_hour, changes):
+    orders = [
+        (None, None, None, None, [product(1, price)], None, at(hours=hour))
+        for hour, price in prices_by_hour.items()
+    ]
+    assert_same_rows(
+        sales.price_list_changes(frame(spark, orders, LEDGER)),
+        [(n, 1, "repriced", old, new, at(hours=h)) for n, (h, old, new) in enumerate(changes, 2)],
+    )

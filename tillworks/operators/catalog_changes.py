@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import epoch_micros
 from tillworks.operators.catalog import with_catalog_totals
-from tillworks.operators.ordered import as_of, fold_earlier, with_lags
-from tillworks.operators.skew import join_lookup, measured
+from tillworks.operators.ordered import as_of, fold_earlier, lowest_in_force, with_lags
+from tillworks.operators.skew import join_lookup
 from tillworks.schemas import TOTAL
+from tillworks.sources.tables import materialize
+
+# Microseconds before and after any time.
+_ALWAYS, _NEVER = -(2**63), 2**63 - 1
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -37,18 +42,18 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, Dat
     return stored.join(touched, "id", "anti"), latest_updates(updates.unionByName(rivals))
 
 
-def _price_steps(products: DataFrame, updates: DataFrame) -> DataFrame:
+def _steps(products: DataFrame, updates: DataFrame, field: str = "price") -> DataFrame:
     """For the products that have updates, each time at which their `state` differs from `before`.
 
-    A state is null while the product is absent, else a struct of its price, which may be null
+    A state is null while the product is absent, else a struct of its `field`, which may be null
     itself. The state in the starting catalog has a null `changed_at`.
     """
     touched = updates.select("id").distinct()
-    initial = products.join(touched, "id", "semi").select("id", F.struct("price").alias("state"))
+    initial = products.join(touched, "id", "semi").select("id", F.struct(field).alias("state"))
     changes = (
         updates.groupBy("id", "changed_at")
-        .agg(*(F.max_by(name, "update_id").alias(name) for name in ("is_delete", "price")))
-        .select("id", "changed_at", F.when(~F.col("is_delete"), F.struct("price")).alias("state"))
+        .agg(*(F.max_by(name, "update_id").alias(name) for name in ("is_delete", field)))
+        .select("id", "changed_at", F.when(~F.col("is_delete"), F.struct(field)).alias("state"))
     )
     states = changes.unionByName(initial, allowMissingColumns=True)
     steps = with_lags(states, ["id"], ["changed_at"], "state", before=1)
@@ -61,7 +66,7 @@ def _is_present(state: str) -> Column:
 
 def price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     """Each product's numbered periods of being on sale at one price; open ends are null."""
-    steps = _price_steps(products, updates).withColumn("begun", _is_present("state").cast("bigint"))
+    steps = _steps(products, updates).withColumn("begun", _is_present("state").cast("bigint"))
     # A step ends the period that began last, and begins the next one.
     last = F.zeroifnull("begun")
     touched = F.array(F.when(_is_present("before"), last), F.when(_is_present("state"), last + 1))
@@ -84,8 +89,8 @@ def price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _changes(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """The `_price_steps` after the starting catalog, each at its `ts`."""
-    steps = _price_steps(products, updates).withColumnRenamed("changed_at", "ts")
+    """The `_steps` after the starting catalog, each at its `ts`."""
+    steps = _steps(products, updates).withColumnRenamed("changed_at", "ts")
     return steps.where(F.col("ts").isNotNull())
 
 
@@ -119,24 +124,52 @@ def totals_as_of(moments: DataFrame, products: DataFrame, updates: DataFrame) ->
     )
 
 
+def _name_periods(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """When each name, as `product`, belonged to each id, as `value`, in microseconds."""
+    steps = _steps(products, updates, "name").drop("position")
+    changed = with_lags(steps, ["id"], ["changed_at"], "changed_at", ended_at=-1).select(
+        F.col("state.name").alias("product"),
+        F.col("id").alias("value"),
+        F.coalesce(epoch_micros("changed_at"), F.lit(_ALWAYS)).alias("since"),
+        F.coalesce(epoch_micros("ended_at"), F.lit(_NEVER)).alias("until"),
+    )
+    untouched = products.join(updates.select("id").distinct(), "id", "anti")
+    return changed.union(untouched.groupBy("name").agg(F.min("id"), F.lit(_ALWAYS), F.lit(_NEVER)))
+
+
+def _resolve_names(orders: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add the lowest `id` that had each order's name at its `ts`, or else the last that had it."""
+    names = orders.select("product").distinct()
+    periods = _name_periods(products, updates).join(names, "product", "semi")
+    holder = F.struct("ts", "value")
+    holders = materialize(lowest_in_force(periods, ["product"]), "name-holders").select(
+        "product", "ts", holder.alias("now"), F.when(_is_present("value"), holder).alias("last")
+    )
+    moments = orders.withColumns({"ordered_at": F.col("ts"), "ts": epoch_micros("ts")})
+    return as_of(moments, holders, ["product"], now=F.max, last=F.max).selectExpr(
+        "request_id", "ordered_at ts", "price", "last.value id", "now.value IS NOT NULL is_listed"
+    )
+
+
 def check_prices(orders: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
     """Compare the `price` that each single order sent with the catalog's price at its `ts`.
 
-    An order counts if its `product` is exactly a name in the starting catalog; of products that
-    share the name it means the lowest id. The verdict is the first that applies of withdrawn,
-    unpriced (on either side), current, outdated (the price before the last change), under and over.
+    An order means the product whose name is exactly its `product` at that moment, and of several
+    the lowest id. The verdict is the first that applies of unmatched (no product has had the name
+    yet), withdrawn (none has it any more), unpriced (on either side), current, outdated (the price
+    before the last change), under and over.
     """
-    by_name = products.groupBy(F.col("name").alias("product")).agg(
-        F.min("id").alias("id"), F.min_by("price", "id").alias("starting_price")
-    )
-    placed = join_lookup(measured(orders, "single-orders"), by_name, ["product"], "inner")
+    named = _resolve_names(materialize(orders, "single-orders"), products, updates)
+    starting = products.select("id", F.col("price").alias("starting_price"))
+    placed = join_lookup(materialize(named, "named-orders"), starting, ["id"])
     changes = _changes(products, updates).select(
         "id", "ts", F.struct("ts", "state", "before").alias("change")
     )
-    has_changed, sent, listed = _is_present("change"), F.col("price"), F.col("catalog_price")
-    in_force = F.when(has_changed, F.col("change.state.price")).otherwise(F.col("starting_price"))
+    sent, listed, is_listed = F.col("price"), F.col("catalog_price"), F.col("is_listed")
+    in_force = F.nvl2("change", "change.state.price", "starting_price")
     verdict = (
-        F.when(has_changed & ~_is_present("change.state"), "withdrawn")
+        F.when(F.col("id").isNull(), "unmatched")
+        .when(~is_listed, "withdrawn")
         .when(sent.isNull() | listed.isNull(), "unpriced")
         .when(sent == listed, "current")
         .when(sent == F.col("change.before.price"), "outdated")
@@ -144,7 +177,7 @@ def check_prices(orders: DataFrame, products: DataFrame, updates: DataFrame) ->
         .otherwise("over")
     )
     return (
-        as_of(placed.drop("product"), changes, ["id"], change=F.max)
-        .withColumns({"product_id": F.col("id"), "catalog_price": in_force})
+        as_of(placed, changes, ["id"], change=F.max)
+        .withColumns({"product_id": F.col("id"), "catalog_price": F.when(is_listed, in_force)})
         .select("request_id", "product_id", "price", "catalog_price", verdict.alias("verdict"))
     )

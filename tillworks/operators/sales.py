@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_bulk, item_count, money_sum, order_amount, order_shape
-from tillworks.functions.times import day_of, month_of
-from tillworks.operators.ordered import with_position
+from tillworks.functions.times import DAY, day_of, epoch_micros, month_of, seconds
+from tillworks.operators.ordered import (
+    as_of,
+    fold_earlier,
+    lowest_in_force,
+    with_lags,
+    with_position,
+)
 from tillworks.operators.skew import join_lookup, measured
 from tillworks.schemas import PRICE, REVENUE, TOTAL
 from tillworks.sources.tables import materialize
@@ -153,23 +159,51 @@ def price_drift(ledger: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def price_list_changes(ledger: DataFrame) -> DataFrame:
+def _spells(sightings: DataFrame, overlap: int) -> DataFrame:
+    """The stretches in which each `list` was seen without a longer pause: `since` and `until`."""
+    paused = F.coalesce(F.col("ts") > F.col("previous") + seconds(overlap), F.lit(True))
+    marked = with_lags(sightings, ["list"], ["ts"], "ts", previous=1).withColumn(
+        "since", F.when(paused, F.col("ts"))
+    )
+    return (
+        fold_earlier(marked, ["list"], "position", since=F.max)
+        .groupBy("list", F.when(paused, F.col("ts")).otherwise(F.col("since")).alias("since"))
+        .agg((F.max("ts") + F.expr("INTERVAL 1 MICROSECOND")).alias("until"))
+    )
+
+
+def _versions(sightings: DataFrame, spells: DataFrame) -> DataFrame:
+    """The times, `first_seen`, from which another spell (by its `since`) is the youngest alive."""
+    age = F.struct((-epoch_micros("since")).alias("age"), "since")
+    youngest = lowest_in_force(spells.withColumn("value", age), []).select(
+        "ts", F.struct("ts", "value.since").alias("current")
+    )
+    moments = sightings.select("ts").distinct().withColumn("request_id", F.lit(0))
+    current = as_of(moments, materialize(youngest, "spells"), [], current=F.max)
+    current = materialize(current.select("ts", "current.since"), "current-spells")
+    switches = with_lags(current, [], ["ts"], "since", before=1).where("NOT since <=> before")
+    return with_position(switches.selectExpr("ts first_seen", "since"), "first_seen", name="step")
+
+
+def price_list_changes(ledger: DataFrame, overlap: int = DAY) -> DataFrame:
     """The catalog's history as bulk orders recorded it: the products added, retired and repriced.
 
-    Each time at which a new non-empty list of ids and prices first appears starts a version, and
-    every version after the first is compared with the one before it. Should a version hold an id
-    twice, its lower price counts. Every task collapses its copies of a list before the shuffle.
+    While a new list of ids and prices is rolled out, orders may alternate between it and the old
+    one. So a list's *spell* lasts as long as it is seen again within `overlap` seconds, and at each
+    order the catalog is the list whose spell began last and has not ended. A list that returns, as
+    after a sale, is thus a new version. Versions that change something are numbered from 2. Lists
+    that begin at one instant form one version, and of two prices for an id the lower counts.
     """
-    lists = materialize(
-        ledger.where(item_count() > 0)
-        .select("products.id", "products.price", "ordered_at")
-        .groupBy("id", "price")
-        .agg(F.min("ordered_at").alias("first_seen")),
-        "price-lists",
-    )
-    versions = with_position(lists.select("first_seen").distinct(), "first_seen", name="version_no")
-    entries = join_lookup(lists, versions, ["first_seen"], "inner").select(
-        "version_no", F.inline(F.arrays_zip("id", "price"))
+    embedded = ledger.where(item_count() > 0).select("products.id", "products.price", "ordered_at")
+    digest = F.xxhash64(F.to_json(F.struct("id", "price"))).alias("list")
+    sightings = embedded.select(digest, F.col("ordered_at").alias("ts")).distinct()
+    sightings = materialize(sightings, "list-sightings")
+    spells = materialize(_spells(sightings, overlap), "list-spells")
+    versions = _versions(sightings, spells)
+    # Every task collapses its copies of a list before the shuffle.
+    lists = materialize(embedded.drop("ordered_at").distinct().select("*", digest), "price-lists")
+    entries = join_lookup(versions.join(spells, "since"), lists, ["list"], "inner").select(
+        "step", F.inline(F.arrays_zip("id", "price"))
     )
     is_old = F.col("is_old")
     old_price, new_price = (F.min(F.when(side, F.col("price"))) for side in (is_old, ~is_old))
@@ -182,11 +216,15 @@ def price_list_changes(ledger: DataFrame) -> DataFrame:
     changes = (
         entries.where(F.col("id").isNotNull())
         .withColumn("is_old", F.explode(F.lit([False, True])))
-        .groupBy((F.col("version_no") + is_old.cast("int")).alias("version_no"), "id")
+        .groupBy((F.col("step") + is_old.cast("int")).alias("step"), "id")
         .agg(change.alias("change"), old_price.alias("old_price"), new_price.alias("new_price"))
-        .where(F.col("change").isNotNull() & (F.col("version_no") > 1))
+        .where(F.col("change").isNotNull() & (F.col("step") > 1))
+    )
+    changes = materialize(changes, "list-changes")
+    real = with_position(versions.join(changes.select("step").distinct(), "step"), "step")
+    return join_lookup(changes, real, ["step"], "inner").select(
+        (F.col("position") + 1).alias("version_no"), *changes.columns[1:], "first_seen"
     )
-    return join_lookup(changes, versions, ["version_no"], "inner")
 
 
 def order_value_quantiles(ledger: DataFrame) -> DataFrame:

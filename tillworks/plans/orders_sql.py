@@ -61,17 +61,30 @@ LEFT JOIN (SELECT * FROM versions WHERE NOT is_delete) ON changed_at <= ts AND t
 GROUP BY ALL"""
 
 SINGLE_ORDER_PRICE_CHECK = f"""
-WITH {ORDERS}, periods AS ({PRODUCT_PRICE_HISTORY})
-SELECT request_id, named.id AS product_id, o.price, present.price AS catalog_price,
-    CASE WHEN present.id IS NULL THEN 'withdrawn'
+WITH {ORDERS}, periods AS ({PRODUCT_PRICE_HISTORY}),
+names AS (
+    SELECT *, lead(since, 1, 'infinity') OVER (PARTITION BY id ORDER BY since) AS until
+    FROM (
+        SELECT id, changed_at AS since, if(is_delete, NULL, name) AS name FROM product_updates
+        QUALIFY row_number() OVER (PARTITION BY id, changed_at ORDER BY update_id DESC) = 1
+        UNION ALL SELECT id, '-infinity'::TIMESTAMP, name FROM products
+    )
+),
+named AS (
+    SELECT request_id, ts, price, id, ts < until AS is_listed
+    FROM (SELECT DISTINCT * FROM single_requests) LEFT JOIN names ON name = product AND since <= ts
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id ORDER BY if(is_listed, 'infinity', until) DESC, id) = 1
+)
+SELECT request_id, o.id AS product_id, o.price, if(is_listed, present.price, NULL) AS catalog_price,
+    CASE WHEN o.id IS NULL THEN 'unmatched' WHEN NOT is_listed THEN 'withdrawn'
         WHEN o.price IS NULL OR present.price IS NULL THEN 'unpriced'
         WHEN o.price = present.price THEN 'current' WHEN o.price = former.price THEN 'outdated'
         WHEN o.price < present.price THEN 'under' ELSE 'over' END AS verdict
-FROM (SELECT DISTINCT * FROM single_requests) AS o
-JOIN (SELECT name, min(id) AS id FROM products GROUP BY name) AS named ON name = product
-LEFT JOIN periods AS present ON present.id = named.id
+FROM named AS o
+LEFT JOIN periods AS present ON present.id = o.id
     AND coalesce(present.valid_from <= ts, true) AND coalesce(ts < present.valid_to, true)
-LEFT JOIN periods AS former ON former.id = named.id AND former.valid_to = present.valid_from"""
+LEFT JOIN periods AS former ON former.id = o.id AND former.valid_to = present.valid_from"""
 
 BULK_ORDER_RECORD = f"""
 WITH {ORDERS}, {CORE_RANGE}

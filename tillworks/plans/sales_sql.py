@@ -64,24 +64,37 @@ FROM (SELECT unnest(products) AS item FROM order_ledger) LEFT JOIN products AS p
 WHERE item.id IS NOT NULL GROUP BY item.id"""
 
 EMBEDDED_CATALOG_CHANGES = """
-WITH lists AS (
-    SELECT [{id: item.id, price: item.price} FOR item IN products] AS items,
-        min(ordered_at) AS first_seen
-    FROM order_ledger WHERE len(products) > 0 GROUP BY items
+WITH sightings AS (
+    SELECT DISTINCT [{id: item.id, price: item.price} FOR item IN products] AS items, ordered_at ts
+    FROM order_ledger WHERE len(products) > 0
 ),
-versions AS (SELECT *, dense_rank() OVER (ORDER BY first_seen) AS version_no FROM lists),
+pauses AS (
+    SELECT *, ts > lag(ts) OVER (PARTITION BY items ORDER BY ts) + INTERVAL 1 DAY AS paused
+    FROM sightings
+),
+spells AS (
+    SELECT items, min(ts) AS since, max(ts) AS last_seen
+    FROM (SELECT *, count(*) FILTER (paused) OVER (PARTITION BY items ORDER BY ts) n FROM pauses)
+    GROUP BY items, n
+),
+switches AS (
+    SELECT ts AS first_seen, max(since) AS since
+    FROM (SELECT DISTINCT ts FROM sightings) JOIN spells ON ts BETWEEN since AND last_seen
+    GROUP BY ts QUALIFY max(since) IS DISTINCT FROM lag(max(since)) OVER (ORDER BY ts)
+),
+versions AS (SELECT *, row_number() OVER (ORDER BY first_seen) AS step FROM switches),
 entries AS (
-    SELECT version_no, item.id AS id, min(item.price) AS price
-    FROM (SELECT version_no, unnest(items) AS item FROM versions)
+    SELECT step, item.id AS id, min(item.price) AS price
+    FROM (SELECT step, unnest(items) AS item FROM versions JOIN spells USING (since))
     WHERE item.id IS NOT NULL GROUP BY ALL
 ),
 compared AS (
-    SELECT coalesce(n.version_no, o.version_no + 1) AS version_no, coalesce(n.id, o.id) AS id,
+    SELECT coalesce(n.step, o.step + 1) AS step, coalesce(n.id, o.id) AS id,
         CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'retired'
             WHEN o.price IS DISTINCT FROM n.price THEN 'repriced' END AS change,
         o.price AS old_price, n.price AS new_price
-    FROM entries AS o FULL JOIN entries AS n ON n.version_no = o.version_no + 1 AND n.id = o.id
+    FROM entries AS o FULL JOIN entries AS n ON n.step = o.step + 1 AND n.id = o.id
 )
-SELECT * FROM compared
-JOIN (SELECT DISTINCT version_no, first_seen FROM versions) USING (version_no)
-WHERE change IS NOT NULL AND version_no > 1"""
+SELECT 1 + dense_rank() OVER (ORDER BY step) AS version_no, id, change, old_price, new_price,
+    first_seen
+FROM compared JOIN versions USING (step) WHERE change IS NOT NULL AND step > 1"""
