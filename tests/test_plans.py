@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import sample_dir
+from tillworks.operators import console_log
 from tillworks.plans.index import QUERIES
+from tillworks.sources.tables import load
 
 
 @pytest.fixture
@@ -107,3 +110,57 @@ def test_no_join_pairs_all_rows(plan, name):
 
 def test_a_top_list_is_cut_before_its_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan("top_viewed_products"))
+
+
+def shuffled_columns(rows) -> set[str]:
+    """The names of all columns that enter an exchange of the plan."""
+    pending, names = [rows._jdf.queryExecution().executedPlan().initialPlan()], set()
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names |= set(node.schema().fieldNames())
+    return names
+
+
+@pytest.mark.parametrize("name", ["orders_after_timeout", "masked_bulk_rejections"])
+def test_checkout_shuffles_no_body(spark, as_on_a_cluster, name):
+    columns = shuffled_columns(QUERIES[name](spark, sample_dir("sf0.001")))
+    assert "request_id" in columns and not {"body", "auth_header"} & columns
+
+
+@pytest.mark.parametrize("name", ["orders_after_timeout", "masked_bulk_rejections"])
+def test_checkout_aggregates_no_body(plan, name):
+    assert "first(body" not in plan(name)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        console_log.hourly_statuses,
+        console_log.order_outages,
+        console_log.error_traces,
+        console_log.unanswered_requests,
+    ],
+)
+def test_a_log_report_reads_the_log_once(spark, report):
+    log = load(spark, sample_dir("sf0.001"), "gateway_log")
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    report(log.mapInArrow(count, log.schema)).collect()
+    assert lines_read.value == log.count()
+
+
+def test_one_huge_log_file_spreads_over_the_tasks(spark, as_on_a_cluster, configure):
+    configure({"spark.sql.shuffle.partitions": 16})
+    texts = F.lit(["[2025-05-20 08:15:02] GET http://shop.test/", 'INFO: a - "GET / HTTP/1.1" 200'])
+    line = texts[(F.col("id") % 2).cast("int")]
+    log = spark.range(40_000).select(F.lit("a.log"), "id", line)
+    responses = console_log.timed_responses(log.toDF("log_file", "line_no", "line_text"))
+    sizes = responses.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 20_000 / 5

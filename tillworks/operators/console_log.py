@@ -2,20 +2,27 @@
 
 Status lines and error traces carry no time and take that of the nearest earlier request line. Files
 are worked in blocks of lines, so one huge file spreads over the cluster like many small ones.
+Each report parses the text once, and stores only the lines and fields that it needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import once
 from tillworks.functions.times import hour_start
 from tillworks.functions.urls import ORDER_PATHS, url_path
 from tillworks.operators.gateway import UNAUTHORIZED
-from tillworks.operators.ordered import fold_earlier
+from tillworks.operators.ordered import carry_latest, fold_earlier
 from tillworks.operators.skew import join_lookup, measured
-from tillworks.sources.access_log import parse_request_lines, request_time, request_url
+from tillworks.sources.access_log import (
+    parse_request_lines,
+    request_method,
+    request_time,
+    request_url,
+)
+from tillworks.sources.tables import materialize
 
 # What the web server and the interpreter print around the gateway's own request lines.
 _STATUS_LINE = r'^INFO: +[^ ]+ - "([^ ]+ [^ ]+ HTTP/[^ ]+" [0-9]{3})(?: |\z)'
@@ -49,25 +56,30 @@ def request_lines(log: DataFrame) -> DataFrame:
     return parse_request_lines(log).distinct()
 
 
+def _response(line: Column) -> Column:
+    """Method, target, protocol and status of a status line; one empty text for any other line."""
+    return F.split(F.regexp_extract(line, _STATUS_LINE, 1), " ")
+
+
 def timed_responses(log: DataFrame) -> DataFrame:
     """Status lines that follow a request line: log_file, line_no, ts, status and is_order_call."""
-    line = F.col("line_text")
+    line, is_request = F.col("line_text"), F.col("ts").isNotNull()
     method, target, status = (F.get("response", index) for index in (0, 1, 3))
     is_order_call = (method == "POST") & F.substring_index(target, "?", 1).isin(*ORDER_PATHS)
     lines = (
-        log.withColumn("response", once(F.split(F.regexp_extract(line, _STATUS_LINE, 1), " ")))
+        log.withColumn("response", once(_response(line)))
+        .withColumn("ts", once(request_time(line)))
+        .where(is_request | status.isNotNull())
         .select(
             "log_file",
             "line_no",
-            request_time(line).alias("ts"),
+            F.when(is_request, F.struct("line_no", "ts")).alias("request"),
             status.cast("int").alias("status"),
             is_order_call.alias("is_order_call"),
         )
-        .distinct()
-        .withColumn("request", F.when(F.col("ts").isNotNull(), F.struct("line_no", "ts")))
     )
     return (
-        fold_earlier(lines, ["log_file"], "line_no", request=F.max)
+        carry_latest(materialize(lines, "log-lines"), ["log_file"], "line_no", "request")
         .where(F.col("status").isNotNull() & F.col("request").isNotNull())
         .select("log_file", "line_no", "request.ts", "status", "is_order_call")
     )
@@ -91,10 +103,11 @@ def order_outages(log: DataFrame) -> DataFrame:
     are those that share the same next success.
     """
     failed = F.col("status") >= _SERVER_ERROR
-    calls = (
+    calls = materialize(
         timed_responses(log)
         .where(F.col("is_order_call") & (F.col("status") != UNAUTHORIZED))
-        .withColumn("recovery", F.when(~failed, F.struct("line_no", "ts")))
+        .withColumn("recovery", F.when(~failed, F.struct("line_no", "ts"))),
+        "order-responses",
     )
     return (
         fold_earlier(calls, ["log_file"], -F.col("line_no"), recovery=F.min)
@@ -115,29 +128,20 @@ def order_outages(log: DataFrame) -> DataFrame:
 def error_traces(log: DataFrame) -> DataFrame:
     """One row per multi-line error trace: its error type, its depth, and the request before it."""
     line = F.col("line_text")
-    is_request = F.col("ts").isNotNull()
-    lines = (
-        log.withColumn("ts", request_time(line))
-        .select(
-            "log_file",
-            "line_no",
-            "ts",
-            F.when(is_request, url_path(request_url(line))).alias("path"),
-            (line == _TRACE_OPENING).alias("opens_trace"),
-            line.startswith(" ").alias("is_indented"),
-            line.startswith(_TRACE_FRAME).alias("is_frame"),
-            F.regexp_extract(line, _ERROR_TYPE, 1).alias("error_type"),
-        )
-        .distinct()
-        .withColumns(
-            {
-                "request": F.when(is_request, F.struct("line_no", "ts", "path")),
-                "heading": F.when(~F.col("is_indented"), F.struct("line_no", "opens_trace")),
-            }
-        )
+    opens_trace = (line == _TRACE_OPENING).alias("opens_trace")
+    request = F.struct("line_no", "ts", url_path(request_url(line)).alias("path"))
+    lines = log.withColumn("ts", request_time(line)).select(
+        "log_file",
+        "line_no",
+        opens_trace,
+        line.startswith(_TRACE_FRAME).alias("is_frame"),
+        F.regexp_extract(line, _ERROR_TYPE, 1).alias("error_type"),
+        F.when(F.col("ts").isNotNull(), request).alias("request"),
+        F.when(~line.startswith(" "), F.struct("line_no", opens_trace)).alias("heading"),
     )
+    lines = materialize(lines.where(F.col("heading").isNotNull() | F.col("is_frame")), "log-lines")
     # A trace's body and closing line are those whose nearest earlier unindented line opens it.
-    in_context = fold_earlier(lines, ["log_file"], "line_no", request=F.max, heading=F.max)
+    in_context = carry_latest(lines, ["log_file"], "line_no", "request", "heading")
     opening = F.when(F.col("opens_trace"), F.col("line_no")).otherwise(F.col("heading.line_no"))
     return (
         in_context.where(F.col("opens_trace") | F.col("heading.opens_trace"))
@@ -151,35 +155,50 @@ def error_traces(log: DataFrame) -> DataFrame:
 
 
 def unanswered_requests(log: DataFrame) -> DataFrame:
-    """Request lines that no status line follows before the next request or the end of the file.
+    """Request lines that got no status line, and whose callers may never have had an answer.
 
-    Their callers may never have had an answer, and no count of statuses shows them. `crashed`
-    tells whether an error trace began in that stretch.
+    Calls overlap, so a status line answers the nearest earlier request of its file, method and path
+    that is still open, as a closing bracket does. `crashed` tells whether an error trace began
+    before the next request line.
     """
     line, is_request = F.col("line_text"), F.col("ts").isNotNull()
+    # A status line escapes the path that a request line prints plainly.
+    target = F.substring_index(F.get("response", 1), "?", 1)
+    answered = F.coalesce(F.try_url_decode(F.replace(target, F.lit("+"), F.lit("%2B"))), target)
     lines = (
-        log.withColumn("ts", once(request_time(line)))
+        log.withColumn("response", once(_response(line)))
+        .withColumn("ts", once(request_time(line)))
+        .where(is_request | target.isNotNull() | (line == _TRACE_OPENING))
         .select(
             "log_file",
             "line_no",
             "ts",
-            F.when(is_request, url_path(request_url(line))).alias("path"),
-            line.rlike(_STATUS_LINE).alias("is_answer"),
-            (line == _TRACE_OPENING).alias("opens_trace"),
+            F.nvl2("ts", request_method(line), F.get("response", 0)).alias("method"),
+            F.nvl2("ts", url_path(request_url(line)), answered).alias("path"),
         )
+    )
+    lines = materialize(lines.distinct(), "log-lines")
+
+    call, step = ["log_file", "method", "path"], F.when(is_request, 1).otherwise(-1).cast("bigint")
+    steps = lines.where(F.col("path").isNotNull()).withColumn("open", step)
+    levels = fold_earlier(steps, call, "line_no", open=F.sum).withColumn(
+        "open", F.zeroifnull("open") + step
+    )
+    levels = materialize(levels, "open-calls").withColumn("fewest_later", F.col("open"))
+    # A request stays open if the number of open calls never falls below what it made it.
+    unanswered = fold_earlier(levels, call, -F.col("line_no"), fewest_later=F.min).where(
+        is_request & (F.coalesce("fewest_later", "open") >= F.col("open"))
+    )
+
+    marks = lines.where(is_request | F.col("path").isNull()).withColumn(
+        "request_no", F.when(is_request, F.col("line_no"))
+    )
+    crashes = (
+        fold_earlier(marks, ["log_file"], "line_no", request_no=F.max)
+        .where(~is_request)
+        .selectExpr("log_file", "request_no AS line_no", "true AS crashed")
         .distinct()
-        .withColumn("request_no", F.when(is_request, F.col("line_no")))
     )
-    owner = F.when(is_request, F.col("line_no")).otherwise(F.col("request_no"))
-    return (
-        fold_earlier(lines, ["log_file"], "line_no", request_no=F.max)
-        .groupBy("log_file", owner.alias("line_no"))
-        .agg(
-            F.max("ts").alias("ts"),
-            F.max("path").alias("path"),
-            F.bool_or("opens_trace").alias("crashed"),
-            F.bool_or("is_answer").alias("is_answered"),
-        )
-        .where(is_request & ~F.col("is_answered"))
-        .drop("is_answered")
+    return unanswered.join(crashes, ["log_file", "line_no"], "left").select(
+        "log_file", "line_no", "ts", "path", F.col("crashed").isNotNull().alias("crashed")
     )

@@ -24,6 +24,11 @@ def _field(line: Column, index: int) -> Column:
     return F.get(F.split(line, " ", 4), index)
 
 
+def request_method(line: Column) -> Column:
+    """The method of a line that `request_time` accepts."""
+    return _field(line, 2)
+
+
 def request_url(line: Column) -> Column:
     """The URL of a line that `request_time` accepts."""
     return _field(line, 3)
@@ -36,7 +41,7 @@ def parse_request_lines(lines: DataFrame) -> DataFrame:
         lines.where(line.startswith("["))
         .withColumn("ts", once(request_time(line)))
         .where(F.col("ts").isNotNull())
-        .withColumns({"http_method": _field(line, 2), "url": request_url(line)})
+        .withColumns({"http_method": request_method(line), "url": request_url(line)})
         .withColumn("path", url_path())
         .drop("line_text")
     )
