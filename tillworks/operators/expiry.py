@@ -33,20 +33,22 @@ def refusals_by_lifetime(
     """For each lifetime in minutes, the calls, order calls and clients it would refuse as expired.
 
     A token's age follows from its `exp`, and one without that claim never expires. Clients are
-    taken to call as they did. A lifetime that refuses nothing has no row.
+    taken to call as they did. A lifetime that refuses nothing has a row of zeros.
     """
     age = (TOKEN_LIFETIME - F.col("seconds_left")) / MINUTE
     is_order = (F.col("http_method") == "POST") & F.col("path").isin(*ORDER_PATHS)
+    each_lifetime = F.explode(F.lit(sorted(set(lifetimes)))).alias("lifetime_minutes")
     return (
         _judged_by_age(requests, signing_key)
         .select("request_id", "client_addr", is_order.alias("is_order"), age.alias("age"))
         .where(F.col("age") >= min(lifetimes))
         .distinct()
-        .withColumn("lifetime_minutes", F.explode(F.lit(sorted(set(lifetimes)))))
+        .select("*", each_lifetime)
         .where(F.col("age") >= F.col("lifetime_minutes"))
+        .unionByName(requests.sparkSession.range(1).select(each_lifetime), allowMissingColumns=True)
         .groupBy("lifetime_minutes")
         .agg(
-            F.count("*").alias("refused_count"),
+            F.count("request_id").alias("refused_count"),
             F.count_if("is_order").alias("refused_orders"),
             F.count_distinct("client_addr").alias("client_count"),
         )

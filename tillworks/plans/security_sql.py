@@ -49,10 +49,10 @@ judged_by_age AS (
 
 TOKEN_LIFETIME_TRADEOFF = f"""
 WITH {_JUDGED_BY_AGE}
-SELECT lifetime_minutes, count(*) AS refused_count, count(*) FILTER (is_order) AS refused_orders,
+SELECT lifetime_minutes, count(age) AS refused_count, count(*) FILTER (is_order) AS refused_orders,
     count(DISTINCT client_addr) AS client_count
-FROM (SELECT *, unnest([5, 15, 30, 60, 120, 480, 1440]) AS lifetime_minutes FROM judged_by_age)
-WHERE age >= 60 * lifetime_minutes GROUP BY lifetime_minutes"""
+FROM (SELECT unnest([5, 15, 30, 60, 120, 480, 1440]) AS lifetime_minutes)
+LEFT JOIN judged_by_age ON age >= 60 * lifetime_minutes GROUP BY lifetime_minutes"""
 
 EXPIRED_ORDER_RECOVERY = f"""
 WITH {_JUDGED_BY_AGE},
