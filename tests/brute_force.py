@@ -12,14 +12,18 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import islice
+from functools import cache
+from itertools import islice, permutations
 from statistics import mean, median
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql, sha256, token
 from tillworks.plans.common_sql import AMOUNT, AUDITED, CALLS, ITEMS_TOTAL, LOGINS, SHAPE
+from tillworks.plans.ledger_sql import FILE_ORDERS
+from tillworks.plans.logs_sql import ACCESS_LOG_READ
 from tillworks.plans.streams_sql import BULK_ORDER_STREAM
 
 _VIEWS = """
@@ -96,19 +100,55 @@ def _salvaged(order: dict) -> tuple:
     )
 
 
+def _leading_orders(text: str) -> list[dict]:
+    ends = [match.end() for match in re.finditer("}", text)]
+    attempts = filter(None, (_strict(text[:end] + "]") for end in reversed(ends)))
+    return next((found for (found,) in attempts if all(isinstance(o, dict) for o in found)), [])
+
+
 def ledger_salvage(rows, data_dir):
     expected = []
     for name, text in _select(data_dir, "FROM ledger_files WHERE file_text IS NOT NULL"):
-        if _strict(text):
-            continue
-        ends = [match.end() for match in re.finditer("}", text)]
-        attempts = filter(None, (_strict(text[:end] + "]") for end in reversed(ends)))
-        arrays = (found for (found,) in attempts if all(isinstance(one, dict) for one in found))
-        orders = enumerate(next(arrays, []), start=1)
-        expected += [(name, number, *_salvaged(order)) for number, order in orders]
+        if not _strict(text):
+            orders = enumerate(_leading_orders(text), start=1)
+            expected += [(name, number, *_salvaged(order)) for number, order in orders]
     assert_same_rows(rows, expected)
 
 
+def ledger_files_repair_job(rows, data_dir):
+    expected = []
+    files = "SELECT file_name, coalesce(file_text, '') FROM ledger_files"
+    for name, text in _select(data_dir, files):
+        (whole,) = _strict(text) or [None]
+        if isinstance(whole, list | dict):
+            repair, entries = ("kept", whole) if isinstance(whole, list) else ("wrapped", [whole])
+        else:
+            entries = _leading_orders(text)
+            repair = "salvaged" if entries else "reset"
+        orders = [entry for entry in entries if isinstance(entry, dict)]
+        null_users = sum(order.get("user", "") is None for order in orders)
+        lists = [items for order in orders if isinstance(items := order.get("products"), list)]
+        counts = len(orders), null_users, sum(map(len, orders)), sum(map(len, lists))
+        expected.append((name, repair, *counts))
+    assert_same_rows(rows, expected)
+
+
+def unanswered_requests(rows, data_dir):
+    requests = {row[:2]: row[2:] for row in _select(data_dir, ACCESS_LOG_READ)}
+    still_open, latest, crashed = defaultdict(list), {}, set()
+    for file, number, line in _select(data_dir, "SELECT DISTINCT * FROM gateway_log ORDER BY ALL"):
+        if (file, number) in requests:
+            ts, method, _, path = requests[file, number]
+            latest[file] = (file, number, ts, path)
+            still_open[file, method, path].append(latest[file])
+        elif status := re.match(r'INFO: +[^ ]+ - "([^ ]+) ([^ ]+) HTTP/[^ ]+" \d{3}( |\Z)', line):
+            del still_open[file, status[1], unquote(status[2].partition("?")[0])][-1:]
+        elif line == "Traceback (most recent call last):":
+            crashed.add(latest.get(file))
+    left = (call for calls in still_open.values() for call in calls)
+    assert_same_rows(rows, [(*call, call in crashed) for call in left])
+
+
 def ledger_normalize(rows, data_dir):
     expected = f"""
         SELECT len(products), {ITEMS_TOTAL}, count(*), min(ordered_at), max(ordered_at)
@@ -138,32 +178,83 @@ def _one_edit_apart(first: str, second: str) -> bool:
     return long[same + 1 :] == short[same + (len(short) == len(long)) :]
 
 
-def single_order_catalog_match(rows, data_dir):
+@cache
+def _matcher(data_dir):
+    """A function from a product text to its match: id, edits and price."""
+
     def normal(text):
-        return " ".join(filter(None, text.lower().split(" ")))
+        return " ".join(filter(None, (text or "").lower().split(" ")))
 
     names = {}
     for id, name, price in _select(data_dir, "SELECT id, name, price FROM products ORDER BY id"):
-        names.setdefault(normal(name or ""), (id, price))
+        names.setdefault(normal(name), (id, price))
     names.pop("", None)
-    ordered = """
-        SELECT product, list(price) FROM order_ledger
-        WHERE products IS NULL AND product IS NOT NULL GROUP BY product"""
-    expected = []
-    for written, prices in _select(data_dir, ordered):
+
+    @cache
+    def match(written):
         text = normal(written)
         near = (
-            match
-            for name, match in names.items()
+            found
+            for name, found in names.items()
             if text and abs(len(name) - len(text)) < 2 and _one_edit_apart(name, text)
         )
         id, listed = names.get(text) or next(near, (None, None))
-        edits = None if id is None else int(text not in names)
+        return id, None if id is None else int(text not in names), listed
+
+    return match
+
+
+def single_order_catalog_match(rows, data_dir):
+    ordered = """
+        SELECT product, list(price) FROM order_ledger
+        WHERE products IS NULL AND product IS NOT NULL GROUP BY product"""
+    expected = []
+    for written, prices in _select(data_dir, ordered):
+        id, edits, listed = _matcher(data_dir)(written)
         underpaid = sum(None not in (paid, listed) and paid < listed for paid in prices)
         expected.append((written, len(prices), id, edits, listed, underpaid))
     assert_same_rows(rows, expected)
 
 
+def product_sales_job(rows, data_dir):
+    stored = "SELECT user_name, product, price, ordered_at, products FROM order_ledger"
+    sound = f"WITH {FILE_ORDERS} SELECT file_text FROM sound_files NATURAL JOIN ledger_files"
+    orders = _select(data_dir, stored)
+    for (whole,) in (_strict(text) for (text,) in _select(data_dir, sound)):
+        for order in whole if isinstance(whole, list) else [whole]:
+            user, text, price, _, _, ts = _salvaged(order)
+            orders.append((user, text, price, ts, order.get("products")))
+    lines = defaultdict(list)
+    for user, text, price, ts, items in orders:
+        month = ts and ts.date().replace(day=1)
+        if items is None:
+            lines[month, _matcher(data_dir)(text)[0]].append(("single", user, price or 0))
+        for item in (item for item in items or () if item is not None):
+            lines[month, item.get("id")].append(("bulk", user, _salvaged(item)[2] or 0))
+    categories, expected = dict(_select(data_dir, "SELECT id, category FROM products")), []
+    for (month, id), group in lines.items():
+        kinds, users, prices = zip(*group)
+        counts = kinds.count("single"), kinds.count("bulk"), len(set(users) - {None})
+        expected.append((month, id, categories.get(id), *counts, sum(prices)))
+    assert_same_rows(rows, expected)
+
+
+def products_bought_together(rows, data_dir):
+    ordered = "SELECT user_name, product FROM order_ledger WHERE products IS NULL"
+    baskets = defaultdict(set)
+    for user, text in _select(data_dir, ordered):
+        if user is not None and (id := _matcher(data_dir)(text)[0]) is not None:
+            baskets[user].add(id)
+    own = Counter(id for ids in baskets.values() for id in ids)
+    pairs = Counter(pair for ids in baskets.values() for pair in permutations(ids, 2))
+    expected = [
+        (a, b, both, own[a], own[b], both / own[a], both * len(baskets) / (own[a] * own[b]))
+        for (a, b), both in pairs.items()
+        if both >= 3
+    ]
+    assert_same_rows(rows, expected)
+
+
 def login_token_register(rows, data_dir):
     logins = f"""
         WITH {LOGINS} SELECT DISTINCT request_id, user_name, exp, body

@@ -10,8 +10,17 @@ import pytest
 from tests import awkward
 from tests.support import assert_same_rows, at, frame, money, product, rows_of, write_rows
 from tillworks.jobs import ledger as jobs
+from tillworks.operators import product_sales
 from tillworks.operators.ledger import append_orders
-from tillworks.schemas import LEDGER, LEDGER_COLUMNS, LEDGER_FILES, PRODUCT_COLUMNS, TRACED_LEDGER
+from tillworks.schemas import (
+    LEDGER,
+    LEDGER_COLUMNS,
+    LEDGER_FILES,
+    PRODUCT_COLUMNS,
+    PRODUCTS,
+    TRACED_LEDGER,
+)
+from tillworks.sources.named_files import read_named_files, write_named_files
 from tillworks.sources.tables import append, current_folder, read_table
 from tillworks.streaming.orders import stream_ledger_import
 
@@ -123,6 +132,81 @@ def test_array_files_are_bounded_and_load_as_plain_json(spark, tmp_path, configu
     assert [json.loads(file.read_bytes()) for file in files] == [[SINGLE, BULK]] * 3
 
 
+def test_array_files_keep_the_key_of_a_null_user(spark, tmp_path):
+    orders = [(None, None, "Pot", None, None, None, None), (None,) * 7]
+    ledger = write_rows(tmp_path / "ledger.parquet", orders, LEDGER)
+    jobs.export_ledger_files(spark, ledger, f"{tmp_path}/out")
+    (file,) = Path(current_folder(spark, f"{tmp_path}/out")).glob("part-*")
+    assert json.loads(file.read_bytes()) == [{"user": None, "product": "Pot"}, {"user": None}]
+
+
+def test_repaired_files_keep_their_names_and_need_no_second_repair(spark, tmp_path):
+    order = '{"user":null,"price":"ten","note":"]"}'
+    texts = {"a/orders.json": f"[{order},{order}, {{", "bare.json": order, "junk.json": "junk"}
+    for name, text in texts.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+    first = jobs.repair_ledger_files(spark, f"{tmp_path}/in", f"{tmp_path}/out put")
+    assert_same_rows(
+        first.select("file_name", "repair", "null_user_count"),
+        [("a/orders.json", "salvaged", 2), ("bare.json", "wrapped", 1), ("junk.json", "reset", 0)],
+    )
+    repaired = current_folder(spark, f"{tmp_path}/out put")
+    assert json.loads(Path(repaired, "a/orders.json").read_text()) == [json.loads(order)] * 2
+    assert all((tmp_path / "in" / name).read_text() == text for name, text in texts.items())
+    second = jobs.repair_ledger_files(spark, repaired, f"{tmp_path}/again")
+    assert_same_rows(second, [(name, "kept", *counts) for name, _, *counts in rows_of(first)])
+    with pytest.raises(ValueError, match="outside"):
+        jobs.repair_ledger_files(spark, f"{tmp_path}/in", f"{tmp_path}/in/repaired")
+
+
+def test_any_name_can_be_stored_and_a_file_that_did_not_land_is_an_error(spark, tmp_path):
+    names = ["é" * 200, "../up.json", "_b.json", "", "a.json", "a.json/b.json", "renamed/c.json"]
+    files = frame(spark, [(name, f"[{n}]") for n, name in enumerate(names)], LEDGER_FILES)
+    write_named_files(files, f"{tmp_path}/out")
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    assert_same_rows(read_named_files(spark, f"{tmp_path}/out").select(*files.columns), files)
+    (tmp_path / "out" / "a.json").write_text("")
+    with pytest.raises(Exception, match="a.json is not as it was written"):
+        read_named_files(spark, f"{tmp_path}/out").collect()
+
+
+def test_sales_are_published_once_and_lose_no_line(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "old.json").write_text(json.dumps([SINGLE, BULK]))
+    unknown = (None, "ann", "Broom", money(1), None, None, at())
+    inputs = (
+        write_rows(tmp_path / "ledger.parquet", [SINGLE_ORDER, unknown], LEDGER),
+        f"{tmp_path}/files",
+        write_rows(tmp_path / "catalog.parquet", [product(1, name="kettles")], PRODUCTS),
+    )
+    month = at().date().replace(day=1)
+    for _ in range(2):
+        assert_same_rows(
+            jobs.publish_product_sales(spark, *inputs, f"{tmp_path}/lines", f"{tmp_path}/sales"),
+            [(month, 1, "Tools", 2, 1, 2, 22.5), (month, None, None, 1, 0, 1, 1)],
+        )
+        assert read_table(spark, f"{tmp_path}/lines", "kind string").count() == 4
+
+
+def test_feeds_that_buy_everything_count_but_make_no_pairs_of_their_own(spark, monkeypatch):
+    baskets = {"feed": range(50), "other feed": range(50), "ann": [1, 2], "bob": [2]}
+    orders = [
+        (None, user, f"Item {id}", None, None, None, at())
+        for user, ids in baskets.items()
+        for id in ids
+    ]
+    paired, make_pairs = [], product_sales._shared_baskets
+    monkeypatch.setattr(
+        product_sales, "_shared_baskets", lambda rows: paired.append(rows) or make_pairs(rows)
+    )
+    together = product_sales.bought_together(
+        frame(spark, orders * 2, LEDGER), frame(spark, map(product, range(50)), PRODUCTS)
+    )
+    assert_same_rows(together, [(1, 2, 3, 3, 4, 1.0, 1.0), (2, 1, 3, 4, 3, 0.75, 1.0)])
+    assert_same_rows(paired[0], [("ann", 1), ("ann", 2), ("bob", 2)])
+
+
 @pytest.fixture
 def awkward_orders():
     return awkward.tables()["order_ledger"]

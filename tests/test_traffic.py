@@ -9,12 +9,19 @@ from itertools import product
 
 import pytest
 
+from tests import awkward
 from tests.support import assert_same_rows, at, epoch, frame, sha256, token, write_rows
 from tillworks.functions.urls import query_parameter
 from tillworks.jobs.models import forecast_traffic
-from tillworks.operators import expiry, security, sessions, traffic
+from tillworks.operators import console_log, delivery, expiry, security, sessions, traffic
 from tillworks.plans import SAMPLE_SIGNING_KEY
-from tillworks.schemas import GATEWAY_REQUESTS, ORDER_REQUESTS
+from tillworks.schemas import (
+    GATEWAY_LOG,
+    GATEWAY_REQUESTS,
+    GATEWAY_ROUTES,
+    LOGIN_REQUESTS,
+    ORDER_REQUESTS,
+)
 
 # A login, a product list and an order.
 STEPS = {
@@ -86,10 +93,45 @@ def test_a_lifetime_refuses_a_token_from_its_last_second_on(spark):
     calls += [(9000, "c", "L", issued), (9000, "c", "O", endless)]
     assert_same_rows(
         expiry.refusals_by_lifetime(requests_of(spark, calls), SAMPLE_SIGNING_KEY, [10, 60, 120]),
-        [(10, 2, 1, 2), (60, 1, 1, 1)],
+        [(10, 2, 1, 2), (60, 1, 1, 1), (120, 0, 0, 0)],
     )
 
 
+def test_every_lifetime_has_a_row_even_without_refusals(spark):
+    assert_same_rows(
+        expiry.refusals_by_lifetime(requests_of(spark, []), SAMPLE_SIGNING_KEY),
+        [(minutes, 0, 0, 0) for minutes in (5, 15, 30, 60, 120, 480, 1440)],
+    )
+
+
+def test_a_status_line_answers_its_own_request_when_calls_overlap(spark):
+    # The log is made up for the test.
+    def request(call):
+        method, path = call.split(" ", 1)
+        return f"[{at()}] {method} http://shop.test{path}"
+
+    def status(call):
+        return f'INFO: 10.0.0.1:1 - "{call} HTTP/1.1" 200 OK'
+
+    lines = [request("GET /api/products?a=1"), request("POST /api/orders")]
+    lines += ["Traceback (most recent call last):", status("GET /api/products?a=1")]
+    lines += [request("GET /tea pot")] * 3 + [status("GET /tea%20pot")] * 2
+    lines += [status("GET /cut"), request("GET /cut"), status("HEAD /cut")]
+    log = frame(spark, [("a.log", *line) for line in enumerate(lines, 1)] * 2, GATEWAY_LOG)
+    assert_same_rows(
+        console_log.unanswered_requests(log).select("line_no", "path", "crashed"),
+        [(2, "/api/orders", True), (5, "/tea pot", False), (11, "/cut", False)],
+    )
+
+
+def test_delays_are_ranked_exactly_and_lost_calls_counted(spark):
+    calls = requests_of(spark, [(0, "a", "L", None)] * 22 + [(0, "a", "O", None)])
+    logins = frame(spark, [(id, at(id - 1), None) for id in range(21)] * 2, LOGIN_REQUESTS)
+    routes = frame(spark, awkward.ROUTES, GATEWAY_ROUTES)
+    report = delivery.daily_delivery(calls, routes, {"auth": logins}, SAMPLE_SIGNING_KEY)
+    assert_same_rows(report, [(at().date(), "auth", "/login", 22, 1, 9e6, 18e6, 19e6, 19e6)])
+
+
 def test_an_expired_order_is_recovered_only_by_its_own_user_and_in_time(spark):
     # The tokens are made up for the test.
     stale, fresh, other = map(token, [{"user": "ann", "exp": 1}, {"user": "ann"}, {"user": "bob"}])

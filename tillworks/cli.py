@@ -32,6 +32,8 @@ JOBS = (
     ledger.inspect_ledger,
     ledger.import_ledger,
     ledger.salvage_ledger,
+    ledger.repair_ledger_files,
+    ledger.publish_product_sales,
     ledger.export_ledger,
     ledger.export_ledger_files,
     ledger.compact_ledger,
@@ -80,9 +82,9 @@ _OPTION_HELP = {
     "held_out_days": "most recent days to leave out",
     "ids": "the product ids to look up",
     "ledger": "table of stored orders",
+    "lines": "table to publish the order lines to",
     "log": "folder to publish the access log to",
     "login_requests": "table of calls to the login service",
-    "max_lateness": "free state older than this, such as '4 days'; later rows may then be ignored",
     "max_seconds_apart": "how far the gateway's and the service's times may differ",
     "min_failures": "refusals in a window that raise an alert",
     "models": "folder of the stored models",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.times import day_of
-from tillworks.operators import ledger_files
+from tillworks.operators import ledger_files, product_sales
 from tillworks.operators.ledger import catalog_snapshots, with_product_lists, with_snapshot_keys
-from tillworks.schemas import KEYED_LEDGER, LEDGER, SNAPSHOTS, TRACED_LEDGER
-from tillworks.sources.folders import is_same_path
+from tillworks.schemas import KEYED_LEDGER, LEDGER, PRODUCTS, SNAPSHOTS, TRACED_LEDGER
+from tillworks.sources.folders import is_same_path, qualified
 from tillworks.sources.ledger_json import (
     read_json_records,
     read_ledger_files,
@@ -16,7 +16,15 @@ from tillworks.sources.ledger_json import (
     write_json_records,
     write_ledger_files,
 )
-from tillworks.sources.tables import append, cached, current_folder, publish, read_table
+from tillworks.sources.named_files import read_named_files, write_named_files
+from tillworks.sources.tables import (
+    append,
+    current_folder,
+    materialize,
+    next_version,
+    publish,
+    read_table,
+)
 
 
 def import_files(files: DataFrame, ledger: str, quarantine: str) -> DataFrame:
@@ -26,9 +34,9 @@ def import_files(files: DataFrame, ledger: str, quarantine: str) -> DataFrame:
     file, so even after a stop midway a rerun imports none twice and none in part.
     """
     new_files = without_known_files(files, ledger, quarantine)
-    with cached(ledger_files.inspect_files(new_files)) as inspected:
-        append(ledger_files.rejected_files(inspected), quarantine)
-        append(ledger_files.sound_orders(inspected), ledger)
+    inspected = materialize(ledger_files.inspect_files(new_files), "inspected-files")
+    append(ledger_files.rejected_files(inspected), quarantine)
+    append(ledger_files.sound_orders(inspected), ledger)
     return read_table(files.sparkSession, ledger, TRACED_LEDGER)
 
 
@@ -48,6 +56,42 @@ def salvage_ledger(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return publish(ledger_files.salvage_orders(read_ledger_files(spark, folder)), output)
 
 
+def repair_files(files: DataFrame, output: str) -> DataFrame:
+    """Publish a repaired copy of every file, and describe the copies as read back."""
+    spark = files.sparkSession
+    with next_version(spark, output) as folder:
+        write_named_files(ledger_files.repair_files(files), folder)
+    return ledger_files.describe_arrays(read_named_files(spark, current_folder(spark, output)))
+
+
+def repair_ledger_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Publish copies of a folder's JSON files that the order service can load and append to.
+
+    The service wipes a file that it cannot read as soon as it takes its next order.
+    """
+    if f"{qualified(spark, output)}/".startswith(f"{qualified(spark, folder)}/"):
+        raise ValueError("write the repaired files outside the folder that they come from")
+    return repair_files(read_ledger_files(spark, folder), output)
+
+
+def publish_sales(
+    ledger: DataFrame, files: DataFrame, products: DataFrame, lines: str, output: str
+) -> DataFrame:
+    """Publish the lines of all stored and archived orders, and each product's monthly sales."""
+    archived = ledger_files.sound_orders(ledger_files.inspect_files(files)).select(*ledger.columns)
+    orders = ledger.union(materialize(archived, "archived-orders"))
+    stored_lines = publish(product_sales.order_lines(orders, products), lines)
+    return publish(product_sales.monthly_sales(stored_lines, products), output)
+
+
+def publish_product_sales(
+    spark: SparkSession, ledger: str, folder: str, catalog: str, lines: str, output: str
+) -> DataFrame:
+    """Publish the orders of a ledger and of a folder of JSON files as lines and monthly sales."""
+    stored, products = read_table(spark, ledger, LEDGER), read_table(spark, catalog, PRODUCTS)
+    return publish_sales(stored, read_ledger_files(spark, folder), products, lines, output)
+
+
 def export_ledger(spark: SparkSession, ledger: str, output: str, replace: bool = True) -> DataFrame:
     """Write the ledger as JSON records that replace, or are added to, an earlier export."""
     write_json_records(read_table(spark, ledger, LEDGER), output, replace)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from tillworks.functions.json_text import (
     is_number_or_null,
     is_strict_json,
     json_number,
+    mark_strings,
     opens_with,
     strict_json,
     typed_member,
@@ -155,7 +157,7 @@ def _leading_objects(text: Column) -> Column:
 
     @F.arrow_udf("array<string>")
     def leading_objects(texts: pa.Array) -> pa.Array:
-        return pa.array([objects(damaged) for damaged in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.array([objects(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
 
     # A file may be cut in the middle of a character.
     return leading_objects(F.make_valid_utf8(text))
@@ -194,3 +196,54 @@ def salvage_orders(files: DataFrame) -> DataFrame:
         "file_name",
         (F.col("index").cast("bigint") + 1).alias("order_no"),
     )
+
+
+def repair_files(files: DataFrame) -> DataFrame:
+    """Make each file's text one strict JSON array, and say by which `repair`.
+
+    An array is kept, a bare object is wrapped, the complete objects at the start of a damaged array
+    are salvaged, and anything else is reset to the empty array. Elements keep their exact text.
+    """
+    text, repair = F.col("file_text"), F.col("repair")
+    is_strict, is_array = F.col("is_strict"), opens_with(text, "[")
+    kind = (
+        F.when(is_strict & is_array, "kept")
+        .when(is_strict & opens_with(text, "{"), "wrapped")
+        .when(F.size("objects") > 0, "salvaged")
+        .otherwise("reset")
+    )
+    elements = F.when(repair == "wrapped", text).otherwise(F.array_join("objects", ",\n"))
+    repaired = F.when(repair == "kept", text).otherwise(F.concat(F.lit("["), elements, F.lit("]")))
+    return (
+        fill_cores(files)
+        .withColumn("is_strict", once(is_strict_json(text)))
+        .withColumn("objects", _leading_objects(F.when(is_array & ~is_strict, text)))
+        .withColumn("repair", kind)
+        .select("file_name", "repair", F.make_valid_utf8(repaired).alias("file_text"))
+    )
+
+
+def describe_arrays(files: DataFrame) -> DataFrame:
+    """Replace the text of each array file by its counts of orders, null users, keys and items."""
+
+    def total(measure: Callable[[Column], Column]) -> Column:
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate("orders", zero, lambda n, order: n + F.zeroifnull(measure(order)))
+
+    def read(entry: Column) -> Column:
+        members = F.from_json(entry, "suser string, sproducts string")
+        return members.withField("keys", F.array_distinct(F.json_object_keys(entry)))
+
+    def has_null_user(order: Column) -> Column:
+        return (F.array_contains(order["keys"], "suser") & order["suser"].isNull()).cast("int")
+
+    # With every string marked, only objects start with a brace and only arrays with a bracket.
+    entries = F.from_json(mark_strings("file_text"), "array<string>")
+    orders = F.transform(F.filter(entries, lambda entry: entry.startswith("{")), read)
+    return files.withColumn("orders", once(orders)).select(
+        *files.drop("file_text").columns,
+        F.size("orders").cast("bigint").alias("order_count"),
+        total(has_null_user).alias("null_user_count"),
+        total(lambda order: F.size(order["keys"])).alias("key_count"),
+        total(lambda order: F.json_array_length(order["sproducts"])).alias("item_count"),
+    )

@@ -20,10 +20,13 @@ def _flat_order() -> list[Column | str]:
     return ["user_name", "product", "price", length, "total_price", "ordered_at"]
 
 
-def _inspected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder without ledger files simply has no archived orders."""
-    files = read_or_empty(spark, table_path(data_dir, "ledger_files"), LEDGER_FILES)
-    return ledger_files.inspect_files(files)
+    return read_or_empty(spark, table_path(data_dir, "ledger_files"), LEDGER_FILES)
+
+
+def _inspected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_files.inspect_files(_files(spark, data_dir))
 
 
 def orders_read_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,23 @@ def ledger_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("file_name", "order_no", *_flat_order())
 
 
+def ledger_files_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each ledger file was made loadable for the order service, and what its copy holds."""
+    return jobs.repair_files(_files(spark, data_dir), scratch_folder(spark, "repaired-files"))
+
+
+def product_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly sales, from the stored lines of all archived and current orders."""
+    work = scratch_folder(spark, "product-sales")
+    return jobs.publish_sales(
+        load(spark, data_dir, "order_ledger"),
+        _files(spark, data_dir),
+        load(spark, data_dir, "products"),
+        f"{work}/lines",
+        f"{work}/sales",
+    )
+
+
 def orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the ledger with the archived JSON orders appended, duplicates and all."""
     work = scratch_folder(spark, "combined-ledger")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import matching, sales
+from tillworks.operators import matching, product_sales, sales
 from tillworks.sources.tables import load, read_table, table_path
 
 
@@ -51,3 +51,10 @@ def single_order_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_single_orders(
         load(spark, data_dir, "order_ledger"), load(spark, data_dir, "products")
     )
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that three or more buyers have ordered, with confidence and lift."""
+    return product_sales.bought_together(
+        load(spark, data_dir, "order_ledger"), load(spark, data_dir, "products")
+    )

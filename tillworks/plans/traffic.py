@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs.gateway import count_active_clients
-from tillworks.operators import logins, sessions, traffic
+from tillworks.operators import delivery, logins, sessions, traffic
 from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.sources.folders import scratch_folder
 from tillworks.sources.tables import load, table_path
@@ -19,6 +19,18 @@ def route_traffic_hourly(
     return traffic.hourly_traffic(requests, load(spark, data_dir, "gateway_routes"), signing_key)
 
 
+def service_delivery_daily(
+    spark: SparkSession, data_dir: str, signing_key: str = SAMPLE_SIGNING_KEY
+) -> DataFrame:
+    """Per day and route, how long forwarded calls take to arrive, and how many never do."""
+    arrivals = {
+        "auth": load(spark, data_dir, "login_requests"),
+        "order": load(spark, data_dir, "order_requests"),
+    }
+    requests, routes = (load(spark, data_dir, f"gateway_{name}") for name in ("requests", "routes"))
+    return delivery.daily_delivery(requests, routes, arrivals, signing_key)
+
+
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's traffic, cut into visits at pauses of over half an hour."""
     return sessions.client_sessions(load(spark, data_dir, "gateway_requests"))

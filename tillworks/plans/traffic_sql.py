@@ -120,3 +120,22 @@ loads AS (
 SELECT date_trunc('hour', instant) AS hour_start, sum(issued)::BIGINT AS issued_count,
     max(live) AS peak_live, first(instant ORDER BY live DESC, instant) AS peak_at
 FROM loads GROUP BY hour_start"""
+
+SERVICE_DELIVERY_DAILY = f"""
+WITH {AUDITED},
+arrivals AS (
+    SELECT request_id, 'auth' AS service, ts FROM login_requests
+    UNION SELECT request_id, 'order', ts FROM order_requests
+),
+routes AS (
+    SELECT g.ts::DATE AS request_date, service, upstream_path, count(*) AS forwarded_count,
+        count(a.ts) AS n, list_sort(list(epoch_us(a.ts) - epoch_us(g.ts))) AS delays
+    FROM (SELECT DISTINCT * FROM audited WHERE status IS NULL) AS g
+    JOIN gateway_routes AS r ON r.route_path = g.path AND r.http_method = g.http_method
+    LEFT JOIN arrivals AS a USING (request_id, service)
+    WHERE service IN ('auth', 'order') GROUP BY ALL
+)
+SELECT request_date, service, upstream_path, forwarded_count, forwarded_count - n AS lost_count,
+    delays[(50 * n + 99) // 100] AS p50_micros, delays[(95 * n + 99) // 100] AS p95_micros,
+    delays[(99 * n + 99) // 100] AS p99_micros, delays[n] AS max_micros
+FROM routes"""

@@ -85,7 +85,8 @@ def write_ledger_files(ledger: DataFrame, path: str) -> None:
     """Publish orders as files that the order service can load: each is one JSON array.
 
     A file holds one Arrow batch, so Spark's limits on those bound its orders and bytes. The service
-    knows no request ids, and JSON has no ratings that are not finite; both are left out.
+    knows no request ids, and JSON has no ratings that are not finite; both are left out. Like the
+    service, this writes the key `user` even where its value is null.
     """
 
     def finite(item: Column) -> Column:
@@ -98,7 +99,9 @@ def write_ledger_files(ledger: DataFrame, path: str) -> None:
             yield pa.record_batch({"file_text": [f"[\n{entries}\n]"]})
 
     records = _records(ledger.withColumn("products", F.transform("products", finite)))
-    texts = records.drop("request_id").select(F.to_json(F.struct("*"), _WITHOUT_NULLS))
+    entry = F.to_json(F.struct(*records.drop("request_id").columns), _WITHOUT_NULLS)
+    lead = F.when(entry == "{}", '{"user":null').otherwise('{"user":null,')
+    texts = records.select(F.nvl2("user", entry, F.overlay(entry, lead, 1, 1)))
     with next_version(ledger.sparkSession, path) as folder:
         files = texts.toDF("entry").mapInArrow(arrays, "file_text string")
         files.write.option("maxRecordsPerFile", 1).text(folder)
