@@ -29,6 +29,8 @@ LAYOUTS = {
     "<div>Made in 2020.</div>",
     "numbered divs": f"<div class=c1>{NOISE}</div><div class=c2>{STORY}</div>",
     "bare divs": f"<div>{MENU}</div><div><div>{STORY}</div></div><div>{NOISE}</div>",
+    "many divs": f"<div>{NOISE}</div><div class=post><h1>Tea</h1><div class=a>{LONG}</div>"
+    f"<h2>More</h2><div class=b>milk<br>lemon</div><div id=c><p>Yes</div><div>{LONG}</div></div>",
     "tables": f"<table><tr><td>{MENU}<td class=x>{STORY}<tr><td>All rights reserved</table>",
     "a form around everything": f"<form><div>{STORY}</div><div class=ad>{NOISE}</div></form>",
     "a suspect wrapper": f"<div class=sidebar-left><main>{STORY}</main>{NOISE}</div>",

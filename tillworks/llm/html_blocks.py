@@ -9,7 +9,8 @@ from string import digits
 from typing import NamedTuple
 
 # Elements by what they mean for text. Any other element is inline.
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd caption figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset("p pre blockquote li dt dd caption figcaption".split())
 _CONTAINERS = frozenset(
     "address article center details div dl fieldset figure form header hgroup main ol section "
     "summary table tbody td tfoot th thead tr ul".split()
@@ -51,6 +52,7 @@ class TagPath(NamedTuple):
 
     parent: int
     is_paragraph: bool
+    is_heading: bool
     # How many elements on the path are forms, page headers or named like boilerplate.
     suspects: int
     # 0, or the narrowest of MAIN and ARTICLE that the path lies in.
@@ -95,7 +97,7 @@ class _Names(NamedTuple):
 class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.paths = [TagPath(0, False, 0, 0)]
+        self.paths = [TagPath(0, False, False, 0, 0)]
         self.blocks: list[Block] = []
         self._path_numbers: dict[tuple, int] = {}
         self._open = [_Element("", "", 0, False, False)]
@@ -119,7 +121,7 @@ class _PageReader(HTMLParser):
             else tag == "form" or names.is_suspect or (is_header and not parent.in_article)
         )
         suspects, level = parent.suspects + is_suspect, max(parent.in_article, level)
-        path = TagPath(number, tag in _PARAGRAPHS, suspects, level)
+        path = TagPath(number, tag in _PARAGRAPHS, tag in _HEADINGS, suspects, level)
         key = (path, tag, "" if path.is_paragraph else names.words)
         if key not in self._path_numbers:
             self._path_numbers[key] = len(self.paths)

@@ -7,7 +7,9 @@ pass without a shuffle, and a host with a third of all pages is no special case.
 
 from __future__ import annotations
 
+import math
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,8 @@ from tillworks.llm.html_blocks import Block, TagPath, read_page
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 # What is left of a score when it passes to the enclosing element, and to an enclosed one.
 _OUTWARD, _INWARD = 0.15, 0.9
+# What a block gets of the scores on both sides of it.
+_BETWEEN = 0.5
 # How far a path is believed outside the article that a page marks, and under a suspect name.
 _OUTSIDE_TRUST, _SUSPECT_TRUST = 0.01, 0.01
 
@@ -50,21 +54,36 @@ def _trust(paths: list[TagPath], blocks: list[Block]) -> list[float]:
 
 
 def _smoothed(paths: list[TagPath], scores: list[float]) -> list[float]:
-    """Let each path borrow from the best of its relatives, the less the further they are apart.
+    """Let each path borrow from its relatives, the less the further they are apart.
 
-    A heading or list has little text of its own, and is carried by the paragraphs beside it.
+    Sibling paths first reinforce each other, as an article may be spread over several. A heading or
+    list has little text of its own, and is then carried by the paragraphs beside it.
     """
-    nearby = list(scores)
+    siblings = [[] for _ in paths]
+    for path, score in zip(paths, scores):
+        siblings[path.parent].append(score)
+    support = [math.hypot(*group) / max(group) if any(group) else 1.0 for group in siblings]
+    nearby = [score * support[path.parent] for path, score in zip(paths, scores)]
     for number in range(len(paths) - 1, 0, -1):
         path = paths[number]
-        outward = 1.0 if paths[path.parent].in_article == TagPath.ARTICLE else _OUTWARD
-        own = scores[number] if path.is_paragraph else 0.0
-        nearby[path.parent] = max(nearby[path.parent], own, outward * nearby[number])
+        is_close = path.is_paragraph or paths[path.parent].in_article == TagPath.ARTICLE
+        passed = nearby[number] * (1.0 if is_close else _OUTWARD)
+        nearby[path.parent] = max(nearby[path.parent], passed)
     for number in range(1, len(paths)):
         nearby[number] = max(nearby[number], _INWARD * nearby[paths[number].parent])
     return nearby
 
 
+def _along_page(scores: list[float], is_heading: list[bool]) -> list[float]:
+    """Smooth the scores of blocks in page order: fill dips, and let a heading follow its text."""
+    before, after = accumulate(scores, max), list(accumulate(reversed(scores), max))[::-1]
+    filled = [max(score, _BETWEEN * min(sides)) for score, *sides in zip(scores, before, after)]
+    for place in range(len(filled) - 2, -1, -1):
+        if is_heading[place]:
+            filled[place] = max(filled[place : place + 2])
+    return filled
+
+
 def _link_lists(blocks: list[Block], max_link_share: float) -> set[int]:
     """The paths whose text lies mostly in links."""
     excess: dict[int, float] = {}
@@ -85,8 +104,12 @@ def main_text(html: str, threshold: float = 0.3, max_link_share: float = 0.6) ->
         return ""
     trust = [min(weight / top_trust, 1.0) for weight in trust]
     fused = [score * weight for score, weight in zip(_fused_scores(paths, blocks), trust)]
-    scores, cutoff = _smoothed(paths, fused), threshold * max(fused)
-    return "\n".join(b.text for b in blocks if scores[b.path] * trust[b.path] >= cutoff)
+    by_path = _smoothed(paths, fused)
+    cutoff = threshold * max(by_path)
+    blocks = [block for block in blocks if trust[block.path] >= threshold]
+    is_heading = [paths[block.path].is_heading for block in blocks]
+    scores = _along_page([by_path[block.path] for block in blocks], is_heading)
+    return "\n".join(block.text for block, score in zip(blocks, scores) if score >= cutoff)
 
 
 def extract_main_text(
@@ -96,7 +119,8 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block becomes one space. A page that
     is null, empty or all boilerplate gives the empty text, and broken markup is read as far as it
-    goes. Every row is kept, repeated or not. A column named like `output` is replaced.
+    goes. Every row is kept, repeated or not, and an empty table stays empty. Other columns are
+    kept, but one named like `output` is replaced.
     """
 
     @F.arrow_udf("string")
