@@ -31,7 +31,7 @@ from tillworks.llm.pretokens import pretoken_offsets
 from tillworks.llm.text import Texts, text_slices
 
 # So much text shares one index. The more it is, the fewer words are merged again in the next.
-INDEX_BYTES = 12 * 2**20
+INDEX_BYTES = 8 * 2**20
 
 _DECODED_IDS = 2**19
 # Marks the end of a word, and a symbol that has merged into the one before it.
@@ -198,14 +198,14 @@ def encode(
     """Add `output`, the token ids of each whole text as an array of int.
 
     A null or empty text has no ids. The text of an added token, such as `<|endoftext|>`, becomes
-    its id, and bytes that are not UTF-8 count as U+FFFD. Every row is encoded, repeated or not.
-    Other columns are kept, but one named like `output` is replaced.
+    its id, and bytes that are not UTF-8 count as U+FFFD. Every row is encoded, repeated or not, and
+    an empty table stays empty. Other columns are kept, but one named like `output` is replaced.
     """
 
     @F.arrow_udf("array<int>")
     def token_ids(strings: pa.Array) -> pa.Array:
-        runs = bounded_runs(Texts.of(strings).offsets, INDEX_BYTES)
-        return pa.concat_arrays([encode_strings(strings[a:b], vocabulary) for a, b in runs])
+        runs = (as_binaries(*texts) for texts in text_slices(strings, INDEX_BYTES))
+        return pa.concat_arrays([encode_strings(run, vocabulary) for run in runs])
 
     return documents.withColumn(output, token_ids(F.make_valid_utf8(text)))
 

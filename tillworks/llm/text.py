@@ -101,6 +101,8 @@ def text_slices(strings: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """The texts of an Arrow array, about `limit` bytes at a time. No text is cut."""
     for first, end in bounded_runs(Texts.of(strings).offsets, limit):
         yield Texts.of(strings[first:end])
+    # Spark keeps idle workers, and Arrow would keep all that they ever allocated.
+    pa.default_memory_pool().release_unused()
 
 
 def batch_slices(
@@ -108,5 +110,8 @@ def batch_slices(
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Like `text_slices` for the column `text` of a task's batches, each with its rows."""
     for batch in batches:
-        for first, end in bounded_runs(Texts.of(batch["text"]).offsets, limit):
-            yield batch[first:end], Texts.of(batch["text"][first:end])
+        done = 0
+        for texts in text_slices(batch["text"], limit):
+            rows = batch.slice(done, len(texts.offsets) - 1)
+            yield rows, texts
+            done += len(rows)
