@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import (
-    as_lists,
-    bucket_count,
-    bundles,
-    mix,
-    offsets_of,
-    row_sums,
-)
+from tillworks.llm.arrays import as_lists, bucket_count, bundles, mix, offsets_of, row_sums
 from tillworks.llm.text import Texts, batch_slices
 from tillworks.llm.word_classes import cluster_words, word_contexts
 from tillworks.operators.skew import join_lookup
@@ -104,6 +98,13 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return materialize(partial.groupBy("word").agg(*totals), "vocabulary")
 
 
+def _lowest_count(histogram: list[tuple[int, int]], most_words: int) -> int:
+    """The lowest count that no more than `most_words` words reach."""
+    falling = sorted(histogram, reverse=True)
+    reached = zip(falling, accumulate(words for _, words in falling))
+    return 1 + next((count for (count, _), words in reached if words > most_words), 0)
+
+
 def _count_pairs(texts: DataFrame, frequent: _FrequentWords, units: int, total: int) -> DataFrame:
     buckets = np.uint64(bucket_count(total))
 
@@ -136,9 +137,13 @@ def fit_class_model(
     texts = documents.select("text")
     vocabulary = _count_words(texts)
     is_word = F.col("word") != _END
-    top = vocabulary.orderBy(is_word, F.desc("count"), "word").limit(held_words + 1).toArrow()
-    words, groups, counts = (column.to_numpy() for column in top.columns)
-    own_units = 1 + min(int((counts[1:] >= min_count).sum()), clustered_words)
+    histogram = vocabulary.where(is_word).groupBy("count").count().collect()
+    held = vocabulary.where(~is_word | (F.col("count") >= _lowest_count(histogram, held_words)))
+    words, groups, counts = (column.to_numpy() for column in held.toArrow().columns)
+    order = np.lexsort((words, -counts, words != _END))
+    words, groups, counts = words[order], groups[order], counts[order]
+    own_count = max(min_count, _lowest_count(histogram, clustered_words))
+    own_units = 1 + int((counts[1:] >= own_count).sum())
     frequent, units = _FrequentWords(words, counts, own_units), own_units + _ENDING_GROUPS
 
     types, total = np.zeros(units), 0
@@ -159,7 +164,8 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
 
     Tokens are the words of `text`, with A-Z in lower case, and one end. Scores are log10
     probabilities. A null or empty text is the end alone. Every row is scored, even if its id is
-    null or repeated, and other columns are ignored. A model of no text knows no token.
+    null or repeated, and other columns are ignored. An empty table gives no rows, and a model
+    of no text knows no token.
     """
     frequent, class_of = model.frequent, model.class_of
     steps = np.log10(model.transitions() / model.emission_totals())
