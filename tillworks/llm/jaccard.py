@@ -187,12 +187,13 @@ def jaccard_components(
 ) -> DataFrame:
     """For each row: doc_id, `n_shingles`, `component_id` and `version`, the hash of its text.
 
-    A document's set has the distinct runs of `width` words of its text, with A-Z in lower case; a
-    shorter text is one shingle. Two documents link when their Jaccard similarity is `threshold` or
-    more, and a component is named by its smallest doc_id.
+    A document's set has the distinct runs of `width` words of its whole text, with A-Z in lower
+    case; a shorter text is one shingle. Two documents link when their Jaccard similarity is
+    `threshold` or more, and a component is named by its smallest doc_id.
 
     A text that is null or has no word links with nothing. Every row gets a result, repeated or
-    not. A row without an id links like any other but names no component. Other columns are ignored.
+    not. A row without an id links like any other but names no component. Other columns are
+    ignored, and an empty table gives no rows.
     """
     profiles, index = _profile_and_index(documents, width, threshold, shard_postings)
     members = index.members

@@ -141,6 +141,7 @@ def remove_repeated_lines(
     A text may become empty. A null text, and a row without a doc_id, are left as they are. Rows
     equal in doc_id and text are one document and get the same result; different texts under one
     id are ordered by their hash. Other columns are kept, but one named like `report` is replaced.
+    An empty table stays empty.
     """
     run = F.struct("first", "last", "source_doc_id")
     cuts = materialize(

@@ -155,12 +155,12 @@ def nearest_neighbours(
 
     Returns query_id, rank from 1, vec_id and the cosine as `score`. Ties go to the smaller vec_id,
     and no row is its own neighbour. Unless a `window` is given, it is set so that `sample_size`
-    vectors reach `recall`. Only that sample enters the driver program; all rows are indexed.
+    vectors reach `recall`. Only that sample is collected; all rows are indexed.
 
     Equal vectors are indexed and searched once, however many rows have them. A row takes no part
     if its id is null, or its vector null, zero or holding a null or non-finite component. Vectors
     meet only those of their own length. Rows that repeat an id count as one, with their best score.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long"),

@@ -157,6 +157,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Both count from 0 without gaps. Pieces of equal length take their places in order of doc_id and
     piece; repeated rows each get their own. Other columns are kept, but those named like the two
     new ones are replaced. A length that is null or not within 1 to `capacity` raises ValueError.
+    An empty table stays empty.
     """
     rows = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"))
     stored = materialize(rows, "pieces")

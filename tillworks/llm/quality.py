@@ -176,5 +176,9 @@ def verdict(text: Column | str, model: Forest, min_score: float = 0.5) -> Column
 
 
 def keep_good(documents: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
-    """The rows whose `text` the `verdict` keeps, repeated or not, with all their columns."""
+    """The rows whose whole `text` the `verdict` keeps, with all their columns.
+
+    Nothing but the text matters, so rows with a null or repeated id are judged like any other. An
+    empty table stays empty.
+    """
     return documents.where(verdict("text", model, min_score)["kept"])

@@ -113,8 +113,8 @@ def assign_shards(
     Where keys are light, shards are within the square of the tolerance.
 
     A size that is null or below 1 counts as 1. Repeated rows each get a slot, and with few records
-    some shards stay empty. Other columns are kept, but those named shard or slot are replaced. The
-    driver program sees a sample of about `16 * shards / tolerance` keys at most.
+    or none, shards stay empty. Other columns are kept, but those named shard or slot are replaced.
+    The application collects a sample of about `16 * shards / tolerance` keys at most.
     """
     if shards < 1 or not 0 < tolerance <= 1:
         raise ValueError("there must be a shard, and a tolerance above 0 and at most 1")

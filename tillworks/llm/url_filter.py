@@ -220,7 +220,7 @@ def judge_urls(
     The longest rule that fits decides. Else the verdict is block if the model's probability is over
     a half. Words that the model has not seen say nothing, so a null or malformed URL, whose host
     and path are empty, gets the prior. Every row is kept, repeated or not. Columns named like the
-    new ones are replaced.
+    new ones are replaced. An empty table stays empty.
     """
     weighted = join_lookup(words, model.weights, ["field", "word"], "inner")
     by_part = weighted.groupBy("field", "part").agg(F.sum("weight").alias("weight"))

@@ -2,7 +2,7 @@
 
 Each word's neighbours are a row of a table. In every pass, tasks move half of their words to the
 class that raises the likelihood most, and the class bigrams are then counted anew (Uszkoreit and
-Brants, 2008). Only the class of each word and the class bigram counts enter the driver program.
+Brants, 2008). Only the class of each word and the class bigram counts are collected.
 """
 
 from __future__ import annotations
