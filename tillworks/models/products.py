@@ -23,7 +23,7 @@ _FEATURES_PER_TERM = 8
 # What tasks exchange is bounded by this many weights. Beyond it, more terms share a feature.
 _MODEL_WEIGHTS = 2**22
 # The squared error that a weight of 1 must save, which one product with its term can do.
-_PRICE_PENALTY = 3.0
+_PRICE_PENALTY = 1.0
 
 
 def _split(is_labelled: Column) -> Column:
@@ -85,12 +85,14 @@ def learn_categories(products: DataFrame, model_path: str) -> DataFrame:
 
 def fit_price_model(priced: DataFrame) -> PipelineModel | None:
     """Ridge regression of the log price on words, brand and category; None without products."""
-    if not (count := priced.count()):
-        return None
     label = F.log("price").alias("label")
+    count, deviation = priced.select(label).agg(F.count("*"), F.stddev_pop("label")).first()
+    if not count:
+        return None
     examples = _with_terms(priced, "brand", "category").select("terms", label)
     ridge = LinearRegression(standardization=False, solver="l-bfgs", maxIter=200, tol=1e-10)
-    return _fit(examples, 1, ridge.setRegParam(_PRICE_PENALTY / count))
+    # Spark takes the penalty per product, and for a label of unit deviation.
+    return _fit(examples, 1, ridge.setRegParam(_PRICE_PENALTY * deviation / count))
 
 
 def with_predicted_price(products: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -19,7 +19,7 @@ from tillworks.sources.tables import materialize
 _SIDES = ("client_addr", "product_id")
 # Sums are rounded before they are compared, so that the order of their terms breaks no ties.
 _DIGITS = 12
-# One seen product may lie in a group by chance, so most of it does not count.
+# One seen product may lie in a group by chance, so most of it counts for the whole catalog.
 _CHANCE_DISCOUNT = 0.75
 
 
@@ -56,8 +56,9 @@ def product_groups(seen: DataFrame, rounds: int, resolution: float, shrinkage: f
     more its client and its product have, so proxies and bestsellers do not tie everything together.
     """
     sized = _with_totals(seen.withColumn("links", F.lit(1)), "links")
-    spread = (F.col("client_addr_links") + shrinkage) * (F.col("product_id_links") + shrinkage)
-    weighted = sized.select(*_SIDES, (F.col("views") / F.sqrt(spread)).alias("weight"))
+    breadth, fame = (F.col(f"{side}_links") + shrinkage for side in _SIDES)
+    weight = F.col("views") / F.log1p(breadth) / F.sqrt(fame)
+    weighted = sized.select(*_SIDES, weight.alias("weight"))
     links = _with_totals(weighted, "weight")
     chance = resolution / (links.agg(F.sum("weight")).first()[0] or 1.0)
     groups = links.select("product_id", F.col("product_id").alias("group")).distinct()
@@ -90,9 +91,8 @@ def recommend(
     views: DataFrame,
     count: int = 10,
     rounds: int = 2,
-    resolution: float = 3.0,
+    resolution: float = 1.0,
     shrinkage: float = 20.0,
-    popularity_weight: float = 0.75,
 ) -> DataFrame:
     """Each client's `count` best products among those that others have viewed and it has not.
 
@@ -108,18 +108,20 @@ def recommend(
 
     share = (F.count("*") - _CHANCE_DISCOUNT) / F.max("client_products")
     shares = join_lookup(seen, products, ["product_id"], "inner").groupBy("client_addr", "group")
+    shares = materialize(shares.agg(share.alias("share")), "group-shares")
     sizes = products.groupBy("group").agg((F.sum("audience") + shrinkage).alias("size"))
-    interests = join_lookup(shares.agg(share.alias("share")), sizes, ["group"], "inner")
+    rests = shares.groupBy("client_addr").agg((1 - F.sum("share")).alias("rest"))
 
-    overall = popularity_weight / max(seen.count(), 1)
-    interest = F.zeroifnull(F.col("share") / F.col("size")) + overall
+    interest = F.zeroifnull(F.col("share") / F.col("size")) + F.col("rest") / max(seen.count(), 1)
     best_first = Window.partitionBy("client_addr").orderBy(F.desc("score"), "product_id")
     return (
         _next_in_order(seen, products, count, "group")
         .unionByName(_next_in_order(seen, products, count))
         .distinct()
         .join(pairs, list(_SIDES), "anti")
-        .join(interests, ["client_addr", "group"], "left")
+        .join(join_lookup(shares, sizes, ["group"]), ["client_addr", "group"], "left")
+        .transform(materialize, "candidates")
+        .transform(join_lookup, rests, ["client_addr"])
         .withColumn("score", F.round(F.col("audience") * interest, _DIGITS))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
