@@ -22,14 +22,16 @@ from tillworks.functions.times import (
 from tillworks.functions.urls import PRODUCTS_PATH, query_parameter, url_path
 from tillworks.operators.catalog import look_up, with_catalog_totals
 from tillworks.operators.gateway import authorize, calls_to, is_refused, resolve_routes
+from tillworks.operators.ordered import fold_earlier, with_position
 from tillworks.operators.sessions import with_address
-from tillworks.operators.skew import join_lookup, measured
+from tillworks.operators.skew import join_lookup, join_summary, measured
+from tillworks.sources.tables import materialize
 
 AUDIENCE_DAYS = (1, 7, 28)
 
 # 2**14 registers keep a day's sketch at 16 KB and the standard error under 1%.
 _SKETCH_BITS = 14
-# Longer slots copy fewer calls forward; shorter ones spread a busy client over more tasks.
+# Longer slots copy fewer calls forward; shorter ones are more often quiet.
 _PERIODS_PER_SLOT = 5
 
 
@@ -80,27 +82,33 @@ def rate_limit_breaches(requests: DataFrame, limit: int = 20, period: int = MINU
 
     Each client's time is cut into slots, and a slot also gets the period before it. A first count,
     copies and all, rules out the many slots too quiet for a breach. In the others calls are counted
-    per instant, and a load is the difference of two running sums, which takes linear time where a
-    sliding window frame would be quadratic for a busy client.
+    per instant, and a load is the difference of two running sums. These run over blocks of
+    positions, so even one burst spreads over many tasks.
     """
     width = period * _PERIODS_PER_SLOT
     own_slot, reached_slot = time_slot("ts", width), time_slot(F.col("ts") + seconds(period), width)
     slot = ["client_addr", "slot"]
-    in_slot = Window.partitionBy(*slot).orderBy("micros")
-
-    def calls_until(seconds_ago: int) -> Column:
-        frame = in_slot.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS_PER_SECOND)
-        return F.zeroifnull(F.sum("calls").over(frame))
-
     slots = F.explode(F.sequence(own_slot, reached_slot)).alias("slot")
     calls = with_address(requests).select("request_id", "ts", "client_addr", slots)
-    busy = calls.groupBy(*slot).count().where(F.col("count") > limit).select(*slot)
-    return (
-        join_lookup(calls, measured(busy, "busy-slots"), slot, "semi")
+    instants = (
+        join_summary(calls, slot, min_rows=limit + 1)
         .groupBy(*slot, "ts")
         .agg(F.count_distinct("request_id").alias("calls"))
-        .withColumn("micros", epoch_micros("ts"))
-        .withColumn("load", calls_until(0) - calls_until(period))
+    )
+    # Each instant reads the running sum twice: at its own time, and where its period begins.
+    is_start, at = F.col("is_start"), F.col("ts")
+    readings = materialize(instants, "call-instants").select(
+        "*", F.explode(F.lit([False, True])).alias("is_start")
+    )
+    time = F.when(is_start, at - seconds(period)).otherwise(at)
+    timeline = with_position(readings, *slot, time, is_start).withColumn(
+        "earlier", F.when(~is_start, F.col("calls"))
+    )
+    earlier = F.zeroifnull("earlier")
+    return (
+        fold_earlier(timeline, slot, "position", earlier=F.sum)
+        .groupBy(*slot, "ts", "calls")
+        .agg(F.sum(F.when(is_start, -earlier).otherwise(earlier + F.col("calls"))).alias("load"))
         .where((F.col("load") > limit) & (F.col("slot") == own_slot))
         .groupBy("client_addr", day_of("ts").alias("request_date"))
         .agg(
