@@ -22,7 +22,7 @@ def _delays(
     """Each forwarded call once, with its group and its `delay`, which is null if it was lost."""
     # Routing is cheap and goes first, so that only these services' calls have their tokens checked.
     routed = resolve_routes(requests, routes).where(F.col("service").isin(*arrivals)).drop("path")
-    forwarded = authorize(routed, signing_key).where(~is_refused())
+    forwarded = authorize(routed, signing_key, verify_public=False).where(~is_refused())
     calls = forwarded.select("request_id", "service", "upstream_path", F.col("ts").alias("sent_at"))
     for service, received in arrivals.items():
         own = received.select("request_id", F.lit(service).alias("service"), "ts")

@@ -58,6 +58,10 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
     and for valid tokens the claims `user_name` and `exp`. A token that the key signed can be
     believed even out of its time, and always gives `signed_user` and its `seconds_left`.
     """
+    return _verify(fill_cores(requests), signing_key, F.col("auth_header"))
+
+
+def _verify(requests: DataFrame, signing_key: str, header: Column) -> DataFrame:
     token, authentic, now = F.col("_token"), F.col("_authentic"), epoch_seconds("ts")
     # Nearly all tokens are just as the login service issued them, and are read in generated code.
     # Only the others reach the JSON parser.
@@ -76,8 +80,8 @@ def verify_tokens(requests: DataFrame, signing_key: str) -> DataFrame:
     valid = F.col("token_fault").isNull()
     signed = valid | F.col("token_fault").isin("expired", "not_yet_valid")
     return (
-        fill_cores(requests)
-        .withColumn("_token", tokens.bearer_token("auth_header"))
+        requests.withColumn("_header", header)
+        .withColumn("_token", tokens.bearer_token("_header"))
         .withColumn("_signed", tokens.signed_part(token))
         .withColumn("_authentic", token == tokens.sign(F.col("_signed"), signing_key))
         .withColumn("_plain_text", F.when(authentic, tokens.plain_claims_text(F.col("_signed"))))
@@ -102,22 +106,27 @@ def is_refused() -> Column:
 
 
 def authorize(
-    requests: DataFrame, signing_key: str, public_paths: Sequence[str] = PUBLIC_PATHS
+    requests: DataFrame,
+    signing_key: str,
+    public_paths: Sequence[str] = PUBLIC_PATHS,
+    verify_public: bool = True,
 ) -> DataFrame:
     """`verify_tokens`, plus `path`, `outcome`, and for refusals `status` and `detail`.
 
     The outcome is the first that applies of public, missing, invalid and allowed. The header is
-    dropped, so no token can travel further.
+    dropped, so no token can travel further. Callers that need no claims on public paths can turn
+    `verify_public` off, and tokens there are ignored.
     """
+    is_public, header = F.col("path").isin(list(public_paths)), F.col("auth_header")
+    located = fill_cores(requests).withColumn("path", url_path())
     outcome = (
-        F.when(F.col("path").isin(list(public_paths)), "public")
+        F.when(is_public, "public")
         .when(F.coalesce("auth_header", F.lit("")) == "", "missing")
         .when(F.col("token_valid"), "allowed")
         .otherwise("invalid")
     )
     return (
-        verify_tokens(requests, signing_key)
-        .withColumn("path", url_path())
+        _verify(located, signing_key, header if verify_public else F.when(~is_public, header))
         .withColumn("outcome", once(outcome))
         .withColumns(
             {
@@ -160,7 +169,7 @@ def decide(requests: DataFrame, routes: DataFrame, signing_key: str) -> DataFram
     """
     forwarded = F.col("status").isNull()
     return (
-        resolve_routes(authorize(requests, signing_key), routes)
+        resolve_routes(authorize(requests, signing_key, verify_public=False), routes)
         .withColumn("status", F.coalesce("status", _translate("route_status", UNROUTED_STATUSES)))
         .select(
             "request_id",

@@ -34,7 +34,8 @@ def request_auth_audit(
     spark: SparkSession, data_dir: str, signing_key: str = SAMPLE_SIGNING_KEY
 ) -> DataFrame:
     """Whether the gateway admits each request, and with what refusal if not."""
-    judged = gateway.authorize(load(spark, data_dir, "gateway_requests"), signing_key)
+    requests = load(spark, data_dir, "gateway_requests")
+    judged = gateway.authorize(requests, signing_key, verify_public=False)
     return judged.select("request_id", "path", "outcome", "status", "detail")
 
 

@@ -38,7 +38,8 @@ _WINDOW_STEP = 5 * MINUTE
 
 
 def _authorized(spark: SparkSession, requests: str, signing_key: str) -> DataFrame:
-    return gateway.authorize(stream_table(spark, requests, GATEWAY_REQUESTS), signing_key)
+    arriving = stream_table(spark, requests, GATEWAY_REQUESTS)
+    return gateway.authorize(arriving, signing_key, verify_public=False)
 
 
 def stream_request_audit(
