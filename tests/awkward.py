@@ -333,6 +333,14 @@ def _ledger(dice: random.Random, catalog: list[tuple], requests: list[tuple]) ->
     return rows + tied
 
 
+def _catalog_versions(dice: random.Random, requests: list[tuple]) -> dict[str, list[tuple]]:
+    """Versions out of order and at the times of orders; 4 is empty, and 9 is never published."""
+    times = sorted(ts for _, ts, endpoint, _ in requests if endpoint.endswith("bulk-auto"))
+    schedule = [(3, times[40]), (1, times[80]), (2, times[80]), (4, times[120]), (0, times[160])]
+    items = [(version, *_product(dice, id)) for version in (0, 1, 2, 3, 9) for id in (5, 2, 99)]
+    return {"bulk_catalog_versions": schedule, "bulk_catalog_items": _with_copies(dice, items)}
+
+
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     catalog = [_product(dice, id) for id in dice.sample(range(1, 70), 60)] + [(0,) + (None,) * 7]
@@ -365,5 +373,6 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "gateway_routes": ROUTES,
         "products": catalog,
         "bulk_catalog": catalog[-12:],
+        **_catalog_versions(dice, calls["order_requests"]),
         "ledger_files": [(f"orders {n}+%.json", text) for n, text in enumerate(FILE_TEXTS)],
     }

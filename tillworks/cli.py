@@ -26,6 +26,7 @@ JOBS = (
     catalog.validate_catalog,
     catalog.publish_price_history,
     orders.take_bulk_orders,
+    orders.take_versioned_orders,
     orders.take_single_orders,
     orders.publish_order_lines,
     orders.replay_orders,
@@ -81,6 +82,7 @@ _OPTION_HELP = {
     "gateway_requests": "table of calls to the gateway",
     "held_out_days": "most recent days to leave out",
     "ids": "the product ids to look up",
+    "items": "table of the products in each catalog version",
     "ledger": "table of stored orders",
     "lines": "table to publish the order lines to",
     "log": "folder to publish the access log to",
@@ -103,6 +105,7 @@ _OPTION_HELP = {
     "snapshots": "table of distinct product lists",
     "totals": "table of totals to keep current",
     "updates": "table of changes to products",
+    "versions": "table of the times from which each catalog version holds",
 }
 _OPTION_KINDS = {
     "int": {"type": int},

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tillworks.functions.urls import BULK_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.operators import orders
 from tillworks.operators.ledger import missing_orders
-from tillworks.schemas import LEDGER, ORDER_REQUESTS, PRODUCTS, TRACED_LEDGER
+from tillworks.schemas import (
+    CATALOG_ITEMS,
+    CATALOG_VERSIONS,
+    LEDGER,
+    ORDER_REQUESTS,
+    PRODUCTS,
+    TRACED_LEDGER,
+)
 from tillworks.sources.tables import append, materialize, publish, read_or_empty, read_table
 
 
@@ -33,6 +40,25 @@ def take_bulk_orders(
     return read_table(spark, ledger, LEDGER)
 
 
+def take_versioned_orders(
+    spark: SparkSession, order_requests: str, catalog: str, versions: str, items: str, ledger: str
+) -> DataFrame:
+    """Append each accepted bulk request that the ledger lacks, with the catalog of its own time.
+
+    However late a backlog is worked off, every order is charged what the service would have asked.
+    """
+    received = read_table(spark, order_requests, ORDER_REQUESTS)
+    bulk = received.where(F.col("endpoint") == BULK_ENDPOINT)
+    new_orders = orders.embed_versions(
+        missing_orders(read_or_empty(spark, ledger, LEDGER), bulk),
+        read_table(spark, catalog, PRODUCTS),
+        read_table(spark, versions, CATALOG_VERSIONS),
+        read_table(spark, items, CATALOG_ITEMS),
+    )
+    append(new_orders, ledger)
+    return read_table(spark, ledger, TRACED_LEDGER)
+
+
 def take_single_orders(
     spark: SparkSession, order_requests: str, ledger: str, quarantine: str, batch: str | None = None
 ) -> DataFrame:

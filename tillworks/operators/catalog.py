@@ -94,10 +94,11 @@ def with_catalog_totals(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.withColumn("_totals", totals).select(*rows.columns, "_totals.*")
 
 
-def snapshot_bytes(products: DataFrame) -> int:
-    """The measured size of the catalog as one value."""
+def snapshot_bytes(products: DataFrame, *per: str) -> int:
+    """The measured size of the catalog as one value, or of the largest one `per` some columns."""
     text = F.concat_ws("", "name", "category", "brand", "description")
-    return products.agg(F.sum(F.octet_length(text) + _FIXED_BYTES_PER_PRODUCT)).first()[0] or 0
+    size = F.sum(F.octet_length(text) + _FIXED_BYTES_PER_PRODUCT).alias("size")
+    return products.groupBy(*per).agg(size).agg(F.max("size")).first()[0] or 0
 
 
 def snapshot_limit(spark: SparkSession) -> int:
@@ -105,17 +106,17 @@ def snapshot_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(SNAPSHOT_BYTES_SETTING, str(DEFAULT_SNAPSHOT_BYTES)))
 
 
-def snapshot(products: DataFrame, size: int | None = None) -> DataFrame:
+def snapshot(products: DataFrame, size: int | None = None, *per: str) -> DataFrame:
     """One row: the catalog as the list `products`, by ascending id, and its `total_price`.
 
     One value has to fit in one task, so its `size` is measured first, unless the caller has done
-    so. Receipts and order lines have no such limit.
+    so. Receipts and order lines have no such limit. Several catalogs give a row `per` key.
     """
-    if (size or snapshot_bytes(products)) > snapshot_limit(products.sparkSession):
+    if (size or snapshot_bytes(products, *per)) > snapshot_limit(products.sparkSession):
         raise CatalogTooLarge(
             f"the catalog exceeds {SNAPSHOT_BYTES_SETTING}; store bulk orders as order lines"
         )
-    return products.agg(
+    return products.groupBy(*per).agg(
         F.sort_array(F.collect_list(F.struct(*PRODUCT_COLUMNS))).alias("products"),
         money_sum("price").alias("total_price"),
     )

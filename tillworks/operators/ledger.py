@@ -33,8 +33,8 @@ def missing_orders(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     return not_in_ledger(materialize(orders.accepted(requests).select(*fields), "accepted"), ledger)
 
 
-def summarise_streamed(ledger: DataFrame) -> DataFrame:
-    """Streamed bulk orders as flat rows, with the length and the version of the catalog in each."""
+def summarise_versioned(ledger: DataFrame) -> DataFrame:
+    """Bulk orders as flat rows, with the length and the version of the catalog in each."""
     return ledger.select(
         "request_id",
         "user_name",

@@ -17,9 +17,10 @@ from tillworks.operators.catalog import (
     unroll,
     with_catalog_totals,
 )
-from tillworks.operators.ordered import fold_earlier, with_lags, with_position
+from tillworks.operators.ordered import as_of, fold_earlier, with_lags, with_position
 from tillworks.operators.sizing import spread
 from tillworks.operators.skew import join_lookup
+from tillworks.sources.tables import materialize
 
 # The order service's statuses and messages.
 ACCEPTED = 200
@@ -81,7 +82,7 @@ def rejected(requests: DataFrame, *endpoints: str) -> DataFrame:
     return refusals.select(*requests.columns, "status", "detail")
 
 
-def _ledger_rows(orders: DataFrame, **values: Column) -> DataFrame:
+def _ledger_rows(orders: DataFrame, *notes: str, **values: Column) -> DataFrame:
     types = {
         "product": "string",
         "price": schemas.PRICE,
@@ -89,7 +90,7 @@ def _ledger_rows(orders: DataFrame, **values: Column) -> DataFrame:
         "total_price": schemas.TOTAL,
     }
     shape = (values.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in types.items())
-    return orders.select("request_id", "user_name", *shape, F.col("ts").alias("ordered_at"))
+    return orders.select("request_id", "user_name", *shape, F.col("ts").alias("ordered_at"), *notes)
 
 
 def single_records(orders: DataFrame) -> DataFrame:
@@ -119,6 +120,35 @@ def bulk_orders(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return embed_catalog(accepted(requests, BULK_ENDPOINT), catalog)
 
 
+def embed_versions(
+    orders: DataFrame, catalog: DataFrame, versions: DataFrame, items: DataFrame
+) -> DataFrame:
+    """`embed_catalog` for distinct orders, with the `catalog_version` in force at each `ts`.
+
+    A version replaces the whole catalog from its `published_at` on; at equal times the highest
+    number wins. Before the first, `catalog` holds and the version is null. A version without
+    `items` is empty. Copies of an item count once.
+    """
+    buyers = orders.select("request_id", "user_name", "ts")
+    schedule = versions.groupBy(F.col("published_at").alias("ts")).agg(
+        F.max(F.struct("published_at", "catalog_version")).alias("release")
+    )
+    dated = as_of(materialize(buyers, "bulk-orders"), schedule, [], release=F.max)
+
+    # As a struct, the null version is a key like any other.
+    contents = items.distinct().unionByName(catalog, allowMissingColumns=True)
+    contents = contents.withColumn("key", F.struct("catalog_version"))
+    size = snapshot_bytes(contents, "key")
+    lists = materialize(snapshot(contents, size, "key"), "catalog-versions")
+    keyed = spread(dated.withColumn("key", F.struct("release.catalog_version")), size)
+    return _ledger_rows(
+        join_lookup(keyed, lists, ["key"]),
+        "key.catalog_version",
+        products=F.coalesce("products", F.array()),
+        total_price=F.coalesce("total_price", F.lit(0)).cast(schemas.TOTAL),
+    )
+
+
 def bulk_receipts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """The answer to each accepted bulk order. It needs only totals, so any catalog size will do."""
     orders = accepted(requests, BULK_ENDPOINT)

@@ -9,6 +9,7 @@ from tillworks.functions.money import item_count, items_total
 from tillworks.functions.urls import BULK_ENDPOINT, LOGIN_ENDPOINT, SINGLE_ENDPOINT
 from tillworks.jobs import orders as jobs
 from tillworks.operators import browsing, catalog_changes, orders
+from tillworks.operators.ledger import summarise_versioned
 from tillworks.operators.request_profile import key_profile
 from tillworks.sources.folders import scratch_folder
 from tillworks.sources.tables import append, load, table_path
@@ -113,6 +114,13 @@ def bulk_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bulk_order_versioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new ledger in which each bulk order embeds the catalog version in force at its time."""
+    names = ("order_requests", "bulk_catalog", "bulk_catalog_versions", "bulk_catalog_items")
+    inputs, ledger = [table_path(data_dir, name) for name in names], scratch_folder(spark, "ledger")
+    return summarise_versioned(jobs.take_versioned_orders(spark, *inputs, ledger))
+
+
 def single_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new ledger after all single order requests have been taken."""
     work = scratch_folder(spark, "single-orders")

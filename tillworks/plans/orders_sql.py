@@ -91,6 +91,20 @@ WITH {ORDERS}, {CORE_RANGE}
 SELECT request_id, user_name, item_count, total_price AS items_total, total_price, ts AS ordered_at
 FROM bulk_requests, core_range"""
 
+BULK_ORDER_VERSIONED_JOB = f"""
+WITH {ORDERS},
+dated AS (
+    SELECT DISTINCT request_id, user_name, ts, (
+        SELECT catalog_version FROM bulk_catalog_versions WHERE published_at <= ts
+        ORDER BY published_at DESC, catalog_version DESC LIMIT 1) AS version
+    FROM bulk_requests
+),
+items AS (FROM bulk_catalog_items UNION SELECT NULL, * FROM bulk_catalog)
+SELECT request_id, user_name, count(id) AS item_count,
+    coalesce(sum(price), 0)::DECIMAL(28,2) AS total_price, ts AS ordered_at,
+    version AS catalog_version
+FROM dated LEFT JOIN items ON catalog_version IS NOT DISTINCT FROM version GROUP BY ALL"""
+
 SINGLE_ORDER_RECORD = f"""
 WITH {ORDERS} SELECT request_id, user_name, product, price, ts AS ordered_at FROM single_requests"""
 

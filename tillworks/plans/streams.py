@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.ledger import summarise_streamed
+from tillworks.operators.ledger import summarise_versioned
 from tillworks.operators.sales import imported_revenue
 from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.schemas import LEDGER, LEDGER_FILES, TRACED_LEDGER
@@ -24,7 +24,7 @@ def _streamed_bulk_orders(spark: SparkSession, data_dir: str, follow_catalog: bo
         f"{work}/progress",
         follow_catalog,
     ).awaitTermination()
-    return summarise_streamed(read_or_empty(spark, f"{work}/ledger", TRACED_LEDGER))
+    return summarise_versioned(read_or_empty(spark, f"{work}/ledger", TRACED_LEDGER))
 
 
 def bulk_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ PRODUCTS = (
 )
 PRODUCT_LIST = f"array<struct<{PRODUCTS}>>"
 PRODUCT_UPDATES = f"update_id bigint, changed_at timestamp_ntz, is_delete boolean, {PRODUCTS}"
+CATALOG_VERSIONS = "catalog_version bigint, published_at timestamp_ntz"
+CATALOG_ITEMS = f"catalog_version bigint, {PRODUCTS}"
 PRODUCT_REQUESTS = (
     "request_id bigint, ts timestamp_ntz, client_addr string, product_id bigint, category string"
 )
@@ -58,6 +60,8 @@ GATEWAY_LOG = "log_file string, line_no bigint, line_text string"
 
 TABLES = {
     "bulk_catalog": PRODUCTS,
+    "bulk_catalog_items": CATALOG_ITEMS,
+    "bulk_catalog_versions": CATALOG_VERSIONS,
     "gateway_log": GATEWAY_LOG,
     "gateway_requests": GATEWAY_REQUESTS,
     "gateway_routes": GATEWAY_ROUTES,
