@@ -60,10 +60,10 @@ def families(seed):
     return texts
 
 
-@given(st.lists(SETS.map(sorted)), st.integers(1, 5))
-def test_merging_with_skips_equals_counting(lists, needed):
-    counts = Counter(value for values in lists for value in values)
-    assert list(merge_skip(lists, needed)) == sorted(c for c in counts.items() if c[1] >= needed)
+@given(st.lists(SETS.map(sorted)), st.integers(1, 5), st.integers(1, 9))
+def test_merging_with_skips_equals_counting(lists, needed, stride):
+    counts = Counter(value for values in lists for value in values).items()
+    assert list(merge_skip(lists, needed, stride)) == sorted(c for c in counts if c[1] >= needed)
 
 
 @settings(deadline=None, max_examples=300)

@@ -17,28 +17,33 @@ _PROBE_COST = 0.0085
 _PROBES_AT_ONCE = 4096
 
 
-def merge_skip(lists: Sequence[Sequence[int]], needed: int) -> Iterator[tuple[int, int]]:
+def merge_skip(
+    lists: Sequence[Sequence[int]], needed: int, stride: int = 512
+) -> Iterator[tuple[int, int]]:
     """Each value that is in at least `needed` of the sorted, non-empty lists, and in how many.
 
-    When the lowest value is in too few, nothing below the `needed`-th lowest head can be in enough,
+    A heap holds the head of each list, and takes `stride` consecutive values in one step. When too
+    few lists have the lowest stretch, nothing below the `needed`-th lowest head can be in enough,
     and the lists jump there.
     """
-    heap = [(values[0], number, 0) for number, values in enumerate(lists)]
+    heap = [(values[0] // stride, number, 0) for number, values in enumerate(lists)]
     heapq.heapify(heap)
     while len(heap) >= needed:
-        lowest, popped = heap[0][0], []
+        lowest, popped, passed = heap[0][0], [], []
         while heap and heap[0][0] == lowest:
             popped.append(heapq.heappop(heap))
-        if len(popped) >= needed:
-            yield lowest, len(popped)
-            target = lowest + 1
-        else:
-            popped += [heapq.heappop(heap) for _ in range(needed - 1 - len(popped))]
-            target = heap[0][0]
+        are_enough = len(popped) >= needed
+        popped += [heapq.heappop(heap) for _ in range(needed - 1 - len(popped))]
+        target = lowest + 1 if are_enough else heap[0][0]
         for _, number, place in popped:
-            place = bisect_left(lists[number], target, place)
-            if place < len(lists[number]):
-                heapq.heappush(heap, (lists[number][place], number, place))
+            ahead = bisect_left(lists[number], target * stride, place)
+            passed.append(lists[number][place:ahead])
+            if ahead < len(lists[number]):
+                heapq.heappush(heap, (lists[number][ahead] // stride, number, ahead))
+        if are_enough:
+            counts = np.bincount(np.concatenate(passed) % stride)
+            found = np.flatnonzero(counts >= needed)
+            yield from zip((lowest * stride + found).tolist(), counts[found].tolist())
 
 
 class ShardIndex:

@@ -37,13 +37,6 @@ def _exact(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each `label` by that of its component, where it has one."""
-    table = components.select(F.col("node").alias("label"), F.col("label").alias("merged"))
-    joined = join_lookup(rows, table, ["label"])
-    return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
-
-
 class _ShardedIndex:
     """Sets dealt into shards, and their short lists. Sets with one `label` are known to connect."""
 
@@ -151,6 +144,16 @@ class _ShardedIndex:
             "links",
         )
 
+    def connect(self, members: DataFrame, queries: DataFrame) -> DataFrame:
+        """The members, with one label for all that the links of a `search` connect."""
+        links = self.search(members, queries)
+        if links.isEmpty():
+            return members
+        merges = connected_components(links).selectExpr("node AS label", "label AS merged")
+        joined = join_lookup(members, merges, ["label"])
+        merged = joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+        return materialize(merged, "shard-members")
+
 
 def _profile_and_index(
     documents: DataFrame, width: int, threshold: float, shard_postings: int
@@ -196,11 +199,8 @@ def jaccard_components(
     ignored, and an empty table gives no rows.
     """
     profiles, index = _profile_and_index(documents, width, threshold, shard_postings)
-    members = index.members
-    for queries in (lambda _: index.pivot_queries(), index.open_queries):
-        links = index.search(members, queries(members))
-        if not links.isEmpty():
-            members = materialize(_relabel(members, connected_components(links)), "shard-members")
+    gathered = index.connect(index.members, index.pivot_queries())
+    members = index.connect(gathered, index.open_queries(gathered))
 
     joined = join_lookup(profiles, members.select("digest", "label"), ["digest"])
     labelled = materialize(joined.withColumn("label", F.coalesce("label", "digest")), "set-labels")
