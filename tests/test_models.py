@@ -66,6 +66,13 @@ def test_a_rare_brand_counts_among_thousands_of_terms(spark, tmp_path):
     assert rare[3] == "Aisle 2"
 
 
+def test_predicted_prices_do_not_depend_on_the_layout(spark, tmp_path):
+    catalog = load(spark, sample_dir("sf0.001"), "products")
+    layouts = catalog, catalog.repartition(3, "name").sortWithinPartitions("stock")
+    first, second = (rows_of(products.learn_prices(rows, str(tmp_path))) for rows in layouts)
+    assert sorted(first) == sorted(second)
+
+
 def test_one_textless_product_is_enough_to_learn_from(spark, tmp_path):
     rows = frame(spark, [product(1, 7, name=None), product(2, None, None)], schemas.PRODUCTS)
     categories = [row[3] for row in rows_of(products.learn_categories(rows, f"{tmp_path}/a"))]

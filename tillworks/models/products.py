@@ -6,16 +6,23 @@ Every term of every product is hashed into the features, so there is no vocabula
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import (
+    ElementwiseProduct,
+    HashingTF,
+    IndexToString,
+    SQLTransformer,
+    StringIndexer,
+)
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.models.ridge import fit_ridge
 from tillworks.models.store import save_model
 from tillworks.operators.sizing import fill_cores
-from tillworks.sources.tables import cached
+from tillworks.sources.tables import cached, materialize
 
 _HELD_OUT_ONE_IN = 5
 # With this many features for each distinct term, few terms share one.
@@ -40,14 +47,12 @@ def _with_terms(products: DataFrame, *facets: str) -> DataFrame:
     return fill_cores(products).withColumn("terms", terms)
 
 
-def _fit(examples: DataFrame, outputs: int, *stages: Estimator | Transformer) -> PipelineModel:
-    """Fit `stages`, with so many weights per feature, to the `terms` and `label` of examples."""
-    with cached(examples):
-        terms = examples.select(F.explode("terms").alias("term"))
-        wanted = _FEATURES_PER_TERM * terms.agg(F.approx_count_distinct("term")).first()[0]
-        size = 2**10 + min(wanted, _MODEL_WEIGHTS // outputs)
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size)
-        return Pipeline(stages=[hashing, *stages]).fit(examples)
+def _hashing(examples: DataFrame, outputs: int = 1) -> HashingTF:
+    """Indicators for the `terms` of examples, for a model with so many weights per feature."""
+    terms = examples.select(F.explode("terms").alias("term"))
+    wanted = _FEATURES_PER_TERM * terms.agg(F.approx_count_distinct("term")).first()[0]
+    size = 2**10 + min(wanted, _MODEL_WEIGHTS // outputs)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
 
 
 def fit_category_model(labelled: DataFrame) -> PipelineModel | None:
@@ -56,12 +61,11 @@ def fit_category_model(labelled: DataFrame) -> PipelineModel | None:
         return None
     labels = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
     examples = labels.transform(_with_terms(labelled, "brand")).select("terms", "label")
-    return _fit(
-        examples,
-        len(labels.labels),
-        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
-    )
+    bayes = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category")
+    with cached(examples):
+        stages = [_hashing(examples, len(labels.labels)), bayes, names.setLabels(labels.labels)]
+        return Pipeline(stages=stages).fit(examples)
 
 
 def with_predicted_category(products: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -85,21 +89,25 @@ def learn_categories(products: DataFrame, model_path: str) -> DataFrame:
 
 def fit_price_model(priced: DataFrame) -> PipelineModel | None:
     """Ridge regression of the log price on words, brand and category; None without products."""
-    label = F.log("price").alias("label")
-    count, deviation = priced.select(label).agg(F.count("*"), F.stddev_pop("label")).first()
-    if not count:
+    if priced.isEmpty():
         return None
-    examples = _with_terms(priced, "brand", "category").select("terms", label)
-    ridge = LinearRegression(standardization=False, solver="l-bfgs", maxIter=200, tol=1e-10)
-    # Spark takes the penalty per product, and for a label of unit deviation.
-    return _fit(examples, 1, ridge.setRegParam(_PRICE_PENALTY * deviation / count))
+    label = F.log("price").alias("label")
+    with cached(_with_terms(priced, "brand", "category").select("terms", label)) as examples:
+        hashing = _hashing(examples)
+        features = F.unwrap_udt("features")["indices"].alias("features")
+        hashed = materialize(hashing.transform(examples).select(features, "label"), "examples")
+    mean, weights = fit_ridge(hashed, hashing.getNumFeatures(), _PRICE_PENALTY)
+    weighting = ElementwiseProduct(inputCol="features", outputCol="effects")
+    centring = SQLTransformer(statement=f"SELECT *, double('{mean}') AS usual FROM __THIS__")
+    return PipelineModel([hashing, weighting.setScalingVec(Vectors.dense(weights)), centring])
 
 
 def with_predicted_price(products: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add `predicted_price`, kept within what a price column holds; null without a model."""
     if model is None:
         return products.withColumn("predicted_price", F.lit(None).cast("double"))
-    price = F.least(F.greatest(F.exp("prediction"), F.lit(0.01)), F.lit(1e16))
+    log_price = F.aggregate(F.unwrap_udt("effects")["values"], "usual", lambda a, b: a + b)
+    price = F.least(F.greatest(F.exp(log_price), F.lit(0.01)), F.lit(1e16))
     scored = model.transform(_with_terms(products, "brand", "category"))
     return scored.select(*products.columns, price.alias("predicted_price"))
 
