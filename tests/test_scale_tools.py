@@ -74,10 +74,11 @@ def test_salted_lookups_equal_plain_joins(spark, sequences, how, as_on_a_cluster
     )
 
 
-def test_a_summary_joins_like_a_window(sequences, as_on_a_cluster):
+@pytest.mark.parametrize("few", [False, True])
+def test_a_summary_joins_like_a_window(sequences, as_on_a_cluster, few):
     whole = Window.partitionBy("key")
     expected = sequences.select("*", F.count("*").over(whole).alias("n"), F.max("step").over(whole))
-    summed = skew.join_summary(sequences, ["key"], F.max("step").alias("last"), min_rows=200)
+    summed = skew.join_summary(sequences, ["key"], F.max("step").alias("m"), min_rows=200, few=few)
     assert_same_rows(summed, expected.where("n >= 200"))
 
 

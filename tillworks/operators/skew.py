@@ -106,16 +106,20 @@ def join_lookup(
 
 
 def join_summary(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, min_rows: int = 1
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, min_rows: int = 1, few: bool = False
 ) -> DataFrame:
     """Add the `count` and `aggregates` of each row's key; keys under `min_rows` lose their rows.
 
     A window would hold all rows of a key in one task. Here the counts show which keys to salt.
+    If only `few` rows are expected to stay, a bitmap drops the others before the shuffle.
     """
     summary = rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates)
     summary = materialize(summary.where(F.col("count") >= min_rows), "key-summary")
-    hot = None if fits_broadcast(summary) else _hot_among(summary, F.xxhash64(*keys))
-    return salted_join(rows, summary, keys, "inner", hot)
+    if fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(keys))
+    if few:
+        rows, _ = split_by_bitmap(rows, summary, keys)
+    return salted_join(rows, summary, keys, "inner", _hot_among(summary, F.xxhash64(*keys)))
 
 
 def split_by_bitmap(

@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import once
 from tillworks.functions.counting import distinct_ids, id_range
-from tillworks.functions.times import (
-    MICROS_PER_SECOND,
-    MINUTE,
-    day_of,
-    epoch_micros,
-    hour_start,
-    seconds,
-    time_slot,
-)
+from tillworks.functions.times import MINUTE, day_of, hour_start, seconds, time_slot
 from tillworks.functions.urls import PRODUCTS_PATH, query_parameter, url_path
 from tillworks.operators.catalog import look_up, with_catalog_totals
 from tillworks.operators.gateway import authorize, calls_to, is_refused, resolve_routes
@@ -91,7 +83,7 @@ def rate_limit_breaches(requests: DataFrame, limit: int = 20, period: int = MINU
     slots = F.explode(F.sequence(own_slot, reached_slot)).alias("slot")
     calls = with_address(requests).select("request_id", "ts", "client_addr", slots)
     instants = (
-        join_summary(calls, slot, min_rows=limit + 1)
+        join_summary(calls, slot, min_rows=limit + 1, few=True)
         .groupBy(*slot, "ts")
         .agg(F.count_distinct("request_id").alias("calls"))
     )
