@@ -94,7 +94,7 @@ def repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: int = 20)
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
     positions = materialize(_fingerprints(documents, min_lines, min_words), "line-fingerprints")
-    met = join_summary(positions, ["fingerprint"], min_rows=2)
+    met = join_summary(positions, ["fingerprint"], min_rows=2, few=True)
     extended = materialize(met.select(*_DOCUMENT, F.inline("extensions")), "line-extensions")
     place = F.struct(*_DOCUMENT, "first")
     matched = join_summary(extended, ["content"], F.min(place).alias("origin"), min_rows=2)
