@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import compress
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -55,19 +55,19 @@ def _measure(ranged: DataFrame) -> list[Row]:
     return sorted(measures.collect())
 
 
-def _draw_splitters(ranged: DataFrame, overfull: list[Row], target: float) -> set[_Splitter]:
+def _draw_splitters(
+    ranged: DataFrame, overfull: list[Row], target: float, seed: int
+) -> set[_Splitter]:
     """Boundaries that cut the `overfull` ranges into parts of about the `target` size."""
     parts = {each.range: math.ceil(each.size / target) for each in overfull}
-    # Exponential clocks: the lowest are a sample in proportion to size, without replacement.
-    uniform = (F.pmod(F.xxhash64("key", "member", "copy"), F.lit(2**52)) + 0.5) / 2**52
+    # As if every byte were drawn by itself. A drawn record stands for all that it could have been.
+    chance = -F.expm1(-F.col("size") * (_SAMPLES_PER_RANGE / float(target)))
+    uniform = F.pmod(F.xxhash64(F.lit(seed), *_ORDER), F.lit(2**52)) / 2**52
     sample = (
-        ranged.where(F.col("range").isin(*parts))
-        .select("range", *_ORDER, "size", (-F.log(uniform) / F.col("size")).alias("clock"))
-        .orderBy("clock")
-        .limit(_SAMPLES_PER_RANGE * sum(parts.values()))
+        ranged.where(F.col("range").isin(*parts) & (uniform < chance))
+        .select("range", *_ORDER, (F.col("size") / chance).alias("weight"))
         .toPandas()
     )
-    sample["weight"] = sample["size"] / -np.expm1(-sample["size"] * sample["clock"].max())
     depths, splitters = {each.range: each.depth for each in overfull}, set()
     for number, drawn in sample.sort_values(list(_ORDER)).groupby("range"):
         passed, depth = drawn["weight"].cumsum().to_numpy(), depths[number]
@@ -126,13 +126,13 @@ def assign_shards(
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
     stored, splitters = materialize(keyed, "shard-records"), set()
-    while True:
+    for seed in count():
         ranged = _with_range(stored, splitters)
         ranges = _measure(ranged)
         overfull, target = _overfull(ranges, shards, tolerance)
         if not overfull:
             break
-        splitters |= _draw_splitters(ranged, overfull, target)
+        splitters |= _draw_splitters(ranged, overfull, target, seed)
 
     numbers, sizes, counts = np.array([each[:3] for each in ranges], np.int64).reshape(-1, 3).T
     shard = ((np.cumsum(sizes) - sizes / 2) * shards / sizes.sum()).astype(np.int32)
