@@ -77,13 +77,14 @@ class _ShardedIndex:
         columns = ["digest", "size", "pivot", shard.alias("shard"), F.col("digest").alias("label")]
         return materialize(dealt.select(*columns), "shard-members")
 
-    def pivot_queries(self) -> DataFrame:
-        """Each pivot, for the shards of its followers."""
+    def pivot_links(self) -> DataFrame:
+        """The links that each pivot finds in the shards of its followers."""
         sent = self.members.groupBy(F.col("pivot").alias("digest"), "shard")
-        return sent.agg(F.max("size").alias("size")).withColumn("label", F.col("digest"))
+        queries = sent.agg(F.max("size").alias("size")).withColumn("label", F.col("digest"))
+        return self.search(self.members, queries)
 
-    def open_queries(self, members: DataFrame) -> DataFrame:
-        """Each set, for the shards in which it shares a short list with a set of another label.
+    def open_links(self, members: DataFrame) -> DataFrame:
+        """All links between different labels, which only sets that share a short list can have.
 
         Links have no direction, so on each list the label with the most sets need not ask.
         """
@@ -101,7 +102,7 @@ class _ShardedIndex:
             F.max("reach").alias("most_reach"),
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
         )
-        return (
+        queries = (
             postings.where(F.col("label") != F.col("largest.label"))
             .drop("shard")
             .join(routes, "shingle")
@@ -110,6 +111,7 @@ class _ShardedIndex:
             .select("digest", "shard", "size", "label")
             .distinct()
         )
+        return self.search(members.join(postings, "digest", "semi"), queries)
 
     def search(self, members: DataFrame, queries: DataFrame) -> DataFrame:
         """The links between different labels, `src` and `dst`, that the queries find.
@@ -135,24 +137,22 @@ class _ShardedIndex:
 
         needed = F.ceil(F.sum("size") / self.shard_postings)
         copies = queries.groupBy("shard").agg(needed.alias("n"))
-        return materialize(
-            placed(members, F.explode(F.sequence(F.lit(0), F.col("n") - 1)), is_query=False)
-            .union(placed(queries, F.pmod(F.xxhash64("digest"), "n"), is_query=True))
-            .join(self.sets, "digest")
-            .groupBy("shard", "copy")
-            .applyInArrow(search_shard, "src long, dst long"),
-            "links",
-        )
+        held = placed(members, F.explode(F.sequence(F.lit(0), F.col("n") - 1)), is_query=False)
+        asked = placed(queries, F.pmod(F.xxhash64("digest"), "n"), is_query=True)
+        tiles = materialize(held.union(asked), "shard-tiles")
+        sets, _ = split_by_bitmap(self.sets, tiles, ["digest"])
+        shards = tiles.join(sets, "digest").groupBy("shard", "copy")
+        return materialize(shards.applyInArrow(search_shard, "src long, dst long"), "links")
+
 
-    def connect(self, members: DataFrame, queries: DataFrame) -> DataFrame:
-        """The members, with one label for all that the links of a `search` connect."""
-        links = self.search(members, queries)
-        if links.isEmpty():
-            return members
-        merges = connected_components(links).selectExpr("node AS label", "label AS merged")
-        joined = join_lookup(members, merges, ["label"])
-        merged = joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
-        return materialize(merged, "shard-members")
+def _connect(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members, with one label for all whose labels the links connect."""
+    if links.isEmpty():
+        return members
+    merges = connected_components(links).selectExpr("node AS label", "label AS merged")
+    joined = join_lookup(members, merges, ["label"])
+    merged = joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+    return materialize(merged, "shard-members")
 
 
 def _profile_and_index(
@@ -176,7 +176,7 @@ def jaccard_links(
     A group of n near copies has about n * n / 2 links; `jaccard_components` does without them.
     """
     profiles, index = _profile_and_index(documents, width, threshold, shard_postings)
-    links = index.search(index.members, index.open_queries(index.members))
+    links = index.open_links(index.members)
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     membership = profiles.where(F.col("size") > 0).select("doc_id", "digest")
     return membership, links.select(*ends).distinct()
@@ -199,8 +199,8 @@ def jaccard_components(
     ignored, and an empty table gives no rows.
     """
     profiles, index = _profile_and_index(documents, width, threshold, shard_postings)
-    gathered = index.connect(index.members, index.pivot_queries())
-    members = index.connect(gathered, index.open_queries(gathered))
+    gathered = _connect(index.members, index.pivot_links())
+    members = _connect(gathered, index.open_links(gathered))
 
     joined = join_lookup(profiles, members.select("digest", "label"), ["digest"])
     labelled = materialize(joined.withColumn("label", F.coalesce("label", "digest")), "set-labels")

@@ -50,17 +50,18 @@ def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(documents: DataFrame, width: int, with_shingles: bool) -> DataFrame:
     """Replace the column `text` by its set's `size`, `digest` and, if asked, `shingles`."""
+    others = documents.drop("text").dtypes
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in batch_slices(batches):
             shingles, offsets = _shingles(texts, width)
-            batch = batch.drop_columns("text").append_column("size", pa.array(np.diff(offsets)))
-            batch = batch.append_column("digest", pa.array(row_sums(shingles.view("i8"), offsets)))
+            columns = {name: batch[name] for name, _ in others}
+            columns |= {"size": np.diff(offsets), "digest": row_sums(shingles.view("i8"), offsets)}
             if with_shingles:
-                batch = batch.append_column("shingles", as_lists(shingles.view("i8"), offsets))
-            yield batch
+                columns["shingles"] = as_lists(shingles.view("i8"), offsets)
+            yield pa.record_batch(columns)
 
-    schema = f"{documents.drop('text').schema.toDDL()}, size long, digest long"
+    schema = ", ".join([*map(" ".join, others), "size long", "digest long"])
     return documents.mapInArrow(describe, schema + ", shingles array<long>" * with_shingles)
 
 
@@ -109,7 +110,7 @@ def candidate_sets(
 
     A set cannot if more than `1 - threshold` of its shingles occur nowhere else. For most texts,
     twice that share of the hashes already holds enough lone shingles to prove it; all others go on.
-    `profiles` has the doc_id and `size` of every row of `documents`.
+    `profiles` has the doc_id, `size`, `digest` and `version` (the text's hash) of every row.
     """
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("owner")
     texts = documents.select(owner, "text")
@@ -117,15 +118,23 @@ def candidate_sets(
     lone = _lone_shingles(texts, width, min(2 * (1 - threshold), 1), total)
     shared = F.col("size") - F.zeroifnull("lone")
     may_link = shared * threshold.denominator >= F.col("size") * threshold.numerator
+    rows, identity = profiles.select(owner, "version", "size", "digest"), ["owner", "version"]
     # Rows that share an id share a count too, which then proves nothing.
-    owners = (
-        profiles.groupBy(owner)
+    passed = (
+        rows.groupBy("owner")
         .agg(F.max("size").alias("size"), F.count("*").alias("rows"))
         .join(lone, "owner", "left")
         .where(may_link | (F.col("rows") > 1))
-        .select("owner")
     )
-    owners = materialize(owners, "screened")
-    passed = join_lookup(split_by_bitmap(texts, owners, ["owner"])[0], owners, ["owner"], "semi")
-    sets = shingle_sets(passed, width, with_shingles=True).where(F.col("size") > 0)
-    return materialize(sets.drop("owner").dropDuplicates(["digest"]), "shingle-sets")
+    chosen = materialize(
+        join_lookup(rows, materialize(passed.select("owner"), "screened"), ["owner"], "semi")
+        .where(F.col("size") > 0)
+        .groupBy("digest")
+        .agg(F.min(F.struct(*identity)).alias("first"))
+        .select("first.*"),
+        "representatives",
+    )
+    likely, _ = split_by_bitmap(texts, chosen, ["owner"])
+    distinct = likely.withColumn("version", F.xxhash64("text")).dropDuplicates(identity)
+    representatives = distinct.join(chosen, identity, "semi").select("text")
+    return materialize(shingle_sets(representatives, width, with_shingles=True), "shingle-sets")
