@@ -1,7 +1,7 @@
 """Ridge regression on indicator features, by preconditioned conjugate gradients.
 
-Each step is one pass over the examples. Tasks add whole numbers, so the weights come out the same to
-the last bit however the rows are divided, which Spark's own iterative solver does not promise.
+Each step is one pass over the examples. Tasks add whole numbers, so the weights come out the same
+to the last bit however the rows are divided, which Spark's own iterative solver does not promise.
 """
 
 from __future__ import annotations
