@@ -21,7 +21,7 @@ GRAMMAR = [[f"{kind}{n}" for n in range(6)] for kind in ("the", "cat", "ate")]
 @pytest.fixture(scope="module")
 def sentences(spark):
     dice = random.Random(1)
-    texts = [" ".join(map(dice.choice, GRAMMAR * dice.randint(1, 3))) for _ in range(400)]
+    texts = [" ".join(map(dice.choice, GRAMMAR * dice.randint(1, 3))) for _ in range(4000)]
     return corpus(spark, enumerate(texts))
 
 
