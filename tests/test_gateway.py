@@ -30,6 +30,7 @@ from tillworks.functions import tokens
 from tillworks.jobs import gateway as jobs
 from tillworks.operators import gateway, logins
 from tillworks.operators.catalog import SNAPSHOT_BYTES_SETTING, CatalogTooLarge
+from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.schemas import GATEWAY_REQUESTS, LEDGER, LOGIN_REQUESTS
 from tillworks.sources.access_log import read_access_log, read_log_lines, write_access_log
 from tillworks.sources.tables import current_folder, read_table, table_path
@@ -181,6 +182,14 @@ def test_named_audit_runs_add_up_once_under_each_rows_own_day(spark, tmp_path, s
     assert all("/request_date=2025-06-0" in file for file in stored.inputFiles())
 
 
+def test_a_time_claim_is_an_integer_by_its_spelling_at_any_size(spark):
+    valid = {"9" * 45: True, "10000000000000000000.0": False, "1e19": False, f'"{"9" * 45}"': False}
+    headers = [token(f'{{"exp":{exp}}}') for exp in valid]
+    rows = [(n, at(), "a", "GET", "/", header) for n, header in enumerate(headers)]
+    verified = gateway.verify_tokens(frame(spark, rows, GATEWAY_REQUESTS), SAMPLE_SIGNING_KEY)
+    assert_same_rows(verified.select("request_id", "token_valid"), enumerate(valid.values()))
+
+
 def test_checkout_stores_one_order_per_success(spark, tmp_path, shop):
     inputs = shop("gateway_requests", "order_requests", "bulk_catalog")
     outputs = f"{tmp_path}/answers", f"{tmp_path}/ledger"

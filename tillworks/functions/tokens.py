@@ -126,13 +126,10 @@ def _claims(user: Column, exp: Column, starts: Column) -> Column:
     )
 
 
-def _is_absent_or_integer(claim: Column) -> Column:
-    """Integers beyond 64 bits are decimals to Spark, but so is 1.0, which does not count."""
-    return (
-        claim.isNull()
-        | (F.schema_of_variant(claim) == "BIGINT")
-        | F.to_json(claim).rlike(r"^-?\d{19,}\z")
-    )
+def _is_absent_or_integer(claim: Column, text: Column) -> Column:
+    """The variant tells a number from quoted digits, and its text tells 1 from 1.0 at any size."""
+    is_integer = (F.schema_of_variant(claim) != "STRING") & text.rlike(r"^-?\d+\z")
+    return claim.isNull() | is_integer.eqNullSafe(True)
 
 
 def read_claims(token: Column) -> Column:
@@ -141,13 +138,18 @@ def read_claims(token: Column) -> Column:
     Null unless the second segment is a JSON object whose exp, nbf and iat are absent or integers.
     """
 
-    def read(claims: Column) -> Column:
-        exp, nbf, iat = claims["exp"], claims["nbf"], claims["iat"]
-        well_typed = claims.isNotNull() & F.forall(F.array(exp, nbf, iat), _is_absent_or_integer)
-        starts = F.greatest(nbf.try_cast("double"), iat.try_cast("double"))
-        return F.when(well_typed, _claims(claims["user"], exp, starts))
+    def read(both: Column) -> Column:
+        claims, texts = both["claims"], both["texts"]
+        exp, nbf, iat = (_is_absent_or_integer(claims[n], texts[n]) for n in ("exp", "nbf", "iat"))
+        starts = F.greatest(claims["nbf"].try_cast("double"), claims["iat"].try_cast("double"))
+        well_typed = claims.isNotNull() & exp & nbf & iat
+        return F.when(well_typed, _claims(claims["user"], claims["exp"], starts))
+
+    def parse(text: Column) -> Column:
+        texts = F.from_json(text, "exp string, nbf string, iat string")
+        return F.struct(strict_json(text, _ANY_CLAIMS).alias("claims"), texts.alias("texts"))
 
-    return let(let(_segment_text(token, 1), lambda text: strict_json(text, _ANY_CLAIMS)), read)
+    return let(let(_segment_text(token, 1), parse), read)
 
 
 def plain_claims_text(signed: Column) -> Column:
