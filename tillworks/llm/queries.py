@@ -33,9 +33,21 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python no more text than it works on at once, unless a size is set.
+
+    Both sides hold several copies of a batch outside the heap. No result depends on its size.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, bpe.INDEX_BYTES)
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `pages` or `embeddings` from a data folder."""
+    bound_arrow_batches(spark)
     return spark.read.parquet(current_folder(spark, table_path(data_dir, name)))
 
 
