@@ -18,6 +18,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The trees learn from the labelled documents of the data folder.
     """
+    queries.bound_arrow_batches(spark)
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
@@ -26,6 +27,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows the new text. A text that was null or blank to begin with stays.
     """
+    queries.bound_arrow_batches(spark)
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     is_cut = F.size("removed_runs") > 0
     row = F.col("row").withField("text", F.col("text"))
@@ -44,11 +46,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without a word are in no group and stay. Of rows equal in id and text, one stays.
     """
+    queries.bound_arrow_batches(spark)
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row in a sequence of 1,024 tokens. A null text is empty."""
+    queries.bound_arrow_batches(spark)
     return queries.packing_manifest(docs)
 
 
