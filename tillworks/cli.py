@@ -3,17 +3,11 @@
 from __future__ import annotations
 
 import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
-from pathlib import Path
-
-from pyspark.sql.streaming import StreamingQuery
+from collections.abc import Sequence
 
+from tillworks import commands
 from tillworks.jobs import catalog, gateway, ledger, models, orders
 from tillworks.plans.index import QUERIES
-from tillworks.session import build_session
-from tillworks.sources.tables import publish
 from tillworks.streaming import catalog as catalog_streams
 from tillworks.streaming import gateway as gateway_streams
 from tillworks.streaming import orders as order_streams
@@ -107,80 +101,13 @@ _OPTION_HELP = {
     "updates": "table of changes to products",
     "versions": "table of the times from which each catalog version holds",
 }
-_OPTION_KINDS = {
-    "int": {"type": int},
-    "bool": {"action": argparse.BooleanOptionalAction},
-    "Sequence[int]": {"type": int, "nargs": "+"},
-    "Sequence[str]": {"nargs": "+"},
-}
-
-
-def _read_key(path: str) -> str:
-    try:
-        return Path(path).read_text(encoding="utf-8").rstrip("\r\n")
-    except OSError as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-
-
-def _parameters(function: Callable) -> list[inspect.Parameter]:
-    """All but the leading session."""
-    return list(inspect.signature(function).parameters.values())[1:]
-
-
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
-    option = {"help": _OPTION_HELP[parameter.name], **_OPTION_KINDS.get(parameter.annotation, {})}
-    if parameter.name == "signing_key":
-        # From a file, so that the key shows in no process list or shell history.
-        flag = "--key-file"
-        option.update(metavar="FILE", type=_read_key, required=True)
-    elif parameter.default is parameter.empty:
-        option.update(required=True)
-    elif parameter.default is not None:
-        option.update(default=parameter.default, help=f"{option['help']} (default: %(default)s)")
-    command.add_argument(flag, dest=parameter.name, **option)
-
-
-def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
-    """A command with one option for each parameter of `function`, and its docstring as help."""
-    description = inspect.getdoc(function)
-    summary = description.splitlines()[0].replace("%", "%%")
-    command = commands.add_parser(name, help=summary, description=description)
-    command.set_defaults(function=function)
-    for parameter in _parameters(function):
-        _add_option(command, parameter)
-    return command
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
-    parser.set_defaults(save_to=None)
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    query = commands.add_parser("query", help="Run a named query on a data folder.")
-    queries = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in QUERIES.items():
-        _add_command(queries, name, function).add_argument(
-            "--save-to", metavar="TABLE", help="publish the whole result there"
-        )
-    for job in JOBS:
-        _add_command(commands, job.__name__.replace("_", "-"), job)
-    return parser
+    return commands.build_parser("tillworks", __doc__, QUERIES, JOBS, _OPTION_HELP)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command to its end."""
-    arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tillworks").setLevel(logging.INFO)
-    options = _parameters(arguments.function)
-    values = {option.name: getattr(arguments, option.name) for option in options}
-    result = arguments.function(build_session(), **values)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-        return
-    if arguments.save_to:
-        result = publish(result, arguments.save_to)
-    if arguments.show:
-        result.show(arguments.show, truncate=60)
+    commands.run(build_parser().parse_args(argv))
