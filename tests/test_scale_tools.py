@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, read_across_losses, rows_of
 from tillworks.functions.counting import distinct_ids, id_range
 from tillworks.operators import graphs, ordered, skew
 from tillworks.operators.page_rank import page_rank
@@ -127,15 +126,6 @@ def test_windows_spread_a_hot_key_whose_rows_all_carry_one_time(spark, as_on_a_c
     assert max(task_sizes(ordered.fold_earlier(lagged, ["key"], "position", id=F.sum))) < 32_000 / 8
 
 
-def read_across_losses(rows):
-    """The rows, read task by task, with all shuffle output lost before each further task."""
-    environment = rows.sparkSession.sparkContext._jsc.sc().env()
-    tasks = groupby(rows.select(F.spark_partition_id(), "*").toLocalIterator(), lambda row: row[0])
-    for _, of_task in tasks:
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        yield from (row[1:] for row in of_task)
-
-
 def test_lost_shuffle_output_changes_no_row(spark, sequences, as_on_a_cluster):
     table = frame(spark, [("hot", 1)], "key string, found int")
     joined = skew.join_lookup(sequences.repartition(3), table, ["key"])
