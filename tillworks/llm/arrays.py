@@ -13,6 +13,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
+_BUCKET_RECORDS = 1_000_000
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
@@ -117,16 +119,29 @@ def bundles(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[runs[:-1]]].astype(np.int32), **lists})
 
 
-def unbundled(combine: Callable[..., pa.RecordBatch]) -> Callable[[pa.Table], pa.Table]:
-    """Adapt a function of one bucket's flat columns to `groupBy("bucket").applyInArrow`."""
+def unbundled(
+    combine: Callable[..., pa.RecordBatch],
+    shrink: Callable[..., tuple[np.ndarray, ...]],
+    limit: int = 2 * _BUCKET_RECORDS,
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adapt a function of one bucket's flat columns to `groupBy("bucket").applyInArrow`.
+
+    A frequent key has records from every part of the corpus, so a bucket is never held whole. After
+    each `limit` records, `shrink` leaves a few for each key, which mean the same to `combine`.
+    """
 
-    def apply(table: pa.Table) -> pa.Table:
-        columns = (from_lists(table[name])[0] for name in table.column_names[1:])
-        return pa.Table.from_batches([combine(*columns)])
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, fresh = [], 0
+        for batch in batches:
+            parts.append([from_lists(lists)[0] for lists in batch.columns[1:]])
+            fresh += len(parts[-1][0])
+            if fresh > limit:
+                parts, fresh = [shrink(*map(np.concatenate, zip(*parts)))], 0
+        yield combine(*map(np.concatenate, zip(*parts)))
 
     return apply
 
 
 def bucket_count(records: int) -> int:
     """So many buckets that each gets about a million records at most, and all cores get some."""
-    return max(128, records // 1_000_000)
+    return max(128, records // _BUCKET_RECORDS)

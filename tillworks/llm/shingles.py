@@ -31,6 +31,8 @@ from tillworks.llm.text import Texts, batch_slices
 from tillworks.operators.skew import join_lookup, split_by_bitmap
 from tillworks.sources.tables import materialize
 
+_LONE_COUNTS = "bucket int, owner array<long>, lone array<int>"
+
 
 def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingles of each text, and their offsets."""
@@ -65,6 +67,14 @@ def shingle_sets(documents: DataFrame, width: int, with_shingles: bool) -> DataF
     return documents.mapInArrow(describe, schema + ", shingles array<long>" * with_shingles)
 
 
+def two_postings_each(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings in their order, but only two of each shingle, which prove that it is shared."""
+    order = np.argsort(shingles)
+    ascending = shingles[order]
+    spare = order[2:][ascending[2:] == ascending[:-2]]
+    return np.delete(shingles, spare), np.delete(owners, spare)
+
+
 def _lone_shingles(texts: DataFrame, width: int, share: Fraction, total: int) -> DataFrame:
     """For each `owner`, how many of its shingles in a `share` of all hashes no other row has.
 
@@ -76,13 +86,10 @@ def _lone_shingles(texts: DataFrame, width: int, share: Fraction, total: int) ->
         for batch, contents in batch_slices(batches):
             shingles, offsets = _shingles(contents, width)
             chosen = np.flatnonzero(shingles <= highest)
-            # Two postings prove that a shingle is shared, so a frequent one floods no bucket.
-            order = np.argsort(shingles[chosen])
-            ascending = shingles[chosen[order]]
-            chosen = np.delete(chosen, order[2:][ascending[2:] == ascending[:-2]])
             owners = batch["owner"].to_numpy()[row_numbers(offsets)[chosen]]
-            bucket = (shingles[chosen] >> np.uint64(32)) % np.uint64(buckets)
-            yield bundles(bucket, shingle=shingles[chosen].astype(np.int32), owner=owners)
+            shingles, owners = two_postings_each(shingles[chosen], owners)
+            bucket = (shingles >> np.uint64(32)) % np.uint64(buckets)
+            yield bundles(bucket, shingle=shingles.astype(np.int32), owner=owners)
 
     def find_lone(shingles: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(shingles)
@@ -97,9 +104,9 @@ def _lone_shingles(texts: DataFrame, width: int, share: Fraction, total: int) ->
     return (
         texts.mapInArrow(post, "bucket int, shingle array<int>, owner array<long>")
         .groupBy("bucket")
-        .applyInArrow(unbundled(find_lone), "bucket int, owner array<long>, lone array<int>")
+        .applyInArrow(unbundled(find_lone, two_postings_each), _LONE_COUNTS)
         .groupBy("bucket")
-        .applyInArrow(unbundled(add_up), "owner long, lone long")
+        .applyInArrow(unbundled(add_up, sum_by_key), "owner long, lone long")
     )
 
 

@@ -25,6 +25,7 @@ from tillworks.llm.arrays import (
 )
 from tillworks.sources.tables import materialize
 
+_PAIR_SUMS = "bucket int, pair array<int>, count array<long>"
 _CONTEXTS = "word int, neighbours array<int>, counts array<long>"
 _WORDS_PER_BUCKET = 64
 
@@ -82,9 +83,9 @@ def word_contexts(pairs: DataFrame, words: int) -> DataFrame:
 
     return materialize(
         pairs.groupBy("bucket")
-        .applyInArrow(unbundled(sum_pairs), "bucket int, pair array<int>, count array<long>")
+        .applyInArrow(unbundled(sum_pairs, sum_by_key), _PAIR_SUMS)
         .groupBy("bucket")
-        .applyInArrow(unbundled(group_words), _CONTEXTS),
+        .applyInArrow(unbundled(group_words, sum_by_key), _CONTEXTS),
         "word-contexts",
     )
 
