@@ -25,7 +25,13 @@ from tillworks.llm.arrays import from_lists
 from tillworks.llm.divide_skip import ShardIndex
 from tillworks.llm.shingles import candidate_sets, shingle_sets
 from tillworks.operators.graphs import connected_components
-from tillworks.operators.skew import join_lookup, join_summary, split_by_bitmap
+from tillworks.operators.skew import (
+    hot_keys,
+    join_lookup,
+    join_summary,
+    salted_join,
+    split_by_bitmap,
+)
 from tillworks.sources.tables import materialize
 
 SHARD_POSTINGS = 100_000
@@ -102,10 +108,11 @@ class _ShardedIndex:
             F.max("reach").alias("most_reach"),
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
         )
+        asking = postings.where(F.col("label") != F.col("largest.label")).select(
+            "shingle", "digest", "size", "reach", "label"
+        )
         queries = (
-            postings.where(F.col("label") != F.col("largest.label"))
-            .drop("shard")
-            .join(routes, "shingle")
+            salted_join(asking, routes, ["shingle"], "inner", hot_keys(asking, ["shingle"]))
             .where((F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach")))
             .where(~F.col("label").eqNullSafe(F.col("only_label")))
             .select("digest", "shard", "size", "label")
