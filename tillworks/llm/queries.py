@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,15 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, bpe.INDEX_BYTES)
 
 
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """Read a corpus table with all its columns: plain Parquet, or the newest published version."""
+    bound_arrow_batches(spark)
+    return spark.read.parquet(current_folder(spark, path))
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `pages` or `embeddings` from a data folder."""
-    bound_arrow_batches(spark)
-    return spark.read.parquet(current_folder(spark, table_path(data_dir, name)))
+    return read(spark, table_path(data_dir, name))
 
 
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
@@ -69,6 +75,14 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 
+def judged_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The verdict on each page's URL. Word counts come from the pages, and labels from terms."""
+    urls, texts = pages.select("page_id", "url"), pages.select(F.col("html").alias("text"))
+    words = url_filter.url_words(urls, url_filter.count_words(texts, url_filter.BLOCKED_TERMS))
+    model = url_filter.fit_url_model(url_filter.label_by_terms(urls, words), words)
+    return url_filter.judge_urls(urls, words, model, rules)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, packed into sequences of 1,024 tokens."""
     return packing_manifest(load(spark, data_dir, "documents"))
@@ -131,12 +145,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block for every page's URL. Word counts come from the pages, labels from terms."""
-    pages = load(spark, data_dir, "pages")
-    urls, texts = pages.select("page_id", "url"), pages.select(F.col("html").alias("text"))
-    words = url_filter.url_words(urls, url_filter.count_words(texts, url_filter.BLOCKED_TERMS))
-    model = url_filter.fit_url_model(url_filter.label_by_terms(urls, words), words)
-    return url_filter.judge_urls(urls, words, model, URL_RULES)
+    """Allow or block for every page's URL."""
+    return judged_pages(load(spark, data_dir, "pages"), URL_RULES)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
