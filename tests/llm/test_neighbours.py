@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, sample_sql
 from tests.support import assert_same_rows, rows_of, sample_dir
-from tillworks.llm import queries
+from tillworks.llm import neighbours, queries
 from tillworks.llm.hilbert import hilbert_keys
 from tillworks.llm.neighbours import nearest_neighbours
 
@@ -61,6 +61,22 @@ def test_narrow_windows_are_enough_for_clustered_vectors(spark):
     assert recall_of(found, vectors, 20) >= 0.95
 
 
+@pytest.mark.parametrize(("shuffle_cost", "curves"), [(10**6, 4), (0, 16)])
+def test_curves_are_added_only_while_they_pay(spark, monkeypatch, shuffle_cost, curves):
+    searched, search = [], neighbours._search_windows
+
+    def counted(index, window, count):
+        searched.append(len(index.first().positions))
+        return search(index, window, count)
+
+    monkeypatch.setattr(neighbours, "_search_windows", counted)
+    monkeypatch.setattr(neighbours, "_COMPARISONS_PER_SHUFFLE", shuffle_cost)
+    vectors = np.random.default_rng(3).standard_normal((3000, 12))
+    rows = corpus(spark, enumerate(vectors.tolist()), VECTORS)
+    assert recall_of(nearest_neighbours(rows, F.col("vec_id") % 5 == 0), vectors, 5) >= 0.9
+    assert searched == [curves]
+
+
 def test_ties_copies_and_unusable_vectors(spark, as_on_a_cluster):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), *((id, [1.0, 0.0]) for id in range(20, 900))]

@@ -6,12 +6,16 @@ windows are merged and ranked by their exact cosine (Liao, Lopez and Leutenegger
 
 How wide a window must be depends on the data, so it is measured: a bounded sample of vectors is
 searched by brute force, and the window is the narrowest that holds enough of their true neighbours.
+More curves allow narrower windows, but each shuffles all vectors once. So the search starts with a
+few, and doubles them only while the comparisons that this saves outweigh the shuffle.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +32,13 @@ _MATCHES = "query long, point long, first_id long, score double"
 _MIN_WINDOW = 16
 _MIN_BLOCK, _MAX_BLOCK = 64, 4096
 _SCORES_AT_ONCE = 2**21
+# A rough estimate of how many comparisons in a matrix product cost as much as shuffling one vector.
+_COMPARISONS_PER_SHUFFLE = 256
 # A matrix product may differ from the exact cosine by far less than this.
 _ROUNDING = 1e-12
 
+_log = logging.getLogger(__name__)
+
 
 def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -95,11 +103,11 @@ def _positions(points: DataFrame, curves: Curves) -> DataFrame:
     keyed = points.mapInArrow(locate, "length int, curve int, key long, point long")
     numbered = with_position(materialize(keyed, "curve-keys"), *keyed.columns)
     positions = F.sort_array(F.collect_list("position")).alias("positions")
-    return numbered.groupBy("point").agg(positions)
+    return materialize(numbered.groupBy("point").agg(positions), "curve-positions")
 
 
-def _measured_window(index: DataFrame, sample: pa.Table, count: int, recall: float) -> int:
-    """The distance within which `recall` of the sample's true neighbours lie on some curve."""
+def _true_neighbours(points: DataFrame, sample: pa.Table, count: int) -> DataFrame:
+    """Each `query` of the sample with each other `point` among its `count` nearest of all."""
     probes = _by_length(sample)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,15 +116,51 @@ def _measured_window(index: DataFrame, sample: pa.Table, count: int, recall: flo
                 if length in probes:
                     yield from _best_matches(probes[length], part, count)
 
-    truth = _top(index.drop("positions").mapInArrow(search_all, _MATCHES), count)
+    truth = _top(points.mapInArrow(search_all, _MATCHES), count)
     pairs = truth.where(F.col("query") != F.col("point")).select("query", "point")
-    there = index.select("point", "positions").join(F.broadcast(pairs), "point")
-    here = index.select(F.col("point").alias("query"), F.col("positions").alias("own"))
+    return materialize(pairs, "true-neighbours")
+
+
+def _measured_window(positions: DataFrame, pairs: DataFrame, recall: float) -> int:
+    """The distance within which `recall` of the sample's `pairs` lie on some curve."""
+    there = positions.join(F.broadcast(pairs), "point")
+    here = positions.select(F.col("point").alias("query"), F.col("positions").alias("own"))
     distance = F.array_min(F.zip_with("own", "positions", lambda a, b: F.abs(a - b)))
     window = here.join(F.broadcast(there), "query").agg(F.ceil(F.percentile(distance, recall)))
     return window.first()[0] or 0
 
 
+class _Orderings(NamedTuple):
+    """The `positions` on so many `curves`, the `window` they need, and the `cost` per vector."""
+
+    curves: int
+    positions: DataFrame
+    window: int
+    cost: float
+
+
+def _cheapest_orderings(
+    points: DataFrame, pairs: DataFrame, curves: Curves, min_curves: int, recall: float
+) -> _Orderings:
+    """Double the number of curves while that lowers the cost of shuffling and comparing."""
+    asked_share = points.agg(F.avg(F.col("is_asked").cast("int"))).first()[0] or 0
+
+    def measure(count: int) -> _Orderings:
+        positions = _positions(points, replace(curves, count=count))
+        window = _measured_window(positions, pairs, recall)
+        _log.info("%d curves reach a recall of %g with a window of %d", count, recall, window)
+        cost = count * (_COMPARISONS_PER_SHUFFLE + 2 * window * asked_share)
+        return _Orderings(count, positions, window, cost)
+
+    best = measure(min(min_curves, curves.count))
+    while best.curves < (more := min(2 * best.curves, curves.count)):
+        could_pay = more * _COMPARISONS_PER_SHUFFLE < best.cost
+        if not could_pay or (doubled := measure(more)).cost >= best.cost:
+            break
+        best = doubled
+    return best
+
+
 def _search_windows(index: DataFrame, window: int, count: int) -> DataFrame:
     """Cut the curves into blocks, and send each asked point to those that its windows touch."""
     size = min(max(window // 2, _MIN_BLOCK), _MAX_BLOCK)
@@ -150,18 +194,22 @@ def nearest_neighbours(
     recall: float = 0.97,
     sample_size: int = 400,
     window: int | None = None,
+    min_curves: int = 4,
 ) -> DataFrame:
     """The `k` nearest found for each row of `vectors` (vec_id, embedding) that `is_query`.
 
     Returns query_id, rank from 1, vec_id and the cosine as `score`. Ties go to the smaller vec_id,
-    and no row is its own neighbour. Unless a `window` is given, it is set so that `sample_size`
-    vectors reach `recall`. Only that sample is collected; all rows are indexed.
+    and no row is its own neighbour. A given `window` is used on all `curves`. Otherwise it is set
+    so that `sample_size` vectors reach `recall`, on `min_curves` of them or as many more as pay.
+    Only that sample is collected; all rows are indexed.
 
     Equal vectors are indexed and searched once, however many rows have them. A row takes no part
     if its id is null, or its vector null, zero or holding a null or non-finite component. Vectors
     meet only those of their own length. Rows that repeat an id count as one, with their best score.
     Other columns are ignored, and an empty table gives no rows.
     """
+    if min(k, curves.count, min_curves) < 1:
+        raise ValueError("there must be a neighbour to find and a curve to search")
     rows = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long"),
         "embedding",
@@ -174,12 +222,15 @@ def nearest_neighbours(
     points = materialize(points.withColumn("length", F.size("embedding")), "points")
     sample = points.orderBy(F.desc("is_asked"), "point").limit(sample_size).toArrow()
     centres = {length: _units(part).mean(axis=0) for length, part in _by_length(sample).items()}
-    positions = _positions(points, replace(curves, centres=centres))
-    index = materialize(points.join(positions, "point"), "curve-index")
+    curves = replace(curves, centres=centres)
 
     # A query finds its own vector too, so one more is kept throughout.
     if window is None:
-        window = _measured_window(index, sample, k + 1, recall)
+        pairs = _true_neighbours(points, sample, k + 1)
+        _, positions, window, _ = _cheapest_orderings(points, pairs, curves, min_curves, recall)
+    else:
+        positions = _positions(points, curves)
+    index = points.join(positions, "point")
     matches = _top(_search_windows(index, max(window, k, _MIN_WINDOW), k + 1), k + 1)
 
     members = materialize(rows.drop("embedding").distinct(), "point-members")
