@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -12,8 +13,9 @@ from tillworks.llm import queries
 from tillworks.llm.line_dedup import remove_repeated_lines
 
 
-def expected_texts(rows, min_lines=3, min_words=20):
+def expected_texts(rows, min_lines=3, min_words=20, min_copies=3):
     seen = set()
+    copies = Counter(line.strip(" \t\r") for _, text in rows for line in (text or "").split("\n"))
     for id, text in sorted(rows):
         lines, doomed = (text or "").split("\n"), set()
         filled = [number for number, line in enumerate(lines) if words_of(line)]
@@ -21,7 +23,8 @@ def expected_texts(rows, min_lines=3, min_words=20):
             run, words = (), 0
             for last in filled[start : start + 2 * min_lines]:
                 run, words = (*run, lines[last].strip(" \t\r")), words + len(words_of(lines[last]))
-                if run in seen and (len(run) >= min_lines or words >= min_words):
+                is_common = len(run) == 1 and copies[run[0]] >= min_copies
+                if run in seen and (len(run) >= min_lines or words >= min_words or is_common):
                     doomed.update(range(first, last + 1))
                 seen.add(run)
         for before, after in zip(filled, filled[1:]):
@@ -30,8 +33,9 @@ def expected_texts(rows, min_lines=3, min_words=20):
         yield id, text and "\n".join(line for n, line in enumerate(lines) if n not in doomed)
 
 
+@pytest.mark.parametrize("min_copies", [3, 10**6])
 @pytest.mark.parametrize(("min_lines", "min_words"), [(1, 99), (3, 20), (5, 12)])
-def test_random_corpora_of_few_lines(spark, as_on_a_cluster, min_lines, min_words):
+def test_random_corpora_of_few_lines(spark, as_on_a_cluster, min_lines, min_words, min_copies):
     dice = random.Random(min_lines)
     lines = ["", " ", "a", " a\r", *(prose(dice, words) for words in (1, 2, 3, 9, 11, 19, 20))]
 
@@ -40,8 +44,25 @@ def test_random_corpora_of_few_lines(spark, as_on_a_cluster, min_lines, min_word
 
     texts = ["\n".join(line() for _ in range(dice.randrange(14))) for _ in range(400)]
     rows = list(enumerate([*ODD_TEXTS, *texts, *ODD_TEXTS]))
-    result = remove_repeated_lines(corpus(spark, rows), min_lines, min_words)
-    assert_same_rows(result.select("doc_id", "text"), expected_texts(rows, min_lines, min_words))
+    result = remove_repeated_lines(corpus(spark, rows), min_lines, min_words, min_copies=min_copies)
+    expected = expected_texts(rows, min_lines, min_words, min_copies)
+    assert_same_rows(result.select("doc_id", "text"), expected)
+
+
+def test_a_short_line_that_many_documents_share_stays_only_in_the_first(spark):
+    # The notice is made up for the test.
+    rows = [(id, f"head {id}\nAll rights reserved.\ntail {id}") for id in range(50)]
+    assert_same_rows(
+        remove_repeated_lines(corpus(spark, rows)).select("doc_id", "text", "removed_runs"),
+        [(*rows[0], []), *((id, f"head {id}\ntail {id}", [(1, 1, 0)]) for id in range(1, 50))],
+    )
+
+
+@pytest.mark.parametrize(("min_copies", "rest"), [(2, "own"), (3, "twice\nown")])
+def test_copies_count_within_a_text_but_not_in_repeated_rows(spark, min_copies, rest):
+    rows = [(1, "thrice\ntwice"), (2, "twice\nthrice\nown\nthrice")] * 2
+    result = remove_repeated_lines(corpus(spark, rows), min_copies=min_copies)
+    assert_same_rows(result.select("doc_id", "text"), [rows[0], (2, rest)] * 2)
 
 
 def test_a_match_extends_both_ways_and_names_its_source(spark):

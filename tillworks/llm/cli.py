@@ -45,6 +45,7 @@ _OPTION_HELP = {
     "embeddings": "table of vec_id and embedding",
     "end_id": "token id that closes each document",
     "labels": "table of doc_id and quality, 0 or 1",
+    "min_copies": "copies in the corpus from which a line of any length is kept only once",
     "min_lines": "lines from which a repeated run is deleted",
     "min_score": "lowest quality score to keep",
     "min_words": "words from which a repeated run is deleted",

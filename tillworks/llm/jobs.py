@@ -60,10 +60,16 @@ def filter_quality(
 
 
 def remove_repeated_lines(
-    spark: SparkSession, documents: str, output: str, min_lines: int = 3, min_words: int = 20
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    min_lines: int = 3,
+    min_words: int = 20,
+    min_copies: int = 3,
 ) -> DataFrame:
     """Publish every document without the runs of lines that occurred earlier, and those runs."""
-    trimmed = line_dedup.remove_repeated_lines(read(spark, documents), min_lines, min_words)
+    rows = read(spark, documents)
+    trimmed = line_dedup.remove_repeated_lines(rows, min_lines, min_words, min_copies=min_copies)
     return publish(trimmed, output)
 
 

@@ -6,6 +6,9 @@ to share one. Positions are joined on their fingerprint, and only those that mee
 extended to the left and right, over each window that selected them. An extension is compared with
 the earliest of its kind and with nothing else, so a line that all documents share makes no pairs.
 Overlapping matches then fuse into the longest runs.
+
+A line too short to count is also a window of its own, which matches once the corpus holds enough
+copies of it. That finds boilerplate between lines that are not repeated.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from tillworks.sources.tables import materialize
 _DOCUMENT = ("doc_id", "version")
 _FINGERPRINTS = (
     "doc_id long, version long, fingerprint long, "
-    "extensions array<struct<content long, first int, last int, next int>>"
+    "extensions array<struct<content long, first int, last int, next int, is_short boolean>>"
 )
 
 
@@ -48,9 +51,10 @@ def _winnow(
     start = np.maximum(first + 1 - min_lines, start)
     forward, backward = end <= lines.offsets[document + 1], start >= lines.offsets[document]
     backward[backward] = end[start[backward]] != first[backward] + 1
+    short = first[end > first + 1]
     first, last = (
-        np.concatenate([first[forward], start[backward]]),
-        np.concatenate([end[forward] - 1, first[backward]]),
+        np.concatenate([short, first[forward], start[backward]]),
+        np.concatenate([short, end[forward] - 1, first[backward]]),
     )
 
     selected, content = first.copy(), hashes[first]
@@ -65,7 +69,8 @@ def _winnow(
     runs, first, last = run_offsets(selected[order]), first[order], last[order]
     following = np.minimum(last + 1, lines.offsets[document[last] + 1] - 1)
     fields = [content[order].view(np.int64), *number[[first, last, following]].astype(np.int32)]
-    windows = pa.StructArray.from_arrays(fields, ["content", "first", "last", "next"])
+    fields.append(order < len(short))
+    windows = pa.StructArray.from_arrays(fields, ["content", "first", "last", "next", "is_short"])
     anchors = selected[order[runs[:-1]]]
     return document[anchors], hashes[anchors].view(np.int64), as_lists(windows, runs)
 
@@ -85,24 +90,29 @@ def _fingerprints(documents: DataFrame, min_lines: int, min_words: int) -> DataF
     return named.mapInArrow(select, _FINGERPRINTS)
 
 
-def repeated_runs(documents: DataFrame, min_lines: int = 3, min_words: int = 20) -> DataFrame:
+def repeated_runs(
+    documents: DataFrame, min_lines: int = 3, min_words: int = 20, min_copies: int = 3
+) -> DataFrame:
     """The longest repeated runs: doc_id, version, first and last line from 0, and `source_doc_id`.
 
     `version` is the `xxhash64` of the text. The source is the earliest document that has part of
     the run. See `remove_repeated_lines` for what counts as repeated.
     """
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be positive")
+    if min(min_lines, min_words, min_copies) < 1:
+        raise ValueError("min_lines, min_words and min_copies must be positive")
     positions = materialize(_fingerprints(documents, min_lines, min_words), "line-fingerprints")
     met = join_summary(positions, ["fingerprint"], min_rows=2, few=True)
-    extended = materialize(met.select(*_DOCUMENT, F.inline("extensions")), "line-extensions")
+    # Repeated rows are one document, and must not add to the copies of its lines.
+    windows = met.select(*_DOCUMENT, F.inline("extensions")).distinct()
+    extended = materialize(windows, "line-extensions")
     place = F.struct(*_DOCUMENT, "first")
     matched = join_summary(extended, ["content"], F.min(place).alias("origin"), min_rows=2)
+    is_chance = F.col("is_short") & (F.col("count") < min_copies)
 
     along = Window.partitionBy(*_DOCUMENT).orderBy("first", "last")
     reached = F.max("next").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        matched.where(place > F.col("origin"))
+        matched.where((place > F.col("origin")) & ~is_chance)
         .select(*_DOCUMENT, "first", "last", "next", F.col("origin.doc_id").alias("source"))
         .distinct()
         .withColumn("opens", (F.col("first") > F.coalesce(reached, F.lit(-1))).cast("int"))
@@ -129,13 +139,18 @@ def _without_runs(text: Column, runs: Column) -> Column:
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, min_words: int = 20, report: str = "removed_runs"
+    documents: DataFrame,
+    min_lines: int = 3,
+    min_words: int = 20,
+    report: str = "removed_runs",
+    min_copies: int = 3,
 ) -> DataFrame:
     """Delete from each `text` the runs of lines that start earlier somewhere in the corpus.
 
-    A run counts if it has `min_lines` lines or `min_words` words, so a short line that recurs by
-    chance stays. Earlier means a lower doc_id, or further up in the same text. Lines are compared
-    without the white space around them; blank lines are skipped, and go only from inside a run.
+    A run counts if it has `min_lines` lines or `min_words` words. A line of any length counts if it
+    stands in `min_copies` places in the corpus, the first included; with 2, no repeated line stays.
+    Earlier means a lower doc_id, or further up in the same text. Lines are compared without the
+    white space around them; blank lines are skipped, and go only from inside a run.
 
     Every row is returned, with the `repeated_runs` that it lost as an array in the column `report`.
     A text may become empty. A null text, and a row without a doc_id, are left as they are. Rows
@@ -145,7 +160,7 @@ def remove_repeated_lines(
     """
     run = F.struct("first", "last", "source_doc_id")
     cuts = materialize(
-        repeated_runs(documents, min_lines, min_words)
+        repeated_runs(documents, min_lines, min_words, min_copies)
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(run)).alias("runs")),
         "line-cuts",
