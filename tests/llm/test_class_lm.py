@@ -80,6 +80,20 @@ def test_scores_do_not_depend_on_layout_or_on_how_many_words_tasks_hold(sentence
     assert_same_rows(scores(sentences, 3), scores(sentences.coalesce(1), 100))
 
 
+def test_every_word_that_reaches_the_count_chooses_its_own_class(spark):
+    # So many words that the number of a pair of them needs more than 32 bits.
+    words = [f"w{n}" for n in range(70_000)]
+    texts = [" ".join(random.Random(n).sample(words, len(words))) for n in range(20)] + ["rare"]
+    fitted = class_lm.fit_class_model(corpus(spark, enumerate(texts)), 4, 2, held_words=20_000)
+    assert fitted.frequent.own_units == 1 + len(words)
+
+    _, units = fitted.frequent.look_up(*class_lm._tokens(Texts.of(pa.array(texts)))[:2])
+    assert len(set(units)) == 2 + len(words)
+    classes, recounted = fitted.class_of[units], np.zeros((4, 4))
+    np.add.at(recounted, (np.roll(classes, 1), classes), 1)
+    assert (fitted.bigrams == recounted).all()
+
+
 def test_odd_rows_get_the_counts_of_plain_python(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "One unseen"), (3, "one")]
     fitted = class_lm.fit_class_model(corpus(spark, rows[:6]), passes=1)

@@ -32,8 +32,6 @@ from tillworks.sources.tables import materialize
 _END = 0
 _ENDING_BYTES = 3
 _ENDING_GROUPS = 4096
-# Two numbers of words or groups, and a side, must fit into 31 bits.
-_MOST_UNITS = 2**15 - 1
 _COUNTING_BYTES = 4 * 2**20
 
 
@@ -64,7 +62,7 @@ class _FrequentWords:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The table `vocabulary` (word, count), and the bounded part that every task holds."""
+    """The table `vocabulary` (word, count), and the part that every task holds."""
 
     vocabulary: DataFrame
     frequent: _FrequentWords
@@ -112,37 +110,40 @@ def _count_pairs(texts: DataFrame, frequent: _FrequentWords, units: int, total:
         for _, contents in batch_slices(batches, _COUNTING_BYTES):
             _, sequence = frequent.look_up(*_tokens(contents)[:2])
             # Every text ends with the end token, which so also stands before each first word.
-            pairs, counts = np.unique(np.roll(sequence, 1) * units + sequence, return_counts=True)
+            previous = np.roll(sequence, 1).astype(np.int64)
+            pairs, counts = np.unique(previous * units + sequence, return_counts=True)
             bucket = mix(pairs.astype(np.uint64)) % buckets
             yield bundles(bucket, pair=pairs, count=counts.astype(np.int32))
 
-    return texts.mapInArrow(count, "bucket int, pair array<int>, count array<int>")
+    return texts.mapInArrow(count, "bucket int, pair array<long>, count array<int>")
 
 
 def fit_class_model(
     documents: DataFrame,
     classes: int = 64,
     passes: int = 8,
-    clustered_words: int = 16_384,
+    clustered_words: int | None = None,
     min_count: int = 20,
     held_words: int = 2**18,
 ) -> ClassModel:
     """Learn from every whole `text` of `documents`; a null one is empty, and repeated rows count.
 
-    Up to `clustered_words` words with `min_count` occurrences choose their class one by one. Tasks
-    hold the counts of `held_words` words and fetch the others by a join, with the same result.
+    Every word with `min_count` occurrences chooses its own class, unless the caller limits their
+    number to `clustered_words`. Tasks hold the counts of these words, or of `held_words` words if
+    that is more, and fetch the others by a join, with the same result.
     """
-    if classes < 2 or not 0 < clustered_words <= min(held_words, _MOST_UNITS - _ENDING_GROUPS - 1):
-        raise ValueError("there must be two classes, and no more clustered words than can be held")
+    if classes < 2 or held_words < 1 or (clustered_words is not None and clustered_words < 1):
+        raise ValueError("there must be two classes, and limits on words must be positive")
     texts = documents.select("text")
     vocabulary = _count_words(texts)
     is_word = F.col("word") != _END
     histogram = vocabulary.where(is_word).groupBy("count").count().collect()
-    held = vocabulary.where(~is_word | (F.col("count") >= _lowest_count(histogram, held_words)))
+    own_count = max(min_count, _lowest_count(histogram, clustered_words) if clustered_words else 1)
+    held_count = min(own_count, _lowest_count(histogram, held_words))
+    held = vocabulary.where(~is_word | (F.col("count") >= held_count))
     words, groups, counts = (column.to_numpy() for column in held.toArrow().columns)
     order = np.lexsort((words, -counts, words != _END))
     words, groups, counts = words[order], groups[order], counts[order]
-    own_count = max(min_count, _lowest_count(histogram, clustered_words))
     own_units = 1 + int((counts[1:] >= own_count).sum())
     frequent, units = _FrequentWords(words, counts, own_units), own_units + _ENDING_GROUPS
 

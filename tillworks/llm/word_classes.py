@@ -25,7 +25,7 @@ from tillworks.llm.arrays import (
 )
 from tillworks.sources.tables import materialize
 
-_PAIR_SUMS = "bucket int, pair array<int>, count array<long>"
+_PAIR_SUMS = "bucket int, pair array<long>, count array<long>"
 _CONTEXTS = "word int, neighbours array<int>, counts array<long>"
 _WORDS_PER_BUCKET = 64
 
@@ -76,7 +76,7 @@ def word_contexts(pairs: DataFrame, words: int) -> DataFrame:
 
     def group_words(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         keys, counts = sum_by_key(keys, counts)
-        word, neighbour = np.divmod(keys, 2 * words)
+        word, neighbour = (part.astype(np.int32) for part in np.divmod(keys, 2 * words))
         runs = run_offsets(word)
         lists = {"neighbours": as_lists(neighbour, runs), "counts": as_lists(counts, runs)}
         return pa.record_batch({"word": word[runs[:-1]], **lists})
