@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, sample_sql
 from tests.support import rows_of, sample_dir, write_rows
-from tillworks.llm import queries, queries_sql
+from tillworks.llm import packing, queries, queries_sql, sharding
 
 TABLES = {
     "documents": DOCUMENTS,
@@ -40,6 +43,27 @@ def test_the_sample_matches_the_sql(spark, query):
         assert row == tuple(close)
 
 
+@pytest.mark.parametrize(
+    ("query", "module", "operator", "content"),
+    [
+        (queries.document_shards, sharding, "assign_shards", "text"),
+        (queries.packed_pieces, packing, "pack_pieces", "ids"),
+    ],
+)
+def test_checksums_are_of_the_placed_content(spark, monkeypatch, query, module, operator, content):
+    place = getattr(module, operator)
+
+    def place_and_damage(*arguments):
+        placed = place(*arguments)
+        assert content in placed.columns
+        # The damage is made up for the test.
+        return placed.withColumn(content, F.lit("damaged").cast(placed.schema[content].dataType))
+
+    monkeypatch.setattr(module, operator, place_and_damage)
+    checksums = query(spark, sample_dir("sf0.001")).select(f"{content}_crc32")
+    assert set(rows_of(checksums)) == {(zlib.crc32(b"damaged"),)}
+
+
 @pytest.mark.parametrize("query", [*STATEMENTS, *OTHERS])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     for name, schema in TABLES.items():

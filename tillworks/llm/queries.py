@@ -71,8 +71,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.Forest:
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in the place of its token ids."""
     pieces = packing.cut_pieces(documents, default_vocabulary(), SEQUENCE_TOKENS, END_ID)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS)
+    packed = packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def judged_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -159,17 +159,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, for sixteen shards of near equal bytes."""
-    digests = load(spark, data_dir, "documents").select(
-        "doc_id",
-        sharding.text_size().alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("key"),
-    )
-    sharded = sharding.assign_shards(digests, SHARDS, F.col("key"), F.col("doc_id"), F.col("size"))
+    documents = load(spark, data_dir, "documents").select("doc_id", "text")
+    size = sharding.text_size()
+    sharded = sharding.assign_shards(documents, SHARDS, F.xxhash64("text"), F.col("doc_id"), size)
     return sharded.select(
         "doc_id",
-        "size",
-        "text_crc32",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
