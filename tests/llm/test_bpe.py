@@ -39,6 +39,23 @@ def test_contractions_white_space_and_added_tokens_at_the_edges_of_texts(vocabul
     assert encoded.to_pylist() == [library_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("limit", [None, "INDEX_BYTES", "_WAITING_PRETOKENS"])
+def test_runs_share_an_index_as_far_as_it_holds_them(vocabulary, monkeypatch, limit):
+    indexes, build = [], bpe._PairIndex
+
+    def counted(*arguments):
+        indexes.append(build(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr(bpe, "_PairIndex", counted)
+    if limit:
+        monkeypatch.setattr(bpe, limit, 1)
+    runs = [ODD_TEXTS[:2], ODD_TEXTS[2:6], ODD_TEXTS[4:]]
+    encoded = bpe.encode_runs((pa.array(run, pa.string()) for run in runs), vocabulary)
+    assert [ids.to_pylist() for ids in encoded] == [list(map(library_ids, run)) for run in runs]
+    assert len(indexes) == (3 if limit else 1)
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "INDEX_BYTES", 30)
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one")]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -99,3 +101,16 @@ def test_the_sample_needs_no_more_sequences_than_best_fit(spark):
     expected = [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(sample_texts(), 1024)]
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
     assert sequence_count(packed, 1024) <= best_fit_decreasing([row[3] for row in expected], 1024)
+
+
+def test_stored_pieces_take_well_under_two_bytes_a_token(spark):
+    packed = queries.packed_pieces(spark, sample_dir("sf0.01"))
+    stored = sum(Path(urlparse(name).path).stat().st_size for name in packed.inputFiles())
+    assert 0 < stored < 1.7 * sum(length for (length,) in rows_of(packed.select("length")))
+
+
+def test_pieces_keep_their_documents_across_batches(spark, vocabulary, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    rows = list(enumerate(ODD_TEXTS * 2))
+    pieces = packing.cut_pieces(corpus(spark, rows), vocabulary, capacity=16, end_id=2)
+    assert_same_rows(pieces, expected_pieces(rows, 16))

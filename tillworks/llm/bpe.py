@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from tillworks.llm.text import Texts, text_slices
 # So much text shares one index. The more it is, the fewer words are merged again in the next.
 INDEX_BYTES = 8 * 2**20
 
+# So many pre-tokens may wait, as 32-bit numbers, for an index that they share.
+_WAITING_PRETOKENS = 2**23
 _DECODED_IDS = 2**19
 # Marks the end of a word, and a symbol that has merged into the one before it.
 _NO_SYMBOL = -1
@@ -165,20 +169,57 @@ class _PairIndex:
         return as_lists(self.symbols[kept], np.searchsorted(kept, self.borders))
 
 
-def encode_strings(strings: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """The token ids of some strings, at least one, from one index over their pre-tokens."""
-    pretokens, counts = [], []
-    for texts in text_slices(strings):
-        cuts = pretoken_offsets(texts, list(vocabulary.added_ids))
-        pretokens.append(as_binaries(texts.data, cuts))
-        counts.append(np.diff(np.searchsorted(cuts, texts.offsets)))
-    occurrences = pa.concat_arrays(pretokens).dictionary_encode()
-    index = _PairIndex(Texts.of(occurrences.dictionary), vocabulary)
+class _Pretokens(NamedTuple):
+    """Some strings as their distinct `words`, and which of them each string has, in order."""
+
+    words: pa.BinaryArray
+    occurrences: pa.Int32Array
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, strings: pa.Array, vocabulary: Vocabulary) -> _Pretokens:
+        pretokens, counts = [], []
+        for texts in text_slices(strings):
+            cuts = pretoken_offsets(texts, list(vocabulary.added_ids))
+            pretokens.append(as_binaries(texts.data, cuts))
+            counts.append(np.diff(np.searchsorted(cuts, texts.offsets)))
+        encoded = pa.concat_arrays(pretokens).dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices, offsets_of(np.concatenate(counts)))
+
+
+def _encode_together(runs: list[_Pretokens], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    words = pa.concat_arrays([run.words for run in runs]).dictionary_encode()
+    index = _PairIndex(Texts.of(words.dictionary), vocabulary)
     for content, number in vocabulary.added_ids.items():
-        if (word := pc.index(occurrences.dictionary, content).as_py()) >= 0:
+        if (word := pc.index(words.dictionary, content).as_py()) >= 0:
             index.replace_word(word, number)
-    ids = index.merge_all().take(occurrences.indices)
-    return as_lists(ids.values, ids.offsets.to_numpy()[offsets_of(np.concatenate(counts))])
+    merged = index.merge_all()
+    for run, first in zip(runs, offsets_of([len(run.words) for run in runs])):
+        ids = merged.take(words.indices.slice(first, len(run.words))).take(run.occurrences)
+        yield as_lists(ids.values, ids.offsets.to_numpy()[run.offsets])
+
+
+def encode_strings(strings: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The token ids of some strings, at least one, from one index over their pre-tokens."""
+    return next(encode_runs([strings], vocabulary))
+
+
+def encode_runs(runs: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    """`encode_strings` for each run of strings, with one index for as many runs as it can hold.
+
+    An index costs a step for every merge that applies, however few words it applies to. Its memory
+    follows the distinct words, so those count towards `INDEX_BYTES`, and not the whole text.
+    """
+    waiting, size, count = [], 0, 0
+    for strings in runs:
+        run = _Pretokens.of(strings, vocabulary)
+        size, count = size + run.words.nbytes, count + len(run.occurrences) + len(strings)
+        if waiting and (size > INDEX_BYTES or count > _WAITING_PRETOKENS):
+            yield from _encode_together(waiting, vocabulary)
+            waiting, size, count = [], run.words.nbytes, len(run.occurrences) + len(strings)
+        waiting.append(run)
+    if waiting:
+        yield from _encode_together(waiting, vocabulary)
 
 
 def _decode_lists(lists: pa.ListArray, token_bytes: pa.BinaryArray) -> pa.StringArray:

@@ -7,7 +7,7 @@ a piece's number names its place in the plan. All pieces are packed together, no
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_binaries, from_lists, offsets_of, row_numbers
-from tillworks.llm.bpe import INDEX_BYTES, Vocabulary, encode_strings
+from tillworks.llm.bpe import Vocabulary, encode_runs
 from tillworks.llm.text import batch_slices
 from tillworks.operators.ordered import with_position
 from tillworks.sources.tables import materialize
@@ -129,8 +129,16 @@ def cut_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _ in batch_slices(batches, INDEX_BYTES):
-            ids, offsets = from_lists(encode_strings(batch["text"], vocabulary))
+        doc_ids = deque()
+
+        def runs() -> Iterator[pa.Array]:
+            for batch, _ in batch_slices(batches):
+                # A copy, since a view would keep the batch's texts in memory while it waits.
+                doc_ids.append(batch["doc_id"].take(np.arange(len(batch))))
+                yield batch["text"]
+
+        for lists in encode_runs(runs(), vocabulary):
+            ids, offsets = from_lists(lists)
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             first_pieces = offsets_of(-(-sizes // capacity))
             row = row_numbers(first_pieces)
@@ -139,7 +147,7 @@ def cut_pieces(
             length = np.minimum(end, capacity)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(row),
+                    "doc_id": doc_ids.popleft().take(row),
                     "piece": piece.astype(np.int32),
                     "start": end - length,
                     "length": length,
@@ -160,7 +168,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     An empty table stays empty.
     """
     rows = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"))
-    stored = materialize(rows, "pieces")
+    # Token ids seldom repeat in long runs, so only a codec that codes by frequency suits them.
+    stored = materialize(rows, "pieces", compression="zstd")
     usable = F.when(F.col("row.length").between(1, capacity), F.col("row.length")).otherwise(0)
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in stored.groupBy(usable).count().collect():

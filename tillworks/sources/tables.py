@@ -158,14 +158,17 @@ def append(
         add_batch(rows.sparkSession, path, batch, writer.save, divided=bool(partition_by))
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Cut lineage with a table in the shared checkpoint folder.
 
     The result outlives lost executors, and Spark knows its real size when it plans joins. It is
-    read back in the session of `rows`, or in that of `reader`.
+    read back in the session of `rows`, or in that of `reader`. The `compression` is the session's
+    unless one is named.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
