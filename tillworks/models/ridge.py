@@ -2,6 +2,7 @@
 
 Each step is one pass over the examples. Tasks add whole numbers, so the weights come out the same
 to the last bit however the rows are divided, which Spark's own iterative solver does not promise.
+The driver gets one packed sum a step for each feature in use, however many examples there are.
 """
 
 from __future__ import annotations
@@ -15,29 +16,68 @@ from pyspark.sql import functions as F
 
 # Numbers are summed in units of one over this.
 _SCALE = 2**20
+# So many features are summed and packed together.
+_BLOCK_FEATURES = 2**16
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, without loss, in little more than their significant bits.
+
+    The sign moves to the lowest bit and bytes of equal weight are put side by side, which turns the
+    leading bytes into long runs of zeros.
+    """
+    folded = (numbers << 1 ^ numbers >> 63).astype("<i8")
+    return pa.compress(folded.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8).reshape(8, count)
+    folded = np.frombuffer(planes.T.tobytes(), "<u8")
+    return (folded >> 1).astype(np.int64) ^ -(folded & 1).astype(np.int64)
 
 
 def _by_feature(amounts: DataFrame, size: int) -> np.ndarray:
     """The sum of each further column for each `feature`, a row per column."""
-    sums = amounts.groupBy("feature").sum(*amounts.columns[1:]).toArrow()
-    features, *columns = (column.to_numpy() for column in sums.columns)
-    return np.array([np.bincount(features, column, size) for column in columns], float)
+    names = amounts.columns[1:]
+
+    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), _BLOCK_FEATURES), np.int64)
+        for batch in batches:
+            places = batch["feature"].to_numpy() % _BLOCK_FEATURES
+            for row, name in zip(sums, names):
+                np.add.at(row, places, batch[name].to_numpy())
+        yield pa.record_batch({"block": [key[0].as_py()], "sums": [_pack(sums.ravel())]})
+
+    blocks = amounts.withColumn("block", F.floor(F.col("feature") / _BLOCK_FEATURES))
+    packed = blocks.groupBy("block").applyInArrow(add_up, "block long, sums binary")
+    totals = np.zeros((len(names), -(-size // _BLOCK_FEATURES), _BLOCK_FEATURES))
+    for block, sums in packed.collect():
+        totals[:, block] = _unpack(sums, len(names) * _BLOCK_FEATURES).reshape(len(names), -1)
+    return totals.reshape(len(names), -1)[:, :size]
 
 
-def _gram_product(examples: DataFrame, vector: np.ndarray) -> np.ndarray:
-    """For each feature, the sum over its examples of their dot product with a whole `vector`."""
+def _gram_product(examples: DataFrame, vector: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """For each feature, the sum over its examples of their dot product with a whole `vector`.
+
+    Only the features marked as `used` travel, in order, so their numbers need not.
+    """
+    marks, factors = np.packbits(used), vector[used].astype(np.int32)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(vector)
+        places = np.cumsum(np.unpackbits(marks), dtype=np.int32) - 1
+        sums = np.zeros(len(factors), np.int64)
         for (lists,) in (batch.columns for batch in batches):
-            features, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+            features = places[lists.flatten().to_numpy()]
+            rows = lists.value_parent_indices().to_numpy()
             dots = np.zeros(len(lists), np.int64)
-            np.add.at(dots, rows, vector[features])
+            np.add.at(dots, rows, factors[features].astype(np.int64))
             np.add.at(sums, features, dots[rows])
         yield pa.record_batch({"feature": np.flatnonzero(sums), "amount": sums[sums != 0]})
 
     partial = examples.select("features").mapInArrow(multiply, "feature long, amount long")
-    return _by_feature(partial, len(vector))[0]
+    product = np.zeros(len(vector))
+    product[used] = _by_feature(partial, len(factors))[0]
+    return product
 
 
 def fit_ridge(
@@ -50,8 +90,9 @@ def fit_ridge(
     label = F.round(F.col("label") * _SCALE).cast("bigint")
     total, count = examples.agg(F.sum(label), F.count("*")).first()
     mean = total / count / _SCALE
-    entries = examples.select(F.explode("features"), F.lit(1), label)
-    counts, labels = _by_feature(entries.toDF("feature", "one", "label"), size)
+    entries = examples.select(F.explode("features").alias("feature"), label.alias("label"))
+    sums = entries.groupBy("feature").agg(F.count("*"), F.sum("label"))
+    counts, labels = _by_feature(sums.toDF("feature", "examples", "label"), size)
 
     weights, residual = np.zeros(size), labels / _SCALE - mean * counts
     direction = residual / (counts + penalty)
@@ -61,7 +102,7 @@ def fit_ridge(
             break
         unit = np.abs(direction).max() / _SCALE
         whole = np.rint(direction / unit)
-        image = _gram_product(examples, whole.astype(np.int64)) + penalty * whole
+        image = _gram_product(examples, whole, counts > 0) + penalty * whole
         length = residual @ whole / (whole @ image)
         weights += length * whole
         residual -= length * image
