@@ -8,12 +8,12 @@ with all products, or a client's views with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import day_of
 from tillworks.operators.ordered import with_position
-from tillworks.operators.skew import join_lookup
+from tillworks.operators.skew import hot_keys, join_summary, salted_join
 from tillworks.sources.tables import materialize
 
 _SIDES = ("client_addr", "product_id")
@@ -21,70 +21,135 @@ _SIDES = ("client_addr", "product_id")
 _DIGITS = 12
 # One seen product may lie in a group by chance, so most of it counts for the whole catalog.
 _CHANCE_DISCOUNT = 0.75
+# A page of a chart has this many places more than are asked for, so most clients need only one.
+_SPARE_PLACES = 30
+# A chart is named by its first position, and that of the whole catalog lies ahead of the groups'.
+_CATALOG_CHART = 1
 
+_HotKeys = dict[str, DataFrame | None]
 
-def _vote(links: DataFrame, labels: DataFrame, voter: str, chance: float) -> DataFrame:
-    """Give each `voter` the group to which its links most exceed what chance would give."""
+
+def _hot_sides(seen: DataFrame) -> _HotKeys:
+    return {side: hot_keys(seen, [side]) for side in _SIDES}
+
+
+def _attach(rows: DataFrame, table: DataFrame, side: str, hot: _HotKeys) -> DataFrame:
+    """Join a table of clients or of products. Both grow with the views, so none is broadcast."""
+    return salted_join(rows, table.hint("merge"), [side], "inner", hot[side])
+
+
+def _tally(links: DataFrame, labels: DataFrame, voter: str, hot: _HotKeys) -> DataFrame:
+    """The `weight` of each `voter`'s links to each group, and its `own` weight in all."""
     tallies = (
-        join_lookup(links, labels, labels.columns[:1], "inner")
+        _attach(links, labels, labels.columns[0], hot)
         .groupBy(voter, "group")
         .agg(F.sum("weight").alias("weight"), F.max(f"{voter}_weight").alias("own"))
     )
-    tallies = materialize(tallies, "group-votes")
-    volumes = tallies.groupBy("group").agg(F.sum("weight").alias("volume"))
+    return materialize(tallies, "group-votes")
+
+
+def _vote(tallies: DataFrame, voter: str, chance: float) -> DataFrame:
+    """Give each `voter` the group to which its links most exceed what chance would give."""
     excess = F.round(F.col("weight") - chance * F.col("own") * F.col("volume"), _DIGITS)
     return (
-        join_lookup(tallies, volumes, ["group"], "inner")
+        join_summary(tallies, ["group"], F.sum("weight").alias("volume"))
         .groupBy(voter)
         .agg(F.max(F.struct(excess, "group"))["group"].alias("group"))
     )
 
 
-def _with_totals(rows: DataFrame, value: str) -> DataFrame:
+def _with_totals(rows: DataFrame, value: str, hot: _HotKeys) -> DataFrame:
     """Add `<side>_<value>`, the sum of a column for each row's client and for its product."""
     joined = rows
     for side in _SIDES:
         totals = rows.groupBy(side).agg(F.sum(value).alias(f"{side}_{value}"))
-        joined = join_lookup(joined, totals, [side], "inner")
+        joined = _attach(joined, totals, side, hot)
     return materialize(joined, f"view-{value}")
 
 
-def product_groups(seen: DataFrame, rounds: int, resolution: float, shrinkage: float) -> DataFrame:
+def product_groups(
+    seen: DataFrame, rounds: int, resolution: float, shrinkage: float, hot: _HotKeys | None = None
+) -> DataFrame:
     """Each `product_id` and its `group`, by label propagation (Barber and Clark, 2009).
 
     Clients and products take turns to join the group of their neighbours. A view counts less the
     more its client and its product have, so proxies and bestsellers do not tie everything together.
+    The `hot` keys of both columns are looked for unless they are given.
     """
-    sized = _with_totals(seen.withColumn("links", F.lit(1)), "links")
+    hot = hot or _hot_sides(seen)
+    sized = _with_totals(seen.withColumn("links", F.lit(1)), "links", hot)
     breadth, fame = (F.col(f"{side}_links") + shrinkage for side in _SIDES)
     weight = F.col("views") / F.log1p(breadth) / F.sqrt(fame)
     weighted = sized.select(*_SIDES, weight.alias("weight"))
-    links = _with_totals(weighted, "weight")
+    links = _with_totals(weighted, "weight", hot)
     chance = resolution / (links.agg(F.sum("weight")).first()[0] or 1.0)
-    groups = links.select("product_id", F.col("product_id").alias("group")).distinct()
-    for _ in range(rounds):
-        groups = _vote(links, _vote(links, groups, "client_addr", chance), "product_id", chance)
+    # Each product starts as a group of its own, so the links are the clients' first tallies.
+    alone = links.withColumns({"group": F.col("product_id"), "own": F.col("client_addr_weight")})
+    groups = alone.select("product_id", "group").distinct()
+    for turn in range(rounds):
+        tallies = _tally(links, groups, "client_addr", hot) if turn else alone
+        clients = _vote(tallies, "client_addr", chance)
+        groups = _vote(_tally(links, clients, "product_id", hot), "product_id", chance)
     return groups
 
 
-def _next_in_order(seen: DataFrame, products: DataFrame, count: int, *scope: str) -> DataFrame:
-    """For each client, products among which its `count` most popular unseen ones of a scope are.
+def _charts(products: DataFrame, shrinkage: float) -> DataFrame:
+    """Every product's `rank` by audience, from 0, on the `chart` of its group and of the catalog.
+
+    The rows of a group's chart also have the group's `size`.
+    """
+    listed = products.withColumn("group", F.explode(F.array("group", F.lit(None))))
+    ranked = with_position(listed, "group", F.desc("audience"), "product_id")
+    in_group, size = F.col("group").isNotNull(), (F.sum("audience") + shrinkage).alias("size")
+    groups = join_summary(ranked.where(in_group), ["group"], F.min("position").alias("chart"), size)
+    catalog = ranked.where(~in_group).withColumn("chart", F.lit(_CATALOG_CHART))
+    rank = (F.col("position") - F.col("chart")).alias("rank")
+    charts = groups.unionByName(catalog, allowMissingColumns=True)
+    return materialize(charts.select("chart", rank, "product_id", "audience", "size"), "charts")
+
+
+def _page(count: int) -> Column:
+    return F.floor(F.col("rank") / (count + _SPARE_PLACES))
+
 
-    Each of those leads the scope, or lies at most `count` places behind a seen product.
+def _pages_to_read(seen: DataFrame, count: int, hot: _HotKeys) -> DataFrame:
+    """For each client and chart, the pages on which its `count` most popular unseen products are.
+
+    Each of those pages is the first, or follows one with fewer than `count` unseen products. A row
+    has the ranks `seen` on its page, and the client's `share` for the group and `rest` for all.
     """
-    ranked = with_position(products, *scope, F.desc("audience"), "product_id", name="rank")
-    own = join_lookup(seen, ranked, ["product_id"], "inner")
-    if scope:
-        tops = ranked.groupBy(*scope).agg((F.min("rank") - 1).alias("top"))
-        own = join_lookup(own, tops, scope, "inner")
-    else:
-        own = own.withColumn("top", F.lit(0))
-    # Further down than this, more than `count` unseen products lie ahead.
-    is_near_top = F.col("rank") - F.col("top") < F.col("client_products") + count
-    starts = F.explode(F.array("top", F.when(is_near_top, F.col("rank")))).alias("start")
-    following = F.explode(F.sequence(F.col("start") + 1, F.col("start") + count)).alias("rank")
-    ranks = own.select("client_addr", starts).distinct().select("client_addr", following)
-    return join_lookup(materialize(ranks, "ranks"), ranked, ["rank"], "inner").drop("rank")
+    page, own_page = F.col("page"), _page(count)
+    # Further down than this, at least `count` unseen products lie ahead.
+    is_near_top = page * (count + _SPARE_PLACES) < F.col("client_products") + count
+    pages = materialize(
+        seen.withColumn("page", F.explode(F.array(F.lit(0), F.nullifzero(own_page), own_page + 1)))
+        .where(is_near_top)
+        .groupBy("client_addr", "chart", "page")
+        .agg(
+            F.collect_list(F.when(own_page == page, F.col("rank"))).alias("seen"),
+            F.count_if(own_page == page - 1).alias("seen_before"),
+            ((F.count("*") - _CHANCE_DISCOUNT) / F.max("client_products")).alias("share"),
+        )
+        .where((page == 0) | (F.col("seen_before") > _SPARE_PLACES))
+        .drop("seen_before"),
+        "seen-pages",
+    )
+    # Only the first page has counted all of the client's products on a chart.
+    shares = pages.where((page == 0) & (F.col("chart") != _CATALOG_CHART)).drop("page", "seen")
+    rests = shares.groupBy("client_addr").agg((1 - F.sum("share")).alias("rest"))
+    wanted = _attach(pages.drop("share"), rests, "client_addr", hot)
+    return materialize(wanted.join(shares.hint("merge"), ["client_addr", "chart"], "left"), "pages")
+
+
+def _first_unseen(pages: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """A row for each of the first `count` products of a page that its client has not seen."""
+    keys, entry = ["chart", "page"], F.struct("rank", "product_id", "audience")
+    contents = charts.groupBy("chart", _page(count).alias("page")).agg(
+        F.max("size").alias("size"), F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    unseen = F.filter("entries", lambda product: ~F.array_contains("seen", product["rank"]))
+    opened = salted_join(pages, contents.hint("merge"), keys, "inner", hot_keys(pages, keys))
+    return opened.select("*", F.inline(F.slice(unseen, 1, count))).drop("entries", "seen")
 
 
 def recommend(
@@ -100,29 +165,25 @@ def recommend(
     something is divided by, so that a handful of them proves little.
     """
     pairs = materialize(views.groupBy(*_SIDES).agg(F.count("*").alias("views")), "viewed")
-    clients = pairs.groupBy("client_addr").agg(F.count("*").alias("client_products"))
-    seen = materialize(join_lookup(pairs, clients, ["client_addr"], "inner"), "seen")
+    hot = _hot_sides(pairs)
     audiences = pairs.groupBy("product_id").agg(F.count("*").alias("audience"))
-    groups = product_groups(pairs, rounds, resolution, shrinkage)
-    products = materialize(audiences.join(groups, "product_id"), "product-groups")
-
-    share = (F.count("*") - _CHANCE_DISCOUNT) / F.max("client_products")
-    shares = join_lookup(seen, products, ["product_id"], "inner").groupBy("client_addr", "group")
-    shares = materialize(shares.agg(share.alias("share")), "group-shares")
-    sizes = products.groupBy("group").agg((F.sum("audience") + shrinkage).alias("size"))
-    rests = shares.groupBy("client_addr").agg((1 - F.sum("share")).alias("rest"))
+    groups = product_groups(pairs, rounds, resolution, shrinkage, hot)
+    products = materialize(audiences.join(groups.hint("merge"), "product_id"), "product-groups")
+    charts = _charts(products, shrinkage)
 
-    interest = F.zeroifnull(F.col("share") / F.col("size")) + F.col("rest") / max(seen.count(), 1)
+    clients = pairs.groupBy("client_addr").agg(F.count("*").alias("client_products"))
+    seen = _attach(_attach(pairs, clients, "client_addr", hot), charts, "product_id", hot)
+    total = max(pairs.dropna(subset="client_addr").count(), 1)
+    interest = F.zeroifnull(F.col("share") / F.col("size")) + F.col("rest") / total
     best_first = Window.partitionBy("client_addr").orderBy(F.desc("score"), "product_id")
     return (
-        _next_in_order(seen, products, count, "group")
-        .unionByName(_next_in_order(seen, products, count))
-        .distinct()
-        .join(pairs, list(_SIDES), "anti")
-        .join(join_lookup(shares, sizes, ["group"]), ["client_addr", "group"], "left")
-        .transform(materialize, "candidates")
-        .transform(join_lookup, rests, ["client_addr"])
-        .withColumn("score", F.round(F.col("audience") * interest, _DIGITS))
+        _first_unseen(_pages_to_read(seen, count, hot), charts, count)
+        .select(*_SIDES, F.round(F.col("audience") * interest, _DIGITS).alias("score"))
+        # A product can come from two charts, and then has its full score from that of its group.
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= 2 * count)
+        .groupBy(*_SIDES)
+        .agg(F.max("score").alias("score"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
         .select("client_addr", "place", "product_id", "score")
