@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_bulk
-from tillworks.operators.sizing import spread
+from tillworks.operators.sizing import tasks_for
 from tillworks.operators.skew import join_lookup
 from tillworks.sources.tables import materialize
 
@@ -32,18 +32,21 @@ def _lowest() -> list[Column]:
     return [F.min("id").alias("id"), F.min_by("catalog_price", "id").alias("catalog_price")]
 
 
-def _variants(texts: DataFrame, others: DataFrame, *keep: str) -> DataFrame:
+def _variants(texts: DataFrame, others: DataFrame, tasks: int, *keep: str) -> DataFrame:
     """Digests of each text whole (`cut` 0) and less each character, with the `keep` columns.
 
-    A text that is too long to be one edit from any of `others` needs none.
+    So many `tasks` make them, and as many receive them by digest. A text that is too long to be one
+    edit from any of `others` needs none.
     """
     longest = others.agg(F.max(F.length("text"))).scalar()
     shortened = F.overlay("text", F.lit(""), F.col("cut"), 1)
     return (
         texts.where(F.length("text") <= longest + 1)
+        .repartition(tasks, "text")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("variant", F.when(F.col("cut") == 0, F.col("text")).otherwise(shortened))
         .select(*_digest("variant", _VARIANT), "cut", *keep)
+        .repartition(tasks, *_VARIANT)
     )
 
 
@@ -53,17 +56,23 @@ def _closest_products(ordered: DataFrame, names: DataFrame) -> DataFrame:
     `names` has one row per text. Fewest edits win, then the lowest id.
     """
     exact = names.select(*_digest("text", _TEXT), "id", "catalog_price")
-    inexact = ordered.select(*_TEXT, "text").distinct().join(exact, _TEXT, "anti")
-
-    # Spark's size estimates miss the growth from texts to variants; the hint rules out a broadcast.
-    probes = _variants(spread(inexact), names, *_TEXT).hint("merge")
+    texts = ordered.select(*_TEXT, "text").distinct()
+    inexact = materialize(texts.join(exact, _TEXT, "anti"), "inexact-texts")
+    lengths = inexact.select("text").union(names.select("text")).agg(F.sum(F.length("text") + 1))
+    tasks = tasks_for(names.sparkSession, lengths.first()[0] or 0)
+
+    probes = _variants(inexact, names, tasks, *_TEXT)
+    # Spark's size estimates miss the growth from texts to variants; the hints rule out a broadcast.
+    # A semi join would be moved ahead of the digests, and shuffle a name with each of its variants.
+    wanted = probes.select(*_VARIANT).distinct().hint("shuffle_hash")
     # Only the lowest id can win a variant, so a probe meets one row per position, however many
     # names are alike.
     index = (
-        _variants(spread(names), ordered, "id", "catalog_price")
-        .join(probes, _VARIANT, "semi")
+        _variants(names, ordered, tasks, "id", "catalog_price")
+        .join(wanted, _VARIANT)
         .groupBy(*_VARIANT, F.col("cut").alias("name_cut"))
         .agg(*_lowest())
+        .hint("shuffle_hash")
     )
     one_edit = (F.col("cut") == F.col("name_cut")) | (F.least("cut", "name_cut") == 0)
     near = probes.join(index, _VARIANT).where(one_edit).groupBy(*_TEXT).agg(*_lowest())

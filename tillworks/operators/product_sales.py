@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import is_bulk, money_sum
 from tillworks.functions.times import month_of
 from tillworks.operators.matching import match_single_orders
-from tillworks.operators.sizing import shuffle_tasks
+from tillworks.operators.sizing import shuffle_tasks, tasks_for
 from tillworks.operators.skew import join_lookup, measured
 from tillworks.schemas import REVENUE
 from tillworks.sources.tables import materialize
@@ -35,8 +35,16 @@ def order_lines(ledger: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def monthly_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Units, buyers and revenue of `order_lines` per month and product, null ones included."""
-    totals = lines.groupBy(month_of("ordered_at").alias("order_month"), "product_id").agg(
+    """Units, buyers and revenue of `order_lines` per month and product, null ones included.
+
+    Stored bulk lines take a few bytes each, so one split can hold more buyers of products than a
+    task can tell apart in memory. The lines are therefore counted and dealt out first; store them
+    if they are costly to read twice.
+    """
+    keys, tasks = ["order_month", "product_id"], tasks_for(lines.sparkSession, lines.count())
+    dated = lines.withColumn("order_month", month_of("ordered_at"))
+    by_buyer = dated.repartition(tasks, *keys, "user_name")
+    totals = by_buyer.groupBy(*keys).agg(
         F.count_if(F.col("kind") == "single").alias("single_units"),
         F.count_if(F.col("kind") == "bulk").alias("bulk_units"),
         F.count_distinct("user_name").alias("buyer_count"),

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TASK_ROWS_SETTING = "spark.tillworks.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 # Spark cuts files into a split per core, but by default into none smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Less output than this is not worth a task and a file of its own.
@@ -40,6 +43,15 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks that each holds a bounded share of so many `rows`, and all cores get some.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that rows take.
+    """
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, -(-rows // limit))
+
+
 def _leaves_cores_idle(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= _cores(rows) * _SMALLEST_SPLIT_BYTES
 
