@@ -8,12 +8,14 @@ import hmac
 import json
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import groupby
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -145,3 +147,29 @@ def read_across_losses(rows):
     for _, of_task in tasks:
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         yield from (row[1:] for row in of_task)
+
+
+class Work(NamedTuple):
+    read_rows: int
+    shuffled_rows: int
+    shuffled_bytes: int
+
+
+def work_of(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
+    """Spark's counters for building and collecting a result, its intermediate tables included."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        query().collect()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    ids = {id for job in jobs for id in job.stageIds}
+    stages = [engine.statusStore().lastStageAttempt(id) for id in ids]
+    return Work(
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+    )

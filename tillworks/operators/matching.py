products_bought_together: find typos by the unchanged thirds of a name

Symptom: The query shuffled 409 MB for 0.02 GB of input, most of it to match misspelt product texts.
Evidence: Every catalog name was shuffled once per character: 247,487 names became 7,465,733 rows (181 MB), and the join on them read 231 MB.
Fix: Join texts and names on all but one third of the name and compare only that third; single-character deletions remain where over 64 texts share the rest, so pairs stay bounded. single_order_catalog_match and product_sales_job share this matching.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 646 s, shuffle 4.04 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 173 -> 152 MB; at 6 GB of input CPU 2262 -> 1912 s, shuffle 26.46 -> 14.34 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 8.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 674 -> 631 s, shuffle 4.09 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 173 -> 152 MB.

@@ -1,8 +1,11 @@
 """Linking the free-text products of single orders to the catalog, despite typos.
 
-Two texts are one edit apart exactly if deleting a character from one gives the other, or deleting
-the same position from both makes them equal. That turns the search into an equi-join which misses
-no match and has no candidate pairs to verify.
+One edit changes one piece of a name, and leaves the frame around that piece as it is. So a text
+need only be compared with the names that share one of its frames, which an equi-join finds.
+
+A frame that many texts share would make too many pairs. But two texts are one edit apart exactly if
+deleting a character from one gives the other, or deleting the same position from both makes them
+equal. Crowded frames are joined on these variants, which take a row per character and no pairs.
 """
 
 from __future__ import annotations
@@ -17,13 +20,18 @@ from tillworks.sources.tables import materialize
 
 _TEXT = ["text_high", "text_low"]
 _VARIANT = ["variant_high", "variant_low"]
+_FRAME = ["rest", "start"]
+# A name is shuffled once for each piece, but smaller pieces leave frames that fewer names share.
+_PIECES = 3
+# Up to so many comparisons of a piece cost less than making and shuffling its variants.
+_TEXTS_PER_FRAME = 64
 
 
 def _normalise(text: str) -> Column:
     return F.regexp_replace(F.lower(F.trim(text)), " {2,}", " ").alias("text")
 
 
-def _digest(text: str, names: list[str]) -> list[Column]:
+def _digest(text: Column | str, names: list[str]) -> list[Column]:
     """128 bits that stand for a text, so that a long one does not shuffle its length squared."""
     return [F.xxhash64(F.lit(seed), text).alias(name) for seed, name in enumerate(names)]
 
@@ -32,50 +40,108 @@ def _lowest() -> list[Column]:
     return [F.min("id").alias("id"), F.min_by("catalog_price", "id").alias("catalog_price")]
 
 
-def _variants(texts: DataFrame, others: DataFrame, tasks: int, *keep: str) -> DataFrame:
-    """Digests of each text whole (`cut` 0) and less each character, with the `keep` columns.
+def _pieces(texts: DataFrame, slack: int, *keep: str) -> DataFrame:
+    """Each `piece` of each text, its `start`, the `rest` of the text, and the `keep` columns.
 
-    So many `tasks` make them, and as many receive them by digest. A text that is too long to be one
-    edit from any of `others` needs none.
+    A text is cut like each name that is up to `slack` characters longer or shorter than it, and the
+    piece takes up the difference.
     """
-    longest = others.agg(F.max(F.length("text"))).scalar()
-    shortened = F.overlay("text", F.lit(""), F.col("cut"), 1)
+    number, extra = F.col("number"), F.col("extra")
+    length = F.length("text") - extra
+    before, through = ((n * length / _PIECES).cast("int") for n in (number - 1, number))
+    start, width = before + 1, through - before + extra
     return (
-        texts.where(F.length("text") <= longest + 1)
-        .repartition(tasks, "text")
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .withColumn("variant", F.when(F.col("cut") == 0, F.col("text")).otherwise(shortened))
-        .select(*_digest("variant", _VARIANT), "cut", *keep)
-        .repartition(tasks, *_VARIANT)
+        texts.withColumn("extra", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(_PIECES))))
+        .where(width >= 0)
+        .select(
+            start.alias("start"),
+            F.overlay("text", F.lit(""), start, width).alias("rest"),
+            F.substring("text", start, width).alias("piece"),
+            *keep,
+        )
     )
 
 
-def _closest_products(ordered: DataFrame, names: DataFrame) -> DataFrame:
-    """For each ordered text with a name at most one edit away: id, catalog_price and edits.
+def _in_frame(piece: str) -> Column:
+    """The whole text that a piece was cut from."""
+    return F.overlay("rest", piece, "start", 0)
 
-    `names` has one row per text. Fewest edits win, then the lowest id.
+
+def _variants(pieces: DataFrame, tasks: int, *keep: str) -> DataFrame:
+    """Digests of each text whole (`cut` 0) and less each character that its `pieces` span.
+
+    So many `tasks` make them, and as many receive them by digest. They come with the text's own
+    digest and the `keep` columns.
     """
-    exact = names.select(*_digest("text", _TEXT), "id", "catalog_price")
-    texts = ordered.select(*_TEXT, "text").distinct()
-    inexact = materialize(texts.join(exact, _TEXT, "anti"), "inexact-texts")
-    lengths = inexact.select("text").union(names.select("text")).agg(F.sum(F.length("text") + 1))
-    tasks = tasks_for(names.sparkSession, lengths.first()[0] or 0)
+    end = F.col("start") + F.length("piece") - 1
+    is_whole, shortened = F.col("cut") == 0, F.overlay("text", F.lit(""), F.col("cut"), 1)
+    return (
+        pieces.select(_in_frame("piece").alias("text"), "start", end.alias("end"), *keep)
+        .repartition(tasks, "text")
+        .groupBy("text", *keep)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("*", *_digest("text", _TEXT))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("end"))))
+        .where(is_whole | (F.col("cut") >= F.col("start")))
+        .withColumn("variant", F.when(is_whole, F.col("text")).otherwise(shortened))
+        .select(*_digest("variant", _VARIANT), "cut", *_TEXT, *keep)
+        .repartition(tasks, *_VARIANT)
+    )
 
-    probes = _variants(inexact, names, tasks, *_TEXT)
+
+def _match_variants(typed: DataFrame, named: DataFrame, tasks: int) -> DataFrame:
+    """`_one_edit_away` for the pieces of texts and of names in crowded frames."""
+    probes = _variants(typed, tasks)
     # Spark's size estimates miss the growth from texts to variants; the hints rule out a broadcast.
     # A semi join would be moved ahead of the digests, and shuffle a name with each of its variants.
     wanted = probes.select(*_VARIANT).distinct().hint("shuffle_hash")
     # Only the lowest id can win a variant, so a probe meets one row per position, however many
     # names are alike.
     index = (
-        _variants(names, ordered, tasks, "id", "catalog_price")
+        _variants(named, tasks, "id", "catalog_price")
         .join(wanted, _VARIANT)
         .groupBy(*_VARIANT, F.col("cut").alias("name_cut"))
         .agg(*_lowest())
         .hint("shuffle_hash")
     )
     one_edit = (F.col("cut") == F.col("name_cut")) | (F.least("cut", "name_cut") == 0)
-    near = probes.join(index, _VARIANT).where(one_edit).groupBy(*_TEXT).agg(*_lowest())
+    return probes.join(index, _VARIANT).where(one_edit).select(*_TEXT, "id", "catalog_price")
+
+
+def _one_edit_away(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Each text's digest, with id and catalog_price of names one edit away, the lowest included."""
+    length = F.length("text")
+    measures = F.zeroifnull(F.sum(length + 1)), F.zeroifnull(F.max(length))
+    variant_counts, longest = zip(*(side.agg(*measures).first() for side in (texts, names)))
+    tasks, in_reach = tasks_for(names.sparkSession, sum(variant_counts)), length <= min(longest) + 1
+    typed = _pieces(texts.where(in_reach).repartition(tasks, "text"), 1)
+    named = _pieces(names.where(in_reach), 0, "id", "catalog_price")
+
+    large = typed.groupBy(*_FRAME).count().where(F.col("count") > _TEXTS_PER_FRAME)
+    crowds = materialize(large.select(*_FRAME), "crowded-frames")
+    sparse = join_lookup(typed, crowds, _FRAME, "anti").withColumnRenamed("piece", "typed")
+    # A crowded frame asks for its names with a single row, which has no typed piece.
+    asking = sparse.unionByName(crowds, allowMissingColumns=True)
+    crowded, is_close = F.col("typed").isNull(), F.levenshtein("piece", "typed", threshold=1) == 1
+    # Spark splits a merge join where very many names share a frame, and broadcasts neither side.
+    pairs = named.join(asking.hint("merge"), _FRAME)
+    met = materialize(pairs.where(crowded | is_close), "shared-frames")
+
+    close = met.where(~crowded).select(*_digest(_in_frame("typed"), _TEXT), "id", "catalog_price")
+    in_crowds = join_lookup(typed, crowds, _FRAME, "semi")
+    return close.union(_match_variants(in_crowds, met.where(crowded), tasks))
+
+
+def _closest_products(ordered: DataFrame, names: DataFrame) -> DataFrame:
+    """For each ordered text with a name at most one edit away: id, catalog_price and edits.
+
+    `names` has one row per text. Fewest edits win, then the lowest id.
+    """
+    exact = names.select(*_digest("text", _TEXT), "id", "catalog_price")
+    texts = ordered.select(*_TEXT, "text").distinct()
+    inexact = materialize(texts.join(exact, _TEXT, "anti"), "inexact-texts")
+    near = _one_edit_away(inexact, names).groupBy(*_TEXT).agg(*_lowest())
     return exact.withColumn("edits", F.lit(0)).union(near.withColumn("edits", F.lit(1)))
 
 
