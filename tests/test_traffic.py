@@ -10,10 +10,10 @@ from itertools import product
 import pytest
 
 from tests import awkward
-from tests.support import assert_same_rows, at, epoch, frame, sha256, token, write_rows
+from tests.support import assert_same_rows, at, epoch, frame, sha256, token, work_of, write_rows
 from tillworks.functions.urls import query_parameter
 from tillworks.jobs.models import forecast_traffic
-from tillworks.operators import console_log, delivery, expiry, security, sessions, traffic
+from tillworks.operators import console_log, delivery, expiry, security, sessions, sizing, traffic
 from tillworks.plans import SAMPLE_SIGNING_KEY
 from tillworks.schemas import (
     GATEWAY_LOG,
@@ -86,6 +86,48 @@ def test_an_order_is_traced_to_its_call_on_any_path(spark, as_on_a_cluster):
     )
 
 
+def test_the_identity_audit_shuffles_no_tokens(spark, monkeypatch):
+    # Like a large input, these rows then need no spreading over the cores.
+    monkeypatch.setattr(sizing, "_SMALLEST_SPLIT_BYTES", 0)
+    # The tokens are made up for the test, with a long claim that does not compress.
+    dice = random.Random(7)
+    sent = [token({"user": "ann", "nonce": dice.randbytes(500).hex()}) for _ in range(500)]
+    calls = requests_of(spark, [(0, "a", "O", header) for header in sent])
+    rows = [(id, at(), "/orders", '{"user":"ann"}') for id in range(len(sent))]
+    placed = frame(spark, rows, ORDER_REQUESTS)
+    work = work_of(spark, lambda: security.order_identities(placed, calls, SAMPLE_SIGNING_KEY))
+    assert 0 < work.shuffled_bytes < sum(map(len, sent)) / 4
+
+
+def test_identities_of_copied_and_incomplete_requests(spark, as_on_a_cluster):
+    # The tokens and the damaged body are made up for the test.
+    ann, url = token({"user": "ann"}), STEPS["O"][1]
+    headers = [ann, token({"user": ""}), token({}), token({"exp": 1}), None, ""]
+    calls = [(id, at(), url, header) for id, header in enumerate(headers)]
+    calls += [(6, None, url, ann), (7, at(), None, ann), (None, at(), url, ann)]
+    calls += [(8, at(), url, ann), (9, at(), url, ann)]
+    bodies = {**dict.fromkeys([*range(8), None], '{"user":"ann"}'), 8: '{"user":null}', 9: "{"}
+    placed = [(id, at(), "/orders", body) for id, body in bodies.items()]
+    requests = [(id, ts, "a", "POST", url, header) for id, ts, url, header in calls]
+    audit = security.order_identities(
+        frame(spark, placed * 2, ORDER_REQUESTS),
+        frame(spark, requests * 3, GATEWAY_REQUESTS),
+        SAMPLE_SIGNING_KEY,
+    )
+    assert_same_rows(
+        audit,
+        [
+            (0, "ann", "ann", "match"),
+            (1, "ann", "", "mismatch"),
+            (2, "ann", None, "anonymous"),
+            *((id, "ann", None, "no_valid_token") for id in (3, 4, 5)),
+            (6, "ann", "ann", "bypassed"),
+            *((id, "ann", None, "bypassed") for id in (7, None)),
+            (8, None, "ann", "anonymous"),
+        ],
+    )
+
+
 def test_a_lifetime_refuses_a_token_from_its_last_second_on(spark):
     # The tokens are made up for the test.
     issued, endless = token({"exp": epoch(at(3600))}), token({})
