@@ -59,6 +59,19 @@ def test_longer_names_shuffle_no_more_rows(spark):
     assert shuffled_rows(60) < 1.1 * shuffled_rows(15)
 
 
+def test_texts_and_names_are_shuffled_once_to_set_exact_matches_aside(
+    spark, as_on_a_cluster, monkeypatch, capsys
+):
+    stored, store = {}, matching.materialize
+    monkeypatch.setattr(
+        matching, "materialize", lambda rows, label: store(stored.setdefault(label, rows), label)
+    )
+    match(spark, ["Pot", "pot", "pit"], ["pot"])
+    stored["inexact-texts"].explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert_same_rows(stored["inexact-texts"], [("pit",)])
+
+
 def test_a_crowded_frame_makes_no_pairs(spark):
     marks = [chr(0x4E00 + n) for n in range(600)]
     names, texts = ([f"lamp {mark}" for mark in half] for half in (marks[:300], marks[300:]))

products_bought_together: shuffle texts once to set exact matches aside

Symptom: Finding the ordered texts that equal no catalog name shuffled all of those texts twice.
Evidence: They were made distinct by text and digest, then joined by digest alone, so the step had three exchanges and its rows carried 16 bytes that do not compress.
Fix: Use the text as the key of both, so that one shuffle serves the distinct and the join. single_order_catalog_match and product_sales_job share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 646 s, shuffle 4.04 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 173 -> 152 MB; at 6 GB of input CPU 2262 -> 1912 s, shuffle 26.46 -> 14.34 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 8.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 674 -> 631 s, shuffle 4.09 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 173 -> 152 MB.

@@ -139,8 +139,9 @@ def _closest_products(ordered: DataFrame, names: DataFrame) -> DataFrame:
     `names` has one row per text. Fewest edits win, then the lowest id.
     """
     exact = names.select(*_digest("text", _TEXT), "id", "catalog_price")
-    texts = ordered.select(*_TEXT, "text").distinct()
-    inexact = materialize(texts.join(exact, _TEXT, "anti"), "inexact-texts")
+    texts = ordered.select("text").distinct()
+    # The join has the key by which the texts were made distinct, so one shuffle serves both.
+    inexact = materialize(texts.join(names, "text", "anti"), "inexact-texts")
     near = _one_edit_away(inexact, names).groupBy(*_TEXT).agg(*_lowest())
     return exact.withColumn("edits", F.lit(0)).union(near.withColumn("edits", F.lit(1)))
 
