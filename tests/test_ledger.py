@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
+from collections import Counter
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -207,6 +210,28 @@ def test_feeds_that_buy_everything_count_but_make_no_pairs_of_their_own(spark, m
     assert_same_rows(paired[0], [("ann", 1), ("ann", 2), ("bob", 2)])
 
 
+@pytest.mark.parametrize("min_buyers", [1, 3])
+def test_spared_baskets_are_counted_with_one_lookup(spark, configure, capsys, min_buyers):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    dice = random.Random(5)
+    baskets = {user: dice.sample(range(12), dice.randint(1, 9)) for user in ["", *"abcdefghijk"]}
+    bought = [(user, f"Item {id}") for user, ids in baskets.items() for id in ids]
+    bought += [(None, "Item 1"), (None, "Item 2"), ("a", None), ("b", "")]
+    orders = [(None, user, text, None, None, None, at()) for user, text in bought]
+    together = product_sales.bought_together(
+        frame(spark, orders * 2, LEDGER),
+        frame(spark, map(product, range(12)), PRODUCTS),
+        min_buyers,
+    )
+    pairs = Counter(pair for ids in baskets.values() for pair in permutations(ids, 2))
+    assert_same_rows(
+        together.select("product_id", "other_id", "pair_buyers"),
+        [(*pair, buyers) for pair, buyers in pairs.items() if buyers >= min_buyers],
+    )
+    together.explain()
+    assert capsys.readouterr().out.count("/baskets-") == 1
+
+
 @pytest.fixture
 def awkward_orders():
     return awkward.tables()["order_ledger"]

products_bought_together: ask a large basket about one product of a pair

Symptom: Counting the large baskets that hold a pair of products read and shuffled all baskets twice.
Evidence: The plan had a join with the baskets for each product of the pair, although a basket is asked only because it is among the largest that hold one of the two.
Fix: Look up only the product that the basket is not yet known to hold, in a single join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 610 -> 646 s, shuffle 4.04 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 173 -> 152 MB; at 6 GB of input CPU 2262 -> 1912 s, shuffle 26.46 -> 14.34 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 8.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 674 -> 631 s, shuffle 4.09 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.04 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 173 -> 152 MB.

@@ -102,16 +102,22 @@ def bought_together(ledger: DataFrame, products: DataFrame, min_buyers: int = 3)
         .withColumn("spared", F.coalesce("spared", F.array())),
         "frequent-products",
     )
+    is_spared = F.array_contains("spared", F.col("user_name"))
     entries = join_lookup(bought, frequent, ["product_id"], "inner")
-    entries = entries.where(~F.array_contains("spared", F.col("user_name"))).select(*bought.columns)
+    entries = entries.where(~is_spared).select(*bought.columns)
 
     pairs = materialize(_shared_baskets(materialize(entries, "basket-entries")), "product-pairs")
     others = frequent.toDF("other_id", "other_buyers", "other_spared")
     pairs = join_lookup(join_lookup(pairs, frequent, ["product_id"]), others, ["other_id"])
-    asked = pairs.selectExpr(*_PAIR, "explode(array_union(spared, other_spared)) AS user_name")
-    for side in _PAIR:
-        asked = asked.join(bought.toDF("user_name", side), ["user_name", side], "semi")
-    more = asked.groupBy(*_PAIR).agg(F.count("*").alias("more"))
+    # A basket holds the product that spared it, so it is asked about the other one only.
+    wanted = F.when(is_spared, F.col("other_id")).otherwise(F.col("product_id"))
+    more = (
+        pairs.withColumn("user_name", F.explode(F.array_union("spared", "other_spared")))
+        .select(*_PAIR, "user_name", wanted.alias("wanted_id"))
+        .join(bought.toDF("user_name", "wanted_id"), ["user_name", "wanted_id"])
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("more"))
+    )
 
     sides = ["product_id", "other_id", "pair_buyers", "product_buyers", "other_buyers"]
     mirrored = ["other_id", "product_id", "pair_buyers", "other_buyers", "product_buyers"]
